@@ -1,0 +1,85 @@
+"""Folder operations on any storage that Spark can reach, with Spark's own credentials."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def matches(self) -> list[str]:
+        """Read the path as a glob and list what it matches, in order."""
+        found = self._system.globStatus(self._path) or ()
+        return sorted(status.getPath().toString() for status in found)
+
+    def move_to(self, target: Location) -> None:
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self._path} to {target._path}")
+
+    def write_text(self, text: str) -> None:
+        """Create a small file; an existing one is an error."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def new_temporary_child(self, label: str) -> str:
+        """Create a new folder in this one, to be removed when the application ends."""
+        path = f"{self._path}/{label}-{unique_name()}"
+        child = Location(self._spark, path)._path
+        self._system.mkdirs(child)
+        self._system.deleteOnExit(child)
+        return path
+
+
+def unique_name() -> str:
+    """Make a name that no other run has, and that sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a staging folder to write, and put it in the place of `path` once it is complete.
+
+    The earlier content is not deleted but moves to `_superseded` beside `path`, so that a stop
+    at any point leaves it whole.
+    """
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    version = f"{name}-{unique_name()}".replace("=", "-")
+    staging = f"{parent}{slash}_staging/{version}"
+    yield staging
+
+    target = Location(spark, path)
+    if not target.exists():
+        Location(spark, staging).move_to(target)
+        return
+    superseded = Location(spark, f"{parent}{slash}_superseded/{version}")
+    target.move_to(superseded)
+    try:
+        Location(spark, staging).move_to(target)
+    except Exception:
+        superseded.move_to(target)
+        raise

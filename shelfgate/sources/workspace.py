@@ -1,0 +1,56 @@
+"""Working space in the cluster's shared folder, which outlives the loss of any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfgate.sources.storage import Location, replacing, unique_name
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Give the folder named by `spark.checkpoint.dir`; only a local session may do without."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfgate-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Give the caller's output folder, or a new one in the shared folder for a trial run."""
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    return f"{shared_folder(spark)}/shelfgate-trial-{unique_name()}/output"
+
+
+@cache
+def _scratch_root(spark: SparkSession, shared: str) -> str:
+    return Location(spark, shared).new_temporary_child("shelfgate-scratch")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Name a new folder that lasts as long as the application."""
+    return f"{_scratch_root(spark, shared_folder(spark))}/{unique_name()}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage by writing them to the shared folder.
+
+    Unlike a checkpoint, Parquet tells the planner the rows' true size and lets it skip columns.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at `path` and return what it now holds."""
+    with replacing(rows.sparkSession, path) as staging:
+        rows.write.parquet(staging)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
