@@ -98,7 +98,7 @@ def customer_identity_groups(
     holders = contacts.groupBy("contact").agg(F.min("node").alias("other"), F.count("*").alias("n"))
     shared = holders.where(F.col("n").between(2, placeholder_above))
     # Linking each holder to the first one connects them all, without listing pairs.
-    linked = connected_groups(lookup(contacts, shared, "contact"))
+    linked = materialize(connected_groups(lookup(contacts, shared, "contact")))
 
     sized = lookup(linked, linked.groupBy("group").count(), "group")
     ids = customers.select("customer_id").distinct()

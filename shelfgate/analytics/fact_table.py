@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ def sales_fact_table(
     What cannot be looked up is null; lines without a date go to the month `undated`. Naming
     `months`, such as `2024-03`, rewrites only those and leaves the rest of the table untouched.
     """
+    if wrong := [month for month in months if not re.fullmatch(rf"\d{{4}}-\d\d|{UNDATED}", month)]:
+        raise ValueError(f"months are written YYYY-MM or {UNDATED}, not {wrong}")
     facts = _facts(RetailData(spark, source))
     path = f"{output_folder(spark, output_dir)}/sales_facts.parquet"
     for month in months:
@@ -59,11 +62,10 @@ def _facts(data: RetailData) -> DataFrame:
     lines = lookup(lines, named(BRANDS, "brand_name"), "brand_id", "left")
     lines = lookup(lines, named(CATEGORIES, "category_name"), "category_id", "left")
     lines = lookup(lines, named(STORES, "store_name"), "store_id", "left")
+    month = F.coalesce(F.substring(F.col("order_day").cast("string"), 1, 7), F.lit(UNDATED))
     return lines.select(
         *("order_id", "item_id", "product_id", "order_day", "customer_id", "store_id"),
         *("product_name", "brand_name", "category_name", "store_name", "quantity"),
         line_amount().alias("sale_amount"),
-        F.coalesce(F.left(F.col("order_day").cast("string"), F.lit(7)), F.lit(UNDATED)).alias(
-            "order_month"
-        ),
+        month.alias("order_month"),
     )

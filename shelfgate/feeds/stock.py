@@ -22,7 +22,6 @@ from shelfgate.schema import STOCK_UPDATES, STOCKS
 from shelfgate.session import side_by_side
 from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.storage import unique_name
 from shelfgate.sources.workspace import output_folder
 
 _LEVEL_COLUMNS = [*PAIR, "quantity", *DECIDING_ORDER]
@@ -63,17 +62,18 @@ def stock_upsert(spark: SparkSession, source: Source, output_dir: str | None = N
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
     updates = data.raw(STOCK_UPDATES)
     month = F.trunc(F.col("arrived_at").cast("date"), "month")
-    table, batches, _ = side_by_side(
-        spark,
-        [
-            partial(stock_table, data, f"{folder}/stock"),
-            updates.groupBy(month).agg(batch_signature()).collect,
-            partial(quarantine_unusable, updates, STOCK_UPDATES, folder, unique_name()),
-        ],
-    )
-    usable = usable_stock_updates(updates)
-    for arrival_month, signature in sorted(batches):
-        table.merge(usable.where(month == arrival_month), f"{arrival_month}-{signature}")
+    table = stock_table(data, f"{folder}/stock")
+    for first_day, signature in sorted(updates.groupBy(month).agg(batch_signature()).collect()):
+        # A plain range on the column lets Parquet skip the other months.
+        start = F.lit(first_day).cast("timestamp_ntz")
+        end = start + F.expr("interval 1 month")
+        arrived = updates.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+        batch = f"{first_day}-{signature}"
+        merges = [
+            partial(table.merge, usable_stock_updates(arrived), batch),
+            partial(quarantine_unusable, arrived, STOCK_UPDATES, folder, batch),
+        ]
+        side_by_side(spark, merges)
     present = table.read().dropna(subset=["quantity"])
     return present.select(*PAIR, "quantity", F.col("update_id").alias("last_update_id"))
 

@@ -18,7 +18,7 @@ PAIR = ["store_id", "product_id"]
 DECIDING_ORDER = ["changed_at", "update_id"]
 
 
-def _is_usable(feed: Table) -> Column:
+def is_usable(feed: Table) -> Column:
     if feed is STOCK_UPDATES:
         usable = ~any_null(PAIR) & (F.col("deleted") | (F.col("quantity") >= 0))
     else:
@@ -31,14 +31,14 @@ def usable_stock_updates(updates: DataFrame) -> DataFrame:
 
     A dropped product has a null quantity, which is how the stock jobs mark an absent pair.
     """
-    usable = with_numbers(updates, STOCK_UPDATES).where(_is_usable(STOCK_UPDATES))
+    usable = with_numbers(updates, STOCK_UPDATES).where(is_usable(STOCK_UPDATES))
     counted = F.when(F.col("deleted"), None).otherwise(F.col("quantity"))
     return usable.withColumn("quantity", counted).drop("deleted")
 
 
 def usable_product_updates(updates: DataFrame) -> DataFrame:
     """Keep the edits that have an id, a name, a brand, a category and a positive price."""
-    return with_numbers(updates, PRODUCT_UPDATES).where(_is_usable(PRODUCT_UPDATES))
+    return with_numbers(updates, PRODUCT_UPDATES).where(is_usable(PRODUCT_UPDATES))
 
 
 def quarantine_unusable(updates: DataFrame, feed: Table, folder: str, batch: str) -> None:
@@ -46,7 +46,7 @@ def quarantine_unusable(updates: DataFrame, feed: Table, folder: str, batch: str
     read = with_numbers(with_stored_row(updates), feed)
     path = f"{folder}/quarantine/{feed.name}"
     quarantine = MergedTable(updates.sparkSession, path, feed.ddl, lambda rows: rows.distinct())
-    quarantine.merge(read.where(~_is_usable(feed)).select("stored.*"), batch)
+    quarantine.merge(read.where(~is_usable(feed)).select("stored.*"), batch)
 
 
 def batch_signature() -> Column:

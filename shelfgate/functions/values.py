@@ -1,7 +1,9 @@
 """Reading numbers, ids and times from exported text. Unreadable text becomes null, never an error.
 
 Spark's casts accept too much (`5d`, `NaN`, digits of other scripts, `2023-1-2`), so each reader
-checks the spelling first. Plain digits, by far the commonest case, skip the full check.
+checks the spelling first. The commonest spellings, such as plain digits, skip the full check.
+The expressions repeat no part of themselves, which keeps the code generated for a whole row small
+enough for the JVM to compile.
 """
 
 from __future__ import annotations
@@ -9,40 +11,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfgate.functions.text import strip
+from shelfgate.functions.text import WHITE_SPACE
 from shelfgate.schema import Kind
 
-NUMBER = Kind.NUMBER.read_type
-INTEGER_PATTERN = r"^[+-]?[0-9]++\z"
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
-# Years outside these are placeholders, such as 9999-12-31, and not real order times.
-_FIRST_YEAR, _LAST_YEAR = "1678", "2261"
+def _padded(pattern: str) -> str:
+    return rf"^[{WHITE_SPACE}]*+({pattern})[{WHITE_SPACE}]*+\z"
 
 
-def _spelled_out(text: Column, decimal_type: str) -> Column:
-    """Read a number that may have padding, a sign or an exponent."""
-    stripped = strip(text)
-    # Casting a vanishing value such as 1e-999999999 would work through all its zeros.
-    digits = F.when(stripped.try_cast("double") == 0, "0").otherwise(stripped)
-    return F.when(stripped.rlike(NUMBER_PATTERN), digits.try_cast(decimal_type))
+INTEGER_PATTERN = _padded(r"[+-]?\d++")
+NUMBER_PATTERN = _padded(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 
+# The years 1678 to 2261. Others are placeholders, such as 9999-12-31, and not real order times.
+_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
+_TIME_PATTERN = _padded(rf"{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?")
+_PLAIN_DATE_PATTERN = r"^20\d\d-\d\d-\d\d\z"
+# Spellings of zero that a cast would refuse (0e99) or take hours over (1e-999999999).
+_VANISHING_PATTERN = r"^[+-]?[0.]++[eE].*|^.*[eE]-0*+\d{5,}"
 
-def _if_whole(number: Column) -> Column:
-    return F.when(number % 1 == 0, number.try_cast("bigint"))
+
+def _number_text(text: Column) -> Column:
+    """Strip a number that may have padding, a sign or an exponent; other text becomes empty."""
+    return F.regexp_replace(F.regexp_extract(text, NUMBER_PATTERN, 1), _VANISHING_PATTERN, "0")
+
+
+def _whole_text(text: Column, digits: int, places: int) -> Column:
+    """Respell a number so that it has a point only if it is not whole to that many places."""
+    fixed = _number_text(text).try_cast(f"decimal({digits + places},{places})").try_cast("string")
+    return F.replace(fixed, F.lit("." + "0" * places))
 
 
 def read_number(text: Column) -> Column:
     """Read an exact decimal below 10^8, rounded half away from zero to four places."""
-    unusual = text.rlike("[^0-9.]")
-    return F.when(unusual, _spelled_out(text, NUMBER)).otherwise(text.try_cast(NUMBER))
+    checked = F.when(text.rlike("[^0-9.]"), _number_text(text)).otherwise(text)
+    return checked.try_cast(Kind.NUMBER.read_type)
 
 
 def read_count(text: Column) -> Column:
-    """Read a number that must be whole: `2.0` is 2 and `2.5` is null."""
-    unusual = text.rlike("[^0-9]") | (F.octet_length(text) > 8)
-    return F.when(unusual, _if_whole(_spelled_out(text, NUMBER))).otherwise(text.try_cast("bigint"))
+    """Read a number as `read_number` does, if it is whole: `2.0` is 2 and `2.5` is null."""
+    whole = _whole_text(text, digits=8, places=4)
+    return F.when(text.rlike(r"^\d{1,8}+\z"), text).otherwise(whole).try_cast("bigint")
 
 
 def read_year(text: Column) -> Column:
@@ -51,15 +59,15 @@ def read_year(text: Column) -> Column:
 
 def read_id(text: Column) -> Column:
     """Read a 64-bit id; spreadsheets write `7.0` for 7 once a column has a gap."""
-    exact = _if_whole(_spelled_out(text, "decimal(38,19)"))
-    return F.when(text.rlike("[^0-9]"), exact).otherwise(text.try_cast("bigint"))
+    whole = _whole_text(text, digits=19, places=19)
+    return F.when(text.rlike("[^0-9]"), whole).otherwise(text).try_cast("bigint")
 
 
 def read_time(text: Column) -> Column:
     """Read `YYYY-MM-DD`, optionally with `HH:MM:SS` after a space or `T`, without a time zone."""
-    stripped = strip(text)
-    plausible = F.substring(stripped, 1, 4).between(_FIRST_YEAR, _LAST_YEAR)
-    return F.when(stripped.rlike(_TIME_PATTERN) & plausible, stripped.try_cast("timestamp_ntz"))
+    checked = F.regexp_extract(text, _TIME_PATTERN, 1)
+    plain = text.rlike(_PLAIN_DATE_PATTERN)
+    return F.when(plain, text).otherwise(checked).try_cast("timestamp_ntz")
 
 
 def clip(value: Column, low: int, high: int) -> Column:

@@ -30,6 +30,7 @@ from shelfgate.analytics.sales import (
 from shelfgate.analytics.shipping import open_order_backlog, shipping_performance
 from shelfgate.analytics.staff import manager_team_sales, staff_reporting_chains
 from shelfgate.feeds.catalogue import line_price_audit, product_price_history, product_upsert
+from shelfgate.feeds.health import feed_health
 from shelfgate.feeds.sales import merge_sales_delivery
 from shelfgate.feeds.stock import (
     daily_category_stocks,
@@ -68,6 +69,7 @@ from shelfgate.quality.cleaning import (
     clean_stocks,
     clean_stores,
 )
+from shelfgate.quality.diagnosis import name_collisions, order_date_audit, unreadable_value_shapes
 from shelfgate.quality.export import customers_csv_round_trip
 from shelfgate.quality.profiling import cleaning_impact, column_profile
 from shelfgate.quality.quarantine import order_item_rejects, quarantine_bad_rows
@@ -129,6 +131,7 @@ __all__ = [
     "daily_category_stocks",
     "daily_product_analysis",
     "discount_response",
+    "feed_health",
     "foreign_key_orphans",
     "frequent_product_sets",
     "ingest_order_item_files",
@@ -140,7 +143,9 @@ __all__ = [
     "merge_sales_delivery",
     "monthly_category_sales",
     "monthly_line_quality",
+    "name_collisions",
     "open_order_backlog",
+    "order_date_audit",
     "order_item_rejects",
     "product_abc_classes",
     "product_category_suggestions",
@@ -173,6 +178,7 @@ __all__ = [
     "stream_stock_activity",
     "stream_upload_arrivals",
     "top_products_by_category",
+    "unreadable_value_shapes",
     "upload_category_sales",
     "upload_gate_status",
     "upload_header_check",

@@ -23,10 +23,13 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
     customers = decimals_as_doubles(customer_activity(RetailData(spark, source)))
     logs = [F.log1p(name) for name in _MEASURES]
     scales = customers.agg(*(F.array(F.mean(x), F.stddev_pop(x)) for x in logs)).first()
-    if scales[0][0] is None:
+    standardised = ((x - mean) / (spread or 1) for x, (mean, spread) in zip(logs, scales))
+    point = F.array(*standardised)
+    # K-means cannot make more clusters than there are distinct points.
+    clusters = customers.select(point).distinct().limit(segments).count()
+    if clusters < 2:
         return customers.withColumn("segment", F.lit(0))
 
-    standardised = ((x - mean) / (spread or 1) for x, (mean, spread) in zip(logs, scales))
-    points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=0, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    points = customers.withColumn("features", array_to_vector(point))
+    model = KMeans(k=clusters, seed=0, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

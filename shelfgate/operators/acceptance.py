@@ -50,7 +50,8 @@ def accepted_rows(rows: DataFrame, table: Table) -> DataFrame:
     times = {
         name: read_time(F.col(name)) for name, kind in table.columns.items() if kind is Kind.TIME
     }
-    read = _fingerprinted(sound).withColumns(_numbers(sound, table, table.columns) | times)
+    numbers = _numbers(sound, table, table.columns)
+    read = _fingerprinted(sound, table).withColumns(numbers | times)
     return _per_id(read, table).where(~F.col("_conflicting")).select(*rows.columns)
 
 
@@ -66,7 +67,7 @@ def split_rows(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     if not table.unique_id:
         return sound, faulty
 
-    per_id = _per_id(_fingerprinted(sound), table)
+    per_id = _per_id(_fingerprinted(sound, table), table)
     disputed_ids = per_id.where("_conflicting").select(table.unique_id)
     conflicting = lookup(sound, disputed_ids, table.unique_id, "left_semi")
     agreed = per_id.where(~F.col("_conflicting"))
@@ -91,13 +92,14 @@ def _numbers(rows: DataFrame, table: Table, names: Sequence[str]) -> dict[str, C
     }
 
 
-def _fingerprinted(rows: DataFrame) -> DataFrame:
+def _fingerprinted(rows: DataFrame, table: Table) -> DataFrame:
     """Hash each whole row, so that only the columns a job uses need to be shuffled.
 
     Fingerprints are compared within one id only, so a conflict goes unseen once in 2^64 conflicts,
     however large the table. The hash skips nulls, hence the flags that say where they are.
     """
-    return rows.withColumn("_fingerprint", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
+    parts = ", ".join(f"{name}, isnull({name})" for name in table.columns)
+    return rows.withColumn("_fingerprint", F.expr(f"xxhash64({parts})"))
 
 
 def _per_id(rows: DataFrame, table: Table) -> DataFrame:

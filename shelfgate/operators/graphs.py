@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgate.operators.frames import union_all
+from shelfgate.operators.frames import is_small, union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.sources.workspace import materialize
 
+_BROADCAST_HOPS = 3
+
 
 def chain_tops(parents: DataFrame) -> DataFrame:
     """Follow each `node` up through `parent`, which is null or another node.
@@ -27,15 +29,14 @@ def chain_tops(parents: DataFrame) -> DataFrame:
         F.isnotnull("parent").cast("bigint").alias("depth"),
         F.isnotnull("parent").alias("climbing"),
     )
-    climbing, climbing_before = state.where("climbing").count(), None
-    # Depths have no gaps, so once a step brings nobody to a top, nobody else will get there.
-    while climbing and climbing != climbing_before:
-        ahead = state.toDF("ancestor", "further", "further_depth", "still_climbing")
-        moved = lookup(state.where("climbing"), ahead, "ancestor").select(
-            "node", "further", F.col("depth") + F.col("further_depth"), "still_climbing"
-        )
-        state = materialize(state.where(~F.col("climbing")).union(moved).hint("rebalance"))
-        climbing, climbing_before = state.where("climbing").count(), climbing
+    climbing_before = None
+    while True:
+        state = materialize(_climb(state).hint("rebalance"))
+        climbing = state.where("climbing").count()
+        # Depths have no gaps, so once a step brings nobody to a top, nobody else will get there.
+        if climbing in (0, climbing_before):
+            break
+        climbing_before = climbing
     arrived = ~F.col("climbing")
     return state.select(
         "node",
@@ -44,6 +45,16 @@ def chain_tops(parents: DataFrame) -> DataFrame:
     )
 
 
+def _climb(state: DataFrame) -> DataFrame:
+    """Move each climber on to its ancestor's ancestor; several times if those joins are cheap."""
+    ahead = state.toDF("ancestor", "further", "further_depth", "still_climbing")
+    columns = "node", "further", F.col("depth") + F.col("further_depth"), "still_climbing"
+    moved = state.where("climbing")
+    for _ in range(_BROADCAST_HOPS if is_small(state) else 1):
+        moved = lookup(moved, ahead, "ancestor").select(*columns).toDF(*state.columns)
+    return state.where(~F.col("climbing")).union(moved)
+
+
 def subtree_totals(parents: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Sum the measures over each `node` and all whose chain of `parent`s reaches it, once each.
 
@@ -53,14 +64,15 @@ def subtree_totals(parents: DataFrame, measures: Sequence[str]) -> DataFrame:
     state = parents.select(
         "node", F.col("parent").alias("ancestor"), F.col("node").alias("lowest"), *measures
     )
-    climbing, climbing_before, reach = _climbing(state).count(), None, 1
-    while climbing and (climbing != climbing_before or reach < climbing):
+    ancestors, ancestors_before, reach = _ancestors(state).count(), None, 1
+    # Once a step leaves the set of ancestors as it was, they are exactly the nodes on loops.
+    while ancestors and (ancestors != ancestors_before or reach < ancestors):
         state = materialize(_double_reach(state, measures))
-        climbing, climbing_before, reach = _climbing(state).count(), climbing, 2 * reach
-    if not climbing:
+        ancestors, ancestors_before, reach = _ancestors(state).count(), ancestors, 2 * reach
+    if not ancestors:
         return state.select("node", *measures)
     on_loops = _loop_totals(state, parents, measures)
-    others = state.join(_loop_members(state), "node", "left_anti")
+    others = state.join(_ancestors(state), "node", "left_anti")
     return others.select("node", *measures).unionByName(on_loops)
 
 
@@ -84,8 +96,7 @@ def _double_reach(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def _loop_members(state: DataFrame) -> DataFrame:
-    """Far enough up, every ancestor is on a loop, and every node on a loop is an ancestor."""
+def _ancestors(state: DataFrame) -> DataFrame:
     return _climbing(state).select(F.col("ancestor").alias("node")).distinct()
 
 
@@ -105,17 +116,17 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Nodes hook on to their smallest neighbour and each resulting tree shrinks to its top, until no
     links are left. The number of linked nodes at least halves with every two passes.
     """
-    links = materialize(_downward(links))
-    groups = links.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    groups = groups.withColumn("group", F.col("node"))
-    while not links.isEmpty():
+    links, passes = materialize(_downward(links)), []
+    while not (passes and links.isEmpty()):
         hooks = union_all([links, links.select(F.col("other").alias("node"))])
-        parents = materialize(hooks.groupBy("node").agg(F.min("other").alias("parent")))
-        tops = chain_tops(parents).select("node", "top")
-        groups = materialize(_moved_to_top(groups, "group", tops))
+        tops = chain_tops(hooks.groupBy("node").agg(F.min("other").alias("parent"))).drop("depth")
         shrunk = _moved_to_top(_moved_to_top(links, "node", tops), "other", tops)
         links = materialize(_downward(shrunk))
-    return groups
+        passes.append(tops)
+    groups = passes.pop()
+    for tops in reversed(passes):
+        groups = _moved_to_top(tops, "top", groups)
+    return groups.toDF("node", "group")
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -126,5 +137,5 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _moved_to_top(rows: DataFrame, column: str, tops: DataFrame) -> DataFrame:
-    found = lookup(rows, tops.toDF(column, "top"), column, "left")
-    return found.withColumn(column, F.coalesce("top", column)).drop("top")
+    found = lookup(rows, tops.toDF(column, "_top"), column, "left")
+    return found.withColumn(column, F.coalesce("_top", column)).select(*rows.columns)

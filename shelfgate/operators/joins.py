@@ -25,14 +25,16 @@ def lookup(
 ) -> DataFrame:
     """Join rows, where one key may be very common, to a dimension with few rows per key.
 
-    `how` is inner, left, left_semi or left_anti. If either side is small, Spark broadcasts as it
-    sees fit. Otherwise the hot keys are looked for in `keys_like`, best the stored table that
-    the rows come from, of which only the key columns are then read.
+    `how` is inner, left, left_semi or left_anti. A dimension whose size is checked to be small is
+    broadcast. Otherwise hot keys are looked for in `keys_like`, best the stored table that the rows
+    come from, of which only the key columns are then read.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not (is_small(dimension) or is_small(rows)):
-        if hot := _hot_key_hashes(rows if keys_like is None else keys_like, keys):
-            return salted_join(rows, dimension, keys, F.xxhash64(*keys).isin(hot), how)
+    if is_small(dimension):
+        return rows.join(F.broadcast(dimension), keys, how)
+    hot = [] if is_small(rows) else _hot_key_hashes(rows if keys_like is None else keys_like, keys)
+    if hot:
+        return salted_join(rows, dimension, keys, F.xxhash64(*keys).isin(hot), how)
     return rows.join(dimension, keys, how)
 
 

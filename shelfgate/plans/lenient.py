@@ -27,14 +27,15 @@ def clean_and_publish_reports(
     """Clean the exports, quarantine the rows that are still bad, and publish all four reports.
 
     Rows are judged after cleaning: a discount of 1.5 counts as 1, and categories whose names differ
-    only in case or padding merge. Gives the rows of all reports, told apart by `report`.
+    only in case or padding merge. The quarantine shows the uncleaned values in `as_exported`. Gives
+    the rows of all reports, told apart by `report`.
     """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
 
     def accept(table: Table) -> tuple[Table, DataFrame]:
-        cleaned = CLEANERS[table].clean(data.raw(table))
-        accepted, _ = store_split(table, *split_rows(cleaned, table), folder)
-        return table, accepted
+        rows = data.raw(table).withColumn("as_exported", F.struct("*"))
+        accepted, refused = split_rows(CLEANERS[table].clean(rows), table)
+        return table, store_split(table, accepted.drop("as_exported"), refused, folder)[0]
 
     tables = dict(side_by_side(spark, (partial(accept, table) for table in _REPORT_INPUTS)))
 

@@ -2,8 +2,9 @@
 
 They take the tables as given: null ids match nothing, unmatched rows drop out and repeated ids
 multiply. Sales use the price on the order line, not the catalogue's. Categories are grouped by
-name, so ids that share a name merge. Facts are summed per product before they meet the catalogue
-wherever the measures allow it, so a best seller reaches the join as a single row.
+name, so ids that share a name merge, and a store with an empty shelf still counts as covered.
+Facts are summed per product before they meet the catalogue wherever the measures allow it, so a
+best seller reaches the join as a single row.
 
 `scope` names extra key columns that every input carries, to report on many retailers in one pass.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import (
@@ -76,17 +77,13 @@ def category_stocks(
 
 def product_stocks(stocks: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     keys = [*scope, "product_id"]
-    named = stocks.groupBy(*keys).agg(*stock_totals()).join(product_names(products, scope), keys)
-    quantity = (F.col("total_quantity") * F.col("matches")).alias("total_quantity")
-    return with_stock_per_store(named.select(*keys, "product_name", quantity, "store_coverage"))
-
-
-def stock_totals() -> list[Column]:
-    """Aggregate stock rows into units on hand and stores covered; an empty shelf still counts."""
-    return [
+    held = stocks.groupBy(*keys).agg(
         total("quantity").alias("total_quantity"),
         F.count_distinct("store_id").alias("store_coverage"),
-    ]
+    )
+    named = lookup(product_names(products, scope), held, keys, keys_like=products)
+    quantity = (F.col("total_quantity") * F.col("matches")).alias("total_quantity")
+    return with_stock_per_store(named.select(*keys, "product_name", quantity, "store_coverage"))
 
 
 def with_stock_per_store(totals: DataFrame) -> DataFrame:

@@ -39,13 +39,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scratch_root(spark, shared_folder(spark))}/{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once and cut their lineage by writing them to the shared folder.
 
     Unlike a checkpoint, Parquet tells the planner the rows' true size and lets it skip columns.
     """
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +67,18 @@ def on_changes(
 
 
 class CurrentRows:
-    """A stored table in which a micro-batch replaces the rows whose keys it brings."""
+    """A stored table in which a micro-batch replaces the rows whose keys it brings.
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str]):
-        fold = partial(latest_per_key, keys=keys, order=["batch_no"])
+    A row for which `present` does not hold removes its key instead.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, ddl: str, keys: Sequence[str], present: str = "true"
+    ):
+        def fold(versions: DataFrame) -> DataFrame:
+            return latest_per_key(versions, keys, ["batch_no"]).where(present)
+
+        self._present = present
         self._table = MergedTable(spark, path, f"{ddl}, batch_no bigint", fold)
 
     def has(self, batch: str) -> bool:
@@ -83,4 +90,4 @@ class CurrentRows:
         return self._table.merge(numbered, str(batch_no), folded=True).drop("batch_no")
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("batch_no")
+        return self._table.read().where(self._present).drop("batch_no")

@@ -38,7 +38,9 @@ def stream_product_stocks(
     """
     data, folder = RetailData(spark, source), f"{output_folder(spark, output_dir)}/live"
     stock = stock_table(data, f"{folder}/stock")
-    report = CurrentRows(spark, f"{folder}/product_stocks", _PRODUCT_STOCKS_DDL, ["product_id"])
+    report = CurrentRows(
+        spark, f"{folder}/product_stocks", _PRODUCT_STOCKS_DDL, ["product_id"], "store_coverage > 0"
+    )
 
     def refresh(levels: DataFrame, batch_no: int) -> None:
         per_product = levels.groupBy("product_id").agg(
@@ -51,10 +53,11 @@ def stream_product_stocks(
         merged = stock.merge(updates, str(batch_no))
         refresh(stock.read(matching=merged.select("product_id")), batch_no)
 
-    refresh(stock.read(), _BEFORE_FIRST_BATCH)
+    if not report.has(str(_BEFORE_FIRST_BATCH)):
+        refresh(stock.read(), _BEFORE_FIRST_BATCH)
     feed = usable_stock_updates(data.stream(STOCK_UPDATES, pace.source_options))
     run_streams({"product_stocks": feed.writeStream.foreachBatch(apply)}, folder, pace)
-    return decimals_as_doubles(report.read().where(F.col("store_coverage") > 0))
+    return decimals_as_doubles(report.read())
 
 
 def stream_stock_activity(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfgate.functions.text import first_that_applies
 from shelfgate.operators.acceptance import row_faults
 from shelfgate.operators.checks import any_of
+from shelfgate.operators.frames import union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.plans.run_log import FAILED, SUCCESS, UPSTREAM_FAILED
 from shelfgate.reports.definitions import CATEGORY_SALES, REPORTS, Report
@@ -24,7 +25,13 @@ from shelfgate.schema import EXPORTS, PRODUCTS, UPLOAD_FILES, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.workspace import materialize, output_folder, publish_table
-from shelfgate.uploads.records import export_files, for_each_export, missing_columns, typed_records
+from shelfgate.uploads.records import (
+    export_files,
+    for_each_export,
+    missing_columns,
+    picked_records,
+    with_values,
+)
 
 _ROW_FAULTS = ("null_value", "bad_email", "out_of_range")
 
@@ -38,7 +45,7 @@ def upload_gate_status(
     null_value, duplicate_id, bad_email and out_of_range.
     """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
-    statuses, _ = gate_uploads(data, EXPORTS, REPORTS, folder)
+    statuses, _ = gate_uploads(data, EXPORTS, REPORTS, f"{folder}/upload_reports")
     return statuses
 
 
@@ -47,50 +54,57 @@ def upload_category_sales(
 ) -> DataFrame:
     """Publish sales by category for every dealer whose files pass, and record who is blocked."""
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
-    _, (report,) = gate_uploads(data, _upstream(CATEGORY_SALES), [CATEGORY_SALES], folder)
+    tables = _upstream(CATEGORY_SALES)
+    _, (report,) = gate_uploads(data, tables, [CATEGORY_SALES], f"{folder}/upload_category_sales")
     return report
 
 
 def gate_uploads(
     data: RetailData, tables: Sequence[Table], reports: Sequence[Report], folder: str
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Write `uploads/status.parquet` and, beside it, the reports of the uploads that pass."""
-    records = materialize(_judged_records(data, tables))
+    """Write into `folder` the tasks' `status.parquet`, and the reports of uploads that pass."""
+    records = _records_by_table(data, tables)
     uploads = data.raw(UPLOAD_FILES).select("upload_id").distinct()
-    verdicts = uploads.join(_file_verdicts(records), "upload_id", "left")
+    judged = union_all(_judged(rows, table) for table, rows in records.items())
+    verdicts = uploads.join(_file_verdicts(judged), "upload_id", "left")
     statuses = _task_statuses(verdicts, tables, reports)
-    statuses = publish_table(statuses, f"{folder}/uploads/status.parquet")
+    statuses = publish_table(statuses, f"{folder}/status.parquet")
 
     def publish(report: Report) -> DataFrame:
-        passed = statuses.where((F.col("task") == report.name) & (F.col("status") == SUCCESS))
-        rows = records.where(F.col("record_no") > 0)
-        rows = lookup(rows, passed.select("upload_id"), "upload_id", "left_semi")
-        inputs = [
-            rows.where(F.col("file_name") == table.file_name).select("upload_id", *table.required)
+        succeeded = (F.col("task") == report.name) & (F.col("status") == SUCCESS)
+        passed = statuses.where(succeeded).select("upload_id")
+        facts, *dimensions = (
+            records[table].where(F.col("record_no") > 0).select("upload_id", *table.required)
             for table in report.inputs
-        ]
-        return write_report(report, inputs, f"{folder}/uploads", scope=["upload_id"])
+        )
+        inputs = [lookup(facts, passed, "upload_id", "left_semi"), *dimensions]
+        return write_report(report, inputs, folder, scope=["upload_id"])
 
     return statuses, side_by_side(data.spark, (partial(publish, report) for report in reports))
 
 
-def _judged_records(data: RetailData, tables: Sequence[Table]) -> DataFrame:
-    """Read all kinds of file in one pass, into the columns that the verdicts and reports need."""
+def _records_by_table(data: RetailData, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    """Split all files in one pass, and read each kind's required columns by its own schema."""
     files = export_files(data, tables).withColumns(
         {
             "incomplete": missing_columns(tables) != "",
             "unpriced": ~F.array_contains("header", "list_price"),
         }
     )
-    columns = {name: table.columns[name] for table in tables for name in table.required}
-    reported = {name for report in REPORTS for table in report.inputs for name in table.required}
-    fault = for_each_export(lambda table: first_that_applies(row_faults(table)), tables)
-    with_ids = [table for table in tables if table.unique_id]
-    return typed_records(files, list(columns.items()), with_headers=True).select(
+    required = for_each_export(lambda table: F.lit(list(table.required)), tables)
+    records = picked_records(files, required, with_headers=True).drop("header", "fields")
+    stored = materialize(records, "file_name")
+    of_kind = {table: stored.where(F.col("file_name") == table.file_name) for table in tables}
+    return {table: with_values(rows, table, table.required) for table, rows in of_kind.items()}
+
+
+def _judged(records: DataFrame, table: Table) -> DataFrame:
+    fault = F.when(F.col("record_no") > 0, first_that_applies(row_faults(table)))
+    unique_id = F.col(table.unique_id) if table.unique_id else F.lit(None)
+    return records.select(
         *("upload_id", "file_name", "incomplete", "unpriced", "record_no", "malformed"),
-        F.when(F.col("record_no") > 0, fault).alias("fault"),
-        for_each_export(lambda table: F.col(table.unique_id), with_ids).alias("unique_id"),
-        *(name for name in columns if name in reported),
+        fault.alias("fault"),
+        unique_id.alias("unique_id"),
     )
 
 

@@ -19,7 +19,7 @@ from shelfgate.session import side_by_side
 from shelfgate.sources.batch_tables import BatchTable
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.workspace import output_folder
-from shelfgate.uploads.records import export_files, missing_columns, typed_records
+from shelfgate.uploads.records import export_files, missing_columns, picked_records, with_values
 
 _ORIGIN = ("file_id", "upload_id", "record_no")
 _LEDGER = "file_id bigint, upload_id bigint, missing_columns string, skipped boolean"
@@ -49,7 +49,8 @@ def ingest_files(
     def records_of(batch: str) -> DataFrame:
         claimed = ledger.read_batches(batch).where(~F.col("skipped"))
         to_load = files.join(claimed, "file_id", "left_semi")
-        records = typed_records(to_load, list(table.columns.items()))
+        names = list(table.columns)
+        records = with_values(picked_records(to_load, F.lit(names)), table, names)
         return records.select(*_ORIGIN, *table.columns, outcome.alias("outcome"), "fields")
 
     typed = ", ".join([*(f"{name} bigint" for name in _ORIGIN), table.typed_ddl])

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgate.functions.csv_text import null_if_token
-from shelfgate.functions.text import strip
 from shelfgate.functions.values import INTEGER_PATTERN, NUMBER_PATTERN
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.uploads.records import export_files, file_records, missing_columns
+from shelfgate.uploads.records import export_files, file_records, header_place, missing_columns
 
 # From the narrowest to the widest; a column has the widest type among its values.
 _TYPES = ("empty", "integer", "float", "text")
@@ -41,13 +40,9 @@ def upload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     As in most CSV readers, whole numbers with a gap among them are `float` and dates are `text`.
     Malformed records are ignored.
     """
-    header = F.col("header")
     columns = F.transform(
-        F.array_remove(F.array_distinct(header), ""),
-        lambda name: F.struct(
-            name.alias("column_name"),
-            (F.array_position(header, name).cast("int") - 1).alias("place"),
-        ),
+        F.array_remove(F.array_distinct("header"), ""),
+        lambda name: F.struct(name.alias("column_name"), header_place(name).alias("place")),
     )
     files = export_files(RetailData(spark, source)).withColumn("columns", columns)
     records = file_records(files, with_headers=True).where(~F.col("malformed"))
@@ -56,8 +51,8 @@ def upload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     in_record, value = F.col("record_no") > 0, null_if_token(F.get("fields", "place"))
     width = (
         F.when(~in_record | value.isNull(), _EMPTY)
-        .when(strip(value).rlike(INTEGER_PATTERN), _INTEGER)
-        .when(strip(value).rlike(NUMBER_PATTERN), _FLOAT)
+        .when(value.rlike(INTEGER_PATTERN), _INTEGER)
+        .when(value.rlike(NUMBER_PATTERN), _FLOAT)
         .otherwise(_TEXT)
     )
     per_file = cells.groupBy("file_id", "file_name", "column_name").agg(

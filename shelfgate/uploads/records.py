@@ -62,20 +62,27 @@ def file_records(files: DataFrame, with_headers: bool = False) -> DataFrame:
     return split.withColumns({"record_no": number, "malformed": too_long})
 
 
-def typed_records(
-    files: DataFrame, columns: Sequence[tuple[str, Kind]], with_headers: bool = False
-) -> DataFrame:
-    """Give `file_records` with the named columns read, wherever each file's header has them.
+def picked_records(files: DataFrame, names: Column, with_headers: bool = False) -> DataFrame:
+    """Give `file_records` with the array `picked`: the fields that the header calls by `names`.
 
-    A column that the header lacks is null, and so is every column of a malformed record.
+    A name that the header lacks gives a null, and nothing is picked from a malformed record.
     """
-    header = F.col("header")
-    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name, _ in columns))
+    places = F.transform(names, header_place)
     records = file_records(files.withColumn("places", places), with_headers)
-    fields = F.when((F.col("record_no") > 0) & ~F.col("malformed"), F.col("fields"))
-    texts = {
-        name: null_if_token(F.get(fields, F.col("places")[place]))
-        for place, (name, _) in enumerate(columns)
-    }
-    values = {name: _READERS[kind](F.col(name)) for name, kind in columns if kind in _READERS}
-    return compute_once(compute_once(records, texts), values).drop("places")
+    picked = F.transform("places", lambda place: null_if_token(F.get("fields", place)))
+    sound = (F.col("record_no") > 0) & ~F.col("malformed")
+    return compute_once(records, {"picked": F.when(sound, picked)}).drop("places")
+
+
+def header_place(name: Column) -> Column:
+    """Give the index of the first header field of that name, -1 if there is none."""
+    return F.array_position("header", name).cast("int") - 1
+
+
+def with_values(records: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
+    """Turn the fields that were picked by these names into the table's typed columns."""
+    values = {}
+    for place, name in enumerate(names):
+        text, read = F.get("picked", place), _READERS.get(table.columns[name])
+        values[name] = read(text) if read else text
+    return compute_once(records, values).drop("picked")
