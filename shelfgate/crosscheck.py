@@ -8,6 +8,7 @@ may read another by its name, and the `*_views.sql` files hold shared relations,
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 PACKAGE = Path(__file__).parent
@@ -44,31 +45,40 @@ _EXPRESSIONS = {
 
 
 def sql_statements(folder: Path = PACKAGE) -> dict[str, str]:
-    """Give each job's statement under `folder`, complete but for the stored tables it reads."""
+    """Give by name each job's statement under `folder`, ready to run on the stored tables."""
+    files = (file for file in sorted(folder.rglob("*.sql")) if not file.stem.endswith("_views"))
+    return {file.stem: with_views(file.read_text("utf-8")) for file in files}
+
+
+def with_views(statement: str) -> str:
+    """Put the shared relations that a statement reads before it, and spell out its expressions."""
+    relations = _relations()
+    parts = [f"{name} AS (\n{relations[name].strip()}\n)" for name in _read_by(statement)]
+    parts.append(f"answer AS (\n{statement.strip()}\n)")
+    return _expanded("WITH " + ",\n".join(parts) + "\nSELECT * FROM answer")
+
+
+@cache
+def _relations() -> dict[str, str]:
     relations = {}
-    for file in {*PACKAGE.rglob("*.sql"), *folder.rglob("*.sql")}:
+    for file in PACKAGE.rglob("*.sql"):
         statement, *views = re.split(r"^-- view: (\w+)$", file.read_text("utf-8"), flags=re.M)
         relations |= dict(zip(views[::2], views[1::2])) if views else {file.stem: statement}
-
-    def complete(name: str) -> str:
-        needed = _needed_by(name, relations)
-        parts = ",\n".join(f"{each} AS (\n{_expanded(relations[each].strip())}\n)" for each in needed)
-        return f"WITH {parts}\nSELECT * FROM {name}"
-
-    jobs = sorted(file.stem for file in folder.rglob("*.sql") if file.stem in relations)
-    return {name: complete(name) for name in jobs}
+    return relations
 
 
-def _needed_by(name: str, relations: dict[str, str]) -> list[str]:
-    """List a relation after all that it reads."""
-    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", relations[name])
-    earlier = [each for other in read if other in relations for each in _needed_by(other, relations)]
-    return list(dict.fromkeys([*earlier, name]))
+def _read_by(statement: str) -> list[str]:
+    """List the relations that a statement reads, each after those that it reads in turn."""
+    names = []
+    for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
+        if name in _relations():
+            names += [*_read_by(_relations()[name]), name]
+    return list(dict.fromkeys(names))
 
 
 def _expanded(text: str) -> str:
     def expression(call: re.Match) -> str:
-        arguments = call[2].split(", ")
-        return _expanded(re.sub(r"#(\d)", lambda n: arguments[int(n[1]) - 1], _EXPRESSIONS[call[1]]))
+        template, arguments = _EXPRESSIONS[call[1]], call[2].split(", ")
+        return _expanded(re.sub(r"#(\d)", lambda place: arguments[int(place[1]) - 1], template))
 
     return re.sub(r"\$(\w+)\(([\w., ]+)\)", expression, text)

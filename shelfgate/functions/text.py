@@ -16,8 +16,6 @@ WHITE_SPACE = (
 )
 
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
-# The only capital that does not itself begin with a cased letter.
-_APOSTROPHE_N = "\N{MODIFIER LETTER APOSTROPHE}N"
 
 
 def strip(text: Column) -> Column:
@@ -28,10 +26,11 @@ def strip(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters: `o'neil 29er` becomes `O'Neil 29Er`.
 
-    `initcap` starts words at spaces only, so each run borrows a space and then gives it back.
+    `initcap` starts words at spaces only, so each run borrows a space and then gives it back. Real
+    spaces borrow one too, which tells the two kinds apart.
     """
-    spaced = F.regexp_replace(text, f"{_CASED}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), f" (?={_CASED}|{_APOSTROPHE_N})", "")
+    spaced = F.regexp_replace(text, f"{_CASED}++| ", " $0")
+    return F.regexp_replace(F.initcap(spaced), " ( ?)", "$1")
 
 
 def clean_name(text: Column) -> Column:

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfgate.functions.measures import total, totals
+from shelfgate.functions.measures import ratio, total, totals
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.workspace import materialize
 
@@ -24,6 +24,10 @@ _MIN_LEVEL_WEEKS = 26
 _SMOOTHING = 3
 # Weekly units at which a category's own season weighs as much as the common one.
 _PRIOR_UNITS = 15
+# No season changes demand by more than this factor; a single freak order can make it seem so.
+_MAX_SWING = 5
+# Decimals add up to the same total in any order, which keeps forecasts repeatable.
+_EXACT = "decimal(26,6)"
 
 
 def category_demand_forecast(
@@ -49,14 +53,15 @@ def category_demand_forecast(
         .agg(
             _mean_units(ahead, 1).cast("bigint").alias("actual_quantity"),
             _mean_units(F.lit(-_YEAR), _YEAR).alias("baseline_quantity"),
-            in_season.alias("in_season"),
-            at_level.alias("at_level"),
+            in_season.cast(_EXACT).alias("in_season"),
+            at_level.cast(_EXACT).alias("at_level"),
             F.min("week").alias("first_week"),
         )
         .where(F.col("first_week") < 0)
     )
     same_week = Window.partitionBy("ahead")
-    common = _shrunk(F.sum("in_season").over(same_week), F.sum("at_level").over(same_week), F.lit(1))
+    pooled = (F.sum(name).over(same_week) for name in ("in_season", "at_level"))
+    common = _shrunk(*pooled, towards=F.lit(1))
     season = _shrunk(F.col("in_season"), F.col("at_level"), common)
     return history.select(
         "category_id",
@@ -85,4 +90,5 @@ def _mean_units(first_week: Column, weeks: int) -> Column:
 
 
 def _shrunk(in_season: Column, at_level: Column, towards: Column) -> Column:
-    return (in_season + _PRIOR_UNITS * towards) / (at_level + _PRIOR_UNITS)
+    season = ratio(in_season + _PRIOR_UNITS * towards, at_level + _PRIOR_UNITS)
+    return F.least(F.greatest(season, F.lit(1 / _MAX_SWING)), F.lit(_MAX_SWING))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from shelfgate.operators.frames import is_small, shuffle_partitions
 
 _PROBE_FRACTION = 0.01
+# Salts are hashed to tasks, so it takes several per task to even out the load.
+_SALTS_PER_TASK = 8
 
 
 def lookup(
@@ -43,10 +45,12 @@ def salted_join(
 ) -> DataFrame:
     """Join so that left rows of hot keys stay spread out, and right rows go to meet them.
 
-    The salt is a row's partition number: it parts identical rows, and is the same on a retry.
+    The salt comes from a row's values and its partition number, so it parts identical rows too and,
+    unlike a random one, is the same when a task is retried.
     """
-    salts = shuffle_partitions(left)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    salts = _SALTS_PER_TASK * shuffle_partitions(left)
+    scattered = F.pmod(F.hash(*left.columns, F.spark_partition_id()), F.lit(salts))
+    own_salt = F.when(is_hot, scattered).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = left.withColumn("_salt", own_salt)
     return salted.join(right.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")

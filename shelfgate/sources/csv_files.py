@@ -13,6 +13,7 @@ from shelfgate.sources.storage import replacing
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "multiLine": True,
