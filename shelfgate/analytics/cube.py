@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import merged_sales_totals, ratio, sales_totals
 from shelfgate.operators.checks import any_of
-from shelfgate.operators.joins import lookup
-from shelfgate.schema import BRANDS
 from shelfgate.sources.retail import RetailData, Source
 
 # What each dimension adds to rolled_up when it is not grouped by.
@@ -30,8 +28,7 @@ def brand_category_sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     only the totals of the finest groups go into the cube.
     """
     data = RetailData(spark, source)
-    lines = data.with_product(data.lines(), "brand_id", "category_id", "model_year")
-    named = lookup(data.with_category_name(lines), data.accepted(BRANDS), "brand_id")
+    named = data.with_product(data.lines(), *_BITS)
     # However many lines an order has, it now has no more rows than the report.
     per_order = named.groupBy("order_id", *_BITS).agg(*sales_totals())
 

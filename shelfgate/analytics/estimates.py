@@ -28,15 +28,11 @@ _MERGE_GROUPS = 256
 def approx_category_stocks(spark: SparkSession, source: Source) -> DataFrame:
     """Give units on hand per category exactly, and its stores and products as estimates."""
     data = RetailData(spark, source)
-    stock = data.with_product(data.accepted(STOCKS), "category_id", origin=STOCKS)
-    return (
-        data.with_category_name(stock)
-        .groupBy("category_name")
-        .agg(
-            F.sum("quantity").alias("total_quantity"),
-            F.theta_sketch_estimate(_sketch("store_id")).alias("store_coverage"),
-            F.theta_sketch_estimate(_sketch("product_id")).alias("unique_products"),
-        )
+    stock = data.with_product(data.accepted(STOCKS), "category_name", origin=STOCKS)
+    return stock.groupBy("category_name").agg(
+        F.sum("quantity").alias("total_quantity"),
+        F.theta_sketch_estimate(_sketch("store_id")).alias("store_coverage"),
+        F.theta_sketch_estimate(_sketch("product_id")).alias("unique_products"),
     )
 
 

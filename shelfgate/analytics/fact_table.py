@@ -46,22 +46,22 @@ def sales_fact_table(
 
 
 def _facts(data: RetailData) -> DataFrame:
-    def named(table: Table, name: str, *others: str) -> DataFrame:
-        tidy = clean_name(F.col(name)).alias(name)
-        return data.accepted(table).select(table.unique_id, tidy, *others)
+    """Name the orders' stores and the products' makers first, so that each line takes two joins."""
 
-    day = F.col("order_date").cast("date")
-    orders = data.accepted(ORDERS).select(
-        "order_id", day.alias("order_day"), "customer_id", "store_id"
-    )
-    products = named(PRODUCTS, "product_name", "brand_id", "category_id")
-    stored_lines = data.raw(ORDER_ITEMS)
+    def tidy(table: Table, name: str) -> DataFrame:
+        return data.accepted(table).withColumn(name, clean_name(F.col(name)))
+
+    def joined(rows: DataFrame, origin: Table, dimension: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, dimension, key, "left", keys_like=data.raw(origin))
+
+    orders = data.accepted(ORDERS).withColumn("order_day", F.col("order_date").cast("date"))
+    orders = joined(orders, ORDERS, tidy(STORES, "store_name"), "store_id")
+    products = tidy(PRODUCTS, "product_name").drop("list_price")
+    products = joined(products, PRODUCTS, tidy(BRANDS, "brand_name"), "brand_id")
+    products = joined(products, PRODUCTS, tidy(CATEGORIES, "category_name"), "category_id")
+    lines = joined(data.lines(), ORDER_ITEMS, orders, "order_id")
+    lines = joined(lines, ORDER_ITEMS, products, "product_id")
 
-    lines = lookup(data.lines(), orders, "order_id", "left", keys_like=stored_lines)
-    lines = lookup(lines, products, "product_id", "left", keys_like=stored_lines)
-    lines = lookup(lines, named(BRANDS, "brand_name"), "brand_id", "left")
-    lines = lookup(lines, named(CATEGORIES, "category_name"), "category_id", "left")
-    lines = lookup(lines, named(STORES, "store_name"), "store_id", "left")
     month = F.coalesce(F.substring(F.col("order_day").cast("string"), 1, 7), F.lit(UNDATED))
     return lines.select(
         *("order_id", "item_id", "product_id", "order_day", "customer_id", "store_id"),

@@ -5,17 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfgate.functions.measures import (
-    MONEY,
-    line_amount,
-    or_zero,
-    ratio,
-    sales_totals,
-    totals,
-)
+from shelfgate.functions.measures import MONEY, line_amount, or_zero, ratio, sales_totals, totals
 from shelfgate.operators.frames import decimals_as_doubles, top_per_key
 from shelfgate.operators.sequences import in_order, key_total, total_before
-from shelfgate.schema import PRODUCTS
+from shelfgate.reports.definitions import sales_per_product
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.workspace import materialize
 
@@ -27,11 +20,10 @@ _ABC_LIMITS = {"A": 80, "B": 95}
 def monthly_category_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Give each category's sales for every month, with year to date and ratio to a year earlier."""
     data = RetailData(spark, source)
-    lines = data.with_product(data.dated_lines("order_day"), "category_id")
-    month = F.trunc("order_day", "month").alias("order_month")
-    by_id = lines.groupBy("category_id", month).agg(*sales_totals())
+    lines = data.with_product(data.dated_lines("order_day"), "category_name")
     keys = ["category_name", "order_month"]
-    monthly = materialize(data.with_category_name(by_id).groupBy(*keys).agg(*totals(*_SOLD)))
+    per_month = lines.withColumn("order_month", F.trunc("order_day", "month")).groupBy(*keys)
+    monthly = materialize(per_month.agg(*sales_totals()).select(*keys, *_SOLD))
 
     span = F.sequence(F.min("order_month"), F.max("order_month"), F.expr("interval 1 month"))
     every_month = F.explode(monthly.select(span).scalar()).alias("order_month")
@@ -57,22 +49,29 @@ def product_rolling_sales(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("quantity").alias("day_quantity"), F.sum(line_amount()).alias("day_sales")
     )
     in_time = Window.partitionBy("product_id").orderBy("day_no")
-    week, four_weeks = in_time.rangeBetween(-6, 0), in_time.rangeBetween(-27, 0)
-    # Within a window the days add up in date order, so doubles give the same sum on every run.
-    numbered = decimals_as_doubles(daily).withColumn("day_no", F.unix_date("order_day"))
-    return numbered.select(
+
+    def trailing(name: str, days: int, data_type: str) -> Column:
+        """Subtract two running sums, since Spark adds a sliding frame up anew for every row."""
+        until_today, until_before = (
+            or_zero(F.sum(name).over(in_time.rangeBetween(Window.unboundedPreceding, -back)))
+            for back in (0, days)
+        )
+        return until_today.cast(data_type) - until_before.cast(data_type)
+
+    rolling = daily.withColumn("day_no", F.unix_date("order_day")).select(
         *daily.columns,
-        F.sum("day_quantity").over(week).alias("quantity_7d"),
-        F.sum("day_quantity").over(four_weeks).alias("quantity_28d"),
-        F.sum("day_sales").over(four_weeks).alias("sales_28d"),
+        trailing("day_quantity", 7, "bigint").alias("quantity_7d"),
+        trailing("day_quantity", 28, "bigint").alias("quantity_28d"),
+        trailing("day_sales", 28, MONEY).alias("sales_28d"),
     )
+    return decimals_as_doubles(rolling)
 
 
 def top_products_by_category(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """List each category's best-selling products and their share of all its revenue."""
     data = RetailData(spark, source)
-    sold = data.with_product(_sales_per_product(data), "product_name", "category_id")
-    products = materialize(data.with_category_name(sold))
+    named = data.catalogue("product_name", "category_name")
+    products = materialize(sales_per_product(data.lines()).join(named, "product_id"))
     whole = products.groupBy("category_name").agg(F.sum("total_sales").alias("category_sales"))
     order = [F.desc("total_sales"), "product_id"]
     best = top_per_key(products, ["category_name"], order, count, "sales_rank")
@@ -86,8 +85,8 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     data = RetailData(spark, source)
     sales = or_zero("total_sales").cast(MONEY)
     products = (
-        data.accepted(PRODUCTS)
-        .join(_sales_per_product(data), "product_id", "left")
+        data.catalogue()
+        .join(sales_per_product(data.lines()), "product_id", "left")
         .select("product_id", sales.alias("total_sales"), (-sales).alias("descending_sales"))
     )
     ranked = in_order(products, [], ["descending_sales", "product_id"]).scan(
@@ -118,8 +117,9 @@ def discount_response(spark: SparkSession, source: Source) -> DataFrame:
     x, y = F.col("discount"), F.col("quantity").cast("decimal(8,0)")
     terms = {"line_count": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
     sums = (F.sum(term).alias(name) for name, term in terms.items())
-    per_product = data.with_product(data.lines().groupBy("product_id").agg(*sums), "category_id")
-    moments = per_product.groupBy("category_id").agg(*totals(*terms))
+    per_product = data.lines().groupBy("product_id").agg(*sums)
+    categorised = per_product.join(data.catalogue("category_id"), "product_id")
+    moments = categorised.groupBy("category_id").agg(*totals(*terms))
     spread = moments.withColumns({f"spread_{a}{b}": _spread(a, b) for a, b in ("xx", "xy", "yy")})
 
     slope = ratio("spread_xy", "spread_xx")
@@ -149,7 +149,3 @@ def _spread(a: str, b: str) -> Column:
     )
     rough = F.col(a + b).cast("double") * F.col("line_count") - F.col(a).cast("double") * F.col(b)
     return F.coalesce(exact.cast("double") / both, rough)
-
-
-def _sales_per_product(data: RetailData) -> DataFrame:
-    return data.lines().groupBy("product_id").agg(*sales_totals()).select("product_id", *_SOLD)

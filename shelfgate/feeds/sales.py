@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgate.functions.measures import (
-    SALES_TOTALS_DDL,
-    merged_sales_totals,
-    sales_measures,
-    sales_totals,
-)
+from shelfgate.functions.measures import SALES_TOTALS_DDL, merged_sales_totals, sales_measures
 from shelfgate.operators.frames import decimals_as_doubles
+from shelfgate.reports.definitions import sales_per_product
 from shelfgate.sources.batch_tables import BatchTable
 from shelfgate.sources.retail import RetailData, Source
 
@@ -28,7 +24,7 @@ def merge_sales_delivery(
     path = f"{output_dir}/product_sales_totals"
     states = BatchTable(spark, path, f"product_id bigint, {SALES_TOTALS_DDL}")
     if delivery not in states.batches:
-        added = data.with_product(data.lines().groupBy("product_id").agg(*sales_totals()))
+        added = sales_per_product(data.lines()).join(data.catalogue(), "product_id")
         both = states.read_batches(*states.batches[-1:]).unionByName(added)
         states.add(both.groupBy("product_id").agg(*merged_sales_totals()), delivery)
     report = states.read_batches(delivery).select("product_id", *sales_measures())

@@ -103,7 +103,7 @@ def stock_report_changes(spark: SparkSession, source: Source) -> DataFrame:
         .when(differs, "changed")
     )
     typed = compared.select("product_id", change.alias("change_type"), *compared.columns[1:])
-    return data.with_product(typed.dropna(subset=["change_type"]), origin=STOCKS)
+    return typed.dropna(subset=["change_type"]).join(data.catalogue(), "product_id")
 
 
 def stockout_periods(spark: SparkSession, source: Source) -> DataFrame:
@@ -140,9 +140,8 @@ def daily_category_stocks(
     counts = union_all([opening_levels(data), usable_stock_updates(data.raw(STOCK_UPDATES))])
     day = F.greatest(F.col("changed_at").cast("date"), F.lit(first_day))
     dated = counts.select(*_LEVEL_COLUMNS, day.alias("stock_day")).where(day <= last_day)
-    changes = data.with_product(_pair_changes(dated), "category_id", origin=STOCKS)
-    by_category = _coverage_changes(data.with_category_name(changes))
-    levels = daily_levels(by_category, "category_name", "stock_day", last_day)
+    changes = data.with_product(_pair_changes(dated), "category_name", origin=STOCKS)
+    levels = daily_levels(_coverage_changes(changes), "category_name", "stock_day", last_day)
     return levels.where(F.col("unique_products") > 0).select(
         "stock_day", "category_name", "total_quantity", "store_coverage", "unique_products"
     )

@@ -58,7 +58,7 @@ def _classified(training: DataFrame, asked: DataFrame) -> DataFrame:
     stages = [
         StringIndexer(inputCol="known", outputCol="label", stringOrderType="alphabetAsc"),
         CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_VOCABULARY),
-        NaiveBayes(smoothing=0.5),
+        NaiveBayes(smoothing=0.2),
     ]
     examples = training.withColumn("known", F.col("known_category_id").cast("string"))
     labels, vectorizer, classifier = Pipeline(stages=stages).fit(examples).stages

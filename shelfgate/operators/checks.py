@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfgate.functions.measures import total
 from shelfgate.schema import Range
 
 
@@ -38,15 +39,19 @@ def outside(allowed: Range) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """A named rule and the aggregate that counts its violations."""
+    """A named rule and the aggregate that counts its violations.
+
+    A rule is `row_by_row` if the counts for parts of a table add up to the count for all of it.
+    """
 
     rule: str
     column_name: str
     violations: Column
+    row_by_row: bool = True
 
 
 def not_empty() -> Check:
-    return Check("not_empty", "*", (F.count("*") == 0).cast("bigint"))
+    return Check("not_empty", "*", (F.count("*") == 0).cast("bigint"), row_by_row=False)
 
 
 def not_null(*columns: str) -> Check:
@@ -57,7 +62,7 @@ def not_null(*columns: str) -> Check:
 def unique(column: str, rule: str = "unique") -> Check:
     """Count rows beyond the first of each value; nulls equal each other."""
     values = F.count_distinct(column) + (F.count(column) < F.count("*")).cast("bigint")
-    return Check(rule, column, F.count("*") - values)
+    return Check(rule, column, F.count("*") - values, row_by_row=False)
 
 
 def has_at_sign(column: str) -> Check:
@@ -70,6 +75,25 @@ def in_range(allowed: Range, rule: str = "range") -> Check:
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Give one row per check: rule, column_name, violations, row_count and table_passed."""
+    return _results(rows, checks, F.count("*"))
+
+
+def tallies(checks: Sequence[Check]) -> list[Column]:
+    """Give the aggregates that let a grouping made for another purpose check its rows as well."""
+    counts = [check.violations.alias(f"_violations_{n}") for n, check in enumerate(checks)]
+    return [F.count("*").alias("_rows"), *counts]
+
+
+def sum_tallies(groups: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Give what `run_checks` would, from groups with `tallies`; there may be no `unique` check."""
+    summed = [
+        replace(check, violations=total(f"_violations_{n}")) if check.row_by_row else check
+        for n, check in enumerate(checks)
+    ]
+    return _results(groups, summed, total("_rows"))
+
+
+def _results(rows: DataFrame, checks: Sequence[Check], row_count: Column) -> DataFrame:
     results = (
         F.struct(
             F.lit(check.rule).alias("rule"),
@@ -78,7 +102,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         )
         for check in checks
     )
-    counted = rows.agg(F.array(*results).alias("results"), F.count("*").alias("row_count"))
+    counted = rows.agg(F.array(*results).alias("results"), row_count.alias("row_count"))
     passed = F.array_max("results.violations") == 0
     return counted.select(F.inline("results"), "row_count", passed.alias("table_passed"))
 

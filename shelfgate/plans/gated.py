@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from shelfgate.operators.frames import union_all
 from shelfgate.plans.run_log import FAILED, KEPT, SUCCESS, UPSTREAM_FAILED, Outcome, RunLog
-from shelfgate.quality.validation import verdict
+from shelfgate.quality.validation import verdict, verdict_and_sales
 from shelfgate.reports import definitions
 from shelfgate.reports.definitions import REPORTS, Report
 from shelfgate.reports.publishing import publish_report
-from shelfgate.schema import EXPORTS, Table
+from shelfgate.schema import EXPORTS, ORDER_ITEMS, Table
 from shelfgate.session import side_by_side, small_frame
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.storage import unique_name
@@ -47,6 +47,7 @@ class GatedRun:
     ):
         self._data = RetailData(spark, source)
         self._folder = output_folder(spark, output_dir)
+        self._sold: DataFrame | None = None
         self.log = RunLog(spark, self._folder, run_id or unique_name())
         self.published: dict[Report, DataFrame] = {}
 
@@ -77,9 +78,12 @@ class GatedRun:
 
     def _perform(self, task: Table | Report) -> int:
         if isinstance(task, Report):
-            self.published[task] = publish_report(task, self._data, self._folder)
+            self.published[task] = publish_report(task, self._data, self._folder, self._sold)
             return self.published[task].count()
-        result = verdict(self._data, task)
+        if task is ORDER_ITEMS:
+            result, self._sold = verdict_and_sales(self._data)
+        else:
+            result = verdict(self._data, task)
         result.raise_if_failed()
         return result.row_count
 

@@ -11,12 +11,12 @@ from shelfgate.operators.acceptance import split_rows
 from shelfgate.operators.frames import union_all
 from shelfgate.quality.cleaners import CLEANERS
 from shelfgate.quality.quarantine import store_split
-from shelfgate.reports.definitions import REPORTS, Report
+from shelfgate.reports.definitions import REPORTS, Report, sales_per_product
 from shelfgate.reports.publishing import write_report
 from shelfgate.schema import CATEGORIES, ORDER_ITEMS, PRODUCTS, STOCKS, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder
+from shelfgate.sources.workspace import materialize, output_folder
 
 _REPORT_INPUTS = (CATEGORIES, PRODUCTS, ORDER_ITEMS, STOCKS)
 
@@ -38,6 +38,7 @@ def clean_and_publish_reports(
         return table, store_split(table, accepted.drop("as_exported"), refused, folder)[0]
 
     tables = dict(side_by_side(spark, (partial(accept, table) for table in _REPORT_INPUTS)))
+    tables[ORDER_ITEMS] = materialize(sales_per_product(tables[ORDER_ITEMS]))
 
     def publish(report: Report) -> DataFrame:
         rows = write_report(report, [tables[table] for table in report.inputs], folder)

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgate import schema
+from shelfgate.functions.measures import sales_totals
 from shelfgate.operators import checks
 from shelfgate.operators.acceptance import with_numbers
 from shelfgate.schema import Table
 from shelfgate.sources.retail import RetailData, Source
+from shelfgate.sources.workspace import materialize
 
 
 def validation_checks(table: Table) -> list[checks.Check]:
@@ -35,6 +37,15 @@ def verdict(data: RetailData, table: Table) -> checks.Verdict:
     return checks.Verdict(table.name, validate(data, table).collect())
 
 
+def verdict_and_sales(data: RetailData) -> tuple[checks.Verdict, DataFrame]:
+    """Check the order lines and sum their sales per product, in one scan of the largest table."""
+    table = schema.ORDER_ITEMS
+    rules = validation_checks(table)
+    per_product = with_numbers(data.raw(table), table).groupBy("product_id")
+    sold = materialize(per_product.agg(*sales_totals(), *checks.tallies(rules)))
+    return checks.Verdict(table.name, checks.sum_tallies(sold, rules).collect()), sold
+
+
 def validate_brands(spark: SparkSession, source: Source) -> DataFrame:
     """Check that there are brands, each with a name and an id of its own."""
     return validate(RetailData(spark, source), schema.BRANDS)

@@ -47,20 +47,23 @@ def category_names(
     )
 
 
+def sales_per_product(order_items: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Reduce typed order lines to all that the sales reports need of them."""
+    return order_items.groupBy(*scope, "product_id").agg(*sales_totals())
+
+
 def category_sales(
-    order_items: DataFrame, products: DataFrame, categories: DataFrame, scope: Sequence[str] = ()
+    sold: DataFrame, products: DataFrame, categories: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    by_id = _sales_by(order_items, products, ["category_id"], scope)
+    by_id = _sales_by(sold, products, ["category_id"], scope)
     named = lookup(categories.dropna(subset=["category_name"]), by_id, [*scope, "category_id"])
     by_name = named.groupBy(*scope, "category_name").agg(*merged_sales_totals())
     return by_name.select(*scope, "category_name", *sales_measures())
 
 
-def product_sales(
-    order_items: DataFrame, products: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
+def product_sales(sold: DataFrame, products: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     keys = ["product_id", "product_name"]
-    by_name = _sales_by(order_items, products.dropna(subset=keys), keys, scope)
+    by_name = _sales_by(sold, products.dropna(subset=keys), keys, scope)
     return by_name.select(*scope, *keys, *sales_measures())
 
 
@@ -92,16 +95,18 @@ def with_stock_per_store(totals: DataFrame) -> DataFrame:
 
 
 def _sales_by(
-    order_items: DataFrame, products: DataFrame, columns: Sequence[str], scope: Sequence[str]
+    sold: DataFrame, products: DataFrame, columns: Sequence[str], scope: Sequence[str]
 ) -> DataFrame:
-    keys = [*scope, "product_id"]
-    sold = order_items.groupBy(*keys).agg(*sales_totals())
-    return lookup(products, sold, keys).groupBy(*scope, *columns).agg(*merged_sales_totals())
+    matched = lookup(products, sold, [*scope, "product_id"])
+    return matched.groupBy(*scope, *columns).agg(*merged_sales_totals())
 
 
 @dataclass(frozen=True, eq=False)
 class Report:
-    """A report's keys, and the columns it needs from each input; its fact table comes first."""
+    """A report's keys, and the columns it needs from each input; its fact table comes first.
+
+    `build` takes the inputs in that order, and order lines in the form of `sales_per_product`.
+    """
 
     name: str
     keys: tuple[str, ...]

@@ -15,7 +15,9 @@ from shelfgate.reports.definitions import (
     PRODUCT_SALES,
     PRODUCT_STOCKS,
     Report,
+    sales_per_product,
 )
+from shelfgate.schema import ORDER_ITEMS, STOCKS
 from shelfgate.sources.csv_files import publish_csv, read_published_csv
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.workspace import output_folder
@@ -24,7 +26,7 @@ from shelfgate.sources.workspace import output_folder
 def write_report(
     report: Report, inputs: Sequence[DataFrame], folder: str, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Build a report from typed tables, replace its files, and return what they hold."""
+    """Build a report from its inputs, replace its files, and return what they hold."""
     rows = report.build(*inputs, scope=scope).orderBy(*scope, *report.keys)
     publish_csv(rows, f"{folder}/{report.name}")
     return read_report(rows.sparkSession, report, folder, rows.schema)
@@ -38,13 +40,20 @@ def read_report(
     return decimals_as_doubles(written.fillna("", subset=list(report.keys)))
 
 
-def publish_report(report: Report, data: RetailData, output_dir: str | None) -> DataFrame:
-    """Publish a report on the tables as given; raises `MissingColumns` before writing anything."""
+def publish_report(
+    report: Report, data: RetailData, output_dir: str | None, sold: DataFrame | None = None
+) -> DataFrame:
+    """Publish a report on the tables as given; raises `MissingColumns` before writing anything.
+
+    A caller that has the sales per product at hand passes them as `sold` to spare a scan.
+    """
     data.require(report.inputs)
-    facts, *dimensions = report.inputs
-    inputs = [with_numbers(data.raw(facts, needs=()), facts)]
-    inputs += [data.raw(table, needs=()) for table in dimensions]
-    return write_report(report, inputs, output_folder(data.spark, output_dir))
+    facts, *dimensions = (data.raw(table, needs=()) for table in report.inputs)
+    if STOCKS in report.inputs:
+        facts = with_numbers(facts, STOCKS)
+    else:
+        facts = sales_per_product(with_numbers(facts, ORDER_ITEMS)) if sold is None else sold
+    return write_report(report, [facts, *dimensions], output_folder(data.spark, output_dir))
 
 
 def category_sales_analysis(

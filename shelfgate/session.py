@@ -24,6 +24,8 @@ def build_session(
     config = {
         "spark.ui.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs that treat nine tables at once generate more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     if local_cores:
         config |= {

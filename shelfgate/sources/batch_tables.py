@@ -88,14 +88,19 @@ class MergedTable:
             self._stored.add(self.read(), f"{_SNAPSHOT}{len(self._stored.batches)}")
         return self._stored.read_batches(batch)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """Give the table's rows, or only those whose key columns have the values in `matching`."""
+    def read(self) -> DataFrame:
         live = self._live_batches()
         rows = self._stored.read_batches(*live)
-        if matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
         return self._fold(rows) if len(live) > 1 else rows
 
+    def touched_by(self, batch: str, key: str) -> DataFrame:
+        """Give the table's rows that share `key` with a row of the batch, folding only those."""
+        live = self._live_batches()
+        if live == [batch]:
+            return self.read()
+        touched = self._stored.read_batches(batch).select(key).distinct()
+        return self._fold(lookup(self._stored.read_batches(*live), touched, key, "left_semi"))
+
     def _live_batches(self) -> list[str]:
         batches = self._stored.batches
         snapshots = [place for place, batch in enumerate(batches) if batch.startswith(_SNAPSHOT)]

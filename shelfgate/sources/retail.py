@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from shelfgate.functions.values import read_id
 from shelfgate.operators.acceptance import accepted_rows
 from shelfgate.operators.joins import lookup
-from shelfgate.schema import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, Kind, MissingColumns, Table
+from shelfgate.schema import (
+    BRANDS,
+    CATEGORIES,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    Kind,
+    MissingColumns,
+    Table,
+)
 from shelfgate.session import side_by_side
 from shelfgate.sources.csv_files import read_csv
 from shelfgate.sources.storage import Location
@@ -74,16 +83,23 @@ class RetailData:
         orders = self.dated_orders().select("order_id", *order_columns)
         return lookup(self.lines(), orders, "order_id", keys_like=self.raw(ORDER_ITEMS))
 
+    def catalogue(self, *columns: str) -> DataFrame:
+        """Give the accepted products' ids and the named columns.
+
+        These may include brand_name and category_name; that brand or category must then exist.
+        """
+        products = self.accepted(PRODUCTS)
+        for table, name in ((BRANDS, "brand_name"), (CATEGORIES, "category_name")):
+            if name in columns:
+                named = self.accepted(table)
+                products = lookup(products, named, table.unique_id, keys_like=self.raw(PRODUCTS))
+        return products.select("product_id", *columns)
+
     def with_product(
         self, rows: DataFrame, *columns: str, origin: Table = ORDER_ITEMS
     ) -> DataFrame:
-        """Keep the rows, derived from `origin`, whose product is accepted, and add its columns."""
-        products = self.accepted(PRODUCTS).select("product_id", *columns)
-        return lookup(rows, products, "product_id", keys_like=self.raw(origin))
-
-    def with_category_name(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose category_id is an accepted category, and add its name."""
-        return lookup(rows, self.accepted(CATEGORIES), "category_id")
+        """Join rows that derive from `origin`, any number per product, to the `catalogue`."""
+        return lookup(rows, self.catalogue(*columns), "product_id", keys_like=self.raw(origin))
 
     def stream(self, table: Table, options: Mapping[str, str]) -> DataFrame:
         """Follow a Parquet table as files are added to it, or take a given streaming DataFrame."""

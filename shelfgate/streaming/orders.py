@@ -9,7 +9,6 @@ from shelfgate.functions.measures import (
     line_amount,
     merged_sales_totals,
     sales_measures,
-    sales_totals,
     total,
     totals,
 )
@@ -19,7 +18,7 @@ from shelfgate.operators.acceptance import accepted_rows, with_numbers, with_sto
 from shelfgate.operators.checks import any_null, outside
 from shelfgate.operators.frames import decimals_as_doubles, union_all
 from shelfgate.operators.joins import lookup
-from shelfgate.reports.definitions import CATEGORY_SALES
+from shelfgate.reports.definitions import CATEGORY_SALES, sales_per_product
 from shelfgate.reports.publishing import read_report
 from shelfgate.schema import ORDER_ITEMS, ORDERS
 from shelfgate.session import small_frame
@@ -54,11 +53,12 @@ def stream_category_sales(
     lines = accepted_rows(data.stream(ORDER_ITEMS, pace.source_options), ORDER_ITEMS)
 
     def publish(per_product: DataFrame, batch_no: int) -> None:
-        named = data.with_category_name(data.with_product(materialize(per_product), "category_id"))
+        # Stored first, so that the state is updated exactly once whatever the join does with it.
+        named = materialize(per_product).join(data.catalogue("category_name"), "product_id")
         per_name = named.groupBy("category_name").agg(*merged_sales_totals())
         publish_csv(per_name.select("category_name", *sales_measures()).orderBy(1), path)
 
-    writer = lines.groupBy("product_id").agg(*sales_totals()).writeStream.outputMode("complete")
+    writer = sales_per_product(lines).writeStream.outputMode("complete")
     run_streams({"category_sales": writer.foreachBatch(publish)}, folder, pace)
     if not Location(spark, path).exists():
         return small_frame(spark, [], _CATEGORY_SALES_DDL)
@@ -133,7 +133,8 @@ def stream_order_totals(
     order_totals = CurrentRows(spark, f"{folder}/order_totals", _ORDER_TOTALS_DDL, _ORDER_KEYS)
 
     def join_touched(rows: DataFrame, batch_no: int) -> None:
-        parts = arrived.read(matching=arrived.merge(rows, str(batch_no)).select("order_id"))
+        arrived.merge(rows, str(batch_no))
+        parts = arrived.touched_by(str(batch_no), "order_id")
         known_headers = parts.dropna(subset=["customer_id"]).select(*_ORDER_KEYS)
         line_totals = parts.where(F.isnull("customer_id")).select("order_id", *_ORDER_MEASURES)
         order_totals.replace(lookup(known_headers, line_totals, "order_id"), batch_no)

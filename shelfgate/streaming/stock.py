@@ -46,12 +46,12 @@ def stream_product_stocks(
         per_product = levels.groupBy("product_id").agg(
             total("quantity").alias("total_quantity"), F.count("quantity").alias("store_coverage")
         )
-        catalogued = data.with_product(per_product, origin=STOCKS)
+        catalogued = per_product.join(data.catalogue(), "product_id")
         report.replace(with_stock_per_store(catalogued), batch_no)
 
     def apply(updates: DataFrame, batch_no: int) -> None:
-        merged = stock.merge(updates, str(batch_no))
-        refresh(stock.read(matching=merged.select("product_id")), batch_no)
+        stock.merge(updates, str(batch_no))
+        refresh(stock.touched_by(str(batch_no), "product_id"), batch_no)
 
     if not report.has(str(_BEFORE_FIRST_BATCH)):
         refresh(stock.read(), _BEFORE_FIRST_BATCH)

@@ -19,9 +19,9 @@ from shelfgate.operators.checks import any_of
 from shelfgate.operators.frames import union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.plans.run_log import FAILED, SUCCESS, UPSTREAM_FAILED
-from shelfgate.reports.definitions import CATEGORY_SALES, REPORTS, Report
+from shelfgate.reports.definitions import CATEGORY_SALES, REPORTS, Report, sales_per_product
 from shelfgate.reports.publishing import write_report
-from shelfgate.schema import EXPORTS, PRODUCTS, UPLOAD_FILES, Table
+from shelfgate.schema import EXPORTS, ORDER_ITEMS, PRODUCTS, UPLOAD_FILES, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.workspace import materialize, output_folder, publish_table
@@ -77,6 +77,8 @@ def gate_uploads(
             records[table].where(F.col("record_no") > 0).select("upload_id", *table.required)
             for table in report.inputs
         )
+        if ORDER_ITEMS in report.inputs:
+            facts = sales_per_product(facts, scope=["upload_id"])
         inputs = [lookup(facts, passed, "upload_id", "left_semi"), *dimensions]
         return write_report(report, inputs, folder, scope=["upload_id"])
 

@@ -18,7 +18,7 @@ from shelfgate.schema import ORDER_ITEMS, PRODUCTS, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.batch_tables import BatchTable
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder
+from shelfgate.sources.workspace import materialize, output_folder
 from shelfgate.uploads.records import export_files, missing_columns, picked_records, with_values
 
 _ORIGIN = ("file_id", "upload_id", "record_no")
@@ -60,7 +60,7 @@ def ingest_files(
     )
     for batch in ledger.batches:
         if batch not in loaded.batches or batch not in refused.batches:
-            records = records_of(batch)
+            records = materialize(records_of(batch))
             writes = [
                 partial(loaded.add, records.where(F.isnull("outcome")), batch),
                 partial(refused.add, records.where(F.isnotnull("outcome")), batch),

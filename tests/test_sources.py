@@ -151,7 +151,7 @@ def test_snapshots_bound_what_is_read_and_still_refuse_replays(spark, tmp_path):
         table.merge(small_frame(spark, [(0, 1), (batch, 10)], "key int, n bigint"), str(batch))
     assert set(bag(table.read())) == {(0, 14), (1, 10), (2, 10), (3, 10)}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert list(bag(table.read(matching=small_frame(spark, [(0,), (0,)], "key int")))) == [(0, 14)]
+    assert set(bag(table.touched_by("1", "key"))) == {(0, 14), (1, 10)}
 
 
 def test_working_tables_go_to_the_shared_folder(spark):
