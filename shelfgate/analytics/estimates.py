@@ -97,7 +97,8 @@ def approx_best_sellers(spark: SparkSession, source: Source) -> DataFrame:
         *totals("total_lines"),
     )
     commonest = F.expr(f"approx_top_k_estimate(sketch, {int(2 / _BEST_SELLER_SHARE)})")
-    products = merged.select(F.inline(commonest).alias("product_id", "line_estimate"), "total_lines")
+    estimates = F.inline(commonest).alias("product_id", "line_estimate")
+    products = merged.select(estimates, "total_lines")
     return products.where(F.col("line_estimate") >= F.col("total_lines") * _BEST_SELLER_SHARE)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import (
     merged_sales_totals,
-    or_zero,
     ratio,
     sales_totals,
     total,

@@ -58,7 +58,7 @@ def _last_attempt(result: DataFrame) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfgate", description="Quality-gated retail reporting.")
+    parser = argparse.ArgumentParser("shelfgate", description="Quality-gated retail reporting.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name in jobs.__all__:
         job = getattr(jobs, name)

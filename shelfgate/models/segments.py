@@ -31,5 +31,5 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
         return customers.withColumn("segment", F.lit(0))
 
     points = customers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=clusters, seed=0, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    model = KMeans(k=clusters, seed=0, maxIter=30, tol=0.02, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

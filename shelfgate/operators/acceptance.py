@@ -68,10 +68,12 @@ def split_rows(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
         return sound, faulty
 
     per_id = _per_id(_fingerprinted(sound, table), table)
-    disputed_ids = per_id.where("_conflicting").select(table.unique_id)
-    conflicting = lookup(sound, disputed_ids, table.unique_id, "left_semi")
-    agreed = per_id.where(~F.col("_conflicting"))
-    spare = agreed.select(*rows.columns, (F.col("_copies") - 1).alias("_spare"))
+    repeated_ids = per_id.where(F.col("_copies") > 1).select(table.unique_id, "_conflicting")
+    repeated = lookup(sound, repeated_ids, table.unique_id)
+    conflicting = repeated.where("_conflicting").select(*rows.columns)
+    copies = repeated.where(~F.col("_conflicting")).groupBy(*table.columns)
+    others = (F.first(name).alias(name) for name in rows.columns if name not in table.columns)
+    spare = copies.agg((F.count("*") - 1).alias("_spare"), *others)
     repeats = numbered_copies(spare, "_spare", "_copy").drop("_copy")
     refused = union_all(
         [
@@ -80,7 +82,7 @@ def split_rows(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
             repeats.withColumn("outcome", F.lit("repeat")),
         ]
     )
-    return agreed.select(*rows.columns), refused
+    return per_id.where(~F.col("_conflicting")).select(*rows.columns), refused
 
 
 def _numbers(rows: DataFrame, table: Table, names: Sequence[str]) -> dict[str, Column]:

@@ -31,7 +31,7 @@ def chain_tops(parents: DataFrame) -> DataFrame:
     )
     climbing_before = None
     while True:
-        state = materialize(_climb(state).hint("rebalance"))
+        state = materialize(_climb(state))
         climbing = state.where("climbing").count()
         # Depths have no gaps, so once a step brings nobody to a top, nobody else will get there.
         if climbing in (0, climbing_before):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgate.functions.measures import ratio, sales_totals, total, totals
+from shelfgate.functions.measures import ratio, sales_totals, totals
 from shelfgate.functions.text import first_that_applies
 from shelfgate.operators.acceptance import row_faults, with_numbers
 from shelfgate.operators.checks import any_of
@@ -26,6 +26,7 @@ from shelfgate.schema import (
     STORES,
     Table,
 )
+from shelfgate.session import small_frame
 from shelfgate.sources.retail import RetailData, Source
 
 # Child table, its column, and the table whose id that column holds.
@@ -54,25 +55,41 @@ ROW_KEYS = {
 
 
 def foreign_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
-    """Count per foreign key the rows that point nowhere, which the reports' joins silently drop."""
+    """Count per foreign key the rows that point nowhere, which the reports' joins silently drop.
+
+    Ids and the rows that point to them meet in one grouping, so each table is read once.
+    """
     data = RetailData(spark, source)
     data.require(dict.fromkeys(EXPORTS, ()))
 
-    def orphans(child: Table, column: str, parent: Table) -> DataFrame:
-        key, rows = F.col("key"), F.col("count")
-        used = data.raw(child).groupBy(F.col(column).alias("key")).count()
-        known = data.raw(parent).select(F.col(parent.unique_id).alias("known")).distinct()
-        dangling = key.isNotNull() & F.isnull("known")
-        return used.join(known, key == F.col("known"), "left").agg(
-            F.lit(child.name).alias("child_table"),
-            F.lit(column).alias("child_column"),
-            total(rows).alias("child_rows"),
-            total(F.when(key.isNull(), rows)).alias("null_rows"),
-            total(F.when(dangling, rows)).alias("orphan_rows"),
-            F.count_if(dangling).alias("orphan_keys"),
-        )
-
-    return union_all(orphans(*foreign_key) for foreign_key in FOREIGN_KEYS)
+    def mentions(table: Table) -> DataFrame:
+        values = []
+        for link, (child, column, parent) in enumerate(FOREIGN_KEYS):
+            if child is table:
+                values += [F.lit(link), column, F.lit(False)]
+            if parent is table:
+                values += [F.lit(link), parent.unique_id, F.lit(True)]
+        stacked = F.stack(F.lit(len(values) // 3), *values).alias("link", "key", "is_parent")
+        return data.raw(table).select(stacked)
+
+    per_key = (
+        union_all(map(mentions, EXPORTS))
+        .groupBy("link", "key")
+        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("known"))
+    )
+    dangling, rows = F.isnotnull("key") & ~F.col("known"), F.col("rows")
+    per_link = per_key.groupBy("link").agg(
+        F.sum(rows).alias("child_rows"),
+        F.sum(F.when(F.isnull("key"), rows)).alias("null_rows"),
+        F.sum(F.when(dangling, rows)).alias("orphan_rows"),
+        F.count_if(dangling).alias("orphan_keys"),
+    )
+    links = small_frame(
+        spark,
+        ((link, child.name, column) for link, (child, column, _) in enumerate(FOREIGN_KEYS)),
+        "link int, child_table string, child_column string",
+    )
+    return links.join(per_link, "link", "left").drop("link").fillna(0)
 
 
 def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -85,7 +85,8 @@ class MergedTable:
             raise ValueError(f"batch names starting with {_SNAPSHOT!r} are reserved")
         self._stored.add(rows if folded else self._fold(rows), batch)
         if len(self._live_batches()) > self._max_batches:
-            self._stored.add(self.read(), f"{_SNAPSHOT}{len(self._stored.batches)}")
+            snapshot = self.read().sortWithinPartitions(1)
+            self._stored.add(snapshot, f"{_SNAPSHOT}{len(self._stored.batches)}")
         return self._stored.read_batches(batch)
 
     def read(self) -> DataFrame:
@@ -99,7 +100,10 @@ class MergedTable:
         if live == [batch]:
             return self.read()
         touched = self._stored.read_batches(batch).select(key).distinct()
-        return self._fold(lookup(self._stored.read_batches(*live), touched, key, "left_semi"))
+        # Where keys grow with time, as order ids do, their range lets Parquet skip most old rows.
+        lowest, highest = touched.agg(F.min(key), F.max(key)).first()
+        nearby = self._stored.read_batches(*live).where(F.col(key).between(lowest, highest))
+        return self._fold(lookup(nearby, touched, key, "left_semi"))
 
     def _live_batches(self) -> list[str]:
         batches = self._stored.batches

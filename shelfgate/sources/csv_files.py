@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfgate.functions.csv_text import BYTE_ORDER_MARK, null_if_token, split_fields
-from shelfgate.sources.storage import replacing
+from shelfgate.sources.storage import Location, replacing
 
 # Spark's defaults escape with backslashes and trim values as they are written.
 _DIALECT = {
@@ -20,6 +20,7 @@ _DIALECT = {
 }
 _PUBLISHED = {**_DIALECT, "header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 _UNEVEN = "uneven_record"
+_LARGE_FILE = 64 * 1024 * 1024
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -33,6 +34,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     fields = [f"field_{place} string" for place in range(max(len(header), 1))]
     records = (
         spark.read.options(**_DIALECT, header=True, columnNameOfCorruptRecord=_UNEVEN)
+        .options(multiLine=not _worth_splitting(spark, path), columnPruning=False)
         .schema(", ".join([*fields, f"{_UNEVEN} string"]))
         .csv(path)
     )
@@ -44,6 +46,18 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Tell whether the files are large and can be read line by line.
+
+    A file that may hold quoted line breaks has to be read by a single task. For large files it pays
+    to have all tasks look first for a line that leaves a quote open.
+    """
+    if Location(spark, path).mean_file_size() <= _LARGE_FILE:
+        return False
+    quotes = F.regexp_count("value", F.lit('"'))
+    return spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
+
+
 def _header(spark: SparkSession, path: str) -> list[str]:
     first = spark.read.options(**_DIALECT).csv(path).first()
     names = [name or "" for name in first or ()]

@@ -26,6 +26,10 @@ class Location:
         found = self._system.globStatus(self._path) or ()
         return sorted(status.getPath().toString() for status in found)
 
+    def mean_file_size(self) -> float:
+        summary = self._system.getContentSummary(self._path)
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def move_to(self, target: Location) -> None:
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):

@@ -10,7 +10,7 @@ from shelfgate.feeds.updates import usable_stock_updates
 from shelfgate.functions.measures import total, totals
 from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.reports.definitions import with_stock_per_store
-from shelfgate.schema import STOCK_UPDATES, STOCKS
+from shelfgate.schema import STOCK_UPDATES
 from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.workspace import output_folder

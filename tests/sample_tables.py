@@ -20,6 +20,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 LARGEST_ID = 2**63 - 1
 
 
@@ -106,8 +107,8 @@ def odd_tables(seed=0):
 class _OddTables:
     NAMES = (
         *("Locks", "locks\t", " LOCKS", "", " ", "NULL", "#1", "a,b", 'say "hi"', '"', "\\"),
-        *("two\nlines", "cr\r\nlf", "lone\rreturn", "\xa0vélo　", "o'neil 29er", "straße"),
-        *("ßeta", "軽量a", "жук", "🚲x", "～", "long " * 900),
+        *("two\nlines", "cr\r\nlf", "lone\rreturn", "\xa0vélo\N{IDEOGRAPHIC SPACE}"),
+        *("o'neil 29er", "straße", "ßeta", "軽量a", "жук", "🚲x", "～", "long " * 900),
     )
     COUNTS = (
         *("2.0", "+3", "007", " 4\t", "1e1", "99999999", "100000000", "2.5", "2.00004", "-1"),
@@ -123,6 +124,8 @@ class _OddTables:
         *("2024-1-5", "2024-01-05 24:00:00", "2024-01-05 10:00", " 2024-02-29T23:59:59\t"),
         *("2024-03-10 02:30:00", "2024-10-03", "2024-10-02 23:59:59", "2024-12-31 23:59:59"),
     )
+    AUTUMN = datetime(2024, 9, 1)
+    EARLIER_YEARS = (datetime(2022, 1, 1), 999)
 
     def __init__(self, seed):
         self.random = random.Random(seed)
@@ -205,7 +208,7 @@ class _OddTables:
         return start + timedelta(days=self.random.randrange(days), hours=self.mostly(0, [9, 23]))
 
     def order(self, n):
-        placed = self.moment(*self.mostly((datetime(2024, 9, 1), 122), [(datetime(2022, 1, 1), 999)], 0.7))
+        placed = self.moment(*self.mostly((self.AUTUMN, 122), [self.EARLIER_YEARS], 0.7))
         required, shipped = (placed + timedelta(self.random.randint(-1, 6)) for _ in range(2))
         times = [self.mostly(str(time), self.TIMES) for time in (placed, required, shipped)]
         times[2] = self.mostly(times[2], [None])
@@ -232,11 +235,12 @@ class _OddTables:
         return n * 211 % 401, *values, changed_at, changed_at + delay
 
     def stock_update(self, n):
-        values = *self.pair(), self.mostly(self.count(0), ["0"], 0.3), self.mostly(False, [True], 0.2)
+        counted = *self.pair(), self.mostly(self.count(0), ["0"], 0.3)
+        values = *counted, self.mostly(False, [True], 0.2)
         return self.message(n, values, self.moment(datetime(2024, 12, 29), 66))
 
     def product_update(self, n):
-        changed_at = self.moment(*self.mostly((datetime(2024, 9, 1), 60), [(datetime(2022, 1, 1), 999)], 0.5))
+        changed_at = self.moment(*self.mostly((self.AUTUMN, 60), [self.EARLIER_YEARS], 0.5))
         return self.message(n, self.product(self.product_id()), changed_at)
 
     def upload_files(self):
@@ -266,9 +270,10 @@ class _OddTables:
             rows = [row + ["x, y", "1", "other"][: self.random.randrange(4)] for row in rows]
         rows += self.mostly([], [[[]], [[], []]]) + self.mostly([], [[[*header, ""]]], 0.03)
         quoting = self.random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        text = csv_text(header, rows, quoting=quoting, lineterminator=self.mostly("\n", ["\r\n"], 0.4))
-        text = self.mostly("", ["﻿", "\n", "﻿\r\n"], 0.3) + text
-        return self.mostly(self.mostly(text, [text.rstrip("\r\n")]), ["", "﻿", "\n\n"], 0.02)
+        ending = self.mostly("\n", ["\r\n"], 0.4)
+        text = csv_text(header, rows, quoting=quoting, lineterminator=ending)
+        text = self.mostly("", [MARK, "\n", f"{MARK}\r\n"], 0.3) + text
+        return self.mostly(self.mostly(text, [text.rstrip("\r\n")]), ["", MARK, "\n\n"], 0.02)
 
     def spoil(self, header, rows):
         fault = self.random.randrange(40)

@@ -96,7 +96,8 @@ def test_reach_estimates_count_a_buyer_once_per_period(spark, folder):
 def test_repeats_and_row_order_change_no_estimate(spark, large_dir, job, table, exact_column):
     rows = spark.read.parquet(f"{large_dir}/{table}.parquet")
     source = dict.fromkeys(sound_tables(), large_dir) | {table: rows.union(rows).repartition(3)}
-    assert bag(job(spark, source).drop(exact_column)) == bag(job(spark, large_dir).drop(exact_column))
+    doubled, original = (job(spark, tables).drop(exact_column) for tables in (source, large_dir))
+    assert bag(doubled) == bag(original)
 
 
 def test_order_value_quantiles_are_within_half_a_percent_of_rank(spark, folder):

@@ -12,7 +12,8 @@ from tests.sample_tables import frames, odd_tables, sound_tables
 
 def test_a_late_older_count_neither_overwrites_nor_revives(spark, tmp_path):
     def merged(*updates):
-        source = frames(spark, stocks=[(1, 1, "2"), (1, 1, "3"), (1, 2, "4")], stock_updates=updates)
+        stocks = [(1, 1, "2"), (1, 1, "3"), (1, 2, "4")]
+        source = frames(spark, stocks=stocks, stock_updates=updates)
         return set(bag(jobs.stock_upsert(spark, source, tmp_path)))
 
     early, late, later = (datetime(2025, month, 5) for month in (1, 2, 3))
@@ -36,7 +37,7 @@ def test_a_late_older_count_neither_overwrites_nor_revives(spark, tmp_path):
         (jobs.product_upsert, "products", "product_updates"),
     ],
 )
-def test_overlapping_parts_of_a_feed_give_the_same_table(spark, odd_dir, tmp_path, job, export, feed):
+def test_overlapping_batches_give_the_same_table(spark, odd_dir, tmp_path, job, export, feed):
     updates = odd_tables()[feed]
     random.Random(0).shuffle(updates)
     for part in (updates[100:], updates[:150]):
@@ -64,7 +65,8 @@ def test_rewriting_a_month_of_the_fact_table_leaves_the_others_untouched(spark,
 
     corrected = frames(spark, **tables | {"order_items": [(2, 1, 10, "40", "5.50", "0")]})
     facts = jobs.sales_fact_table(spark, corrected, tmp_path, months=["2024-02"])
-    assert sorted(facts.select("order_id", "quantity").collect()) == [(1, 1), (1, 2), (2, 40), (99, 5)]
+    assert set(bag(facts.select("order_id", "quantity"))) == {(1, 1), (1, 2), (2, 40), (99, 5)}
+    assert facts.count() == 4
     assert january and set(tmp_path.glob("sales_facts.parquet/order_month=2024-01/*")) == january
     with pytest.raises(ValueError, match="YYYY-MM"):
         jobs.sales_fact_table(spark, corrected, tmp_path, months=["February"])

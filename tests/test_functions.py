@@ -92,7 +92,8 @@ def test_times_must_be_spelled_in_full_and_be_real(spark):
         "1678-01-01T00:00:01": datetime(1678, 1, 1, 0, 0, 1),
         "2261-12-31 23:59:59": datetime(2261, 12, 31, 23, 59, 59),
     }
-    expected |= dict.fromkeys(["2023-02-30", "31.01.2023", "2024-1-5", "2024-01", "today", "", None])
+    wrong_dates = ("2023-02-30", "31.01.2023", "2024-1-5", "2024-01", "today", "", None)
+    expected |= dict.fromkeys(wrong_dates)
     wrong_times = (" 24:00:00", " 23:59:60", " 10:00", " 10:00:00Z", " 10:00:00.5", "t10:00:00")
     expected |= dict.fromkeys(f"2024-01-05{time}" for time in wrong_times)
     expected |= {

@@ -66,10 +66,10 @@ def test_a_hot_key_is_cut_into_even_slices(spark_at_scale):
 
 def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
     counts = small_frame(spark, [("many", 850_001), ("one", 1), ("none", 0)], "name string, n long")
-    copies = frames.numbered_copies(counts, "n", "number").withColumn("task", F.spark_partition_id())
+    copies = frames.numbered_copies(counts, "n", "number")
     made = copies.groupBy("name").agg(F.count("*"), F.count_distinct("number"), F.max("number"))
     assert set(bag(made)) == {("many", 850_001, 850_001, 850_001), ("one", 1, 1, 1)}
-    assert largest_share(copies, "task") < 0.7
+    assert largest_share(copies.withColumn("task", F.spark_partition_id()), "task") < 0.7
 
 
 def tangled_hierarchy():
@@ -134,9 +134,8 @@ def test_frequent_sets_match_counting_every_subset(either_spark, monkeypatch, mi
     baskets = [sorted(draw.sample(range(-2, 14), draw.randint(1, 6))) for _ in range(150)]
     # These items meet in the largest baskets only.
     baskets += [list(range(20, 30))] * 3 + [list(range(28, 40))] * 2
-    counts = Counter(
-        items for basket in baskets for n in (2, 3, 4) for items in itertools.combinations(basket, n)
-    )
+    subsets = (itertools.combinations(basket, size) for basket in baskets for size in (2, 3, 4))
+    counts = Counter(itertools.chain.from_iterable(subsets))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     members = small_frame(either_spark, rows, "basket long, item long")
     found = itemsets.frequent_sets(members, min_baskets, max_size=4)

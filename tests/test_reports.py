@@ -59,7 +59,11 @@ def test_all_missing_columns_are_named_before_anything_is_written(spark, tmp_pat
 
 
 def test_ties_are_rounded_to_even_on_exact_values(spark):
-    lines = [(1, 1, 1, "1", "2.675", "0"), (1, 2, 2, "1", "2.665", "0"), (1, 3, 10, "1", "1", ".125")]
+    lines = [
+        (1, 1, 1, "1", "2.675", "0"),
+        (1, 2, 2, "1", "2.665", "0"),
+        (1, 3, 10, "1", "1", "0.125"),
+    ]
     source = frames(spark, products=sound_tables()["products"], order_items=lines)
     report = jobs.product_sales_analysis(spark, source).select("total_sales", "avg_discount")
     assert set(bag(report)) == {(2.68, 0.0), (2.66, 0.0), (0.88, 0.12)}

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from shelfgate.jobs import customers_csv_round_trip
 from shelfgate.schema import BRANDS, ORDERS, PRODUCTS, STAFFS, STOCKS, MissingColumns
 from shelfgate.session import small_frame
+from shelfgate.sources import csv_files
 from shelfgate.sources.batch_tables import BatchTable, MergedTable
 from shelfgate.sources.retail import RetailData
 from shelfgate.sources.storage import Location
 from shelfgate.sources.workspace import materialize, publish_table, shared_folder
 from tests.comparison import bag
-from tests.sample_tables import LARGEST_ID, csv_rows, frames
-
-MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+from tests.sample_tables import LARGEST_ID, MARK, csv_rows, frames
 
 
 def failing(rows):
@@ -53,6 +52,21 @@ def test_a_record_longer_than_the_header_fails_the_read(spark, tmp_path, record)
         rows.count()
 
 
+@pytest.mark.parametrize(("last_name", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(
+    spark, tmp_path, monkeypatch, last_name, is_split
+):
+    lines = [f"{MARK}brand_id,brand_name", *(f"{n},Brand {n}" for n in range(100_000)), "", "7"]
+    text = "\r\n".join([*lines, f"8,{last_name}"])
+    whole = bag(read_csv_table(spark, tmp_path, BRANDS, text))
+    monkeypatch.setattr(csv_files, "_LARGE_FILE", 1_000)
+    rows = read_csv_table(spark, tmp_path, BRANDS, text)
+    assert bag(rows) == whole
+    assert (len(bag(rows.select(F.spark_partition_id()))) > 1) is is_split
+    with pytest.raises(Exception, match="malformed record"):
+        read_csv_table(spark, tmp_path, BRANDS, f"{text}\r\n9,x,\r\n").count()
+
+
 def test_absent_optional_columns_are_null(spark, tmp_path):
     text = "staff_id,first_name,last_name,email,manager_id\n2,Bo,Teb,bo@x.example,1.0\n"
     expected = (2, "Bo", "Teb", "bo@x.example", None, None, None, 1)
