@@ -9,7 +9,7 @@ from shelfgate.functions.measures import ratio
 from shelfgate.operators.itemsets import frequent_sets
 from shelfgate.operators.joins import lookup
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize
+from shelfgate.sources.workspace import materialize, measured
 
 
 def products_bought_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
@@ -20,7 +20,7 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
     """
     members = _basket_members(RetailData(spark, source))
     pairs = materialize(frequent_sets(members, min_orders, max_size=2))
-    holding = members.groupBy("item").count()
+    holding = measured(members.groupBy("item").count())
     with_first = lookup(pairs, holding.toDF("item_1", "holding_1"), "item_1")
     with_both = lookup(with_first, holding.toDF("item_2", "holding_2"), "item_2", keys_like=pairs)
     all_baskets = members.select(F.count_distinct("basket")).scalar()

@@ -13,7 +13,7 @@ from shelfgate.operators.joins import lookup
 from shelfgate.operators.sequences import in_order, key_total, total_before
 from shelfgate.schema import CUSTOMERS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize
+from shelfgate.sources.workspace import materialize, measured
 
 _SCORES = 5
 
@@ -96,7 +96,7 @@ def customer_identity_groups(
     held = customers.select(F.col("customer_id").alias("node"), F.explode(usable).alias("contact"))
     contacts = materialize(held.dropna().distinct())
     holders = contacts.groupBy("contact").agg(F.min("node").alias("other"), F.count("*").alias("n"))
-    shared = holders.where(F.col("n").between(2, placeholder_above))
+    shared = measured(holders.where(F.col("n").between(2, placeholder_above)))
     # Linking each holder to the first one connects them all, without listing pairs.
     linked = materialize(connected_groups(lookup(contacts, shared, "contact")))
 

@@ -20,6 +20,7 @@ from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import ORDER_ITEMS, ORDERS, PRODUCTS, STOCKS, STORES
 from shelfgate.sources.retail import RetailData, Source
+from shelfgate.sources.workspace import measured
 
 STOCK_DATE = date(2024, 12, 31)
 _PAIR = ["store_id", "product_id"]
@@ -68,6 +69,7 @@ def stock_valuation(spark: SparkSession, source: Source) -> DataFrame:
     data = RetailData(spark, source)
     sold = data.lines().select("product_id").distinct().withColumn("sold", F.lit(True))
     products = data.accepted(PRODUCTS).join(sold, "product_id", "left")
+    products = measured(products.select("product_id", "category_id", "list_price", "sold"))
     stock = lookup(data.accepted(STOCKS), products, "product_id", keys_like=data.raw(STOCKS))
     value = F.when(F.col("list_price") > 0, units_times(F.col("list_price")))
     valuation = stock.groupBy("store_id", "category_id").agg(
@@ -127,5 +129,5 @@ def store_stock_gaps(
 def _recent_lines(data: RetailData, last_day: date, days: int) -> DataFrame:
     """Give the accepted lines of the last days with their store; only their numbers are read."""
     in_window = F.col("order_day").between(last_day - timedelta(days - 1), last_day)
-    orders = data.dated_orders().where(in_window).select("order_id", "store_id")
+    orders = measured(data.dated_orders().where(in_window).select("order_id", "store_id"))
     return accepted_rows(lookup(data.raw(ORDER_ITEMS), orders, "order_id"), ORDER_ITEMS)

@@ -13,10 +13,10 @@ from shelfgate.operators.frames import daily_levels
 from shelfgate.sources.retail import RetailData, Source
 
 
-def shipping_days(data: RetailData) -> DataFrame:
-    """Give the dated orders with required_day and shipped_day beside their order_day."""
+def with_shipping_days(orders: DataFrame) -> DataFrame:
+    """Add required_day and shipped_day beside the order_day of dated orders."""
     days = {f"{step}_day": F.col(f"{step}_date").cast("date") for step in ("required", "shipped")}
-    return data.dated_orders().withColumns(days)
+    return orders.withColumns(days)
 
 
 def shipping_performance(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,7 +29,7 @@ def shipping_performance(spark: SparkSession, source: Source) -> DataFrame:
     month = F.trunc("order_day", "month").alias("order_month")
     late = F.col("required_day") < F.col("shipped_day")
     histogram = (
-        shipping_days(RetailData(spark, source))
+        with_shipping_days(RetailData(spark, source).dated_orders())
         .groupBy("store_id", month, F.when(took >= 0, took).alias("days"))
         .agg(F.count("*").alias("orders"), F.count_if(late & (took >= 0)).alias("late"))
     )
@@ -67,23 +67,18 @@ def open_order_backlog(
     Cancelled orders are left out. An order adds one when a period starts and takes it back when the
     period ends, so an order that stays open for years costs no more than any other.
     """
-    orders = shipping_days(RetailData(spark, source))
-    live = orders.where(clean_code(F.col("order_status")) != "CANCELLED")
+    cancelled = clean_code(F.col("order_status")) == "CANCELLED"
+    orders = RetailData(spark, source).dated_orders(cancelled=cancelled)
+    live = with_shipping_days(orders.where(~F.col("cancelled")))
     ordered, shipped = F.col("order_day"), F.col("shipped_day")
     due = F.when(F.isnotnull("required_day"), F.greatest(ordered, F.date_add("required_day", 1)))
 
-    def change(day: Column, open_orders: int, overdue_orders: int) -> list[Column]:
-        return [day, F.lit(open_orders), F.lit(overdue_orders)]
-
-    def period(start: Column, open_orders: int, overdue_orders: int) -> list[Column]:
+    def period(start: Column, opens: int, overdue: int) -> list[Column | int]:
         begins = F.when(shipped.isNull() | (start < shipped), start)
-        ends = F.when(start < shipped, shipped)
-        return change(begins, open_orders, overdue_orders) + change(
-            ends, -open_orders, -overdue_orders
-        )
+        return [begins, opens, overdue, F.when(start < shipped, shipped), -opens, -overdue]
 
     # The change of nothing on the first day gives a store its rows before its first order.
-    values = change(F.lit(first_day), 0, 0) + period(ordered, 1, 0) + period(due, 0, 1)
+    values = [F.lit(each) for each in (first_day, 0, 0, *period(ordered, 1, 0), *period(due, 0, 1))]
     columns = "backlog_day", "open_orders", "overdue_orders"
     changes = (
         live.select("store_id", F.stack(F.lit(len(values) // 3), *values).alias(*columns))

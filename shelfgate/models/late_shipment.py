@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgate.analytics.shipping import shipping_days
+from shelfgate.analytics.shipping import with_shipping_days
 from shelfgate.functions.measures import or_zero
 from shelfgate.functions.values import clip
 from shelfgate.sources.retail import RetailData, Source
@@ -59,7 +59,7 @@ def score_late_shipments(spark: SparkSession, source: Source, output_dir: str) -
 
 
 def _order_features(data: RetailData) -> DataFrame:
-    orders = shipping_days(data).dropna(subset=["required_day"])
+    orders = with_shipping_days(data.dated_orders()).dropna(subset=["required_day"])
     sizes = data.lines().groupBy("order_id").count()
     angle = F.dayofyear("order_day") * (2 * math.pi / 365.25)
     lines = or_zero("count")

@@ -17,7 +17,7 @@ from shelfgate.operators.frames import numbered_copies, top_per_key, union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.operators.sequences import in_order, key_total, total_before
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize
+from shelfgate.sources.workspace import materialize, measured
 
 _WHOLE_RANGE = "all"
 # Everyone starts with the average taste, weighing as much as this many purchases of their own.
@@ -64,4 +64,4 @@ def _by_popularity(shelved: DataFrame) -> DataFrame:
     ranked = in_order(
         buyers.withColumn("fewer", -F.col("buyers")), ["shelf"], ["fewer", "product_id"]
     ).scan(before=total_before(F.lit(1)), shelf_purchases=key_total(F.col("buyers")))
-    return ranked.rows.withColumn("place", F.col("before") + 1)
+    return measured(ranked.rows.withColumn("place", F.col("before") + 1).drop("fewer", "before"))

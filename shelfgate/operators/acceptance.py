@@ -18,6 +18,7 @@ from shelfgate.operators.checks import any_null, any_of, lacks_at_sign, outside
 from shelfgate.operators.frames import compute_once, numbered_copies, union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import Kind, Table
+from shelfgate.sources.workspace import measured
 
 NUMBER_READERS = {Kind.NUMBER: read_number, Kind.COUNT: read_count, Kind.YEAR: read_year}
 
@@ -69,7 +70,7 @@ def split_rows(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
 
     per_id = _per_id(_fingerprinted(sound, table), table)
     repeated_ids = per_id.where(F.col("_copies") > 1).select(table.unique_id, "_conflicting")
-    repeated = lookup(sound, repeated_ids, table.unique_id)
+    repeated = measured(lookup(sound, measured(repeated_ids), table.unique_id, keys_like=rows))
     conflicting = repeated.where("_conflicting").select(*rows.columns)
     copies = repeated.where(~F.col("_conflicting")).groupBy(*table.columns)
     others = (F.first(name).alias(name) for name in rows.columns if name not in table.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfgate.operators.frames import shuffle_partitions, union_all
 from shelfgate.operators.joins import lookup, salted_join
-from shelfgate.sources.workspace import materialize
+from shelfgate.sources.workspace import materialize, measured
 
 _MASKED_BASKETS = 62
 # A basket with more items than this has its pairs found by all tasks together.
@@ -54,7 +54,7 @@ def _frequent_items(members: DataFrame, masked: list[int], min_baskets: int) ->
     items = marked.groupBy("item_1").agg(
         F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
     )
-    frequent = items.where(F.col("baskets") >= min_baskets).drop("baskets")
+    frequent = measured(items.where(F.col("baskets") >= min_baskets).drop("baskets"))
     return lookup(marked, frequent, "item_1").where(_worth_keeping(min_baskets))
 
 
@@ -73,6 +73,7 @@ def _extended(occurrences: DataFrame, items: list[str], wide: list[int]) -> Data
     *shared, last, added = items
     keys = ["basket", *shared]
     partners = occurrences.select(*keys, F.col(last).alias(added), F.col("mask").alias("its_mask"))
+    partners = partners.hint("merge")
     if wide:
         joined = salted_join(occurrences, partners, keys, F.col("basket").isin(wide))
     else:

@@ -34,8 +34,12 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
-    hot = [] if is_small(rows) else _hot_key_hashes(rows if keys_like is None else keys_like, keys)
-    if hot:
+    if is_small(rows):
+        return rows.join(dimension, keys, how)
+    # Hashing spares the sort of the rows, but only a merge can spill to disk.
+    fits_tasks = is_small(dimension, parts=shuffle_partitions(rows))
+    dimension = dimension.hint("shuffle_hash" if fits_tasks else "merge")
+    if hot := _hot_key_hashes(rows if keys_like is None else keys_like, keys):
         return salted_join(rows, dimension, keys, F.xxhash64(*keys).isin(hot), how)
     return rows.join(dimension, keys, how)
 

@@ -28,6 +28,7 @@ from shelfgate.schema import (
 )
 from shelfgate.session import small_frame
 from shelfgate.sources.retail import RetailData, Source
+from shelfgate.sources.workspace import measured
 
 # Child table, its column, and the table whose id that column holds.
 FOREIGN_KEYS = (
@@ -159,7 +160,8 @@ def line_price_outliers(spark: SparkSession, source: Source, factor: int = 5) ->
         )
 
     suspects = _price_spreads(lines).where(direction(F.col("lowest"), F.col("highest")).isNotNull())
-    compared = lookup(lines, suspects, "product_id", keys_like=data.raw(ORDER_ITEMS))
+    medians = measured(suspects.select("product_id", median))
+    compared = lookup(lines, medians, "product_id", keys_like=data.raw(ORDER_ITEMS))
     judged = compared.select(*lines.columns, median, direction(price, price).alias("direction"))
     return decimals_as_doubles(judged.dropna(subset=["direction"]))
 

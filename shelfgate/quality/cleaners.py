@@ -40,18 +40,18 @@ class Cleaner:
 
     def check(self, rows: DataFrame) -> checks.Verdict:
         """Judge what `clean` would make of the rows, cleaning only what the checks can notice."""
-        rules = [checks.not_null(*self.not_null)]
+        rules = [checks.in_range(allowed, rule) for rule, allowed in self.ranges.items()]
         if self.table.unique_id:
             rules.append(checks.unique(self.table.unique_id, "unique_id"))
         if self.unique_email:
             rules.append(checks.unique(self.table.email, "unique_email"))
-        rules += [checks.in_range(allowed, rule) for rule, allowed in self.ranges.items()]
 
-        # Cleaning text never makes or removes a null.
+        # Cleaning text never makes or removes a null, so the null check needs only numbers read.
         converted = (name for name in self.not_null if not self.stays_text(name))
-        noticed = {*converted, *(rule.column_name for rule in rules[1:])}
+        noticed = {*converted, *(rule.column_name for rule in rules)}
         steps = {name: step(F.col(name)) for name, step in self.steps.items() if name in noticed}
-        results = checks.run_checks(compute_once(rows, steps), rules)
+        cleaned = compute_once(rows, steps)
+        results = checks.run_checks(cleaned, [checks.not_null(*self.not_null), *rules])
         return checks.Verdict(self.table.name, results.collect())
 
     def stays_text(self, column: str) -> bool:

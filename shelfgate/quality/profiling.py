@@ -14,7 +14,7 @@ from shelfgate.functions.measures import total
 from shelfgate.functions.text import strip
 from shelfgate.functions.values import clip
 from shelfgate.operators.frames import compute_once, union_all
-from shelfgate.quality.cleaners import CLEANERS
+from shelfgate.quality.cleaners import CLEANERS, Cleaner
 from shelfgate.schema import EXPORTS, Table
 from shelfgate.session import small_frame
 from shelfgate.sources.retail import RetailData, Source
@@ -31,7 +31,7 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     value, rows = F.col("value"), F.col("rows")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("fewer"), value)))
     profile = (
-        _value_counts(RetailData(spark, source), columns)
+        union_all(_value_counts(RetailData(spark, source), columns).values())
         .groupBy("column_no")
         .agg(
             total(rows).alias("row_count"),
@@ -53,8 +53,10 @@ def cleaning_impact(spark: SparkSession, source: Source) -> DataFrame:
     A number or date counts as changed only if it is clipped, not if it is merely respelled.
     """
     columns = [(table, name) for table, cleaner in CLEANERS.items() for name in cleaner.steps]
-    values = _value_counts(RetailData(spark, source), columns).dropna(subset=["value"])
-    treated = compute_once(values, {"treated": _before_and_after(columns)})
+    treated = union_all(
+        compute_once(values.dropna(), {"treated": _before_and_after(CLEANERS[table], columns)})
+        for table, values in _value_counts(RetailData(spark, source), columns).items()
+    )
     before, after, rows = F.col("treated.before"), F.col("treated.after"), F.col("rows")
     per_result = treated.groupBy("column_no", after.alias("after")).agg(
         total(F.when(after.isNull(), rows)).alias("nulled_rows"),
@@ -70,37 +72,31 @@ def cleaning_impact(spark: SparkSession, source: Source) -> DataFrame:
     return _labelled(impact, columns).fillna(0)
 
 
-def _before_and_after(columns: Columns) -> Column:
+def _before_and_after(cleaner: Cleaner, columns: Columns) -> Column:
     """Clean a value as its column demands. `before` is null where a change cannot be counted."""
-    treatments = {}
-    for number, (table, name) in enumerate(columns):
-        cleaner = CLEANERS[table]
-        treatment = cleaner.steps[name], cleaner.clipped.get(name), cleaner.stays_text(name)
-        treatments.setdefault(treatment, []).append(number)
-
-    cases = []
-    for (step, limits, stays_text), numbers in treatments.items():
-        before, after = F.col("value") if stays_text else F.lit(None), step(F.col("value"))
-        if limits:
-            before, after = after, clip(after, *limits)
+    value, cases = F.col("value"), []
+    for name, step in cleaner.steps.items():
+        before, after = value if cleaner.stays_text(name) else F.lit(None), step(value)
+        if name in cleaner.clipped:
+            before, after = after, clip(after, *cleaner.clipped[name])
         pair = F.struct(before.cast("string").alias("before"), after.cast("string").alias("after"))
-        cases.append(F.when(F.col("column_no").isin(numbers), pair))
+        cases.append(F.when(F.col("column_no") == columns.index((cleaner.table, name)), pair))
     return F.coalesce(*cases)
 
 
-def _value_counts(data: RetailData, columns: Columns) -> DataFrame:
+def _value_counts(data: RetailData, columns: Columns) -> dict[Table, DataFrame]:
     """Count rows per value. Columns travel as their place in the list, to keep the shuffle thin."""
     cells = {}
     for number, (table, name) in enumerate(columns):
         cells.setdefault(table, []).extend([F.lit(number), F.col(name).cast("string")])
     data.require(dict.fromkeys(cells, ()))
-    return union_all(
-        data.raw(table, needs=())
+    return {
+        table: data.raw(table, needs=())
         .select(F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value"))
         .groupBy("column_no", "value")
         .agg(F.count("*").alias("rows"))
         for table, pairs in cells.items()
-    )
+    }
 
 
 def _labelled(statistics: DataFrame, columns: Columns) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfgate.operators.joins import lookup
+from shelfgate.session import small_frame
 from shelfgate.sources.storage import Location, unique_name
 
 _MARKER = "_COMMITTED"
@@ -53,6 +54,8 @@ class BatchTable:
         return self.read_batches(*self._folders)
 
     def read_batches(self, *batches: str) -> DataFrame:
+        if not batches:
+            return small_frame(self._spark, [], self._schema.toDDL())
         folders = (self._folders[batch] for batch in batches)
         return self._spark.read.schema(self._schema).parquet(*folders)
 

@@ -58,14 +58,20 @@ class RetailData:
         """
         self.require({table: table.required if needs is None else needs})
         stored = self._open(table)
+        if stored.dtypes == [(name, kind.stored_type) for name, kind in table.columns.items()]:
+            return stored
         types = dict(stored.dtypes)
         return stored.select(
             *(_declared(name, kind, types.get(name)) for name, kind in table.columns.items())
         )
 
-    def accepted(self, table: Table) -> DataFrame:
-        """Give the rows that keep the table's rules, with numbers and times read."""
-        return accepted_rows(self.raw(table), table)
+    def accepted(self, table: Table, **derived: Column) -> DataFrame:
+        """Give the rows that keep the table's rules, with numbers and times read.
+
+        `derived` columns are worked out from the stored values before copies are merged, so that a
+        flag can be shuffled in place of the text that it comes from.
+        """
+        return accepted_rows(self.raw(table).withColumns(derived), table)
 
     def lines(self) -> DataFrame:
         """Give the accepted order lines."""
@@ -73,9 +79,9 @@ class RetailData:
         discount = F.col("discount").cast("decimal(5,4)")
         return self.accepted(ORDER_ITEMS).withColumn("discount", discount)
 
-    def dated_orders(self) -> DataFrame:
+    def dated_orders(self, **derived: Column) -> DataFrame:
         """Give the accepted orders with a readable order_date, and its date as order_day."""
-        orders = self.accepted(ORDERS).where(F.col("order_date").isNotNull())
+        orders = self.accepted(ORDERS, **derived).where(F.col("order_date").isNotNull())
         return orders.withColumn("order_day", F.col("order_date").cast("date"))
 
     def dated_lines(self, *order_columns: str) -> DataFrame:
@@ -106,8 +112,10 @@ class RetailData:
         origin = self._origin(table)
         if isinstance(origin, DataFrame):
             return self.raw(table)
-        # Written as a glob, the path may be a single file as well as a folder.
-        path = f"{origin}/{{{table.name}.parquet}}"
+        path = f"{origin}/{table.name}.parquet"
+        if Location(self.spark, path).is_file():
+            # Spark follows folders and globs, but not plain files.
+            path = f"{origin}/{{{table.name}.parquet}}"
         return self.spark.readStream.schema(table.ddl).options(**options).parquet(path)
 
     def _origin(self, table: Table) -> str | DataFrame:

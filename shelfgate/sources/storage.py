@@ -21,6 +21,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._system.getFileStatus(self._path).isFile()
+
     def matches(self) -> list[str]:
         """Read the path as a glob and list what it matches, in order."""
         found = self._system.globStatus(self._path) or ()

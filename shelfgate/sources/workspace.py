@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgate.operators.frames import is_small
 from shelfgate.sources.storage import Location, replacing, unique_name
 
 
@@ -49,6 +50,11 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Materialize a reduction of large inputs, so that a join can tell if it has become small."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return what it now holds."""
     with replacing(rows.sparkSession, path) as staging:

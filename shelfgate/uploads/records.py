@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfgate.functions.csv_text import header_names, null_if_token, split_fields, split_records
 from shelfgate.functions.values import read_id
 from shelfgate.operators.acceptance import NUMBER_READERS
-from shelfgate.operators.frames import compute_once, is_small
+from shelfgate.operators.frames import compute_once, is_small, shuffle_partitions
 from shelfgate.schema import EXPORTS, UPLOAD_FILES, Kind, Table
 from shelfgate.sources.retail import RetailData
 
@@ -49,7 +49,8 @@ def file_records(files: DataFrame, with_headers: bool = False) -> DataFrame:
         return rows.select(*(name for name in files.columns if name != "body"), records)
 
     if is_small(files):
-        rows = exploded(files)
+        # Spark gives a small table to one task, but splitting text costs far more than reading it.
+        rows = exploded(files.repartition(shuffle_partitions(files), "file_id"))
     else:
         is_long = F.octet_length("body") > _LONG_FILE
         spread = exploded(files.where(is_long)).repartition("file_id", "record_no")
