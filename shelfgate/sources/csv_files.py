@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfgate.functions.csv_text import BYTE_ORDER_MARK, null_if_token, split_fields
 from shelfgate.sources.storage import Location, replacing
@@ -29,23 +29,39 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     Of a repeated header name the first counts. A short record ends in nulls; one with more fields
     than the header fails the read, since its values can no longer be told apart.
     """
-    header = _header(spark, path)
-    positions = {name: header.index(name) for name in header if name}
-    fields = [f"field_{place} string" for place in range(max(len(header), 1))]
-    records = (
-        spark.read.options(**_DIALECT, header=True, columnNameOfCorruptRecord=_UNEVEN)
-        .options(multiLine=not _worth_splitting(spark, path), columnPruning=False)
-        .schema(", ".join([*fields, f"{_UNEVEN} string"]))
-        .csv(path)
-    )
+    header = [name or "" for name in spark.read.options(**_DIALECT).csv(path).first() or [""]]
+    records = _records(spark, path, header)
+    if header[0].startswith(BYTE_ORDER_MARK):
+        header[0] = header[0].removeprefix(BYTE_ORDER_MARK).strip('"')
+
     uneven = F.btrim(F.col(_UNEVEN), F.lit("\r\n"))
     too_long = uneven.isNotNull() & (F.size(split_fields(uneven)) > len(header))
     complaint = F.concat_ws(" ", F.lit(f"malformed record in {path}, starting with"), "field_0")
+    places = {name: header.index(name) for name in header if name}
     return records.where(F.assert_true(~too_long, complaint).isNull()).select(
-        *(null_if_token(F.col(f"field_{place}")).alias(name) for name, place in positions.items())
+        *(null_if_token(F.col(f"field_{place}")).alias(name) for name, place in places.items())
     )
 
 
+def _records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """Give the fields by position, and the text of records longer or shorter than the header.
+
+    If the names can serve as a schema, Spark also refuses a file whose header differs from them.
+    """
+    by_position = [*(f"field_{place}" for place in range(len(header))), _UNEVEN]
+    by_name = [*header, _UNEVEN]
+    named = len({name.lower() for name in by_name if name and name.isprintable()}) == len(by_name)
+    schema = StructType([StructField(n, StringType()) for n in (by_name if named else by_position)])
+    options = _DIALECT | {
+        "header": True,
+        "enforceSchema": not named,
+        "columnNameOfCorruptRecord": _UNEVEN,
+        "columnPruning": False,
+        "multiLine": not _worth_splitting(spark, path),
+    }
+    return spark.read.options(**options).schema(schema).csv(path).toDF(*by_position)
+
+
 def _worth_splitting(spark: SparkSession, path: str) -> bool:
     """Tell whether the files are large and can be read line by line.
 
@@ -58,14 +74,6 @@ def _worth_splitting(spark: SparkSession, path: str) -> bool:
     return spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first = spark.read.options(**_DIALECT).csv(path).first()
-    names = [name or "" for name in first or ()]
-    if names and names[0].startswith(BYTE_ORDER_MARK):
-        names[0] = names[0].removeprefix(BYTE_ORDER_MARK).strip('"')
-    return names
-
-
 def publish_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path` with UTF-8 CSV files that each have a header."""
     with replacing(rows.sparkSession, path) as staging:

@@ -26,7 +26,7 @@ from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.csv_files import publish_csv
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.storage import Location
-from shelfgate.sources.workspace import materialize, output_folder
+from shelfgate.sources.workspace import output_folder
 from shelfgate.streaming.runner import CATCH_UP, CurrentRows, Pace, run_streams
 
 _CATEGORY_SALES_DDL = (
@@ -53,10 +53,14 @@ def stream_category_sales(
     lines = accepted_rows(data.stream(ORDER_ITEMS, pace.source_options), ORDER_ITEMS)
 
     def publish(per_product: DataFrame, batch_no: int) -> None:
-        # Stored first, so that the state is updated exactly once whatever the join does with it.
-        named = materialize(per_product).join(data.catalogue("category_name"), "product_id")
-        per_name = named.groupBy("category_name").agg(*merged_sales_totals())
-        publish_csv(per_name.select("category_name", *sales_measures()).orderBy(1), path)
+        # Computed first, so that the state is updated whatever the join then does with it.
+        per_product.persist().count()
+        try:
+            named = per_product.join(data.catalogue("category_name"), "product_id")
+            per_name = named.groupBy("category_name").agg(*merged_sales_totals())
+            publish_csv(per_name.select("category_name", *sales_measures()).orderBy(1), path)
+        finally:
+            per_product.unpersist()
 
     writer = sales_per_product(lines).writeStream.outputMode("complete")
     run_streams({"category_sales": writer.foreachBatch(publish)}, folder, pace)

@@ -67,6 +67,17 @@ def test_a_large_file_is_split_unless_a_record_spans_lines(
         read_csv_table(spark, tmp_path, BRANDS, f"{text}\r\n9,x,\r\n").count()
 
 
+def test_files_with_another_header_are_refused_instead_of_misread(spark, tmp_path):
+    folder = tmp_path / "stocks.csv"
+    folder.mkdir()
+    (folder / "east.csv").write_text("store_id,product_id,quantity,shelf.no\n1,2,3,4\n")
+    (folder / "west.csv").write_text("store_id,product_id,quantity,shelf.no\r\n5,6,7,8\r\n")
+    assert set(bag(RetailData(spark, str(tmp_path)).raw(STOCKS))) == {(1, 2, "3"), (5, 6, "7")}
+    (folder / "north.csv").write_text("product_id,store_id,quantity,shelf.no\n2,9,3,4\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        RetailData(spark, str(tmp_path)).raw(STOCKS).count()
+
+
 def test_absent_optional_columns_are_null(spark, tmp_path):
     text = "staff_id,first_name,last_name,email,manager_id\n2,Bo,Teb,bo@x.example,1.0\n"
     expected = (2, "Bo", "Teb", "bo@x.example", None, None, None, 1)
