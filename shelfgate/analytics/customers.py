@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfgate.functions.measures import MONEY, ratio, sales_totals, totals
+from shelfgate.functions.measures import MONEY, ratio, totals
 from shelfgate.functions.text import clean_email
 from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.graphs import connected_groups
@@ -20,8 +20,7 @@ _SCORES = 5
 
 def customer_activity(data: RetailData) -> DataFrame:
     """Give each buyer's recency_days, counted back from the latest order of all, and totals."""
-    per_order = data.lines().groupBy("order_id").agg(*sales_totals())
-    orders = data.dated_orders().join(per_order, "order_id", "left")
+    orders = data.with_sales(data.dated_orders())
     customers = materialize(
         orders.groupBy("customer_id").agg(
             F.max("order_day").alias("last_day"),

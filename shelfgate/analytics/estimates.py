@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgate.functions.measures import line_amount, totals
+from shelfgate.functions.measures import totals
 from shelfgate.schema import ORDERS, STOCKS
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.workspace import output_folder, publish_table
@@ -64,10 +64,9 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the quartiles and the 90th and 99th percentile of each store's order values."""
     data = RetailData(spark, source)
-    values = data.lines().groupBy("order_id").agg(F.sum(line_amount()).alias("value"))
-    orders = data.accepted(ORDERS).dropna(subset=["store_id"]).join(values, "order_id")
+    orders = data.with_sales(data.accepted(ORDERS)).dropna(subset=["store_id", "total_sales"])
     shares = [percent / 100 for percent in _PERCENTILES]
-    quantiles = F.percentile_approx(F.col("value").cast("double"), shares, _RANK_ACCURACY)
+    quantiles = F.percentile_approx(F.col("total_sales").cast("double"), shares, _RANK_ACCURACY)
     per_store = orders.groupBy("store_id").agg(
         F.count("*").alias("order_count"),
         F.lit(list(_PERCENTILES)).alias("percentile"),

@@ -7,14 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgate.functions.measures import (
-    merged_sales_totals,
-    ratio,
-    sales_totals,
-    total,
-    totals,
-    units_times,
-)
+from shelfgate.functions.measures import merged_sales_totals, ratio, total, totals, units_times
 from shelfgate.operators.acceptance import accepted_rows
 from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.joins import lookup
@@ -29,10 +22,8 @@ _PAIR = ["store_id", "product_id"]
 def store_analysis(spark: SparkSession, source: Source) -> DataFrame:
     """Show each store's orders, customers, sales and stock side by side, even if it has none."""
     data = RetailData(spark, source)
-    per_order = data.lines().groupBy("order_id").agg(*sales_totals())
     sales = (
-        data.accepted(ORDERS)
-        .join(per_order, "order_id", "left")
+        data.with_sales(data.accepted(ORDERS))
         .groupBy("store_id")
         .agg(
             F.count("*").alias("order_count"),

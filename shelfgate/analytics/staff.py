@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgate.functions.measures import or_zero, sales_totals, totals
+from shelfgate.functions.measures import or_zero, totals
 from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.graphs import chain_tops, subtree_totals
 from shelfgate.operators.joins import lookup
@@ -39,10 +39,8 @@ def manager_team_sales(spark: SparkSession, source: Source) -> DataFrame:
     A team is the person and everyone below them at any depth, each counted once even in a loop.
     """
     data = RetailData(spark, source)
-    per_order = data.lines().groupBy("order_id").agg(*sales_totals())
     per_seller = (
-        data.accepted(ORDERS)
-        .join(per_order, "order_id", "left")
+        data.with_sales(data.accepted(ORDERS))
         .groupBy(F.col("staff_id").alias("node"))
         .agg(F.count("*").alias("orders"), *totals("total_sales"))
     )

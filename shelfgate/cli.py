@@ -82,6 +82,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         elif isinstance(default, Pace):
             command.add_argument("--interval", help="keep running, at a pace such as '1 minute'")
             command.add_argument("--max-files", type=int, default=CATCH_UP.max_files)
+        elif isinstance(default, bool):
+            command.add_argument(flag, action="store_true")
         elif isinstance(default, tuple):
             command.add_argument(flag, nargs="+", default=default)
         elif isinstance(default, (int, date)):

@@ -61,14 +61,14 @@ def stock_upsert(spark: SparkSession, source: Source, output_dir: str | None = N
     """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
     updates = data.raw(STOCK_UPDATES)
-    month = F.trunc(F.col("arrived_at").cast("date"), "month")
     table = stock_table(data, f"{folder}/stock")
-    for first_day, signature in sorted(updates.groupBy(month).agg(batch_signature()).collect()):
+    by_month = updates.groupBy(F.substring(F.col("arrived_at").cast("string"), 1, 7))
+    for month, signature in sorted(by_month.agg(batch_signature()).collect()):
         # A plain range on the column lets Parquet skip the other months.
-        start = F.lit(first_day).cast("timestamp_ntz")
+        start = F.lit(f"{month}-01").cast("timestamp_ntz")
         end = start + F.expr("interval 1 month")
         arrived = updates.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-        batch = f"{first_day}-{signature}"
+        batch = f"{month}-{signature}"
         merges = [
             partial(table.merge, usable_stock_updates(arrived), batch),
             partial(quarantine_unusable, arrived, STOCK_UPDATES, folder, batch),

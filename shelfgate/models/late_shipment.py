@@ -60,10 +60,9 @@ def score_late_shipments(spark: SparkSession, source: Source, output_dir: str) -
 
 def _order_features(data: RetailData) -> DataFrame:
     orders = with_shipping_days(data.dated_orders()).dropna(subset=["required_day"])
-    sizes = data.lines().groupBy("order_id").count()
     angle = F.dayofyear("order_day") * (2 * math.pi / 365.25)
-    lines = or_zero("count")
-    return orders.join(sizes, "order_id", "left").select(
+    lines = or_zero("line_count")
+    return data.with_sales(orders).select(
         *("order_id", "order_day", "store_id"),
         (F.col("shipped_day") > F.col("required_day")).alias("was_late"),
         clip(F.datediff("required_day", "order_day"), -1, 14).alias("days_allowed"),

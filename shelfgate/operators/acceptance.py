@@ -56,15 +56,16 @@ def accepted_rows(rows: DataFrame, table: Table) -> DataFrame:
     return _per_id(read, table).where(~F.col("_conflicting")).select(*rows.columns)
 
 
-def split_rows(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """Give the accepted rows, and all others with an `outcome`; both keep their stored values.
+def split_rows(rows: DataFrame, table: Table, typed: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Give the accepted rows, and all others with an `outcome`.
 
     The outcome is the first of null_value, bad_email, out_of_range, conflicting_id and repeat.
+    Values stay as stored, except that `typed` accepted rows have their required numbers read.
     """
     read = with_numbers(with_stored_row(rows), table, table.required)
-    judged = read.select("stored.*", first_that_applies(row_faults(table)).alias("outcome"))
-    sound = judged.where(F.isnull("outcome")).drop("outcome")
-    faulty = judged.where(F.isnotnull("outcome"))
+    judged = read.withColumn("outcome", first_that_applies(row_faults(table)))
+    sound = judged.where(F.isnull("outcome")).select(rows.columns if typed else "stored.*")
+    faulty = judged.where(F.isnotnull("outcome")).select("stored.*", "outcome")
     if not table.unique_id:
         return sound, faulty
 

@@ -33,16 +33,17 @@ def store_split(
 
 
 def quarantine_bad_rows(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, typed: bool = False
 ) -> DataFrame:
     """Split the nine exports into accepted and quarantined rows, and count them by outcome.
 
-    Values stay as stored, so the `accepted` folder serves as input for any other job.
+    The `accepted` folder serves as input for any other job. With `typed`, it holds the numbers of
+    order lines and stock as numbers, which spares every later analysis from reading them again.
     """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
 
     def outcomes(table: Table) -> DataFrame:
-        accepted, refused = store_split(table, *split_rows(data.raw(table), table), folder)
+        accepted, refused = store_split(table, *split_rows(data.raw(table), table, typed), folder)
         both = refused.select("outcome").union(accepted.select(F.lit("accepted")))
         return both.withColumn("table_name", F.lit(table.name))
 

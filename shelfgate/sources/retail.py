@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgate.functions.measures import sales_totals
 from shelfgate.functions.values import read_id
-from shelfgate.operators.acceptance import accepted_rows
+from shelfgate.operators.acceptance import NUMBER_READERS, accepted_rows
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import (
     BRANDS,
@@ -57,13 +58,7 @@ class RetailData:
         The columns in `needs`, by default the required ones, must exist; others are null if absent.
         """
         self.require({table: table.required if needs is None else needs})
-        stored = self._open(table)
-        if stored.dtypes == [(name, kind.stored_type) for name, kind in table.columns.items()]:
-            return stored
-        types = dict(stored.dtypes)
-        return stored.select(
-            *(_declared(name, kind, types.get(name)) for name, kind in table.columns.items())
-        )
+        return _conformed(self._open(table), table)
 
     def accepted(self, table: Table, **derived: Column) -> DataFrame:
         """Give the rows that keep the table's rules, with numbers and times read.
@@ -71,7 +66,9 @@ class RetailData:
         `derived` columns are worked out from the stored values before copies are merged, so that a
         flag can be shuffled in place of the text that it comes from.
         """
-        return accepted_rows(self.raw(table).withColumns(derived), table)
+        self.require({table: table.required})
+        rows = _conformed(self._open(table), table, keep_numbers=True)
+        return accepted_rows(rows.withColumns(derived), table)
 
     def lines(self) -> DataFrame:
         """Give the accepted order lines."""
@@ -79,6 +76,12 @@ class RetailData:
         discount = F.col("discount").cast("decimal(5,4)")
         return self.accepted(ORDER_ITEMS).withColumn("discount", discount)
 
+    def with_sales(self, orders: DataFrame) -> DataFrame:
+        """Add to accepted orders their lines' line_count and sales totals, null without lines."""
+        lines = self.lines().groupBy("order_id")
+        per_order = lines.agg(F.count("*").alias("line_count"), *sales_totals())
+        return orders.join(per_order, "order_id", "left")
+
     def dated_orders(self, **derived: Column) -> DataFrame:
         """Give the accepted orders with a readable order_date, and its date as order_day."""
         orders = self.accepted(ORDERS, **derived).where(F.col("order_date").isNotNull())
@@ -142,10 +145,19 @@ def _read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     raise FileNotFoundError(f"no {table.name}.parquet or {table.file_name} in {folder}")
 
 
-def _declared(name: str, kind: Kind, found_type: str | None) -> Column | str:
-    if found_type == kind.stored_type:
-        return name
-    value = F.col(name) if found_type else F.lit(None)
-    if found_type and kind in (Kind.ID, Kind.FLAG):
-        value = read_id(value.cast("string"))
-    return value.try_cast(kind.stored_type).alias(name)
+def _conformed(stored: DataFrame, table: Table, keep_numbers: bool = False) -> DataFrame:
+    """Give the declared columns and types; `keep_numbers` leaves numbers that are already read."""
+    types = dict(stored.dtypes)
+
+    def declared(name: str, kind: Kind) -> Column | str:
+        is_read = kind in NUMBER_READERS and types.get(name) == kind.read_type
+        if types.get(name) == kind.stored_type or (keep_numbers and is_read):
+            return name
+        value = F.col(name) if name in types else F.lit(None)
+        if kind in (Kind.ID, Kind.FLAG):
+            value = read_id(value.cast("string"))
+        return value.try_cast(kind.stored_type).alias(name)
+
+    if stored.dtypes == [(name, kind.stored_type) for name, kind in table.columns.items()]:
+        return stored
+    return stored.select(*(declared(name, kind) for name, kind in table.columns.items()))

@@ -26,8 +26,7 @@ from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.csv_files import publish_csv
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.storage import Location
-from shelfgate.sources.workspace import output_folder
-from shelfgate.streaming.runner import CATCH_UP, CurrentRows, Pace, run_streams
+from shelfgate.streaming.runner import CATCH_UP, CurrentRows, Pace, live_folder, run_streams
 
 _CATEGORY_SALES_DDL = (
     "category_name string, total_quantity bigint, total_sales double, avg_discount double"
@@ -48,7 +47,7 @@ def stream_category_sales(
     The stream's state is one row of exact totals per product. It meets the catalogue only after
     that, so lines are never shuffled and a best seller is one row like any other.
     """
-    data, folder = RetailData(spark, source), f"{output_folder(spark, output_dir)}/live"
+    data, folder = RetailData(spark, source), live_folder(spark, output_dir)
     path = f"{folder}/{CATEGORY_SALES.name}"
     lines = accepted_rows(data.stream(ORDER_ITEMS, pace.source_options), ORDER_ITEMS)
 
@@ -77,7 +76,7 @@ def stream_order_item_checks(
     Both are file sinks, which take each line exactly once. Gives the lines and units that the two
     hold per outcome: accepted, null_id, null_number, bad_quantity, bad_price or bad_discount.
     """
-    folder = f"{output_folder(spark, output_dir)}/live"
+    folder = live_folder(spark, output_dir)
     stream = RetailData(spark, source).stream(ORDER_ITEMS, pace.source_options)
     lines = with_numbers(with_stored_row(stream), ORDER_ITEMS).withColumn("outcome", _line_fault())
     outputs = {
@@ -123,7 +122,7 @@ def stream_order_totals(
     ever. Instead lines are summed per order into a stored table beside the distinct headers, and
     each micro-batch joins the two again for the orders that it touches.
     """
-    data, folder = RetailData(spark, source), f"{output_folder(spark, output_dir)}/live"
+    data, folder = RetailData(spark, source), live_folder(spark, output_dir)
     day = read_time(F.col("order_date")).cast("date").alias("order_day")
     headers = data.stream(ORDERS, pace.source_options).select("order_id", "customer_id", day)
     lines = accepted_rows(data.stream(ORDER_ITEMS, pace.source_options), ORDER_ITEMS)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfgate.operators.frames import latest_per_key
 from shelfgate.sources.batch_tables import MergedTable
+from shelfgate.sources.workspace import output_folder
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def live_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Give the part of the output folder that the streams own, apart from the batch jobs' files."""
+    return f"{output_folder(spark, output_dir)}/live"
+
+
 def run_streams(writers: dict[str, DataStreamWriter], folder: str, pace: Pace) -> None:
     """Run streams until all have ended or one fails; each has its name's checkpoint in `folder`."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

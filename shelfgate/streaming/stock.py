@@ -13,8 +13,14 @@ from shelfgate.reports.definitions import with_stock_per_store
 from shelfgate.schema import STOCK_UPDATES
 from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder
-from shelfgate.streaming.runner import CATCH_UP, CurrentRows, Pace, on_changes, run_streams
+from shelfgate.streaming.runner import (
+    CATCH_UP,
+    CurrentRows,
+    Pace,
+    live_folder,
+    on_changes,
+    run_streams,
+)
 
 _BEFORE_FIRST_BATCH = -1
 _PRODUCT_STOCKS_DDL = (
@@ -36,7 +42,7 @@ def stream_product_stocks(
     Each micro-batch is merged into the stored stock table, and only the products that it names are
     worked out again. A product that no store carries any more leaves the report.
     """
-    data, folder = RetailData(spark, source), f"{output_folder(spark, output_dir)}/live"
+    data, folder = RetailData(spark, source), live_folder(spark, output_dir)
     stock = stock_table(data, f"{folder}/stock")
     report = CurrentRows(
         spark, f"{folder}/product_stocks", _PRODUCT_STOCKS_DDL, ["product_id"], "store_coverage > 0"
@@ -67,7 +73,7 @@ def stream_stock_activity(
 
     A message counts once however often it is sent, and on the day of its count however late it is.
     """
-    data, folder = RetailData(spark, source), f"{output_folder(spark, output_dir)}/live"
+    data, folder = RetailData(spark, source), live_folder(spark, output_dir)
     kinds = {
         "update_count": F.lit(True),
         "deleted_count": F.isnull("quantity"),

@@ -9,7 +9,14 @@ from shelfgate.schema import EXPORTS, UPLOAD_FILES
 from shelfgate.sources.batch_tables import BatchTable
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.sources.workspace import output_folder
-from shelfgate.streaming.runner import CATCH_UP, CurrentRows, Pace, on_changes, run_streams
+from shelfgate.streaming.runner import (
+    CATCH_UP,
+    CurrentRows,
+    Pace,
+    live_folder,
+    on_changes,
+    run_streams,
+)
 
 _ARRIVALS_DDL = (
     "upload_id bigint, file_count int, total_bytes bigint, "
@@ -19,7 +26,7 @@ _ARRIVALS_DDL = (
 
 def ready_uploads(spark: SparkSession, output_dir: str) -> BatchTable:
     """Open the log that gets one row per upload when its ninth export arrives."""
-    path = f"{output_dir}/live/ready_uploads"
+    path = f"{live_folder(spark, output_dir)}/ready_uploads"
     return BatchTable(spark, path, "upload_id bigint, completed_at timestamp_ntz")
 
 
@@ -28,7 +35,7 @@ def stream_upload_arrivals(
 ) -> DataFrame:
     """Track which of the nine exports each upload has, and log it as ready once it has them all."""
     output_dir = output_folder(spark, output_dir)
-    folder = f"{output_dir}/live"
+    folder = live_folder(spark, output_dir)
     expected = sorted(table.file_name for table in EXPORTS)
     files = RetailData(spark, source).stream(UPLOAD_FILES, pace.source_options)
     sized = files.where(F.col("file_name").isin(expected)).select(

@@ -84,3 +84,12 @@ def test_quarantine_loses_nothing_and_what_it_accepts_passes(spark, odd_dir, emp
         assert bag(accepted.union(refused.drop("outcome"))) == Counter(odd_tables()[table.name])
     statuses = jobs.validate_all_tables(spark, str(tmp_path / "accepted"))
     assert bag(statuses.select("status")) == {("success",): 13}
+
+
+def test_typed_accepted_rows_give_the_same_result_without_parsing(spark, odd_dir, tmp_path, capsys):
+    jobs.quarantine_bad_rows(spark, odd_dir, str(tmp_path), typed=True)
+    accepted = str(tmp_path / "accepted")
+    assert bag(jobs.store_analysis(spark, accepted)) == bag(jobs.store_analysis(spark, odd_dir))
+    assert jobs.validate_order_items(spark, accepted).first().table_passed
+    RetailData(spark, accepted).lines().explain()
+    assert "RLIKE" not in capsys.readouterr().out
