@@ -9,7 +9,7 @@ from shelfgate.functions.measures import ratio
 from shelfgate.operators.itemsets import frequent_sets
 from shelfgate.operators.joins import lookup
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize, measured
+from shelfgate.workspace import materialize, measured
 
 
 def products_bought_together(spark: SparkSession, source: Source, min_orders: int = 3) -> DataFrame:
@@ -38,7 +38,11 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
 def frequent_product_sets(
     spark: SparkSession, source: Source, min_orders: int = 20, max_size: int = 4
 ) -> DataFrame:
-    """Find all sets of 2 to `max_size` products on at least `min_orders` orders: bundle ideas."""
+    """Find all sets of 2 to `max_size` products on at least `min_orders` orders: bundle ideas.
+
+    The ids of a set are in ascending order, with nulls in the unused places. Counts are exact, and
+    fleet orders count like any other.
+    """
     found = frequent_sets(_basket_members(RetailData(spark, source)), min_orders, max_size)
     products = (F.col(f"item_{n}").alias(f"product_{n}") for n in range(1, max_size + 1))
     return found.select(*products, "set_size", F.col("baskets").alias("order_count"))

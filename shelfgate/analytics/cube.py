@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import merged_sales_totals, ratio, sales_totals
 from shelfgate.operators.checks import any_of
+from shelfgate.schema import BRANDS, CATEGORIES, ORDER_ITEMS, PRODUCTS
 from shelfgate.sources.retail import RetailData, Source
 
 # What each dimension adds to rolled_up when it is not grouped by.
@@ -27,7 +28,7 @@ def brand_category_sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     order is flagged in each group that the order touches. Flags add up like any other measure, so
     only the totals of the finest groups go into the cube.
     """
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, PRODUCTS, BRANDS, CATEGORIES])
     named = data.with_product(data.lines(), *_BITS)
     # However many lines an order has, it now has no more rows than the report.
     per_order = named.groupBy("order_id", *_BITS).agg(*sales_totals())

@@ -11,9 +11,9 @@ from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.graphs import connected_groups
 from shelfgate.operators.joins import lookup
 from shelfgate.operators.sequences import in_order, key_total, total_before
-from shelfgate.schema import CUSTOMERS
+from shelfgate.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize, measured
+from shelfgate.workspace import materialize, measured
 
 _SCORES = 5
 
@@ -39,7 +39,7 @@ def customer_rfm(spark: SparkSession, source: Source) -> DataFrame:
     Equal values get equal scores. Only the value at which each score starts is needed, so the
     customers themselves are neither sorted nor joined.
     """
-    customers = customer_activity(RetailData(spark, source))
+    customers = customer_activity(RetailData(spark, source, reads=[ORDERS, ORDER_ITEMS]))
     merits = {
         "recency_score": (-F.col("recency_days")).cast(MONEY),
         "frequency_score": F.col("order_count").cast(MONEY),
@@ -62,7 +62,11 @@ def _score_starts(customers: DataFrame, merits: dict[str, Column]) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how many of the customers who first ordered in a month order again in each later one."""
+    """Show how many of the customers who first ordered in a month order again in each later one.
+
+    Retention is the share of the cohort that is active in a month, so it starts at 1. Orders of any
+    status count.
+    """
     orders = RetailData(spark, source).dated_orders()
     # The window sees one row per month, even for the walk-in customer.
     monthly = orders.groupBy("customer_id", F.trunc("order_day", "month").alias("month")).count()

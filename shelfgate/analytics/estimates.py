@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import totals
-from shelfgate.schema import ORDERS, STOCKS
+from shelfgate.schema import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, STOCKS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder, publish_table
+from shelfgate.workspace import output_folder, publish_table
 
 # 2^13 hashes: 64 KiB, exact up to 8,192 values and a standard error of 1.1% beyond.
 _SKETCH_BITS = 13
@@ -26,8 +26,12 @@ _MERGE_GROUPS = 256
 
 
 def approx_category_stocks(spark: SparkSession, source: Source) -> DataFrame:
-    """Give units on hand per category exactly, and its stores and products as estimates."""
-    data = RetailData(spark, source)
+    """Give units on hand per category exactly, and its stores and products as estimates.
+
+    Only one sketch per category and task is shuffled, where the exact report shuffles every
+    distinct store and product.
+    """
+    data = RetailData(spark, source, reads=[STOCKS, PRODUCTS, CATEGORIES])
     stock = data.with_product(data.accepted(STOCKS), "category_name", origin=STOCKS)
     return stock.groupBy("category_name").agg(
         F.sum("quantity").alias("total_quantity"),
@@ -39,8 +43,12 @@ def approx_category_stocks(spark: SparkSession, source: Source) -> DataFrame:
 def approx_category_reach(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each category's buyers per month, and estimate buyers for all periods."""
-    data = RetailData(spark, source)
+    """Store a sketch of each category's buyers per month, and estimate buyers for all periods.
+
+    Distinct counts do not add up, but sketches merge: someone who buys in several months counts
+    once in the year. The periods are each month (`2023-04`), each year (`2023`) and `all`.
+    """
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS, PRODUCTS])
     lines = data.with_product(data.dated_lines("order_day", "customer_id"), "category_id")
     summaries = lines.groupBy("category_id", F.trunc("order_day", "month").alias("month")).agg(
         F.count("*").alias("line_count"), _sketch("customer_id").alias("buyers")
@@ -62,8 +70,12 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the quartiles and the 90th and 99th percentile of each store's order values."""
-    data = RetailData(spark, source)
+    """Estimate the quartiles and the 90th and 99th percentile of each store's order values.
+
+    An order's value is the sum of its lines' amounts; orders without lines are left out. A sketch
+    spares the largest store from being sorted.
+    """
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS])
     orders = data.with_sales(data.accepted(ORDERS)).dropna(subset=["store_id", "total_sales"])
     shares = [percent / 100 for percent in _PERCENTILES]
     quantiles = F.percentile_approx(F.col("total_sales").cast("double"), shares, _RANK_ACCURACY)

@@ -14,8 +14,8 @@ from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import BRANDS, CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Table
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.storage import replacing
-from shelfgate.sources.workspace import output_folder, publish_table
+from shelfgate.storage import replacing
+from shelfgate.workspace import output_folder, publish_table
 
 UNDATED = "undated"
 
@@ -33,7 +33,8 @@ def sales_fact_table(
     """
     if wrong := [month for month in months if not re.fullmatch(rf"\d{{4}}-\d\d|{UNDATED}", month)]:
         raise ValueError(f"months are written YYYY-MM or {UNDATED}, not {wrong}")
-    facts = _facts(RetailData(spark, source))
+    tables = [ORDER_ITEMS, ORDERS, PRODUCTS, BRANDS, CATEGORIES, STORES]
+    facts = _facts(RetailData(spark, source, reads=tables))
     path = f"{output_folder(spark, output_dir)}/sales_facts.parquet"
     for month in months:
         rows = facts.where(F.col("order_month") == month).drop("order_month")

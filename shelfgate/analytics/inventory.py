@@ -13,15 +13,19 @@ from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import ORDER_ITEMS, ORDERS, PRODUCTS, STOCKS, STORES
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import measured
+from shelfgate.workspace import measured
 
 STOCK_DATE = date(2024, 12, 31)
 _PAIR = ["store_id", "product_id"]
 
 
 def store_analysis(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each store's orders, customers, sales and stock side by side, even if it has none."""
-    data = RetailData(spark, source)
+    """Show each store's orders, customers, sales and stock side by side, even if it has none.
+
+    Orders of any status count. Sales and stock are summed separately before they meet, so neither
+    multiplies the other; rows of unknown stores count nowhere.
+    """
+    data = RetailData(spark, source, reads=[STORES, ORDERS, ORDER_ITEMS, STOCKS])
     sales = (
         data.with_sales(data.accepted(ORDERS))
         .groupBy("store_id")
@@ -57,7 +61,7 @@ def stock_valuation(spark: SparkSession, source: Source) -> DataFrame:
 
     Products without a positive price add to unpriced_quantity instead of the value.
     """
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[STOCKS, PRODUCTS, ORDER_ITEMS])
     sold = data.lines().select("product_id").distinct().withColumn("sold", F.lit(True))
     products = data.accepted(PRODUCTS).join(sold, "product_id", "left")
     products = measured(products.select("product_id", "category_id", "list_price", "sold"))
@@ -75,8 +79,12 @@ def stock_valuation(spark: SparkSession, source: Source) -> DataFrame:
 def product_stock_cover(
     spark: SparkSession, source: Source, stock_date: date = STOCK_DATE, days: int = 90
 ) -> DataFrame:
-    """Tell how many days each product's stock lasts at the pace of the `days` up to the count."""
-    data = RetailData(spark, source)
+    """Tell how long each product's stock lasts at the pace of its sales in the last `days`.
+
+    days_of_cover is null for a product that did not sell. sell_through is the share of all its
+    units, sold or still held, that sold.
+    """
+    data = RetailData(spark, source, reads=[PRODUCTS, STOCKS, ORDER_ITEMS, ORDERS])
     held = data.accepted(STOCKS).groupBy("product_id")
     sold = _recent_lines(data, stock_date, days).groupBy("product_id")
     products = (
@@ -94,8 +102,12 @@ def product_stock_cover(
 def store_stock_gaps(
     spark: SparkSession, source: Source, stock_date: date = STOCK_DATE, days: int = 90
 ) -> DataFrame:
-    """Find what a store sold in the last `days` but no longer holds, and who holds most of it."""
-    data = RetailData(spark, source)
+    """Find what a store sold in the last `days` but no longer holds, and who holds most of it.
+
+    A gap is `sold_out` if the store's count is zero and `not_carried` if it has no count. The
+    source is where a transfer could come from, null if no store has any.
+    """
+    data = RetailData(spark, source, reads=[STOCKS, ORDER_ITEMS, ORDERS, STORES])
     stores = data.accepted(STORES).select("store_id")
 
     def per_pair(rows: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from shelfgate.functions.measures import MONEY, line_amount, or_zero, ratio, sal
 from shelfgate.operators.frames import decimals_as_doubles, top_per_key
 from shelfgate.operators.sequences import in_order, key_total, total_before
 from shelfgate.reports.definitions import sales_per_product
+from shelfgate.schema import CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize
+from shelfgate.workspace import materialize
 
 _SOLD = ("total_quantity", "total_sales")
 # A product is in the first class whose percentage of all sales the better products do not reach.
@@ -18,8 +19,12 @@ _ABC_LIMITS = {"A": 80, "B": 95}
 
 
 def monthly_category_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each category's sales for every month, with year to date and ratio to a year earlier."""
-    data = RetailData(spark, source)
+    """Give each category's sales for every month, with year to date and ratio to a year earlier.
+
+    Months without sales are included, so that a chart shows the gap. year_ratio is null where the
+    month a year earlier had no sales or lies before the first month.
+    """
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS, PRODUCTS, CATEGORIES])
     lines = data.with_product(data.dated_lines("order_day"), "category_name")
     keys = ["category_name", "order_month"]
     per_month = lines.withColumn("order_month", F.trunc("order_day", "month")).groupBy(*keys)
@@ -44,7 +49,7 @@ def product_rolling_sales(spark: SparkSession, source: Source) -> DataFrame:
 
     A product enters the window with one row per day, however many lines it has.
     """
-    lines = RetailData(spark, source).dated_lines("order_day")
+    lines = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS]).dated_lines("order_day")
     daily = lines.groupBy("product_id", "order_day").agg(
         F.sum("quantity").alias("day_quantity"), F.sum(line_amount()).alias("day_sales")
     )
@@ -68,8 +73,12 @@ def product_rolling_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_products_by_category(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
-    """List each category's best-selling products and their share of all its revenue."""
-    data = RetailData(spark, source)
+    """List each category's best-selling products and their share of all its revenue.
+
+    Products rank by exact revenue, ties going to the smaller id. The share shows how much a
+    category leans on a few products.
+    """
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, PRODUCTS, CATEGORIES])
     named = data.catalogue("product_name", "category_name")
     products = materialize(sales_per_product(data.lines()).join(named, "product_id"))
     whole = products.groupBy("category_name").agg(F.sum("total_sales").alias("category_sales"))
@@ -81,8 +90,12 @@ def top_products_by_category(spark: SparkSession, source: Source, count: int = 1
 
 
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the whole catalogue by revenue: class A makes the first 80% of it, B the next 15%."""
-    data = RetailData(spark, source)
+    """Rank the whole catalogue by revenue: class A makes the first 80% of it, B the next 15%.
+
+    Stock planning watches A closely and C hardly at all. Unsold products are ranked too, and ties
+    go to the smaller id. The catalogue is ranked in slices, never in one task.
+    """
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, PRODUCTS])
     sales = or_zero("total_sales").cast(MONEY)
     products = (
         data.catalogue()
@@ -113,7 +126,7 @@ def discount_response(spark: SparkSession, source: Source) -> DataFrame:
 
     The fit is made from exact sums per product, so it does not depend on the order of the rows.
     """
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, PRODUCTS])
     x, y = F.col("discount"), F.col("quantity").cast("decimal(8,0)")
     terms = {"line_count": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
     sums = (F.sum(term).alias(name) for name, term in terms.items())

@@ -9,9 +9,9 @@ from shelfgate.functions.measures import or_zero, totals
 from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.graphs import chain_tops, subtree_totals
 from shelfgate.operators.joins import lookup
-from shelfgate.schema import ORDERS, STAFFS
+from shelfgate.schema import ORDER_ITEMS, ORDERS, STAFFS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize
+from shelfgate.workspace import materialize
 
 
 def staff_reporting_chains(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +38,7 @@ def manager_team_sales(spark: SparkSession, source: Source) -> DataFrame:
 
     A team is the person and everyone below them at any depth, each counted once even in a loop.
     """
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[STAFFS, ORDERS, ORDER_ITEMS])
     per_seller = (
         data.with_sales(data.accepted(ORDERS))
         .groupBy(F.col("staff_id").alias("node"))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from shelfgate import jobs
 from shelfgate.session import build_session
-from shelfgate.sources.workspace import materialize, publish_table
 from shelfgate.streaming.runner import CATCH_UP, Pace
+from shelfgate.workspace import materialize, publish_table
 
 CHECKS_FAILED = 3
 

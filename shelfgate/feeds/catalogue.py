@@ -17,11 +17,11 @@ from shelfgate.functions.measures import total, totals
 from shelfgate.functions.text import clean_name
 from shelfgate.operators.frames import decimals_as_doubles, union_all
 from shelfgate.operators.sequences import in_order, next_value, previous_value, total_before
-from shelfgate.schema import PRODUCT_UPDATES, PRODUCTS
+from shelfgate.schema import ORDER_ITEMS, ORDERS, PRODUCT_UPDATES, PRODUCTS
 from shelfgate.session import side_by_side
 from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder, publish_table
+from shelfgate.workspace import output_folder, publish_table
 
 _CATALOGUE_DDL = (
     f"{PRODUCTS.typed_ddl}, changed_at timestamp_ntz, update_id bigint, exported boolean"
@@ -78,7 +78,11 @@ def _catalogue_prices(data: RetailData) -> DataFrame:
 def product_price_history(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each product's prices as numbered periods; valid_to is exclusive, null for the last."""
+    """Store each product's prices as numbered periods; valid_to is exclusive, null for the last.
+
+    Only a change of price starts a period; edits to other columns do not. The catalogue itself
+    keeps just the latest price, so this is what past sales are compared with.
+    """
     prices = in_order(_catalogue_prices(RetailData(spark, source)), ["product_id"], ["moment"])
     price, moment = F.col("price"), F.col("moment")
     periods = (
@@ -103,7 +107,7 @@ def line_price_audit(spark: SparkSession, source: Source) -> DataFrame:
     Prices and sales are put on one timeline, where each sale takes the last price before it. That
     avoids pairing a product's every line with its every price.
     """
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS, PRODUCT_UPDATES])
     sales = (
         data.dated_lines("order_date")
         .groupBy("product_id", F.col("order_date").alias("moment"), "list_price")

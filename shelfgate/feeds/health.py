@@ -17,7 +17,7 @@ def feed_health(spark: SparkSession, source: Source) -> DataFrame:
 
     max_days_late says how far back that day's messages reach, and so which stored days they change.
     """
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[STOCK_UPDATES, PRODUCT_UPDATES])
     arrival_day = F.col("arrived_at").cast("date")
 
     def messages(feed: Table) -> DataFrame:

@@ -18,11 +18,11 @@ from shelfgate.feeds.updates import (
 from shelfgate.functions.measures import or_zero, totals
 from shelfgate.operators.frames import daily_levels, latest_per_key, union_all
 from shelfgate.operators.sequences import in_order, total_before
-from shelfgate.schema import STOCK_UPDATES, STOCKS
+from shelfgate.schema import CATEGORIES, PRODUCTS, STOCK_UPDATES, STOCKS
 from shelfgate.session import side_by_side
 from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder
+from shelfgate.workspace import output_folder
 
 _LEVEL_COLUMNS = [*PAIR, "quantity", *DECIDING_ORDER]
 _LEVEL_DDL = (
@@ -79,8 +79,12 @@ def stock_upsert(spark: SparkSession, source: Source, output_dir: str | None = N
 
 
 def stock_report_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """List the products whose units or store coverage differ once the stock feed is applied."""
-    data = RetailData(spark, source)
+    """List the products whose units or store coverage differ once the stock feed is applied.
+
+    Readers of the product stock report can apply these rows instead of loading it anew. A product
+    is `added`, `removed` or `changed`; the side on which no store carries it is null.
+    """
+    data = RetailData(spark, source, reads=[STOCKS, STOCK_UPDATES, PRODUCTS])
     before = opening_levels(data).select(*PAIR, F.col("quantity").alias("old"))
     decided = latest_levels(usable_stock_updates(data.raw(STOCK_UPDATES)))
     new = F.when(F.isnull("update_id"), F.col("old")).otherwise(F.col("quantity"))
@@ -107,7 +111,11 @@ def stock_report_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def stockout_periods(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the periods in which a store's counts of a product were zero, and what ended them."""
+    """Find the periods in which a store's counts of a product were zero, and what ended them.
+
+    A period runs from the first of consecutive zero counts to the next update, which either
+    `restocked` or `dropped` the product. It has no end while no such update has come.
+    """
     usable = usable_stock_updates(RetailData(spark, source).raw(STOCK_UPDATES))
     counts = usable.groupBy(*PAIR, "changed_at").agg(
         F.max_by("quantity", "update_id").alias("quantity")
@@ -136,7 +144,7 @@ def daily_category_stocks(
     It follows the changes instead of copying the stock for every day, so the work grows with the
     stock plus the feed, not with the stock times the days.
     """
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[STOCKS, STOCK_UPDATES, PRODUCTS, CATEGORIES])
     counts = union_all([opening_levels(data), usable_stock_updates(data.raw(STOCK_UPDATES))])
     day = F.greatest(F.col("changed_at").cast("date"), F.lit(first_day))
     dated = counts.select(*_LEVEL_COLUMNS, day.alias("stock_day")).where(day <= last_day)

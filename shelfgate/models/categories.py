@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import CATEGORIES, PRODUCTS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize
+from shelfgate.workspace import materialize
 
 _VOCABULARY = 1 << 16
 
@@ -24,7 +24,7 @@ def product_category_suggestions(
     Besides those without a known category, products whose id is a multiple of `hold_out_every` are
     kept out of training and get a suggestion too, which shows how far the others can be trusted.
     """
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[PRODUCTS, CATEGORIES])
     known = data.accepted(CATEGORIES).select(
         "category_id", F.col("category_id").alias("known_category_id")
     )

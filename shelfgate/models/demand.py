@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import ratio, total, totals
+from shelfgate.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize
+from shelfgate.workspace import materialize
 
 _YEAR = 52
 _MAX_YEARS = 4
@@ -39,7 +40,7 @@ def category_demand_forecast(
     """
     if not 0 < weeks <= _YEAR - _SMOOTHING:
         raise ValueError(f"weeks must lie between 1 and {_YEAR - _SMOOTHING}")
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS, PRODUCTS])
     lines = data.with_product(data.dated_lines("order_day"), "category_id")
     week = F.floor(F.datediff("order_day", F.lit(cutoff)) / 7).alias("week")
     weekly = materialize(lines.groupBy("category_id", week).agg(*totals("quantity")))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from shelfgate.analytics.shipping import with_shipping_days
 from shelfgate.functions.measures import or_zero
 from shelfgate.functions.values import clip
+from shelfgate.schema import ORDER_ITEMS, ORDERS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.storage import replacing
-from shelfgate.sources.workspace import materialize, output_folder
+from shelfgate.storage import replacing
+from shelfgate.workspace import materialize, output_folder
 
 _MODEL = "late_shipment_model"
 _CATEGORICAL = ["days_allowed", "store_id"]
@@ -34,12 +35,12 @@ def late_shipment_risk(
     output_dir: str | None = None,
     cutoff: date = date(2024, 7, 1),
 ) -> DataFrame:
-    """Learn from orders placed before `cutoff`, store the model, and score all later orders.
+    """Predict which orders from `cutoff` on ship late, by a stored model of the earlier ones.
 
     was_late is what really happened, null if not yet shipped. With nothing to learn from, no model
     is stored and every chance is even.
     """
-    orders = materialize(_order_features(RetailData(spark, source)))
+    orders = materialize(_order_features(RetailData(spark, source, reads=[ORDERS, ORDER_ITEMS])))
     training = orders.where(F.col("order_day") < cutoff).dropna(subset=["was_late"])
     upcoming = orders.where(F.col("order_day") >= cutoff)
     if training.isEmpty():
@@ -55,7 +56,7 @@ def late_shipment_risk(
 def score_late_shipments(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Score all orders with the model that `late_shipment_risk` stored in the output folder."""
     model = LogisticRegressionModel.load(f"{output_dir}/{_MODEL}")
-    return _scored(model, _order_features(RetailData(spark, source)))
+    return _scored(model, _order_features(RetailData(spark, source, reads=[ORDERS, ORDER_ITEMS])))
 
 
 def _order_features(data: RetailData) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shelfgate.operators.frames import numbered_copies, top_per_key, union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.operators.sequences import in_order, key_total, total_before
+from shelfgate.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize, measured
+from shelfgate.workspace import materialize, measured
 
 _WHOLE_RANGE = "all"
 # Everyone starts with the average taste, weighing as much as this many purchases of their own.
@@ -28,7 +29,7 @@ def product_recommendations(
     spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1), picks: int = 5
 ) -> DataFrame:
     """Recommend to each customer products that they had not bought by `cutoff`, the best first."""
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS, PRODUCTS])
     lines = data.dated_lines("customer_id", "order_day").where(F.col("order_day") < cutoff)
     bought = data.with_product(lines.select("customer_id", "product_id").distinct(), "category_id")
     return recommend(materialize(bought), picks)

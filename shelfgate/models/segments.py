@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfgate.analytics.customers import customer_activity
 from shelfgate.operators.frames import decimals_as_doubles
+from shelfgate.schema import ORDER_ITEMS, ORDERS
 from shelfgate.sources.retail import RetailData, Source
 
 _MEASURES = ("recency_days", "order_count", "total_sales")
@@ -20,7 +21,8 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
     Each measure is taken as ln(1 + x) and standardised, so that neither a few big spenders nor the
     unit of money decides the grouping.
     """
-    customers = decimals_as_doubles(customer_activity(RetailData(spark, source)))
+    data = RetailData(spark, source, reads=[ORDERS, ORDER_ITEMS])
+    customers = decimals_as_doubles(customer_activity(data))
     logs = [F.log1p(name) for name in _MEASURES]
     scales = customers.agg(*(F.array(F.mean(x), F.stddev_pop(x)) for x in logs)).first()
     standardised = ((x - mean) / (spread or 1) for x, (mean, spread) in zip(logs, scales))

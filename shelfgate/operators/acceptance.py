@@ -18,7 +18,7 @@ from shelfgate.operators.checks import any_null, any_of, lacks_at_sign, outside
 from shelfgate.operators.frames import compute_once, numbered_copies, union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import Kind, Table
-from shelfgate.sources.workspace import measured
+from shelfgate.workspace import measured
 
 NUMBER_READERS = {Kind.NUMBER: read_number, Kind.COUNT: read_count, Kind.YEAR: read_year}
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from shelfgate.session import shuffle_partitions
+
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -75,19 +77,3 @@ def daily_levels(changes: DataFrame, key: str, day: str, last_day: date) -> Data
         | {"_until": F.coalesce(F.date_sub(F.lead(day).over(in_time), 1), F.lit(last_day))}
     )
     return levels.select(key, F.explode(F.sequence(day, "_until")).alias(day), *measures)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def is_small(rows: DataFrame, parts: int = 1) -> bool:
-    """Tell whether the files behind a frame, cut into `parts`, fit Spark's broadcast threshold.
-
-    This goes by the measured size of all inputs, whereas Spark's estimate for a projected or
-    grouped frame can be far too low. So little data cannot overload a task whatever its keys.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(place).computeStats().sizeInBytes() for place in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= limit * parts

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgate.operators.frames import is_small, union_all
+from shelfgate.operators.frames import union_all
 from shelfgate.operators.joins import lookup
-from shelfgate.sources.workspace import materialize
+from shelfgate.session import is_small
+from shelfgate.workspace import materialize
 
 _BROADCAST_HOPS = 3
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgate.operators.frames import shuffle_partitions, union_all
+from shelfgate.operators.frames import union_all
 from shelfgate.operators.joins import lookup, salted_join
-from shelfgate.sources.workspace import materialize, measured
+from shelfgate.session import shuffle_partitions
+from shelfgate.workspace import materialize, measured
 
 _MASKED_BASKETS = 62
 # A basket with more items than this has its pairs found by all tasks together.

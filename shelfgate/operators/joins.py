@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgate.operators.frames import is_small, shuffle_partitions
+from shelfgate.session import is_small, shuffle_partitions
 
 _PROBE_FRACTION = 0.01
 # Salts are hashed to tasks, so it takes several per task to even out the load.

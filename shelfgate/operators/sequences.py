@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import or_zero
-from shelfgate.operators.frames import is_small
-from shelfgate.sources.workspace import materialize
+from shelfgate.session import is_small
+from shelfgate.workspace import materialize
 
 _SLICE = "_slice"
 _WHOLE = "_whole"

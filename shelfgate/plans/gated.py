@@ -25,8 +25,8 @@ from shelfgate.reports.publishing import publish_report
 from shelfgate.schema import EXPORTS, ORDER_ITEMS, Table
 from shelfgate.session import side_by_side, small_frame
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.storage import unique_name
-from shelfgate.sources.workspace import output_folder
+from shelfgate.storage import unique_name
+from shelfgate.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -91,13 +91,20 @@ class GatedRun:
 def validate_all_tables(
     spark: SparkSession, source: Source, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Validate the nine exports, publish the reports they allow, and give each task's status."""
+    """Validate the nine exports, publish the reports they allow, and give each task's status.
+
+    A task is a table or a report. It ends as success, failed or upstream_failed, and has a
+    row_count if it succeeded. Pass a `run_id` to be able to resume the run under that name.
+    """
     run = GatedRun(spark, source, output_dir, run_id).run()
     return _statuses(spark, list(run.log.current.values())).drop("attempt")
 
 
 def resume_run(spark: SparkSession, source: Source, output_dir: str, run_id: str) -> DataFrame:
-    """Resume a run on corrected inputs, and give each task's status in each attempt."""
+    """Resume a run on corrected inputs, and give each task's status in each attempt.
+
+    Tasks that succeeded before are `kept`: they are not run again and their reports stay untouched.
+    """
     run = GatedRun(spark, source, output_dir, run_id)
     if not run.log.outcomes:
         raise FileNotFoundError(f"no run {run_id} in {output_dir}")

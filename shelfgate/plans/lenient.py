@@ -16,7 +16,7 @@ from shelfgate.reports.publishing import write_report
 from shelfgate.schema import CATEGORIES, ORDER_ITEMS, PRODUCTS, STOCKS, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize, output_folder
+from shelfgate.workspace import materialize, output_folder
 
 _REPORT_INPUTS = (CATEGORIES, PRODUCTS, ORDER_ITEMS, STOCKS)
 

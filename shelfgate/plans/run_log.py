@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from shelfgate.sources.storage import Location, replacing, unique_name
+from shelfgate.storage import Location, replacing, unique_name
 
 SUCCESS = "success"
 KEPT = "kept"

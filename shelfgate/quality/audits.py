@@ -28,7 +28,7 @@ from shelfgate.schema import (
 )
 from shelfgate.session import small_frame
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import measured
+from shelfgate.workspace import measured
 
 # Child table, its column, and the table whose id that column holds.
 FOREIGN_KEYS = (
@@ -60,8 +60,7 @@ def foreign_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
 
     Ids and the rows that point to them meet in one grouping, so each table is read once.
     """
-    data = RetailData(spark, source)
-    data.require(dict.fromkeys(EXPORTS, ()))
+    data = RetailData(spark, source, reads=EXPORTS)
 
     def mentions(table: Table) -> DataFrame:
         values = []
@@ -94,7 +93,11 @@ def foreign_key_orphans(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """List the keys that several rows share; one version means harmless copies, more a conflict."""
+    """List the keys that several rows share; one version means harmless copies, more a conflict.
+
+    Versions are counted over all columns as stored, so case, padding and the spelling of a number
+    matter. Rows with a null in their key are left out.
+    """
     data = RetailData(spark, source)
     data.require(ROW_KEYS)
 
@@ -111,8 +114,12 @@ def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Explain the gaps between the sales reports: which lines each drops, counts or multiplies."""
-    data = RetailData(spark, source)
+    """Explain the gaps between the sales reports: which lines each drops, counts or multiplies.
+
+    A report's join drops a line whose product or category is unknown, and multiplies one whose ids
+    repeat. Here every line counts once, so the rows add up to the raw totals.
+    """
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, PRODUCTS, CATEGORIES])
     lines, products = with_numbers(data.raw(ORDER_ITEMS), ORDER_ITEMS), data.raw(PRODUCTS)
     sold = lines.groupBy("product_id").agg(F.count("*").alias("line_count"), *sales_totals())
     reports = {
@@ -127,8 +134,12 @@ def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_line_quality(spark: SparkSession, source: Source) -> DataFrame:
-    """Count bad order lines per store and month; lines without an accepted order have neither."""
-    data = RetailData(spark, source)
+    """Count bad order lines per store and month; lines without an accepted order have neither.
+
+    A line is bad if it has a null or unreadable value, or a number out of range; it may have both.
+    A store or month that stands out shows where to look for the cause.
+    """
+    data = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS])
     faults = row_faults(ORDER_ITEMS)
     counts = {
         "line_count": F.count("*"),
@@ -149,7 +160,11 @@ def monthly_line_quality(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def line_price_outliers(spark: SparkSession, source: Source, factor: int = 5) -> DataFrame:
-    """Find accepted lines priced `factor` times above or below their product's exact median."""
+    """Find accepted lines priced `factor` times above or below their product's exact median.
+
+    Such a price passes validation but is most likely a slipped decimal point. Every line weighs the
+    same in the median, whatever its quantity.
+    """
     data = RetailData(spark, source)
     lines = data.lines().select("order_id", "item_id", "product_id", "list_price")
     price, median = F.col("list_price"), F.col("median_price")

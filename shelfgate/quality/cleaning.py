@@ -21,7 +21,7 @@ from shelfgate.schema import Table
 from shelfgate.session import side_by_side, small_frame
 from shelfgate.sources.csv_files import publish_csv
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder
+from shelfgate.workspace import output_folder
 
 log = logging.getLogger(__name__)
 

@@ -35,7 +35,8 @@ def unreadable_value_shapes(spark: SparkSession, source: Source) -> DataFrame:
     In a shape, every run of digits is a 9 and every run of letters an a. One frequent shape points
     to one exporter's format; the example is its smallest value.
     """
-    data = RetailData(spark, source)
+    tables = (PRODUCTS, STOCKS, ORDERS, ORDER_ITEMS)
+    data = RetailData(spark, source, reads=tables)
 
     def lost_values(table: Table) -> DataFrame:
         cleaner = CLEANERS[table]
@@ -49,7 +50,7 @@ def unreadable_value_shapes(spark: SparkSession, source: Source) -> DataFrame:
 
     shape = F.regexp_replace(F.regexp_replace("value", "[0-9]+", "9"), r"\p{L}+", "a")
     return (
-        union_all(map(lost_values, (PRODUCTS, STOCKS, ORDERS, ORDER_ITEMS)))
+        union_all(map(lost_values, tables))
         .groupBy("table_name", "column_name", shape.alias("shape"))
         .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
     )
@@ -61,7 +62,7 @@ def name_collisions(spark: SparkSession, source: Source) -> DataFrame:
     Reports by name already merge the ids of a name with one spelling. With more spellings they show
     separate rows today, and would merge them after cleaning.
     """
-    data = RetailData(spark, source)
+    data = RetailData(spark, source, reads=_NAME_COLUMNS)
     names = union_all(
         data.raw(table)
         .dropna(subset=[table.unique_id, column])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgate.schema import CUSTOMERS, Table
 from shelfgate.sources.csv_files import publish_csv
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder
+from shelfgate.workspace import output_folder
 
 
 def export_table(data: RetailData, table: Table, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfgate.quality.cleaners import CLEANERS
 from shelfgate.schema import EXPORTS, ORDER_ITEMS, Range, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder, publish_table
+from shelfgate.workspace import output_folder, publish_table
 
 
 def store_split(

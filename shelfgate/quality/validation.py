@@ -15,7 +15,7 @@ from shelfgate.operators import checks
 from shelfgate.operators.acceptance import with_numbers
 from shelfgate.schema import Table
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize
+from shelfgate.workspace import materialize
 
 
 def validation_checks(table: Table) -> list[checks.Check]:

@@ -20,7 +20,7 @@ from shelfgate.reports.definitions import (
 from shelfgate.schema import ORDER_ITEMS, STOCKS
 from shelfgate.sources.csv_files import publish_csv, read_published_csv
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder
+from shelfgate.workspace import output_folder
 
 
 def write_report(

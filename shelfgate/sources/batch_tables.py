@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from shelfgate.operators.joins import lookup
 from shelfgate.session import small_frame
-from shelfgate.sources.storage import Location, unique_name
+from shelfgate.storage import Location, unique_name
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot_"

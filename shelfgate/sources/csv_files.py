@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfgate.functions.csv_text import BYTE_ORDER_MARK, null_if_token, split_fields
-from shelfgate.sources.storage import Location, replacing
+from shelfgate.storage import Location, replacing
 
 # Spark's defaults escape with backslashes and trim values as they are written.
 _DIALECT = {

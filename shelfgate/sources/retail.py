@@ -24,7 +24,7 @@ from shelfgate.schema import (
 )
 from shelfgate.session import side_by_side
 from shelfgate.sources.csv_files import read_csv
-from shelfgate.sources.storage import Location
+from shelfgate.storage import Location
 
 # A folder with `<table>.parquet` or `<table>.csv` in it, or for each table name such a folder or
 # a DataFrame.
@@ -32,12 +32,17 @@ Source = str | Mapping[str, str | DataFrame]
 
 
 class RetailData:
-    """The tables of one source, with their declared columns and types."""
+    """The tables of one source, with their declared columns and types.
 
-    def __init__(self, spark: SparkSession, source: Source):
+    A job that names the tables it `reads` has them opened together and checked for their required
+    columns before any work starts. Other tables are opened on first use.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source, reads: Iterable[Table] = ()):
         self.spark = spark
         self._source = source
         self._opened: dict[Table, DataFrame] = {}
+        self.require({table: table.required for table in reads})
 
     def require(self, needs: Mapping[Table, Iterable[str]]) -> None:
         """Raise `MissingColumns`, naming them all, unless the tables have these columns."""

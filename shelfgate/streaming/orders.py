@@ -25,7 +25,7 @@ from shelfgate.session import small_frame
 from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.csv_files import publish_csv
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.storage import Location
+from shelfgate.storage import Location
 from shelfgate.streaming.runner import CATCH_UP, CurrentRows, Pace, live_folder, run_streams
 
 _CATEGORY_SALES_DDL = (

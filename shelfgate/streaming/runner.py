@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfgate.operators.frames import latest_per_key
 from shelfgate.sources.batch_tables import MergedTable
-from shelfgate.sources.workspace import output_folder
+from shelfgate.workspace import output_folder
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfgate.schema import EXPORTS, UPLOAD_FILES
 from shelfgate.sources.batch_tables import BatchTable
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import output_folder
 from shelfgate.streaming.runner import (
     CATCH_UP,
     CurrentRows,
@@ -17,6 +16,7 @@ from shelfgate.streaming.runner import (
     on_changes,
     run_streams,
 )
+from shelfgate.workspace import output_folder
 
 _ARRIVALS_DDL = (
     "upload_id bigint, file_count int, total_bytes bigint, "
@@ -33,7 +33,11 @@ def ready_uploads(spark: SparkSession, output_dir: str) -> BatchTable:
 def stream_upload_arrivals(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Track which of the nine exports each upload has, and log it as ready once it has them all."""
+    """Track which of the nine exports each upload has, and log it as ready once it has them all.
+
+    Validation can start from that log, and missing_files tells whom to remind of what. Files with
+    other names are ignored, and no file is ever too late.
+    """
     output_dir = output_folder(spark, output_dir)
     folder = live_folder(spark, output_dir)
     expected = sorted(table.file_name for table in EXPORTS)

@@ -24,7 +24,6 @@ from shelfgate.reports.publishing import write_report
 from shelfgate.schema import EXPORTS, ORDER_ITEMS, PRODUCTS, UPLOAD_FILES, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize, output_folder, publish_table
 from shelfgate.uploads.records import (
     export_files,
     for_each_export,
@@ -32,6 +31,7 @@ from shelfgate.uploads.records import (
     picked_records,
     with_values,
 )
+from shelfgate.workspace import materialize, output_folder, publish_table
 
 _ROW_FAULTS = ("null_value", "bad_email", "out_of_range")
 
@@ -52,7 +52,11 @@ def upload_gate_status(
 def upload_category_sales(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish sales by category for every dealer whose files pass, and record who is blocked."""
+    """Publish sales by category for every dealer whose files pass, and record who is blocked.
+
+    The brands, categories, products, customers, orders and order_items files must all pass, and the
+    products must have a list_price column.
+    """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
     tables = _upstream(CATEGORY_SALES)
     _, (report,) = gate_uploads(data, tables, [CATEGORY_SALES], f"{folder}/upload_category_sales")

@@ -18,8 +18,8 @@ from shelfgate.schema import ORDER_ITEMS, PRODUCTS, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.batch_tables import BatchTable
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.sources.workspace import materialize, output_folder
 from shelfgate.uploads.records import export_files, missing_columns, picked_records, with_values
+from shelfgate.workspace import materialize, output_folder
 
 _ORIGIN = ("file_id", "upload_id", "record_no")
 _LEDGER = "file_id bigint, upload_id bigint, missing_columns string, skipped boolean"
@@ -72,7 +72,11 @@ def ingest_files(
 def ingest_order_item_files(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Load dealers' order lines, and list every record as loaded, rejected or malformed."""
+    """Load dealers' order lines, and list every record as loaded, rejected or malformed.
+
+    A malformed record has more fields than its header, and a rejected one breaks a rule. Files that
+    lack a required column are noted in the ledger and give no records.
+    """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
     loaded, refused = ingest_files(data, ORDER_ITEMS, folder, enforce_rules=True)
     records = union_all([loaded.withColumn("outcome", F.lit("loaded")), refused])
@@ -82,7 +86,10 @@ def ingest_order_item_files(
 def ingest_product_files(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Load dealers' catalogues whatever their headers, keeping names exactly as written."""
+    """Load dealers' catalogues whatever their headers, keeping names exactly as written.
+
+    A column that a file lacks is null. No rule is enforced; only malformed records are left out.
+    """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
     loaded, _ = ingest_files(data, PRODUCTS, folder, enforce_rules=False)
     return decimals_as_doubles(loaded.drop("file_id"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfgate.functions.csv_text import header_names, null_if_token, split_fields, split_records
 from shelfgate.functions.values import read_id
 from shelfgate.operators.acceptance import NUMBER_READERS
-from shelfgate.operators.frames import compute_once, is_small, shuffle_partitions
+from shelfgate.operators.frames import compute_once
 from shelfgate.schema import EXPORTS, UPLOAD_FILES, Kind, Table
+from shelfgate.session import is_small, shuffle_partitions
 from shelfgate.sources.retail import RetailData
 
 _READERS = {Kind.ID: read_id, **NUMBER_READERS}

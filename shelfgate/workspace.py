@@ -7,8 +7,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgate.operators.frames import is_small
-from shelfgate.sources.storage import Location, replacing, unique_name
+from shelfgate.session import is_small
+from shelfgate.storage import Location, replacing, unique_name
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -9,8 +9,8 @@ from shelfgate import jobs
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import ORDER_ITEMS
 from shelfgate.sources.retail import RetailData
-from shelfgate.sources.workspace import materialize
 from shelfgate.uploads.records import export_files, picked_records, with_values
+from shelfgate.workspace import materialize
 
 # The JVM interprets longer methods instead of compiling them, which is several times slower.
 LONGEST_COMPILED_METHOD = 8_000

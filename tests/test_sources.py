@@ -14,8 +14,8 @@ from shelfgate.session import small_frame
 from shelfgate.sources import csv_files
 from shelfgate.sources.batch_tables import BatchTable, MergedTable
 from shelfgate.sources.retail import RetailData
-from shelfgate.sources.storage import Location
-from shelfgate.sources.workspace import materialize, publish_table, shared_folder
+from shelfgate.storage import Location
+from shelfgate.workspace import materialize, publish_table, shared_folder
 from tests.comparison import bag
 from tests.sample_tables import LARGEST_ID, MARK, csv_rows, frames
 
