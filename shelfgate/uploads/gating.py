@@ -98,8 +98,9 @@ def _records_by_table(data: RetailData, tables: Sequence[Table]) -> dict[Table,
         }
     )
     required = for_each_export(lambda table: F.lit(list(table.required)), tables)
-    records = picked_records(files, required, with_headers=True).drop("header", "fields")
-    stored = materialize(records, "file_name")
+    records = picked_records(files, required, with_headers=True).drop("fields")
+    # Sorted, so that reading one kind can skip the Parquet pages of the others.
+    stored = materialize(records.sortWithinPartitions("file_name"))
     of_kind = {table: stored.where(F.col("file_name") == table.file_name) for table in tables}
     return {table: with_values(rows, table, table.required) for table, rows in of_kind.items()}
 
@@ -141,23 +142,27 @@ def _task_statuses(
 ) -> DataFrame:
     """Spread each upload's failures along the dependencies, giving a row per upload and task."""
 
-    def own_reason(task: Table | Report) -> Column:
-        if isinstance(task, Report):
-            needs_price = F.lit("list_price" in task.inputs[PRODUCTS])
-            return F.when(needs_price & F.col("unpriced"), "missing_column")
-        delivered = F.map_contains_key("reasons", task.file_name)
-        return F.when(delivered, F.col("reasons")[task.file_name]).otherwise("no_file")
-
-    def judged(task: Table | Report) -> Column:
-        blocked = any_of([F.lit(False), *(F.isnotnull(table.name) for table in _upstream(task))])
-        name, reason = F.lit(task.name).alias("task"), F.col(task.name).alias("reason")
-        return F.struct(name, blocked.alias("blocked"), reason)
-
-    tasks = [*tables, *reports]
-    reasons = verdicts.select("upload_id", *(own_reason(task).alias(task.name) for task in tasks))
-    blocked, reason = F.col("blocked"), F.col("reason")
+    def described(task: Table | Report) -> Column:
+        is_table = isinstance(task, Table)
+        return F.struct(
+            F.lit(task.name),
+            F.lit(task.file_name if is_table else None),
+            F.lit(not is_table and "list_price" in task.inputs[PRODUCTS]),
+            F.lit([table.file_name for table in _upstream(task)]),
+        )
+
+    tasks = F.inline(F.array(*map(described, [*tables, *reports])))
+    per_task = verdicts.select("*", tasks.alias("task", "own_file", "needs_price", "needed_files"))
+
+    def file_reason(file_name: Column) -> Column:
+        delivered = F.array_contains(F.map_keys("reasons"), file_name)
+        return F.when(delivered, F.col("reasons")[file_name]).otherwise("no_file")
+
+    blocked = F.exists("needed_files", lambda file_name: file_reason(file_name).isNotNull())
+    reason = F.when(F.isnotnull("own_file"), file_reason(F.col("own_file")))
+    reason = reason.when(F.col("needs_price") & F.col("unpriced"), "missing_column")
     status = F.when(blocked, UPSTREAM_FAILED).when(reason.isNotNull(), FAILED).otherwise(SUCCESS)
-    return reasons.select("upload_id", F.inline(F.array(*map(judged, tasks)))).select(
+    return per_task.select(
         "upload_id", "task", status.alias("status"), F.when(~blocked, reason).alias("reason")
     )
 

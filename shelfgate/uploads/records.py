@@ -12,12 +12,12 @@ from shelfgate.functions.values import read_id
 from shelfgate.operators.acceptance import NUMBER_READERS
 from shelfgate.operators.frames import compute_once
 from shelfgate.schema import EXPORTS, UPLOAD_FILES, Kind, Table
-from shelfgate.session import is_small, shuffle_partitions
+from shelfgate.session import is_small
 from shelfgate.sources.retail import RetailData
 
 _READERS = {Kind.ID: read_id, **NUMBER_READERS}
 # The records of a file longer than this many bytes are shared among tasks.
-_LONG_FILE = 4 * 1024 * 1024
+_LONG_FILE = 1024 * 1024
 
 
 def export_files(data: RetailData, tables: Iterable[Table] = EXPORTS) -> DataFrame:
@@ -40,28 +40,28 @@ def missing_columns(tables: Iterable[Table] = EXPORTS) -> Column:
 
 
 def file_records(files: DataFrame, with_headers: bool = False) -> DataFrame:
-    """Replace each file's body by a row per record, with record_no, fields and malformed.
+    """Replace each file's body and header by a row per record: record_no, fields and malformed.
 
     Records count from 1. With `with_headers` every file, even an empty one, also has a row 0.
+    Finding where records end takes one task per file, but all further work can be shared out.
     """
+    kept = [name for name in files.columns if name not in ("body", "header")]
     records = F.posexplode_outer(split_records(F.col("body"))).alias("record_no", "record")
 
     def exploded(rows: DataFrame) -> DataFrame:
-        return rows.select(*(name for name in files.columns if name != "body"), records)
-
-    if is_small(files):
-        # Spark gives a small table to one task, but splitting text costs far more than reading it.
-        rows = exploded(files.repartition(shuffle_partitions(files), "file_id"))
-    else:
-        is_long = F.octet_length("body") > _LONG_FILE
-        spread = exploded(files.where(is_long)).repartition("file_id", "record_no")
-        rows = exploded(files.where(~is_long)).union(spread)
+        sized = rows.withColumn("header_size", F.size("header"))
+        return sized.select(*kept, "header_size", records)
+
+    # A small table is read by one task, so it is shared out like one long file.
+    is_long = F.lit(is_small(files)) | (F.octet_length("body") > _LONG_FILE)
+    shared_out = exploded(files.where(is_long)).repartition("file_id", "record_no")
+    rows = exploded(files.where(~is_long)).union(shared_out)
     if not with_headers:
         rows = rows.where(F.col("record_no") > 0)
-    split = compute_once(rows, {"fields": split_fields(F.col("record"))}).drop("record")
+    split = compute_once(rows, {"fields": split_fields(F.col("record"))})
     number = F.coalesce(F.col("record_no").cast("bigint"), F.lit(0))
-    too_long = (number > 0) & (F.size("fields") > F.size("header"))
-    return split.withColumns({"record_no": number, "malformed": too_long})
+    too_long = (number > 0) & (F.size("fields") > F.col("header_size"))
+    return split.select(*kept, number.alias("record_no"), "fields", too_long.alias("malformed"))
 
 
 def picked_records(files: DataFrame, names: Column, with_headers: bool = False) -> DataFrame:

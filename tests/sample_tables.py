@@ -46,7 +46,9 @@ def add_file(folder, name, rows):
     """Add one more file to a table that is a folder, as a stream's producer would."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    # Spark ignores the file while its name starts with an underscore.
+    pq.write_table(arrow_table(name, rows), table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def csv_text(header, rows, **dialect):

@@ -1,13 +1,16 @@
 """Streams must give the same result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 
 from shelfgate import jobs
 from shelfgate.crosscheck import sql_statements
-from shelfgate.streaming.runner import Pace
+from shelfgate.session import small_frame
+from shelfgate.streaming.runner import CurrentRows, Pace
 from shelfgate.streaming.uploads import ready_uploads
 from tests.comparison import assert_same_rows, bag, sql_result
 from tests.sample_tables import add_file, odd_tables, sound_tables, write_tables
@@ -87,3 +90,37 @@ def test_a_stream_can_come_from_any_streaming_frame(spark, tmp_path):
     lines = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
     checked = jobs.stream_order_item_checks(spark, {"order_items": lines})
     assert checked.collect() == [("accepted", 3, 7)]
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    session, output = spark.newSession(), tmp_path / "output"
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    moment = datetime(2025, 1, 1)
+    messages = [(update_id, 1, 1, "0", False, moment, moment) for update_id in (1, 2)]
+
+    def wait_for_batch(number):
+        commit = output / f"live/checkpoints/stock_activity/commits/{number}"
+        deadline = time.monotonic() + 120
+        while not (commit.exists() or running.done()) and time.monotonic() < deadline:
+            time.sleep(0.1)
+
+    add_file(tmp_path, "stock_updates", messages[:1])
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(jobs.stream_stock_activity, session, str(tmp_path), output, pace)
+        wait_for_batch(0)
+        add_file(tmp_path, "stock_updates", messages)
+        wait_for_batch(1)
+        for query in session.streams.active:
+            query.stop()
+    assert running.result().collect() == [(1, moment.date(), 2, 0, 2, 0)]
+
+
+def test_a_removed_key_stays_removed_after_a_snapshot(spark, tmp_path):
+    table = CurrentRows(spark, str(tmp_path), "key int, units int", ["key"], present="units > 0")
+    batches = [[(1, 5), (2, 5)], [(1, 0)], *([(2, units)] for units in range(1, 17))]
+    for batch_no, rows in enumerate(batches):
+        table.replace(small_frame(spark, rows, "key int, units int"), batch_no)
+    assert list(tmp_path.glob("*snapshot*"))
+    assert table.read().collect() == [(2, 16)]
