@@ -19,7 +19,7 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
     more often the two meet than they would by chance.
     """
     members = _basket_members(RetailData(spark, source))
-    pairs = materialize(frequent_sets(members, min_orders, max_size=2))
+    pairs = measured(frequent_sets(members, min_orders, max_size=2))
     holding = measured(members.groupBy("item").count())
     with_first = lookup(pairs, holding.toDF("item_1", "holding_1"), "item_1")
     with_both = lookup(with_first, holding.toDF("item_2", "holding_2"), "item_2", keys_like=pairs)

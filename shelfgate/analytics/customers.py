@@ -97,11 +97,11 @@ def customer_identity_groups(
         F.when(F.length(digits) >= 7, digits),
     )
     held = customers.select(F.col("customer_id").alias("node"), F.explode(usable).alias("contact"))
-    contacts = materialize(held.dropna().distinct())
+    contacts = measured(held.dropna().distinct())
     holders = contacts.groupBy("contact").agg(F.min("node").alias("other"), F.count("*").alias("n"))
     shared = measured(holders.where(F.col("n").between(2, placeholder_above)))
     # Linking each holder to the first one connects them all, without listing pairs.
-    linked = materialize(connected_groups(lookup(contacts, shared, "contact")))
+    linked = measured(connected_groups(lookup(contacts, shared, "contact")))
 
     sized = lookup(linked, linked.groupBy("group").count(), "group")
     ids = customers.select("customer_id").distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfgate.operators.frames import union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.session import is_small
-from shelfgate.workspace import materialize
+from shelfgate.workspace import materialize, measured
 
 _BROADCAST_HOPS = 3
 
@@ -24,13 +24,13 @@ def chain_tops(parents: DataFrame) -> DataFrame:
 
     Gives node, top and depth; top and depth are null for nodes on or below a loop.
     """
-    state = parents.select(
+    first_step = parents.select(
         "node",
         F.coalesce("parent", "node").alias("ancestor"),
         F.isnotnull("parent").cast("bigint").alias("depth"),
         F.isnotnull("parent").alias("climbing"),
     )
-    climbing_before = None
+    state, climbing_before = measured(first_step), None
     while True:
         state = materialize(_climb(state))
         climbing = state.where("climbing").count()
@@ -82,6 +82,10 @@ def _climbing(state: DataFrame) -> DataFrame:
 
 
 def _double_reach(state: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Pass each node's sums up to its ancestor, and take over that ancestor's view further up.
+
+    `lowest` is the smallest node passed on the way up. Sums on a loop may overflow, but go unused.
+    """
     ahead = state.select("node", "ancestor", "lowest").toDF("via", "ancestor", "lowest")
     links = _climbing(state).select("node", F.col("ancestor").alias("via"))
     passed_up = _climbing(state).select(F.col("ancestor").alias("node"), *measures)

@@ -32,7 +32,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     wide = [basket for basket, size in largest if size > _WIDE_BASKET]
     masked = [basket for basket, _ in largest[:_MASKED_BASKETS]]
 
-    occurrences = _frequent_items(members, masked, min_baskets)
+    occurrences = measured(_frequent_items(members, masked, min_baskets))
     found = []
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
@@ -73,11 +73,12 @@ def _extended(occurrences: DataFrame, items: list[str], wide: list[int]) -> Data
     """Join sets in one basket that differ in their last item only, giving sets one item larger."""
     *shared, last, added = items
     keys = ["basket", *shared]
-    partners = occurrences.select(*keys, F.col(last).alias(added), F.col("mask").alias("its_mask"))
-    partners = partners.hint("merge")
+    renamed = {last: added, "bit": "its_bit", "mask": "its_mask"}
+    partners = occurrences.withColumnsRenamed(renamed).hint("merge")
     if wide:
         joined = salted_join(occurrences, partners, keys, F.col("basket").isin(wide))
     else:
         joined = occurrences.join(partners, keys)
-    mask = F.col("mask").bitwiseAND(F.col("its_mask")).alias("mask")
-    return joined.where(F.col(last) < F.col(added)).select("basket", *items, "bit", mask)
+    # The two bits are equal. Using both keeps the sides alike, so that they share one shuffle.
+    bit, mask = (F.col(n).bitwiseAND(F.col(f"its_{n}")).alias(n) for n in ("bit", "mask"))
+    return joined.where(F.col(last) < F.col(added)).select("basket", *items, bit, mask)

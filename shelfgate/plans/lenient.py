@@ -35,7 +35,8 @@ def clean_and_publish_reports(
     def accept(table: Table) -> tuple[Table, DataFrame]:
         rows = data.raw(table).withColumn("as_exported", F.struct("*"))
         accepted, refused = split_rows(CLEANERS[table].clean(rows), table)
-        return table, store_split(table, accepted.drop("as_exported"), refused, folder)[0]
+        stored, _ = store_split(table, accepted.drop("as_exported"), refused, f"{folder}/lenient")
+        return table, stored
 
     tables = dict(side_by_side(spark, (partial(accept, table) for table in _REPORT_INPUTS)))
     tables[ORDER_ITEMS] = materialize(sales_per_product(tables[ORDER_ITEMS]))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfgate.functions.text import first_that_applies
 from shelfgate.operators.acceptance import row_faults
-from shelfgate.operators.checks import any_of
 from shelfgate.operators.frames import union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.plans.run_log import FAILED, SUCCESS, UPSTREAM_FAILED

@@ -159,6 +159,6 @@ def test_the_lenient_run_cleans_quarantines_and_publishes(spark, tmp_path):
         jobs.clean_and_publish_reports(spark, frames(spark, **tables), str(tmp_path))
 
     assert csv_rows(tmp_path / "category_sales_analysis")[1:] == [["Locks", "8", "74.49", "0.34"]]
-    assert spark.read.parquet(str(tmp_path / "accepted/order_items.parquet")).count() == 4
-    refused = spark.read.parquet(str(tmp_path / "quarantine/order_items.parquet"))
+    assert spark.read.parquet(str(tmp_path / "lenient/accepted/order_items.parquet")).count() == 4
+    refused = spark.read.parquet(str(tmp_path / "lenient/quarantine/order_items.parquet"))
     assert refused.select("as_exported.list_price", "outcome").collect() == [("$5", "null_value")]
