@@ -73,12 +73,16 @@ def _extended(occurrences: DataFrame, items: list[str], wide: list[int]) -> Data
     """Join sets in one basket that differ in their last item only, giving sets one item larger."""
     *shared, last, added = items
     keys = ["basket", *shared]
-    renamed = {last: added, "bit": "its_bit", "mask": "its_mask"}
-    partners = occurrences.withColumnsRenamed(renamed).hint("merge")
+    first, second = occurrences.alias("first"), occurrences.alias("second").hint("merge")
     if wide:
-        joined = salted_join(occurrences, partners, keys, F.col("basket").isin(wide))
+        joined = salted_join(first, second, keys, F.col("basket").isin(wide))
     else:
-        joined = occurrences.join(partners, keys)
+        joined = first.join(second, keys)
+
+    def of_both(name: str) -> Column:
+        return F.col(f"first.{name}").bitwiseAND(F.col(f"second.{name}")).alias(name)
+
+    smaller, larger = F.col(f"first.{last}"), F.col(f"second.{last}")
     # The two bits are equal. Using both keeps the sides alike, so that they share one shuffle.
-    bit, mask = (F.col(n).bitwiseAND(F.col(f"its_{n}")).alias(n) for n in ("bit", "mask"))
-    return joined.where(F.col(last) < F.col(added)).select("basket", *items, bit, mask)
+    columns = smaller, larger.alias(added), of_both("bit"), of_both("mask")
+    return joined.where(smaller < larger).select(*keys, *columns)
