@@ -1,9 +1,9 @@
 """Exact frequent item sets of bounded size, over baskets of any size.
 
 Sets grow one item at a time, and only from occurrences of sets that are already frequent. Pairing
-up a basket's items takes time in the square of its size, so the largest baskets are not paired up.
-Each of them is one bit in a mask that every item carries, and a set's count there is the number of
-bits that its items share.
+up a basket's items takes time in the square of its size, so the largest baskets are counted another
+way: each is one bit in a mask that every item carries, and a set's count there is the number of
+bits that its items share. Their items are paired only if these baskets alone make them frequent.
 """
 
 from __future__ import annotations
