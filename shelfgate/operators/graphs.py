@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfgate.operators.frames import union_all
 from shelfgate.operators.joins import lookup
-from shelfgate.session import is_small
+from shelfgate.sizes import is_small
 from shelfgate.workspace import materialize, measured
 
 _BROADCAST_HOPS = 3

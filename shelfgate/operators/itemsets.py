@@ -75,7 +75,8 @@ def _extended(occurrences: DataFrame, items: list[str], wide: list[int]) -> Data
     keys = ["basket", *shared]
     first, second = occurrences.alias("first"), occurrences.alias("second").hint("merge")
     if wide:
-        joined = salted_join(first, second, keys, F.col("basket").isin(wide))
+        salts = F.when(F.col("basket").isin(wide), shuffle_partitions(occurrences))
+        joined = salted_join(first, second, keys, salts)
     else:
         joined = first.join(second, keys)
 

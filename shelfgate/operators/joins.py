@@ -6,15 +6,19 @@ side has nearly always just been grouped by the join key, so the salting is expl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgate.session import is_small, shuffle_partitions
+from shelfgate.functions.names import named, unused_name
+from shelfgate.session import shuffle_partitions
+from shelfgate.sizes import fits_broadcast, is_scan, is_small, once_per_table
+from shelfgate.workspace import materialize
 
 _PROBE_FRACTION = 0.01
-# Salts are hashed to tasks, so it takes several per task to even out the load.
+# Salts are hashed to tasks, so it takes several for each task's worth of rows to even out the load.
 _SALTS_PER_TASK = 8
 
 
@@ -27,47 +31,57 @@ def lookup(
 ) -> DataFrame:
     """Join rows, where one key may be very common, to a dimension with few rows per key.
 
-    `how` is inner, left, left_semi or left_anti. A dimension whose size is checked to be small is
-    broadcast. Otherwise hot keys are looked for in `keys_like`, best the stored table that the rows
-    come from, of which only the key columns are then read.
+    `how` is inner, left, left_semi or left_anti. A dimension whose decoded size is checked to be
+    small is broadcast. Otherwise the join is a merge, which can spill, and hot keys are looked for
+    in `keys_like`, the stored table that the rows come from. Without one, rows that take a join or
+    a grouping to make are stored first, so that they are made only once.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(dimension):
+    if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
+    dimension = dimension.hint("merge")
     if is_small(rows):
         return rows.join(dimension, keys, how)
-    # Hashing spares the sort of the rows, but only a merge can spill to disk.
-    fits_tasks = is_small(dimension, parts=shuffle_partitions(rows))
-    dimension = dimension.hint("shuffle_hash" if fits_tasks else "merge")
-    if hot := _hot_key_hashes(rows if keys_like is None else keys_like, keys):
-        return salted_join(rows, dimension, keys, F.xxhash64(*keys).isin(hot), how)
-    return rows.join(dimension, keys, how)
+    if keys_like is None or not is_scan(keys_like):
+        rows = keys_like = rows if is_scan(rows) else materialize(rows)
+    salts = hot_key_salts(keys_like, keys)
+    if not salts:
+        return rows.join(dimension, keys, how)
+    key = F.xxhash64(*keys)
+    by_key = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in salts.items())})")
+    return salted_join(rows, dimension, keys, F.when(key.isin(*salts), by_key[key]), how)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join so that left rows of hot keys stay spread out, and right rows go to meet them.
+    """Join so that a key's left rows fall into `salts` parts, and its right rows go to meet each.
 
-    The salt comes from a row's values and its partition number, so it parts identical rows too and,
-    unlike a random one, is the same when a task is retried.
+    `salts` follows from the key, and null stands for one. The salt comes from a row's values and
+    its partition number, so it parts identical rows too and, unlike a random one, is the same when
+    a task is retried.
     """
-    salts = _SALTS_PER_TASK * shuffle_partitions(left)
-    scattered = F.pmod(F.hash(*left.columns, F.spark_partition_id()), F.lit(salts))
-    own_salt = F.when(is_hot, scattered).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = left.withColumn("_salt", own_salt)
-    return salted.join(right.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    salts, salt = F.coalesce(salts, F.lit(1)), unused_name(left, "_salt")
+    values = (named(name) for name, kind in left.dtypes if "map<" not in kind and kind != "variant")
+    own_salt = F.pmod(F.hash(*values, F.spark_partition_id()), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = left.withColumn(salt, own_salt)
+    return salted.join(right.withColumn(salt, every_salt), [*keys, salt], how).drop(salt)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Find the keys that alone would fill half a task; at most two per task can do that.
+def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Give by hash each key that alone would fill half a task, with salts in step with its share.
 
-    The sample decides only where rows are joined, never which rows come out.
+    Shares add up to one at most, so all keys together get at most ten salts per task. The sample
+    decides only where rows are joined, never which rows come out.
     """
-    most = 2 * shuffle_partitions(rows)
-    sample = rows.select(*keys).sample(_PROBE_FRACTION, seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    commonest = dict(counts.orderBy(F.desc("count"), "key").take(most + 1))
-    sampled = commonest.pop(None, 0)
-    return [key for key, count in commonest.items() if count * most > sampled]
+    tasks, hashes = shuffle_partitions(rows), rows.select(F.xxhash64(*keys).alias("key"))
+
+    def probe() -> dict[int, int]:
+        counts = hashes.sample(_PROBE_FRACTION, seed=0).rollup("key").count()
+        commonest = dict(counts.orderBy(F.desc("count"), "key").take(2 * tasks + 1))
+        per_task = commonest.pop(None, 0) / tasks
+        loads = {key: count / per_task for key, count in commonest.items() if count > 1}
+        return {key: math.ceil(_SALTS_PER_TASK * load) for key, load in loads.items() if load > 0.5}
+
+    return once_per_table(hashes, ("hot keys", tasks), probe)

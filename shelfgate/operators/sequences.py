@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import or_zero
-from shelfgate.session import is_small
+from shelfgate.sizes import is_small
 from shelfgate.workspace import materialize
 
 _SLICE = "_slice"

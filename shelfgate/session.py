@@ -1,4 +1,4 @@
-"""Starting a Spark session, asking it about sizes, and running its actions side by side."""
+"""Starting a Spark session, and running its actions side by side."""
 
 from __future__ import annotations
 
@@ -60,15 +60,3 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def is_small(rows: DataFrame, parts: int = 1) -> bool:
-    """Tell whether the files behind a frame, cut into `parts`, fit Spark's broadcast threshold.
-
-    This goes by the measured size of all inputs, whereas Spark's estimate for a projected or
-    grouped frame can be far too low. So little data cannot overload a task whatever its keys.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(place).computeStats().sizeInBytes() for place in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= limit * parts

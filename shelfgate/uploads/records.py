@@ -12,7 +12,7 @@ from shelfgate.functions.values import read_id
 from shelfgate.operators.acceptance import NUMBER_READERS
 from shelfgate.operators.frames import compute_once
 from shelfgate.schema import EXPORTS, UPLOAD_FILES, Kind, Table
-from shelfgate.session import is_small
+from shelfgate.sizes import is_small
 from shelfgate.sources.retail import RetailData
 
 _READERS = {Kind.ID: read_id, **NUMBER_READERS}

@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgate.session import is_small
+from shelfgate.sizes import is_small
 from shelfgate.storage import Location, replacing, unique_name
 
 

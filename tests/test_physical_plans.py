@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfgate import jobs
-from shelfgate.operators.joins import lookup
+from shelfgate.operators.joins import hot_key_salts, lookup
 from shelfgate.schema import ORDER_ITEMS
 from shelfgate.sources.retail import RetailData
 from shelfgate.uploads.records import export_files, picked_records, with_values
@@ -51,6 +51,32 @@ def test_a_large_dimension_is_not_broadcast_on_a_low_estimate(spark, plan):
     assert "BroadcastExchange" not in plan(lookup(table.withColumn("id", F.sign("id")), ids, "id"))
 
 
+def test_a_small_file_of_long_repeated_names_is_not_broadcast(spark, plan):
+    names = materialize(spark.range(40_000).withColumn("name", F.repeat(F.lit("ab"), 2_000)))
+    assert "BroadcastExchange" in plan(spark.range(10**9).join(names, "id"))
+    assert "BroadcastExchange" not in plan(lookup(spark.range(10**5), names, "id"))
+
+
+def test_salts_follow_each_keys_share(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 30 == 1, -2).otherwise(F.col("id"))
+    salts = hot_key_salts(session.range(2_000_000).withColumn("key", key), ["key"])
+    assert sorted(salts.values()) == [pytest.approx(27, abs=4), pytest.approx(267, abs=12)]
+
+
+def test_looking_for_hot_keys_does_not_make_joined_rows_twice(spark_at_scale, plan):
+    ids = spark_at_scale.range(1_000)
+    joined = plan(lookup(ids.join(ids, "id"), ids, "id"), "simple")
+    assert joined.count("SortMergeJoin") == 1
+
+
+def test_a_stored_table_is_probed_once_per_key(spark_at_scale, tmp_path):
+    spark_at_scale.range(9_000).withColumn("key", F.lit(1)).write.parquet(path := f"{tmp_path}/t")
+    first, again = (hot_key_salts(spark_at_scale.read.parquet(path), ["key"]) for _ in range(2))
+    assert first and again is first
+
+
 def test_the_widest_row_reader_is_short_enough_to_compile(spark, odd_dir, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
