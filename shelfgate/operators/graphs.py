@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfgate.operators.frames import union_all
 from shelfgate.operators.joins import lookup
 from shelfgate.sizes import is_small
-from shelfgate.workspace import materialize, measured
+from shelfgate.workspace import discard, materialize, measured
 
 _BROADCAST_HOPS = 3
 
@@ -32,7 +32,7 @@ def chain_tops(parents: DataFrame) -> DataFrame:
     )
     state, climbing_before = measured(first_step), None
     while True:
-        state = materialize(_climb(state))
+        state = _replaced(state, _climb(state))
         climbing = state.where("climbing").count()
         # Depths have no gaps, so once a step brings nobody to a top, nobody else will get there.
         if climbing in (0, climbing_before):
@@ -68,7 +68,7 @@ def subtree_totals(parents: DataFrame, measures: Sequence[str]) -> DataFrame:
     ancestors, ancestors_before, reach = _ancestors(state).count(), None, 1
     # Once a step leaves the set of ancestors as it was, they are exactly the nodes on loops.
     while ancestors and (ancestors != ancestors_before or reach < ancestors):
-        state = materialize(_double_reach(state, measures))
+        state = _replaced(state, _double_reach(state, measures))
         ancestors, ancestors_before, reach = _ancestors(state).count(), ancestors, 2 * reach
     if not ancestors:
         return state.select("node", *measures)
@@ -125,8 +125,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     while not (passes and links.isEmpty()):
         hooks = union_all([links, links.select(F.col("other").alias("node"))])
         tops = chain_tops(hooks.groupBy("node").agg(F.min("other").alias("parent"))).drop("depth")
-        shrunk = _moved_to_top(_moved_to_top(links, "node", tops), "other", tops)
-        links = materialize(_downward(shrunk))
+        shrunk = _moved_to_top(_moved_to_top(links, "node", tops), "other", tops, keys_like=links)
+        links = _replaced(links, _downward(shrunk))
         passes.append(tops)
     groups = passes.pop()
     for tops in reversed(passes):
@@ -141,6 +141,15 @@ def _downward(links: DataFrame) -> DataFrame:
     return apart.select(*ends).distinct()
 
 
-def _moved_to_top(rows: DataFrame, column: str, tops: DataFrame) -> DataFrame:
-    found = lookup(rows, tops.toDF(column, "_top"), column, "left")
+def _replaced(state: DataFrame, following: DataFrame) -> DataFrame:
+    """Store a loop's next state and free the one that it was made from."""
+    stored = materialize(following)
+    discard(state)
+    return stored
+
+
+def _moved_to_top(
+    rows: DataFrame, column: str, tops: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
+    found = lookup(rows, tops.toDF(column, "_top"), column, "left", keys_like)
     return found.withColumn(column, F.coalesce("_top", column)).select(*rows.columns)

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -26,6 +28,10 @@ def build_session(
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Jobs that treat nine tables at once generate more classes than the default cache holds.
         "spark.sql.codegen.cache.maxEntries": "1000",
+        # Spares a sort where rows are written into a few folders, such as one per outcome.
+        "spark.sql.maxConcurrentOutputFileWriters": "8",
+        # The streams never give up on late data, so their state must be able to outgrow the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     }
     if local_cores:
         config |= {

@@ -33,10 +33,6 @@ class Location:
         found = self._system.globStatus(self._path) or ()
         return sorted(status.getPath().toString() for status in found)
 
-    def mean_file_size(self) -> float:
-        summary = self._system.getContentSummary(self._path)
-        return summary.getLength() / max(summary.getFileCount(), 1)
-
     def move_to(self, target: Location) -> None:
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
@@ -69,6 +65,17 @@ class Location:
         return path
 
 
+class WorkFolder(Location):
+    """A folder under a name that this run has made up, and so the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{unique_name()}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+
 def unique_name() -> str:
     """Make a name that no other run has, and that sorts by time."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgate.sizes import is_small
-from shelfgate.storage import Location, replacing, unique_name
+from shelfgate.storage import Location, WorkFolder, replacing, unique_name
+
+_folders: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,14 +47,37 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scratch_root(spark, shared_folder(spark))}/{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, parted_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Compute rows once and cut their lineage by writing them to the shared folder.
 
-    Unlike a checkpoint, Parquet tells the planner the rows' true size and lets it skip columns.
+    Unlike a checkpoint, Parquet tells the planner the rows' true size and lets it skip columns,
+    and the folders of the values of `parted_by` that a reader does not ask for.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = WorkFolder(spark, _scratch_root(spark, shared_folder(spark)))
+    rows.write.options(**options).parquet(folder.path, partitionBy=list(parted_by))
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    _temporary.get([]).append(stored)
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the space of frames from `materialize` that nothing reads again; leave others alone."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            folder.remove()
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Discard at the end all that this thread has materialized meanwhile."""
+    token = _temporary.set(made := [])
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        discard(*made)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -60,3 +90,16 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     with replacing(rows.sparkSession, path) as staging:
         rows.write.parquet(staging)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish_part(folder: str, path: str, like: DataFrame) -> None:
+    """Put one folder of a partitioned write in the place of the table at `path`.
+
+    Spark makes no folder for a part without rows; the table then is an empty one `like` a frame.
+    """
+    spark = like.sparkSession
+    with replacing(spark, path) as staging:
+        if (part := Location(spark, folder)).exists():
+            part.move_to(Location(spark, staging))
+        else:
+            like.limit(0).write.parquet(staging)

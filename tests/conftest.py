@@ -38,6 +38,8 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the generated tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

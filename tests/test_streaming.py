@@ -94,8 +94,7 @@ def test_a_stream_can_come_from_any_streaming_frame(spark, tmp_path):
 
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
     session, output = spark.newSession(), tmp_path / "output"
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
     moment = datetime(2025, 1, 1)
     messages = [(update_id, 1, 1, "0", False, moment, moment) for update_id in (1, 2)]
 
