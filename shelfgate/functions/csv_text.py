@@ -1,7 +1,7 @@
-"""Splitting CSV held in a text column, where every row may have a header of its own.
+"""What a CSV record and its fields are, for exported files and uploaded bodies alike.
 
-`from_csv` takes one record and one fixed schema, so it cannot do this. The patterns are
-possessive: they never backtrack, and take time in proportion to the text.
+Spark's own readers need one fixed schema and disagree among themselves about line endings. The
+patterns are possessive: they never backtrack, and take time in proportion to the text.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ NULL_TOKENS = ("", "NULL", "null", "NA", "N/A", "n/a", "NaN", "nan", "None")
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_OPEN_RECORD = rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def _without_mark(body: Column) -> Column:
@@ -27,6 +28,11 @@ def split_records(body: Column) -> Column:
     return F.regexp_extract_all(_without_mark(body), F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(start: Column) -> Column:
+    """Tell whether the start of a record stops inside a quoted field, so that it goes on."""
+    return start.contains('"') & start.rlike(_OPEN_RECORD)
+
+
 def header_names(body: Column) -> Column:
     """List the fields of a file's first record without looking at the rest."""
     return split_fields(F.regexp_extract(_without_mark(body), _RECORD, 0))
@@ -47,3 +53,10 @@ def _unquote(field: Column) -> Column:
 
 def null_if_token(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
+
+
+def as_field(value: Column) -> Column:
+    """Write a text as a field, in quotes where it needs them; null is the empty field."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = value.rlike(rf'[",\r\n{BYTE_ORDER_MARK}]')
+    return F.coalesce(F.when(needs_quotes, quoted), value, F.lit(""))

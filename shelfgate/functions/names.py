@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +20,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def distinct_names(
+    names: Iterable[str], taken: Iterable[str] = (), key: Callable[[str], str] = str.lower
+) -> list[str]:
+    """Number each name whose `key` is taken or has come before: `note`, `note.1`, `note.2`."""
+    used, result = set(map(key, taken)), []
+    for name in names:
+        choices = chain([name], (f"{name}.{number}" for number in count(1)))
+        result.append(next(choice for choice in choices if key(choice) not in used))
+        used.add(key(result[-1]))
+    return result

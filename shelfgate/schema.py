@@ -6,6 +6,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from enum import Enum, auto
 
+# Columns that shelfgate adds to a table's own: the text of a CSV record with too many fields, a
+# struct of the delivered columns that no table declares, and a refused row before it was cleaned.
+MALFORMED = "malformed_record"
+UNDECLARED = "undeclared"
+AS_EXPORTED = "as_exported"
+
 
 class Kind(Enum):
     """What a column holds. Numbers and order times are exported as text and read on use."""

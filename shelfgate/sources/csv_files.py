@@ -1,77 +1,105 @@
-"""Reading and writing CSV files so that padding, quotes, backslashes and line breaks survive."""
+"""Reading and writing CSV files so that padding, quotes, backslashes and line breaks survive.
+
+Exports are read by the one definition of a record in `functions.csv_text`, at every size.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from shelfgate.functions.csv_text import BYTE_ORDER_MARK, null_if_token, split_fields
-from shelfgate.storage import Location, replacing
+from shelfgate.functions.csv_text import ends_in_quotes, null_if_token, split_fields
+from shelfgate.functions.names import distinct_names
+from shelfgate.operators.frames import compute_once
+from shelfgate.schema import MALFORMED
+from shelfgate.sources.csv_records import file_lines, joined_lines
+from shelfgate.storage import replacing
 
 # Spark's defaults escape with backslashes and trim values as they are written.
-_DIALECT = {
+_PUBLISHED = {
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "multiLine": True,
+    "header": True,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_PUBLISHED = {**_DIALECT, "header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-_UNEVEN = "uneven_record"
-_LARGE_FILE = 64 * 1024 * 1024
+
+
+class _Outline(NamedTuple):
+    """What one pass finds out about files, without splitting their ordinary records."""
+
+    header: list[str]
+    file_with_other_header: str | None = None
+    records_like_header: int = 0
+    has_malformed: bool = False
+    has_open_quotes: bool = False
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, as text columns.
 
-    Of a repeated header name the first counts. A short record ends in nulls; one with more fields
-    than the header fails the read, since its values can no longer be told apart.
+    Records end in LF or CRLF, and empty lines are skipped. A short record ends in nulls. The values
+    of one with more fields than the header cannot be told apart: they are null, and its text is in
+    the column `MALFORMED`, which is there only if needed. A name that the header repeats is
+    numbered from its second use, as in `note.1`, and an empty one becomes `unnamed`.
     """
-    header = [name or "" for name in spark.read.options(**_DIALECT).csv(path).first() or [""]]
-    records = _records(spark, path, header)
-    if header[0].startswith(BYTE_ORDER_MARK):
-        header[0] = header[0].removeprefix(BYTE_ORDER_MARK).strip('"')
-
-    uneven = F.btrim(F.col(_UNEVEN), F.lit("\r\n"))
-    too_long = uneven.isNotNull() & (F.size(split_fields(uneven)) > len(header))
-    complaint = F.concat_ws(" ", F.lit(f"malformed record in {path}, starting with"), "field_0")
-    places = {name: header.index(name) for name in header if name}
-    return records.where(F.assert_true(~too_long, complaint).isNull()).select(
-        *(null_if_token(F.col(f"field_{place}")).alias(name) for name, place in places.items())
+    lines = file_lines(spark, path)
+    records = _without_endings(lines)
+    outline = _outline(records, records.where(F.col("block") == 0))
+    if outline.has_open_quotes or not outline.header:
+        records = _without_endings(joined_lines(lines))
+        outline = _outline(records, records.orderBy("place"))
+    if other := outline.file_with_other_header:
+        raise ValueError(f"the header of {other} differs from that of other files in {path}")
+
+    header, size = _listed(outline.header), len(outline.header)
+    rows = compute_once(records.select("text"), {"fields": split_fields(F.col("text"))})
+    # Headers are dropped by their content, so records that read the same have to be put back.
+    rows = rows.where(F.col("fields") != header)
+    if outline.records_like_header:
+        rows = rows.union(spark.range(outline.records_like_header).select(F.lit(""), header))
+    malformed = []
+    if outline.has_malformed:
+        fits = F.size("fields") <= size
+        rows = rows.select(F.when(~fits, F.col("text")), F.when(fits, F.col("fields")))
+        rows, malformed = rows.toDF(MALFORMED, "fields"), [MALFORMED]
+    values = (null_if_token(F.get("fields", place)) for place in range(size))
+    names = distinct_names((name or "unnamed" for name in outline.header), [MALFORMED], key=str)
+    return rows.select(*values, *malformed).toDF(*names, *malformed)
+
+
+def _without_endings(lines: DataFrame) -> DataFrame:
+    text = F.col("text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.where(~text.isin("", "\r")).withColumn("text", bare)
+
+
+def _outline(records: DataFrame, header_first: DataFrame) -> _Outline:
+    text, fields = F.col("text"), split_fields(F.col("text"))
+    if (first := header_first.limit(1).select(fields).first()) is None:
+        return _Outline([])
+    header = first[0]
+    like_header = text.contains(header[0].partition('"')[0]) & (fields == _listed(header))
+    too_long = text.rlike(f"^(?:[^,]*+,){{{len(header)}}}+") & (F.size(fields) > len(header))
+    files = records.groupBy("file").agg(
+        F.min(F.struct("block", "place", "text"))["text"].alias("text"),
+        (F.count_if(like_header) - 1).alias("copies"),
+        F.bool_or(too_long).alias("malformed"),
+        F.bool_or(ends_in_quotes(text)).alias("open"),
     )
+    other = F.min(F.when(fields != _listed(header), F.col("file")))
+    found = files.agg(other, F.sum("copies"), F.bool_or("malformed"), F.bool_or("open"))
+    return _Outline(header, *found.first())
 
 
-def _records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """Give the fields by position, and the text of records longer or shorter than the header.
-
-    If the names can serve as a schema, Spark also refuses a file whose header differs from them.
-    """
-    by_position = [*(f"field_{place}" for place in range(len(header))), _UNEVEN]
-    by_name = [*header, _UNEVEN]
-    named = len({name.lower() for name in by_name if name and name.isprintable()}) == len(by_name)
-    schema = StructType([StructField(n, StringType()) for n in (by_name if named else by_position)])
-    options = _DIALECT | {
-        "header": True,
-        "enforceSchema": not named,
-        "columnNameOfCorruptRecord": _UNEVEN,
-        "columnPruning": False,
-        "multiLine": not _worth_splitting(spark, path),
-    }
-    return spark.read.options(**options).schema(schema).csv(path).toDF(*by_position)
-
-
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Tell whether the files are large and can be read line by line.
-
-    A file that may hold quoted line breaks has to be read by a single task. For large files it pays
-    to have all tasks look first for a line that leaves a quote open.
-    """
-    if Location(spark, path).mean_file_size() <= _LARGE_FILE:
-        return False
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
+def _listed(names: list[str]) -> Column:
+    return F.lit(names).cast("array<string>")
 
 
 def publish_csv(rows: DataFrame, path: str) -> None:

@@ -1,6 +1,7 @@
 """Reading tables in either format, and writing so that a stop damages nothing."""
 
 import itertools
+import random
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from shelfgate.jobs import customers_csv_round_trip
 from shelfgate.schema import BRANDS, ORDERS, PRODUCTS, STAFFS, STOCKS, MissingColumns
 from shelfgate.session import small_frame
-from shelfgate.sources import csv_files
 from shelfgate.sources.batch_tables import BatchTable, MergedTable
+from shelfgate.sources.csv_records import file_lines
 from shelfgate.sources.retail import RetailData
 from shelfgate.storage import Location
-from shelfgate.workspace import materialize, publish_table, shared_folder
+from shelfgate.workspace import discard, materialize, publish_table, shared_folder, temporary_tables
 from tests.comparison import bag
 from tests.sample_tables import LARGEST_ID, MARK, csv_rows, frames
 
@@ -52,19 +53,44 @@ def test_a_record_longer_than_the_header_fails_the_read(spark, tmp_path, record)
         rows.count()
 
 
-@pytest.mark.parametrize(("last_name", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(
-    spark, tmp_path, monkeypatch, last_name, is_split
-):
-    lines = [f"{MARK}brand_id,brand_name", *(f"{n},Brand {n}" for n in range(100_000)), "", "7"]
-    text = "\r\n".join([*lines, f"8,{last_name}"])
-    whole = bag(read_csv_table(spark, tmp_path, BRANDS, text))
-    monkeypatch.setattr(csv_files, "_LARGE_FILE", 1_000)
-    rows = read_csv_table(spark, tmp_path, BRANDS, text)
-    assert bag(rows) == whole
-    assert (len(bag(rows.select(F.spark_partition_id()))) > 1) is is_split
-    with pytest.raises(Exception, match="malformed record"):
-        read_csv_table(spark, tmp_path, BRANDS, f"{text}\r\n9,x,\r\n").count()
+@pytest.fixture(scope="module")
+def splitting_spark(spark_at_scale):
+    """A session that cuts even a small file into many blocks."""
+    session = spark_at_scale.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    return session
+
+
+def test_line_endings_may_be_mixed_and_only_empty_lines_are_skipped(spark, tmp_path):
+    text = 'brand_id,brand_name\n1,a\n   \n2,b\r\n3,NULL\r\n\r\n4,"a\r\n\nb"\r\nbrand_id,brand_name'
+    expected = [(1, "a"), (None, None), (2, "b"), (3, None), (4, "a\r\n\nb"), (None, "brand_name")]
+    assert bag(read_csv_table(spark, tmp_path, BRANDS, text)) == Counter(expected)
+
+
+@pytest.mark.parametrize("breaks", ["", "\n\n\r"], ids=["single_lines", "quoted_line_breaks"])
+def test_a_file_gives_the_same_rows_however_it_is_split(spark, splitting_spark, tmp_path, breaks):
+    draw, folder, expected = random.Random(0), tmp_path / "brands.csv", Counter()
+    folder.mkdir()
+    for file in ("east.csv", "west.csv"):
+        text = f"{MARK}brand_id,brand_name\r\n"
+        for number in range(600):
+            name = "".join(draw.choices(f'é,"" {breaks}', k=draw.choice([1, 2, 3, 9])))
+            name *= 500 if number == 300 else 1
+            field = '"' + name.replace('"', '""') + '"'
+            if number % 7 == 0:
+                name = field = '26" wheel'
+            text += f"{number},{field}" + draw.choice(["\n", "\r\n", "\n\r\n"])
+            expected[number, name] += 1
+        (folder / file).write_bytes(text.encode())
+    assert bag(RetailData(spark, str(tmp_path)).raw(BRANDS)) == expected
+    assert bag(RetailData(splitting_spark, str(tmp_path)).raw(BRANDS)) == expected
+    assert len(bag(file_lines(splitting_spark, str(folder)).select("file", "block"))) > 8
+
+
+def test_a_quote_that_is_never_closed_swallows_no_record(spark, tmp_path):
+    text = '"two\nlines",brand_id,brand_name\n,1,"a\n,2,b\n'
+    assert bag(read_csv_table(spark, tmp_path, BRANDS, text)) == Counter([(1, '"a'), (2, "b")])
 
 
 def test_files_with_another_header_are_refused_instead_of_misread(spark, tmp_path):
@@ -74,7 +100,7 @@ def test_files_with_another_header_are_refused_instead_of_misread(spark, tmp_pat
     (folder / "west.csv").write_text("store_id,product_id,quantity,shelf.no\r\n5,6,7,8\r\n")
     assert set(bag(RetailData(spark, str(tmp_path)).raw(STOCKS))) == {(1, 2, "3"), (5, 6, "7")}
     (folder / "north.csv").write_text("product_id,store_id,quantity,shelf.no\n2,9,3,4\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="header of .* differs"):
         RetailData(spark, str(tmp_path)).raw(STOCKS).count()
 
 
@@ -172,11 +198,11 @@ def test_snapshots_bound_what_is_read_and_still_refuse_replays(spark, tmp_path):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
     for batch in (0, 1, 2, 3, 0, 3):
-        table = MergedTable(spark, str(tmp_path), "key int, n bigint", summed, max_batches=2)
+        table = MergedTable(spark, str(tmp_path), "key int, n bigint", summed, 2, key="key")
         table.merge(small_frame(spark, [(0, 1), (batch, 10)], "key int, n bigint"), str(batch))
     assert set(bag(table.read())) == {(0, 14), (1, 10), (2, 10), (3, 10)}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-    assert set(bag(table.touched_by("1", "key"))) == {(0, 14), (1, 10)}
+    assert set(bag(table.touched_by("1"))) == {(0, 14), (1, 10)}
 
 
 def test_working_tables_go_to_the_shared_folder(spark):
@@ -184,6 +210,14 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_working_tables_can_be_discarded(spark, tmp_path):
+    published = publish_table(spark.range(3), str(tmp_path / "table"))
+    with temporary_tables():
+        (file, *_) = materialize(published).inputFiles()
+    discard(published)
+    assert not Location(spark, file).exists() and published.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
