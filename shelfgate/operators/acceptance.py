@@ -2,12 +2,12 @@
 
 A row is accepted if no required column is null or an unreadable number, and it keeps its table's
 email and range rules. Where the id must be unique, identical rows count once, and rows that share
-an id but differ all drop out, since nothing says which is right.
+an id but differ in any column all drop out, since nothing says which is right.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from shelfgate.functions.text import first_that_applies
 from shelfgate.functions.values import read_count, read_number, read_time, read_year
 from shelfgate.operators.checks import any_null, any_of, lacks_at_sign, outside
-from shelfgate.operators.frames import compute_once, numbered_copies, union_all
+from shelfgate.operators.frames import compute_once, numbered_copies
 from shelfgate.operators.joins import lookup
-from shelfgate.schema import Kind, Table
-from shelfgate.workspace import measured
+from shelfgate.schema import AS_EXPORTED, MALFORMED, Kind, Table
+from shelfgate.workspace import materialize, measured
 
+ACCEPTED = "accepted"
 NUMBER_READERS = {Kind.NUMBER: read_number, Kind.COUNT: read_count, Kind.YEAR: read_year}
 
 
@@ -43,48 +44,49 @@ def row_faults(table: Table) -> dict[str, Column]:
     return faults
 
 
-def accepted_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """Give the accepted rows with their numbers and times read."""
+def accepted_rows(
+    rows: DataFrame, table: Table, derived: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Give the accepted rows with their numbers and times read, and any `derived` columns."""
     sound = with_numbers(rows, table, table.required).where(~any_of(row_faults(table).values()))
     if not table.unique_id:
-        return sound
+        return sound.withColumns(derived) if derived else sound
     times = {
         name: read_time(F.col(name)) for name, kind in table.columns.items() if kind is Kind.TIME
     }
-    numbers = _numbers(sound, table, table.columns)
-    read = _fingerprinted(sound, table).withColumns(numbers | times)
-    return _per_id(read, table).where(~F.col("_conflicting")).select(*rows.columns)
+    versions = sound.distinct().withColumns(
+        {**_numbers(sound, table, table.columns), **times, **(derived or {})}
+    )
+    values = (F.first(name).alias(name) for name in versions.columns if name != table.unique_id)
+    per_id = versions.groupBy(table.unique_id).agg(F.count("*").alias("_versions"), *values)
+    return per_id.where(F.col("_versions") == 1).select(*versions.columns)
 
 
-def split_rows(rows: DataFrame, table: Table, typed: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Give the accepted rows, and all others with an `outcome`.
+def judged_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """Give every row, read only once and unchanged, with its `outcome`.
 
-    The outcome is the first of null_value, bad_email, out_of_range, conflicting_id and repeat.
-    Values stay as stored, except that `typed` accepted rows have their required numbers read.
+    That is the first of malformed, null_value, bad_email, out_of_range, conflicting_id, repeat and
+    accepted. Rows of one id are compared by all their columns except `AS_EXPORTED`.
     """
-    read = with_numbers(with_stored_row(rows), table, table.required)
-    judged = read.withColumn("outcome", first_that_applies(row_faults(table)))
-    sound = judged.where(F.isnull("outcome")).select(rows.columns if typed else "stored.*")
-    faulty = judged.where(F.isnotnull("outcome")).select("stored.*", "outcome")
-    if not table.unique_id:
-        return sound, faulty
-
-    per_id = _per_id(_fingerprinted(sound, table), table)
-    repeated_ids = per_id.where(F.col("_copies") > 1).select(table.unique_id, "_conflicting")
-    repeated = measured(lookup(sound, measured(repeated_ids), table.unique_id, keys_like=rows))
-    conflicting = repeated.where("_conflicting").select(*rows.columns)
-    copies = repeated.where(~F.col("_conflicting")).groupBy(*table.columns)
-    others = (F.first(name).alias(name) for name in rows.columns if name not in table.columns)
-    spare = copies.agg((F.count("*") - 1).alias("_spare"), *others)
-    repeats = numbered_copies(spare, "_spare", "_copy").drop("_copy")
-    refused = union_all(
-        [
-            faulty,
-            conflicting.withColumn("outcome", F.lit("conflicting_id")),
-            repeats.withColumn("outcome", F.lit("repeat")),
-        ]
-    )
-    return per_id.where(~F.col("_conflicting")).select(*rows.columns), refused
+    faults = {"malformed": F.isnotnull(MALFORMED)} if MALFORMED in rows.columns else {}
+    fault = first_that_applies(faults | row_faults(table)).alias("outcome")
+    judged = with_numbers(with_stored_row(rows), table, table.required).select("stored.*", fault)
+    if table.unique_id:
+        judged = _with_id_faults(judged, table.unique_id)
+    return judged.fillna(ACCEPTED, ["outcome"])
+
+
+def _with_id_faults(judged: DataFrame, key: str) -> DataFrame:
+    compared = [name for name in judged.columns if name != AS_EXPORTED]
+    carried = (F.first(name).alias(name) for name in judged.columns if name not in compared)
+    spare = (F.count("*") - 1).alias("_spare")
+    versions = materialize(judged.groupBy(*compared).agg(spare, *carried))
+    disputed = versions.where(F.isnull("outcome")).groupBy(key).count().where(F.col("count") > 1)
+    conflicts = disputed.select(key, F.lit("conflicting_id").alias("_clash"))
+    marked = lookup(versions, measured(conflicts), key, "left")
+    firsts = marked.withColumn("outcome", F.coalesce("outcome", "_clash"))
+    copies = numbered_copies(firsts, "_spare", "_copy").fillna("repeat", ["outcome"])
+    return firsts.select(*judged.columns).union(copies.select(*judged.columns))
 
 
 def _numbers(rows: DataFrame, table: Table, names: Sequence[str]) -> dict[str, Column]:
@@ -94,22 +96,3 @@ def _numbers(rows: DataFrame, table: Table, names: Sequence[str]) -> dict[str, C
         for name in names
         if table.columns[name] in NUMBER_READERS and types[name] == "string"
     }
-
-
-def _fingerprinted(rows: DataFrame, table: Table) -> DataFrame:
-    """Hash each whole row, so that only the columns a job uses need to be shuffled.
-
-    Fingerprints are compared within one id only, so a conflict goes unseen once in 2^64 conflicts,
-    however large the table. The hash skips nulls, hence the flags that say where they are.
-    """
-    parts = ", ".join(f"{name}, isnull({name})" for name in table.columns)
-    return rows.withColumn("_fingerprint", F.expr(f"xxhash64({parts})"))
-
-
-def _per_id(rows: DataFrame, table: Table) -> DataFrame:
-    values = [name for name in rows.columns if name not in (table.unique_id, "_fingerprint")]
-    return rows.groupBy(table.unique_id).agg(
-        *(F.first(name).alias(name) for name in values),
-        F.count("*").alias("_copies"),
-        (F.min("_fingerprint") != F.max("_fingerprint")).alias("_conflicting"),
-    )

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgate.operators.acceptance import split_rows
 from shelfgate.operators.frames import union_all
 from shelfgate.quality.cleaners import CLEANERS
 from shelfgate.quality.quarantine import store_split
@@ -27,16 +26,14 @@ def clean_and_publish_reports(
     """Clean the exports, quarantine the rows that are still bad, and publish all four reports.
 
     Rows are judged after cleaning: a discount of 1.5 counts as 1, and categories whose names differ
-    only in case or padding merge. The quarantine shows the uncleaned values in `as_exported`. Gives
-    the rows of all reports, told apart by `report`.
+    only in case or padding merge. The quarantine shows the uncleaned values in `as_exported`, and
+    the text of CSV records with too many fields. Gives all reports' rows, told apart by `report`.
     """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
 
     def accept(table: Table) -> tuple[Table, DataFrame]:
-        rows = data.raw(table).withColumn("as_exported", F.struct("*"))
-        accepted, refused = split_rows(CLEANERS[table].clean(rows), table)
-        stored, _ = store_split(table, accepted.drop("as_exported"), refused, f"{folder}/lenient")
-        return table, stored
+        accepted, _ = store_split(data, table, f"{folder}/lenient", CLEANERS[table].clean)
+        return table, accepted
 
     tables = dict(side_by_side(spark, (partial(accept, table) for table in _REPORT_INPUTS)))
     tables[ORDER_ITEMS] = materialize(sales_per_product(tables[ORDER_ITEMS]))

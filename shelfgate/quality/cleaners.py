@@ -17,12 +17,15 @@ from shelfgate.functions.text import clean_code, clean_email, clean_name, strip
 from shelfgate.functions.values import clip, read_count, read_number, read_time, read_year
 from shelfgate.operators import checks
 from shelfgate.operators.frames import compute_once
-from shelfgate.schema import Range, Table
+from shelfgate.schema import UNDECLARED, Range, Table
 
 
 @dataclass(frozen=True, eq=False)
 class Cleaner:
-    """A step per column to clean, and the checks on the result; `ranges` is keyed by rule name."""
+    """A step per column to clean, and the checks on the result; `ranges` is keyed by rule name.
+
+    A `complete` table may have no null in its undeclared columns either.
+    """
 
     table: Table
     steps: Mapping[str, Callable[[Column], Column]]
@@ -30,6 +33,7 @@ class Cleaner:
     ranges: Mapping[str, Range] = field(default_factory=dict)
     clipped: Mapping[str, tuple[int, int]] = field(default_factory=dict)
     unique_email: bool = False
+    complete: bool = False
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Clean the values; no row is added or dropped, and nulls stay null."""
@@ -51,6 +55,9 @@ class Cleaner:
         noticed = {*converted, *(rule.column_name for rule in rules)}
         steps = {name: step(F.col(name)) for name, step in self.steps.items() if name in noticed}
         cleaned = compute_once(rows, steps)
+        if self.complete and UNDECLARED in rows.columns:
+            others = (f"{UNDECLARED}.{name}" for name in rows.schema[UNDECLARED].dataType.names)
+            rules.append(checks.Check("complete", UNDECLARED, F.count_if(checks.any_null(others))))
         results = checks.run_checks(cleaned, [checks.not_null(*self.not_null), *rules])
         return checks.Verdict(self.table.name, results.collect())
 
@@ -82,8 +89,9 @@ _CLEANERS = (
         {"quantity": read_count},
         not_null=tuple(schema.STOCKS.columns),
         ranges={"quantity_range": Range("quantity", at_least=0)},
+        complete=True,
     ),
-    Cleaner(schema.CUSTOMERS, _PERSON, not_null=tuple(schema.CUSTOMERS.columns)),
+    Cleaner(schema.CUSTOMERS, _PERSON, not_null=tuple(schema.CUSTOMERS.columns), complete=True),
     Cleaner(
         schema.ORDERS,
         {"order_status": clean_code}

@@ -1,8 +1,11 @@
 """Cleaning the exports and storing those that pass.
 
 A passing table replaces `cleaned/<table>.csv` in the output folder, which other jobs can take as
-their input. A failing table leaves its earlier copy alone, and the broken checks are logged. The
-jobs for single tables return every cleaned row either way, with `published` saying which it was.
+their input. The copy has every column that was delivered, declared or not, in the delivered order.
+A failing table leaves its earlier copy alone, and the broken checks are logged. The jobs for single
+tables return every cleaned row's declared columns either way, with `published` saying which it was.
+
+Customers and stocks may have no null in any declared column and, with `all_columns`, in no other.
 """
 
 from __future__ import annotations
@@ -26,27 +29,31 @@ from shelfgate.workspace import output_folder
 log = logging.getLogger(__name__)
 
 
-def clean_and_store(data: RetailData, table: Table, folder: str) -> tuple[DataFrame, Verdict]:
+def clean_and_store(
+    data: RetailData, table: Table, folder: str, all_columns: bool = False
+) -> tuple[DataFrame, Verdict]:
     """Clean one table and store it if it passes; gives the cleaned rows and the verdict."""
     cleaner = CLEANERS[table]
-    rows = data.raw(table, needs=dict.fromkeys([*cleaner.not_null, *cleaner.steps]))
-    cleaned, verdict = cleaner.clean(rows), cleaner.check(rows)
+    rows = data.delivered(table, needs=dict.fromkeys([*cleaner.not_null, *cleaner.steps]))
+    cleaned = cleaner.clean(rows)
+    verdict = cleaner.check(rows if all_columns else rows.drop(schema.UNDECLARED))
     if verdict.passed:
-        publish_csv(cleaned, f"{folder}/cleaned/{table.name}.csv")
+        publish_csv(data.as_delivered(table, cleaned), f"{folder}/cleaned/{table.name}.csv")
     else:
         log.warning("%s is not stored: it breaks %s", table.name, verdict.broken_rules)
-    return cleaned, verdict
+    return cleaned.drop(schema.UNDECLARED), verdict
 
 
 def clean_all_tables(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, all_columns: bool = False
 ) -> DataFrame:
     """Clean all nine exports, store those that pass, and count each one's violations by rule.
 
     No table blocks another: if one cannot be read, the others are done before the error is raised.
     """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
-    done = side_by_side(spark, (partial(clean_and_store, data, t, folder) for t in CLEANERS))
+    cleanings = (partial(clean_and_store, data, table, folder, all_columns) for table in CLEANERS)
+    done = side_by_side(spark, cleanings)
     return small_frame(
         spark,
         (
@@ -58,9 +65,15 @@ def clean_all_tables(
     )
 
 
-def _clean(table: Table, spark: SparkSession, source: Source, output_dir: str | None) -> DataFrame:
+def _clean(
+    table: Table,
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None,
+    all_columns: bool = False,
+) -> DataFrame:
     data = RetailData(spark, source)
-    cleaned, verdict = clean_and_store(data, table, output_folder(spark, output_dir))
+    cleaned, verdict = clean_and_store(data, table, output_folder(spark, output_dir), all_columns)
     return decimals_as_doubles(cleaned).withColumn("published", F.lit(verdict.passed))
 
 
@@ -91,16 +104,18 @@ def clean_staffs(spark: SparkSession, source: Source, output_dir: str | None = N
     return _clean(schema.STAFFS, spark, source, output_dir)
 
 
-def clean_stocks(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def clean_stocks(
+    spark: SparkSession, source: Source, output_dir: str | None = None, all_columns: bool = False
+) -> DataFrame:
     """Read stock quantities as numbers; store the table if none is missing or negative."""
-    return _clean(schema.STOCKS, spark, source, output_dir)
+    return _clean(schema.STOCKS, spark, source, output_dir, all_columns)
 
 
 def clean_customers(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, all_columns: bool = False
 ) -> DataFrame:
     """Tidy customer names and emails; store the table if nothing is null and its ids are unique."""
-    return _clean(schema.CUSTOMERS, spark, source, output_dir)
+    return _clean(schema.CUSTOMERS, spark, source, output_dir, all_columns)
 
 
 def clean_customer_orders(

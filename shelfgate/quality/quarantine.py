@@ -2,33 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgate.functions.text import names_where
-from shelfgate.operators.acceptance import split_rows, with_numbers, with_stored_row
+from shelfgate.operators.acceptance import ACCEPTED, judged_rows, with_numbers, with_stored_row
 from shelfgate.operators.checks import any_of, outside
 from shelfgate.operators.frames import compute_once, union_all
 from shelfgate.quality.cleaners import CLEANERS
-from shelfgate.schema import EXPORTS, ORDER_ITEMS, Range, Table
+from shelfgate.schema import AS_EXPORTED, EXPORTS, ORDER_ITEMS, Range, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.workspace import output_folder, publish_table
+from shelfgate.storage import Location, replacing
+from shelfgate.workspace import output_folder, publish_part
 
 
 def store_split(
-    table: Table, accepted: DataFrame, refused: DataFrame, folder: str
-) -> list[DataFrame]:
-    """Replace a table's copies in `accepted/` and `quarantine/`, and return both as stored."""
-    return side_by_side(
-        accepted.sparkSession,
-        (
-            partial(publish_table, rows, f"{folder}/{part}/{table.name}.parquet")
-            for part, rows in (("accepted", accepted), ("quarantine", refused))
-        ),
+    data: RetailData,
+    table: Table,
+    folder: str,
+    convert: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Replace a table's copies in `accepted/` and `quarantine/`, and return both as stored.
+
+    Each row is judged once and written once, into a folder per outcome, with all the columns that
+    were delivered. If `convert` changes values first, refused rows keep theirs in `AS_EXPORTED`.
+    """
+    spark, rows = data.spark, data.delivered(table, with_malformed=True)
+    if convert:
+        judged = judged_rows(convert(rows.withColumn(AS_EXPORTED, F.struct(*table.columns))), table)
+        refused = F.col("outcome") != ACCEPTED
+        judged = judged.withColumn(AS_EXPORTED, F.when(refused, F.col(AS_EXPORTED)))
+    else:
+        judged = judged_rows(rows, table)
+    judged = data.as_delivered(table, judged)
+    sound = judged.drop("outcome")
+
+    accepted, quarantine = (f"{folder}/{p}/{table.name}.parquet" for p in (ACCEPTED, "quarantine"))
+    with replacing(spark, quarantine) as staging:
+        judged.write.partitionBy("outcome").parquet(staging)
+        publish_part(f"{staging}/outcome={ACCEPTED}", accepted, like=sound)
+        if not Location(spark, f"{staging}/outcome=*").matches():
+            judged.limit(0).write.mode("append").parquet(staging)
+    return (
+        spark.read.schema(sound.schema).parquet(accepted),
+        spark.read.schema(judged.schema).parquet(quarantine),
     )
 
 
@@ -37,14 +58,16 @@ def quarantine_bad_rows(
 ) -> DataFrame:
     """Split the nine exports into accepted and quarantined rows, and count them by outcome.
 
-    The `accepted` folder serves as input for any other job. With `typed`, it holds the numbers of
-    order lines and stock as numbers, which spares every later analysis from reading them again.
+    A CSV record with too many fields is quarantined as `malformed`, with its text. The `accepted`
+    folder serves as input for any other job. With `typed`, it holds the numbers of order lines and
+    stock as numbers, which spares every later analysis from reading them again.
     """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
 
     def outcomes(table: Table) -> DataFrame:
-        accepted, refused = store_split(table, *split_rows(data.raw(table), table, typed), folder)
-        both = refused.select("outcome").union(accepted.select(F.lit("accepted")))
+        read = partial(with_numbers, table=table) if typed and table.ranges else None
+        accepted, refused = store_split(data, table, folder, read)
+        both = refused.select("outcome").union(accepted.select(F.lit(ACCEPTED)))
         return both.withColumn("table_name", F.lit(table.name))
 
     stored = union_all(side_by_side(spark, (partial(outcomes, table) for table in EXPORTS)))

@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import sales_totals
+from shelfgate.functions.names import distinct_names
 from shelfgate.functions.values import read_id
 from shelfgate.operators.acceptance import NUMBER_READERS, accepted_rows
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import (
+    AS_EXPORTED,
     BRANDS,
     CATEGORIES,
+    MALFORMED,
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
+    UNDECLARED,
     Kind,
     MissingColumns,
     Table,
@@ -57,23 +61,45 @@ class RetailData:
         if missing:
             raise MissingColumns(missing)
 
-    def raw(self, table: Table, needs: Iterable[str] | None = None) -> DataFrame:
-        """Give all rows as stored.
+    def delivered(
+        self, table: Table, needs: Iterable[str] | None = None, with_malformed: bool = False
+    ) -> DataFrame:
+        """Give all rows as stored, and in the struct `UNDECLARED` any columns beyond the table's.
 
         The columns in `needs`, by default the required ones, must exist; others are null if absent.
+        A malformed CSV record fails the read unless the caller asks for the column `MALFORMED`.
         """
         self.require({table: table.required if needs is None else needs})
-        return _conformed(self._open(table), table)
+        rows = _conformed(self._open(table), table)
+        if with_malformed or MALFORMED not in rows.columns:
+            return rows
+        start = F.substring_index(MALFORMED, ",", 1)
+        complaint = F.concat(F.lit(f"malformed record in {table.name}, starting with "), start)
+        return rows.where(F.assert_true(F.isnull(MALFORMED), complaint).isNull()).drop(MALFORMED)
+
+    def raw(self, table: Table, needs: Iterable[str] | None = None) -> DataFrame:
+        """Give the declared columns of `delivered`."""
+        rows = self.delivered(table, needs)
+        return rows.drop(UNDECLARED) if UNDECLARED in rows.columns else rows
+
+    def as_delivered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Give rows from `delivered` the input's own columns again, followed by any added ones."""
+        own = _own_columns(self._open(table))
+        added = [name for name in rows.columns if name not in (*table.columns, UNDECLARED)]
+        places = [place for place, name in own.items() if name not in table.columns]
+        names = distinct_names((own[place] for place in places), taken=[*table.columns, *added])
+        undeclared = {p: F.col(UNDECLARED)[f"_{p}"].alias(name) for p, name in zip(places, names)}
+        return rows.select(*(undeclared.get(place, name) for place, name in own.items()), *added)
 
     def accepted(self, table: Table, **derived: Column) -> DataFrame:
         """Give the rows that keep the table's rules, with numbers and times read.
 
-        `derived` columns are worked out from the stored values before copies are merged, so that a
-        flag can be shuffled in place of the text that it comes from.
+        `derived` columns are worked out from the stored values before rows are grouped by id, so
+        that a flag can be shuffled in place of the text that it comes from.
         """
         self.require({table: table.required})
         rows = _conformed(self._open(table), table, keep_numbers=True)
-        return accepted_rows(rows.withColumns(derived), table)
+        return accepted_rows(rows, table, derived).drop(MALFORMED, UNDECLARED)
 
     def lines(self) -> DataFrame:
         """Give the accepted order lines."""
@@ -150,19 +176,32 @@ def _read(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     raise FileNotFoundError(f"no {table.name}.parquet or {table.file_name} in {folder}")
 
 
+def _own_columns(stored: DataFrame) -> dict[int, str]:
+    """Give by place the columns that were delivered, without those that shelfgate has added."""
+    added = MALFORMED, AS_EXPORTED
+    return {place: name for place, name in enumerate(stored.columns) if name not in added}
+
+
 def _conformed(stored: DataFrame, table: Table, keep_numbers: bool = False) -> DataFrame:
     """Give the declared columns and types; `keep_numbers` leaves numbers that are already read."""
-    types = dict(stored.dtypes)
+    if stored.dtypes == [(name, kind.stored_type) for name, kind in table.columns.items()]:
+        return stored
+    # Columns are taken by place, since Spark would confuse names that differ only in case.
+    by_place = [f"_{place}" for place in range(len(stored.columns))]
+    types, places = dict(stored.dtypes), dict(zip(stored.columns, by_place))
 
-    def declared(name: str, kind: Kind) -> Column | str:
+    def declared(name: str, kind: Kind) -> Column:
+        value = F.col(places[name]) if name in types else F.lit(None)
         is_read = kind in NUMBER_READERS and types.get(name) == kind.read_type
         if types.get(name) == kind.stored_type or (keep_numbers and is_read):
-            return name
-        value = F.col(name) if name in types else F.lit(None)
+            return value
         if kind in (Kind.ID, Kind.FLAG):
             value = read_id(value.cast("string"))
-        return value.try_cast(kind.stored_type).alias(name)
-
-    if stored.dtypes == [(name, kind.stored_type) for name, kind in table.columns.items()]:
-        return stored
-    return stored.select(*(declared(name, kind) for name, kind in table.columns.items()))
+        return value.try_cast(kind.stored_type)
+
+    columns = {name: declared(name, kind) for name, kind in table.columns.items()}
+    if others := [by_place[n] for n, name in _own_columns(stored).items() if name not in columns]:
+        columns[UNDECLARED] = F.struct(*others)
+    if MALFORMED in places:
+        columns[MALFORMED] = F.col(places[MALFORMED])
+    return stored.toDF(*by_place).select(*(value.alias(name) for name, value in columns.items()))

@@ -36,7 +36,7 @@ def test_validation_reads_only_the_columns_it_judges_in_one_scan(spark, odd_dir,
     assert read == ["store_id:bigint,store_name:string"]
 
 
-def test_merging_copies_of_orders_shuffles_no_text(spark, odd_dir, plan):
+def test_merging_copies_of_orders_needs_no_sort(spark, odd_dir, plan):
     assert "SortAggregate" not in plan(jobs.open_order_backlog(spark, odd_dir))
 
 

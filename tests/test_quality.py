@@ -86,6 +86,44 @@ def test_quarantine_loses_nothing_and_what_it_accepts_passes(spark, odd_dir, emp
     assert bag(statuses.select("status")) == {("success",): 13}
 
 
+def test_rows_of_one_id_are_compared_exactly_and_not_by_a_hash(spark):
+    # These two rows have the same 64-bit hash.
+    same = (1, 1, "Placed", "2024-01-01", None, None)
+    orders = [(*same, 1, 1), (*same, 2, 7532824408905232593)]
+    source = frames(spark, **sound_tables() | {"customer_orders": orders})
+    counts = jobs.quarantine_bad_rows(spark, source).where("table_name = 'customer_orders'")
+    assert counts.drop("table_name").collect() == [("conflicting_id", 2)]
+    assert RetailData(spark, source).dated_orders().isEmpty()
+
+
+def test_stored_copies_keep_undeclared_columns(spark, tmp_path):
+    text = "country.code,brand_id,brand_name,Brand_ID,outcome\n"
+    text += "fr,1, abc,x,y\nde,2,d,x,y\nit,2,d,x,y\n"
+    (tmp_path / "brands.csv").write_text(text)
+    source = frames(spark, **sound_tables()) | {"brands": str(tmp_path)}
+    jobs.quarantine_bad_rows(spark, source, str(tmp_path))
+    accepted, refused = (
+        spark.read.parquet(str(tmp_path / part / "brands.parquet"))
+        for part in ("accepted", "quarantine")
+    )
+    assert accepted.columns == ["country.code", "brand_id", "brand_name", "Brand_ID.1", "outcome.1"]
+    assert accepted.collect() == [("fr", 1, " abc", "x", "y")]
+    assert {(row[0], row.outcome) for row in refused.collect()} == {
+        ("de", "conflicting_id"),
+        ("it", "conflicting_id"),
+    }
+    cleaned = jobs.clean_brands(spark, str(tmp_path / "accepted"), str(tmp_path))
+    assert cleaned.collect() == [(1, "Abc", True)]
+    stored = csv_rows(tmp_path / "cleaned/brands.csv")
+    assert stored == [accepted.columns, ["fr", "1", "Abc", "x", "y"]]
+
+
+def test_a_null_in_an_undeclared_column_can_refuse_the_stocks(spark, tmp_path):
+    (tmp_path / "stocks.csv").write_text("store_id,product_id,quantity,shelf\n1,1,1,a\n1,2,1,\n")
+    assert jobs.clean_stocks(spark, str(tmp_path)).first().published
+    assert not jobs.clean_stocks(spark, str(tmp_path), all_columns=True).first().published
+
+
 def test_typed_accepted_rows_give_the_same_result_without_parsing(spark, odd_dir, tmp_path, capsys):
     jobs.quarantine_bad_rows(spark, odd_dir, str(tmp_path), typed=True)
     accepted = str(tmp_path / "accepted")
