@@ -2,7 +2,7 @@
 
 No row is dropped or repaired. A table that fails, is missing or cannot be read blocks all that
 needs it, and nothing else; a blocked report keeps its earlier files. Each task's outcome and reason
-is stored under the run's id, and running again under that id redoes only what did not succeed.
+is stored under the run's id. A rerun does everything again; resuming, only what did not succeed.
 """
 
 from __future__ import annotations
@@ -51,21 +51,21 @@ class GatedRun:
         self.log = RunLog(spark, self._folder, run_id or unique_name())
         self.published: dict[Report, DataFrame] = {}
 
-    def run(self, reports: Sequence[Report] = REPORTS) -> GatedRun:
+    def run(self, reports: Sequence[Report] = REPORTS, resume: bool = False) -> GatedRun:
         """Run the tasks level by level, so that a blocked table is never scanned."""
         tasks = {task.name: task for task in (*EXPORTS, *reports)}
         order = TopologicalSorter({name: task.needs for name, task in tasks.items()})
         order.prepare()
+        kept = self.log.finished if resume else {}
         while ready := order.get_ready():
-            level = (partial(self._outcome, tasks[name]) for name in ready)
-            self.log.record(side_by_side(self._data.spark, level))
+            level = (partial(self._outcome, tasks[name], kept) for name in ready)
+            self.log.record(side_by_side(self._data.spark, level), resume)
             order.done(*ready)
         return self
 
-    def _outcome(self, task: Table | Report) -> Outcome:
-        for earlier in self.log.outcomes:
-            if earlier.task == task.name and earlier.done:
-                return replace(earlier, status=KEPT)
+    def _outcome(self, task: Table | Report, kept: Mapping[str, Outcome]) -> Outcome:
+        if task.name in kept:
+            return replace(kept[task.name], status=KEPT)
         if blockers := [name for name in task.needs if not self.log.current[name].done]:
             return Outcome(task.name, UPSTREAM_FAILED, reason=f"needs {', '.join(blockers)}")
         try:
@@ -94,7 +94,8 @@ def validate_all_tables(
     """Validate the nine exports, publish the reports they allow, and give each task's status.
 
     A task is a table or a report. It ends as success, failed or upstream_failed, and has a
-    row_count if it succeeded. Pass a `run_id` to be able to resume the run under that name.
+    row_count if it succeeded. Pass a `run_id` to be able to resume the run under that name; using
+    one again here checks every table anew.
     """
     run = GatedRun(spark, source, output_dir, run_id).run()
     return _statuses(spark, list(run.log.current.values())).drop("attempt")

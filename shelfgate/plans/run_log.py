@@ -25,6 +25,7 @@ class Outcome:
     row_count: int | None = None
     reason: str | None = None
     attempt: int | None = None
+    resumed: bool = False
 
     @property
     def done(self) -> bool:
@@ -49,9 +50,15 @@ class RunLog:
         """This attempt's outcomes so far, by task."""
         return {each.task: each for each in self.outcomes if each.attempt == self.attempt}
 
-    def record(self, outcomes: Iterable[Outcome]) -> None:
+    @property
+    def finished(self) -> dict[str, Outcome]:
+        """The tasks that have succeeded since the run last started afresh."""
+        start = max((each.attempt for each in self.outcomes if not each.resumed), default=0)
+        return {each.task: each for each in self.outcomes if each.attempt >= start and each.done}
+
+    def record(self, outcomes: Iterable[Outcome], resumed: bool) -> None:
         """Store outcomes of this attempt, in a file that appears whole or not at all."""
-        numbered = [replace(outcome, attempt=self.attempt) for outcome in outcomes]
+        numbered = [replace(each, attempt=self.attempt, resumed=resumed) for each in outcomes]
         lines = "".join(f"{json.dumps(asdict(outcome))}\n" for outcome in numbered)
         with replacing(self._spark, f"{self._path}/{unique_name()}.json") as staging:
             Location(self._spark, staging).write_text(lines)

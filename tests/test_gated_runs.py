@@ -143,10 +143,40 @@ def test_a_report_cut_short_is_written_again_on_resuming(spark, tmp_path, monkey
     assert tasks_with(first, "failed") == SALES | STOCKS
     assert not list(tmp_path.glob("*_analysis"))
 
-    second = jobs.validate_all_tables(spark, source, str(tmp_path), "monday").collect()
+    second = jobs.resume_run(spark, source, str(tmp_path), "monday").where("attempt = 2").collect()
     assert tasks_with(second, "success") == SALES | STOCKS
 
 
+def test_a_rerun_under_the_same_id_validates_again(spark, tmp_path):
+    sound, broken = (frames(spark, **sound_tables() | change) for change in ({}, {"brands": []}))
+    jobs.validate_all_tables(spark, sound, str(tmp_path), "monday")
+    rerun = jobs.validate_all_tables(spark, broken, str(tmp_path), "monday").collect()
+    assert (tasks_with(rerun, "failed"), tasks_with(rerun, "kept")) == ({"brands"}, set())
+    # What the first attempt achieved is out of date, and resuming does not bring it back.
+    resumed = jobs.resume_run(spark, broken, str(tmp_path), "monday").where("attempt = 3").collect()
+    assert tasks_with(resumed, "failed") == {"brands"}
+    assert tasks_with(resumed, "kept") == tasks_with(rerun, "success")
+
+
+def test_a_malformed_record_fails_a_gated_run_and_is_set_aside_by_others(spark, csv_dir, tmp_path):
+    with (csv_dir / "order_items.csv").open("a") as lines:
+        lines.write("2,2,1,1,1,5,0\n")
+    with (csv_dir / "categories.csv").open("a") as categories:
+        categories.write("3,Bags,Racks\n" * 2)
+    gated = jobs.validate_all_tables(spark, str(csv_dir)).collect()
+    assert tasks_with(gated, "failed") == {"categories"}
+
+    counts = jobs.quarantine_bad_rows(spark, str(csv_dir), str(tmp_path))
+    set_aside = set(bag(counts.where("outcome != 'accepted'")))
+    assert set_aside == {("order_items", "malformed", 1), ("categories", "malformed", 2)}
+    assert jobs.validate_categories(spark, str(tmp_path / "accepted")).first().table_passed
+    jobs.clean_and_publish_reports(spark, str(csv_dir), str(tmp_path))
+    assert {name: csv_rows(tmp_path / name) for name in WORKED_BY_HAND} == WORKED_BY_HAND
+    for folder in ("quarantine", "lenient/quarantine"):
+        refused = spark.read.parquet(str(tmp_path / folder / "order_items.parquet"))
+        assert refused.select("malformed_record").collect() == [("2,2,1,1,1,5,0",)]
+
+
 def test_an_unknown_run_cannot_be_resumed(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no run sunday"):
         jobs.resume_run(spark, {}, str(tmp_path), "sunday")
