@@ -1,19 +1,22 @@
-"""Suggesting a category for products that the category reports lose for want of one."""
+"""Suggesting a category for products that the category reports lose for want of one.
+
+The model is a table of counts per clue and category, which the products are joined to. It holds
+every word, however rare, and no part of it leaves the executors.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import CATEGORIES, PRODUCTS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.workspace import materialize
+from shelfgate.workspace import materialize, measured
 
-_VOCABULARY = 1 << 16
+_SMOOTHING = 0.2
+# Decimals add up to the same total in any order, which keeps ties between categories exact.
+_EXACT = "decimal(8,6)"
 
 
 def product_category_suggestions(
@@ -22,23 +25,27 @@ def product_category_suggestions(
     """Suggest categories by naive Bayes on the words of the name, the brand and the price band.
 
     Besides those without a known category, products whose id is a multiple of `hold_out_every` are
-    kept out of training and get a suggestion too, which shows how far the others can be trusted.
+    kept out of training and get a suggestion too, which shows how far the others can be trusted. A
+    product that shares no clue with any of the others gets the largest category.
     """
     data = RetailData(spark, source, reads=[PRODUCTS, CATEGORIES])
-    known = data.accepted(CATEGORIES).select(
-        "category_id", F.col("category_id").alias("known_category_id")
-    )
-    labelled = lookup(data.accepted(PRODUCTS), known, "category_id", "left")
-    products = materialize(labelled.select("product_id", "known_category_id", _clues()))
-    to_suggest = F.isnull("known_category_id") | (F.col("product_id") % hold_out_every == 0)
+    known = data.accepted(CATEGORIES).select("category_id", F.col("category_id").alias("category"))
+    labelled = lookup(data.accepted(PRODUCTS), known, "category_id", "left", data.raw(PRODUCTS))
+    products = materialize(labelled.select("product_id", "category", _clues()))
+    to_suggest = F.isnull("category") | (F.col("product_id") % hold_out_every == 0)
     training, asked = products.where(~to_suggest), products.where(to_suggest)
 
-    if training.isEmpty():
-        suggested = asked.withColumn("category", F.lit(None))
-    else:
-        suggested = _classified(training, asked)
-    category = F.col("category").cast("bigint").alias("suggested_category_id")
-    return suggested.select("product_id", "known_category_id", category)
+    sizes = measured(
+        training.groupBy("category").agg(
+            F.count("*").alias("products"), F.sum(F.size("clues")).alias("all_uses")
+        )
+    )
+    largest = sizes.select(_best("category", F.col("products"))).scalar()
+    return asked.join(_likeliest(training, asked, sizes), "product_id", "left").select(
+        "product_id",
+        F.col("category").alias("known_category_id"),
+        F.coalesce("likeliest", largest).alias("suggested_category_id"),
+    )
 
 
 def _clues() -> Column:
@@ -54,13 +61,29 @@ def _clues() -> Column:
     return F.array_compact(F.array_union(words, others)).alias("clues")
 
 
-def _classified(training: DataFrame, asked: DataFrame) -> DataFrame:
-    stages = [
-        StringIndexer(inputCol="known", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_VOCABULARY),
-        NaiveBayes(smoothing=0.2),
-    ]
-    examples = training.withColumn("known", F.col("known_category_id").cast("string"))
-    labels, vectorizer, classifier = Pipeline(stages=stages).fit(examples).stages
-    names = IndexToString(inputCol="prediction", outputCol="category", labels=labels.labels)
-    return names.transform(classifier.transform(vectorizer.transform(asked)))
+def _likeliest(training: DataFrame, asked: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Choose for each product among the categories that have one of its clues.
+
+    A category first scores as if it had none of the product's known clues, and gains for each that
+    it has. So only the pairs of clue and category that occur are needed.
+    """
+    clue = F.explode("clues").alias("clue")
+    # A row without a category says that the clue is known at all.
+    uses = training.select("category", clue).rollup("clue", "category").count()
+    gain = F.log1p(F.col("count") / _SMOOTHING).cast(_EXACT).alias("gain")
+    gains = materialize(uses.dropna(subset=["clue"]).select("clue", "category", gain))
+    vocabulary = gains.where(F.isnull("category")).count()
+
+    matches = lookup(asked.select("product_id", clue), gains, "clue")
+    per_category = matches.groupBy("product_id", "category").agg(
+        F.sum("gain").alias("gain"), F.count("*").alias("clues")
+    )
+    known_clues = F.max("clues").over(Window.partitionBy("product_id"))
+    sized = lookup(per_category.withColumn("clues", known_clues), sizes, "category")
+    unseen = F.log(_SMOOTHING / (F.col("all_uses") + _SMOOTHING * vocabulary))
+    score = F.log("products") + F.col("clues") * unseen + F.col("gain")
+    return sized.groupBy("product_id").agg(_best("category", score).alias("likeliest"))
+
+
+def _best(name: str, score: Column) -> Column:
+    return F.min_by(name, F.struct(-score, name))

@@ -1,6 +1,6 @@
 """Weekly demand per category: last year's level, shaped by the season.
 
-The season is what the same weeks of earlier years sold, set against the level of the 52 weeks
+The season is what the same weeks of all earlier years sold, set against the level of the 52 weeks
 before them, so it carries steady growth along too. A category that sells little borrows the season
 of all categories together.
 """
@@ -18,25 +18,27 @@ from shelfgate.sources.retail import RetailData, Source
 from shelfgate.workspace import materialize
 
 _YEAR = 52
-_MAX_YEARS = 4
 # A year counts only if at least this many weeks before it show its level.
 _MIN_LEVEL_WEEKS = 26
 # Weeks on either side that are averaged with a week, to see the season through the noise.
 _SMOOTHING = 3
 # Weekly units at which a category's own season weighs as much as the common one.
 _PRIOR_UNITS = 15
-# No season changes demand by more than this factor; a single freak order can make it seem so.
-_MAX_SWING = 5
 # Decimals add up to the same total in any order, which keeps forecasts repeatable.
 _EXACT = "decimal(26,6)"
 
 
 def category_demand_forecast(
-    spark: SparkSession, source: Source, cutoff: date = date(2024, 10, 7), weeks: int = 12
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = date(2024, 10, 7),
+    weeks: int = 12,
+    max_swing: int = 5,
 ) -> DataFrame:
     """Forecast each category's units for the `weeks` from `cutoff`, from earlier orders only.
 
-    Beside it stand what was really sold and a flat baseline, the mean of the 52 weeks before.
+    Beside it stand what was really sold and a flat baseline, the mean of the 52 weeks before. No
+    forecast is over `max_swing` times above or below that, as one freak order could make it.
     """
     if not 0 < weeks <= _YEAR - _SMOOTHING:
         raise ValueError(f"weeks must lie between 1 and {_YEAR - _SMOOTHING}")
@@ -62,8 +64,8 @@ def category_demand_forecast(
     )
     same_week = Window.partitionBy("ahead")
     pooled = (F.sum(name).over(same_week) for name in ("in_season", "at_level"))
-    common = _shrunk(*pooled, towards=F.lit(1))
-    season = _shrunk(F.col("in_season"), F.col("at_level"), common)
+    common = _shrunk(*pooled, F.lit(1), max_swing)
+    season = _shrunk(F.col("in_season"), F.col("at_level"), common, max_swing)
     return history.select(
         "category_id",
         F.date_add(F.lit(cutoff), ahead * 7).alias("week_start"),
@@ -74,15 +76,19 @@ def category_demand_forecast(
 
 
 def _earlier_years(first_week: int) -> tuple[Column, Column]:
-    """Sum over earlier years the weekly units around the forecast week, and the level before it."""
-    in_season = at_level = F.lit(0.0)
-    for years_ago in range(1, _MAX_YEARS + 1):
-        then = -_YEAR * years_ago
-        level_weeks = min(_YEAR, then - first_week)
-        if level_weeks >= _MIN_LEVEL_WEEKS:
-            in_season += _mean_units(F.col("ahead") + then - _SMOOTHING, 2 * _SMOOTHING + 1)
-            at_level += _mean_units(F.lit(then - level_weeks), level_weeks)
-    return in_season, at_level
+    """Sum over all earlier years the weekly units near the forecast week, and the level before."""
+    week, ahead = F.col("week"), F.col("ahead")
+
+    def level_weeks(years_ago: Column) -> Column:
+        """Count the weeks that show the level as it was some years ago; null if too few do."""
+        known = F.least(-_YEAR * years_ago - first_week, F.lit(_YEAR))
+        return F.when((years_ago >= 1) & (known >= _MIN_LEVEL_WEEKS), known)
+
+    season_year = F.round((ahead - week) / _YEAR)
+    near = F.abs(week + _YEAR * season_year - ahead) <= _SMOOTHING
+    in_season = total(F.when(near & level_weeks(season_year).isNotNull(), F.col("quantity")))
+    at_level = (F.col("quantity") / level_weeks(F.floor((-week - 1) / _YEAR))).cast(_EXACT)
+    return in_season / (2 * _SMOOTHING + 1), total(at_level)
 
 
 def _mean_units(first_week: Column, weeks: int) -> Column:
@@ -90,6 +96,6 @@ def _mean_units(first_week: Column, weeks: int) -> Column:
     return total(F.when(in_range, F.col("quantity"))) / weeks
 
 
-def _shrunk(in_season: Column, at_level: Column, towards: Column) -> Column:
+def _shrunk(in_season: Column, at_level: Column, towards: Column, max_swing: int) -> Column:
     season = ratio(in_season + _PRIOR_UNITS * towards, at_level + _PRIOR_UNITS)
-    return F.least(F.greatest(season, F.lit(1 / _MAX_SWING)), F.lit(_MAX_SWING))
+    return F.least(F.greatest(season, F.lit(1 / max_swing)), F.lit(max_swing))

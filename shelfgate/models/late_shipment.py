@@ -27,6 +27,7 @@ _MODEL = "late_shipment_model"
 _CATEGORICAL = ["days_allowed", "store_id"]
 _NUMERIC = ["season_sin", "season_cos", "log_lines", "is_bulk"]
 _BULK_LINES = 20
+_AMPLE_DAYS = 14
 
 
 def late_shipment_risk(
@@ -34,42 +35,52 @@ def late_shipment_risk(
     source: Source,
     output_dir: str | None = None,
     cutoff: date = date(2024, 7, 1),
+    ample_days: int = _AMPLE_DAYS,
+    max_iterations: int = 40,
 ) -> DataFrame:
     """Predict which orders from `cutoff` on ship late, by a stored model of the earlier ones.
 
     was_late is what really happened, null if not yet shipped. With nothing to learn from, no model
-    is stored and every chance is even.
+    is stored and every chance is even. Each number of days allowed has a weight of its own, and all
+    from `ample_days` on share one. Fitting stops after `max_iterations` if it has not settled.
     """
-    orders = materialize(_order_features(RetailData(spark, source, reads=[ORDERS, ORDER_ITEMS])))
+    orders = materialize(_order_features(spark, source, ample_days))
     training = orders.where(F.col("order_day") < cutoff).dropna(subset=["was_late"])
     upcoming = orders.where(F.col("order_day") >= cutoff)
     if training.isEmpty():
         return upcoming.select("order_id", "was_late", F.lit(0.5).alias("late_probability"))
 
     labelled = _hashed(training).withColumn("label", F.col("was_late").cast("double"))
-    model = LogisticRegression(family="binomial", regParam=1e-4, maxIter=40, tol=1e-4).fit(labelled)
+    learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=max_iterations, tol=1e-4)
+    model = learner.fit(labelled)
     with replacing(spark, f"{output_folder(spark, output_dir)}/{_MODEL}") as staging:
         model.save(staging)
     return _scored(model, upcoming)
 
 
-def score_late_shipments(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
-    """Score all orders with the model that `late_shipment_risk` stored in the output folder."""
+def score_late_shipments(
+    spark: SparkSession, source: Source, output_dir: str, ample_days: int = _AMPLE_DAYS
+) -> DataFrame:
+    """Score all orders with the model that `late_shipment_risk` stored in the output folder.
+
+    `ample_days` must be what the model was fitted with.
+    """
     model = LogisticRegressionModel.load(f"{output_dir}/{_MODEL}")
-    return _scored(model, _order_features(RetailData(spark, source, reads=[ORDERS, ORDER_ITEMS])))
+    return _scored(model, _order_features(spark, source, ample_days))
 
 
-def _order_features(data: RetailData) -> DataFrame:
+def _order_features(spark: SparkSession, source: Source, ample_days: int) -> DataFrame:
+    data = RetailData(spark, source, reads=[ORDERS, ORDER_ITEMS])
     orders = with_shipping_days(data.dated_orders()).dropna(subset=["required_day"])
     angle = F.dayofyear("order_day") * (2 * math.pi / 365.25)
     lines = or_zero("line_count")
     return data.with_sales(orders).select(
         *("order_id", "order_day", "store_id"),
         (F.col("shipped_day") > F.col("required_day")).alias("was_late"),
-        clip(F.datediff("required_day", "order_day"), -1, 14).alias("days_allowed"),
+        clip(F.datediff("required_day", "order_day"), -1, ample_days).alias("days_allowed"),
         F.sin(angle).alias("season_sin"),
         F.cos(angle).alias("season_cos"),
-        F.log1p(clip(lines, 0, _BULK_LINES)).alias("log_lines"),
+        F.log1p(lines).alias("log_lines"),
         (lines >= _BULK_LINES).cast("double").alias("is_bulk"),
     )
 

@@ -15,11 +15,13 @@ from shelfgate.sources.retail import RetailData, Source
 _MEASURES = ("recency_days", "order_count", "total_sales")
 
 
-def customer_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source: Source, segments: int = 5, max_iterations: int = 30
+) -> DataFrame:
     """Group buyers into segments of similar recency, frequency and spending, numbered from 0.
 
     Each measure is taken as ln(1 + x) and standardised, so that neither a few big spenders nor the
-    unit of money decides the grouping.
+    unit of money decides the grouping. K-means stops after `max_iterations` if it has not settled.
     """
     data = RetailData(spark, source, reads=[ORDERS, ORDER_ITEMS])
     customers = decimals_as_doubles(customer_activity(data))
@@ -33,5 +35,5 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5) ->
         return customers.withColumn("segment", F.lit(0))
 
     points = customers.withColumn("features", array_to_vector(point))
-    model = KMeans(k=clusters, seed=0, maxIter=30, tol=0.02, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    learner = KMeans(k=clusters, seed=0, maxIter=max_iterations, tol=0.02, predictionCol="segment")
+    return learner.fit(points).transform(points).drop("features")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -65,6 +66,22 @@ def test_the_forecast_has_exact_actuals_and_ignores_later_orders(spark, odd_dir)
     assert bag(blind.drop("actual_quantity")) == bag(forecast.drop("actual_quantity"))
 
 
+def test_the_forecast_learns_from_all_years(spark):
+    weeks = range(-10 * 52, 0)
+    days = {week: str(date(2024, 10, 7) + timedelta(weeks=week)) for week in weeks}
+    orders = [(week, 1, "Shipped", days[week], None, None, 1, 1) for week in weeks]
+
+    def first_week(peak):
+        units = {week: peak if week in (-6 * 52, -7 * 52, -8 * 52) else 10 for week in weeks}
+        lines = [(week, 1, 1, str(units[week]), "1", "0") for week in weeks]
+        tables = sound_tables() | {"customer_orders": orders, "order_items": lines}
+        forecast = jobs.category_demand_forecast(spark, frames(spark, **tables), weeks=1)
+        return forecast.first().forecast_quantity
+
+    assert first_week(10) == pytest.approx(10, rel=1e-4)
+    assert first_week(500) > 20
+
+
 def test_late_shipments_are_ranked_well_and_the_model_is_reusable(spark, generated_dir, tmp_path):
     risk = jobs.late_shipment_risk(spark, generated_dir, tmp_path)
     known = risk.dropna().toArrow().to_pandas()
@@ -191,6 +208,19 @@ def test_suggested_categories_are_mostly_right(spark, generated_dir):
     assert sum(known == suggested for _, known, suggested in held_out) >= 0.7 * len(held_out)
 
 
+def test_every_word_of_a_large_vocabulary_counts(spark):
+    model = F.col("id") % 120_001
+    products = spark.range(360_003).select(
+        F.col("id").alias("product_id"),
+        F.concat(F.lit("Bike m"), model).alias("product_name"),
+        F.lit(1).alias("brand_id"),
+        F.pmod(F.hash(model), F.lit(4)).alias("category_id"),
+    )
+    source = frames(spark, categories=[(n, "Any") for n in range(4)]) | {"products": products}
+    right = (F.col("known_category_id") == F.col("suggested_category_id")).cast("int")
+    assert jobs.product_category_suggestions(spark, source).select(F.avg(right)).first()[0] == 1
+
+
 def test_suggestions_ignore_case_padding_and_the_held_out_answers(spark, generated_dir):
     held_out = F.col("product_id") % 5 == 0
     disguised = spark.read.parquet(f"{generated_dir}/products.parquet").withColumns(
