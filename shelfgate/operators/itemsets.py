@@ -1,24 +1,27 @@
-"""Exact frequent item sets of bounded size, over baskets of any size.
+"""Exact frequent item sets of bounded size, over any number of baskets of any size.
 
 Sets grow one item at a time, and only from occurrences of sets that are already frequent. Pairing
-up a basket's items takes time in the square of its size, so the largest baskets are counted another
-way: each is one bit in a mask that every item carries, and a set's count there is the number of
-bits that its items share. Their items are paired only if these baskets alone make them frequent.
+up a basket's items takes time in the square of its size, so only small baskets are counted that
+way. Each large basket is one bit in a mask of many words that every item has, and a set's count
+there is the number of bits that its items share.
+
+A set that no small basket holds must still be proposed somewhere. The last of its large baskets
+does that, so a large basket joins only items that may share enough earlier large baskets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgate.functions.measures import or_zero
 from shelfgate.operators.frames import union_all
 from shelfgate.operators.joins import lookup, salted_join
-from shelfgate.session import shuffle_partitions
-from shelfgate.workspace import materialize, measured
+from shelfgate.workspace import discard, materialize, measured
 
-_MASKED_BASKETS = 62
-# A basket with more items than this has its pairs found by all tasks together.
-_WIDE_BASKET = 1_000
+_LARGEST_SMALL_BASKET = 32
+# A basket's items are joined in parts of about this many, which go to different tasks.
+_ITEMS_PER_SALT = 500
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -27,63 +30,109 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     `members` holds distinct non-null (basket, item) rows and is read several times. Gives item_1,
     item_2 and so on in ascending order, null in unused places, with set_size and baskets.
     """
-    sizes = members.groupBy("basket").count().orderBy(F.desc("count"), "basket")
-    largest = sizes.take(_MASKED_BASKETS + shuffle_partitions(members))
-    wide = [basket for basket, size in largest if size > _WIDE_BASKET]
-    masked = [basket for basket, _ in largest[:_MASKED_BASKETS]]
-
-    occurrences = measured(_frequent_items(members, masked, min_baskets))
-    found = []
+    marked = materialize(_frequent_members(members, min_baskets))
+    in_large = marked.dropna(subset=["word"])
+    masks = materialize(in_large.groupBy("item", "word").agg(F.bit_or("bit").alias("bits")))
+    occurrences, found = measured(_single_items(marked, masks, min_baskets)), []
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
-        candidates = _extended(occurrences, items, wide).where(_worth_keeping(min_baskets))
-        baskets = F.count_if(F.isnull("bit")) + F.bit_count(F.first("mask"))
-        counted = candidates.groupBy(*items).agg(baskets.alias("baskets"))
-        frequent = counted.where(F.col("baskets") >= min_baskets)
-        if size < max_size:
-            frequent = materialize(frequent)
-            occurrences = materialize(lookup(candidates, frequent, items, "left_semi"))
-        found.append(frequent.withColumn("set_size", F.lit(size)))
+        candidates = _extended(occurrences, items).where(_worth_keeping(min_baskets))
+        if size == max_size:
+            frequent = _frequent(candidates, items, masks, min_baskets)
+        else:
+            candidates = materialize(candidates)
+            frequent = materialize(_frequent(candidates, items, masks, min_baskets))
+            needed = F.isnull("earlier") | (F.col("in_large") >= min_baskets)
+            survivors = lookup(candidates, frequent, items).where(needed)
+            previous, occurrences = occurrences, materialize(survivors.select(*candidates.columns))
+            discard(previous, candidates)
+        found.append(frequent.drop("in_large").withColumn("set_size", F.lit(size)))
     return union_all(found)
 
 
-def _frequent_items(members: DataFrame, masked: list[int], min_baskets: int) -> DataFrame:
-    """Give the occurrences of frequent items with the basket's bit, if any, and the item's mask."""
-    place = F.array_position(F.lit(masked).cast("array<bigint>"), F.col("basket"))
-    bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1))
-    marked = members.select("basket", F.col("item").alias("item_1"), bit.alias("bit"))
-    items = marked.groupBy("item_1").agg(
-        F.count("*").alias("baskets"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
+def _frequent_members(members: DataFrame, min_baskets: int) -> DataFrame:
+    """Keep the frequent items, each with its number of baskets, and give large baskets a bit."""
+    sizes = members.groupBy("basket").count().where(F.col("count") > _LARGEST_SMALL_BASKET)
+    numbered = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
+    large = numbered.select(
+        "basket",
+        F.expr("number div 64").alias("word"),
+        F.expr("shiftleft(1L, int(number % 64))").alias("bit"),
+        F.ceil(F.col("count") / _ITEMS_PER_SALT).cast("int").alias("salts"),
     )
-    frequent = measured(items.where(F.col("baskets") >= min_baskets).drop("baskets"))
-    return lookup(marked, frequent, "item_1").where(_worth_keeping(min_baskets))
+    supports = members.groupBy("item").agg(F.count("*").alias("support"))
+    frequent = lookup(members, measured(supports.where(F.col("support") >= min_baskets)), "item")
+    return lookup(frequent, large, "basket", "left", keys_like=members)
 
 
-def _worth_keeping(min_baskets: int) -> Column:
-    """Keep occurrences in ordinary baskets, and those that masked baskets alone make frequent.
+def _single_items(marked: DataFrame, masks: DataFrame, min_baskets: int) -> DataFrame:
+    """Give the occurrences that sets grow from.
 
-    A set that no ordinary basket holds must still be proposed somewhere. The smallest of its
-    masked baskets does that: there, this basket and the larger ones are enough to reach the count.
+    In a large basket, `earlier` is the item's mask up to that basket folded into one word, and
+    `hidden` the number of bits that the folding lost. Both are null in a small basket.
     """
-    this_and_larger = F.col("mask").bitwiseAND(2 * F.col("bit") - 1)
-    return F.isnull("bit") | (F.bit_count(this_and_larger) >= min_baskets)
+    before = Window.partitionBy("item").orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = masks.withColumns(
+        {
+            "folded": or_zero(F.bit_or("bits").over(before)),
+            "counted": or_zero(F.sum(F.bit_count("bits")).over(before)),
+        }
+    )
+    # The bits below this one, written so that the sign bit cannot overflow.
+    below = F.when(F.col("bit") < 0, F.bitwise_not("bit")).otherwise(F.col("bit") - 1)
+    own = F.col("bits").bitwiseAND(below)
+    earlier = own.bitwiseOR(F.col("folded"))
+    hidden = F.col("counted") + F.bit_count(own) - F.bit_count(earlier)
+    in_large = marked.join(so_far, ["item", "word"])
+    proposing = in_large.withColumns({"earlier": earlier, "hidden": hidden})
+    both = union_all([marked.where(F.isnull("word")), proposing.where(_worth_keeping(min_baskets))])
+    rarest = F.col("item").alias("rarest")
+    kept = "support", "earlier", "hidden", "salts"
+    return both.select("basket", F.col("item").alias("item_1"), rarest, *kept)
 
 
-def _extended(occurrences: DataFrame, items: list[str], wide: list[int]) -> DataFrame:
+def _worth_keeping(min_baskets: int) -> Column:
+    """Keep occurrences in small baskets, and those that large baskets alone may make frequent."""
+    at_most = 1 + F.bit_count("earlier") + F.col("hidden")
+    return F.isnull("earlier") | (at_most >= min_baskets)
+
+
+def _extended(occurrences: DataFrame, items: list[str]) -> DataFrame:
     """Join sets in one basket that differ in their last item only, giving sets one item larger."""
     *shared, last, added = items
     keys = ["basket", *shared]
-    first, second = occurrences.alias("first"), occurrences.alias("second").hint("merge")
-    if wide:
-        salts = F.when(F.col("basket").isin(wide), shuffle_partitions(occurrences))
-        joined = salted_join(first, second, keys, salts)
-    else:
-        joined = first.join(second, keys)
-
-    def of_both(name: str) -> Column:
-        return F.col(f"first.{name}").bitwiseAND(F.col(f"second.{name}")).alias(name)
-
-    smaller, larger = F.col(f"first.{last}"), F.col(f"second.{last}")
-    # The two bits are equal. Using both keeps the sides alike, so that they share one shuffle.
-    columns = smaller, larger.alias(added), of_both("bit"), of_both("mask")
-    return joined.where(smaller < larger).select(*keys, *columns)
+    sides = occurrences.alias("first"), occurrences.alias("second").hint("merge")
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"first.{name}"), F.col(f"second.{name}")
+
+    (smaller, larger), supports, rarest = both(last), both("support"), both("rarest")
+    columns = {
+        last: smaller,
+        added: larger,
+        "rarest": F.when(supports[0] <= supports[1], rarest[0]).otherwise(rarest[1]),
+        "support": F.least(*supports),
+        "earlier": F.col("first.earlier").bitwiseAND(F.col("second.earlier")),
+        "hidden": F.least(*both("hidden")),
+        "salts": F.col("first.salts"),
+    }
+    joined = salted_join(*sides, keys, F.col("salts")).where(smaller < larger)
+    return joined.select(*keys, *(value.alias(name) for name, value in columns.items()))
+
+
+def _frequent(
+    candidates: DataFrame, items: list[str], masks: DataFrame, min_baskets: int
+) -> DataFrame:
+    """Count the proposed sets, looking only at the mask words that their rarest item has."""
+    proposed = candidates.groupBy(*items, "rarest").agg(
+        F.count_if(F.isnull("earlier")).alias("in_small")
+    )
+    words = lookup(proposed, masks.toDF("rarest", "word", "shared"), "rarest", "left")
+    for item in items:
+        words = lookup(words, masks.toDF(item, "word", "bits"), [item, "word"], "left")
+        words = words.withColumn("shared", F.col("shared").bitwiseAND(F.col("bits"))).drop("bits")
+    in_large = or_zero(F.sum(F.bit_count("shared")))
+    counted = words.groupBy(*items, "rarest").agg(
+        (F.first("in_small") + in_large).alias("baskets"), in_large.alias("in_large")
+    )
+    return counted.where(F.col("baskets") >= min_baskets).drop("rarest")

@@ -129,7 +129,8 @@ def test_connected_groups_follow_chains_of_any_length(spark):
 
 @pytest.mark.parametrize("min_baskets", [1, 3])
 def test_frequent_sets_match_counting_every_subset(either_spark, monkeypatch, min_baskets):
-    monkeypatch.setattr(itemsets, "_WIDE_BASKET", 3)
+    monkeypatch.setattr(itemsets, "_LARGEST_SMALL_BASKET", 2)
+    monkeypatch.setattr(itemsets, "_ITEMS_PER_SALT", 3)
     draw = random.Random(0)
     baskets = [sorted(draw.sample(range(-2, 14), draw.randint(1, 6))) for _ in range(150)]
     # These items meet in the largest baskets only.
