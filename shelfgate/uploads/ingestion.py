@@ -1,7 +1,8 @@
 """Loading one kind of uploaded file into a typed table, each file exactly once.
 
-A load first notes the new files in a ledger and then writes their records under the same batch
-name. The next load finishes a batch that was cut short, and ignores files that the ledger has.
+A load first claims the ids of new files, and then reads their bodies once to write their records
+and their ledger entries under the claim's batch name. The next load finishes a batch that was cut
+short. One that finds no new id reads no body.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ from pyspark.sql import functions as F
 from shelfgate.operators.acceptance import row_faults
 from shelfgate.operators.checks import any_of
 from shelfgate.operators.frames import decimals_as_doubles, union_all
-from shelfgate.schema import ORDER_ITEMS, PRODUCTS, Table
+from shelfgate.operators.joins import lookup
+from shelfgate.schema import ORDER_ITEMS, PRODUCTS, UPLOAD_FILES, Table
 from shelfgate.session import side_by_side
 from shelfgate.sources.batch_tables import BatchTable
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.uploads.records import export_files, missing_columns, picked_records, with_values
-from shelfgate.workspace import materialize, output_folder
+from shelfgate.workspace import discard, materialize, measured, output_folder
 
 _ORIGIN = ("file_id", "upload_id", "record_no")
 _LEDGER = "file_id bigint, upload_id bigint, missing_columns string, skipped boolean"
+# Bounds the ids that are broadcast. More new files than this are loaded in several batches.
+_FILES_PER_BATCH = 2_000_000
 
 
 def ingest_files(
@@ -36,39 +40,64 @@ def ingest_files(
     """
     spark, path = data.spark, f"{folder}/{table.name}"
     files = export_files(data, [table])
-
-    ledger = BatchTable(spark, f"{path}/files", _LEDGER)
-    new = files.join(ledger.read(), "file_id", "left_anti") if ledger.batches else files
-    noted = new.withColumn("missing_columns", missing_columns([table]))
-    skipped = F.lit(enforce_rules) & (F.col("missing_columns") != "")
-    ledger.add(noted.withColumn("skipped", skipped), f"load-{len(ledger.batches)}")
-
-    breaks_rules = F.lit(enforce_rules) & any_of(row_faults(table).values())
-    outcome = F.when(F.col("malformed"), "malformed").when(breaks_rules, "rejected")
-
-    def records_of(batch: str) -> DataFrame:
-        claimed = ledger.read_batches(batch).where(~F.col("skipped"))
-        to_load = files.join(claimed, "file_id", "left_semi")
-        names = list(table.columns)
-        records = with_values(picked_records(to_load, F.lit(names)), table, names)
-        return records.select(*_ORIGIN, *table.columns, outcome.alias("outcome"), "fields")
+    claims = BatchTable(spark, f"{path}/claims", "file_id bigint")
+    _claim_new_files(data.raw(UPLOAD_FILES).where(F.col("file_name") == table.file_name), claims)
 
     typed = ", ".join([*(f"{name} bigint" for name in _ORIGIN), table.typed_ddl])
+    ledger = BatchTable(spark, f"{path}/files", _LEDGER)
     loaded = BatchTable(spark, f"{path}/loaded", typed)
     refused = BatchTable(
         spark, f"{path}/quarantine", f"{typed}, outcome string, fields array<string>"
     )
-    for batch in ledger.batches:
-        if batch not in loaded.batches or batch not in refused.batches:
-            records = materialize(records_of(batch))
-            writes = [
-                partial(loaded.add, records.where(F.isnull("outcome")), batch),
-                partial(refused.add, records.where(F.isnotnull("outcome")), batch),
-            ]
-            side_by_side(spark, writes)
+    taken = (F.col("record_no") > 0) & ~F.col("skipped")
+    outputs = {
+        ledger: F.col("record_no") == 0,
+        loaded: taken & F.isnull("outcome"),
+        refused: taken & F.isnotnull("outcome"),
+    }
+    for batch in claims.batches:
+        if any(batch not in output.batches for output in outputs):
+            claimed = _claimed_files(files, claims.read_batches(batch))
+            rows = materialize(_judged_records(claimed, table, enforce_rules))
+            side_by_side(spark, (partial(t.add, rows.where(outputs[t]), batch) for t in outputs))
+            discard(rows)
     return loaded.read(), refused.read()
 
 
+def _claim_new_files(files: DataFrame, claims: BatchTable) -> None:
+    """Add the unclaimed ids, in ascending order, as batches of at most `_FILES_PER_BATCH`."""
+    new = files.select("file_id")
+    if claims.batches:
+        new = measured(lookup(new, claims.read(), "file_id", "left_anti"))
+    rest = new
+    for _ in range(0, new.count(), _FILES_PER_BATCH):
+        batch = f"load-{len(claims.batches)}"
+        claims.add(rest.orderBy("file_id").limit(_FILES_PER_BATCH), batch)
+        last = claims.read_batches(batch).select(F.max("file_id"))
+        rest = new.where(F.col("file_id") > last.scalar())
+
+
+def _claimed_files(files: DataFrame, claim: DataFrame) -> DataFrame:
+    """Filter the files where they are read. The range of ids lets Parquet skip most others."""
+    lowest, highest = claim.agg(F.min("file_id"), F.max("file_id")).first()
+    nearby = files.where(F.col("file_id").between(lowest, highest))
+    return nearby.join(F.broadcast(claim), "file_id", "left_semi")
+
+
+def _judged_records(files: DataFrame, table: Table, enforce_rules: bool) -> DataFrame:
+    """Give each record with its `outcome`, null if it is sound, and each file as its record 0."""
+    names = list(table.columns)
+    noted = files.withColumn("missing_columns", missing_columns([table]))
+    records = with_values(picked_records(noted, F.lit(names), with_headers=True), table, names)
+    breaks_rules = F.lit(enforce_rules) & any_of(row_faults(table).values())
+    verdicts = {
+        "skipped": F.lit(enforce_rules) & (F.col("missing_columns") != ""),
+        "outcome": F.when(F.col("malformed"), "malformed").when(breaks_rules, "rejected"),
+    }
+    raw_fields = F.when(F.isnotnull("outcome"), F.col("fields"))
+    return records.withColumns(verdicts).withColumn("fields", raw_fields)
+
+
 def ingest_order_item_files(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:

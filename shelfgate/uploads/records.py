@@ -16,14 +16,15 @@ from shelfgate.sizes import is_small
 from shelfgate.sources.retail import RetailData
 
 _READERS = {Kind.ID: read_id, **NUMBER_READERS}
-# The records of a file longer than this many bytes are shared among tasks.
-_LONG_FILE = 1024 * 1024
 
 
-def export_files(data: RetailData, tables: Iterable[Table] = EXPORTS) -> DataFrame:
+def export_files(
+    data: RetailData, tables: Iterable[Table] = EXPORTS, with_arrival: bool = False
+) -> DataFrame:
     """Give the uploaded files that are named like the tables' exports, each with its `header`."""
     names = [table.file_name for table in tables]
-    files = data.raw(UPLOAD_FILES).where(F.col("file_name").isin(names)).drop("arrived_at")
+    files = data.raw(UPLOAD_FILES).where(F.col("file_name").isin(names))
+    files = files if with_arrival else files.drop("arrived_at")
     return compute_once(files, {"header": header_names(F.col("body"))})
 
 
@@ -43,19 +44,14 @@ def file_records(files: DataFrame, with_headers: bool = False) -> DataFrame:
     """Replace each file's body and header by a row per record: record_no, fields and malformed.
 
     Records count from 1. With `with_headers` every file, even an empty one, also has a row 0.
-    Finding where records end takes one task per file, but all further work can be shared out.
+    Bodies are read once and never shuffled: each is taken apart by the task that reads it.
     """
     kept = [name for name in files.columns if name not in ("body", "header")]
     records = F.posexplode_outer(split_records(F.col("body"))).alias("record_no", "record")
-
-    def exploded(rows: DataFrame) -> DataFrame:
-        sized = rows.withColumn("header_size", F.size("header"))
-        return sized.select(*kept, "header_size", records)
-
-    # A small table is read by one task, so it is shared out like one long file.
-    is_long = F.lit(is_small(files)) | (F.octet_length("body") > _LONG_FILE)
-    shared_out = exploded(files.where(is_long)).repartition("file_id", "record_no")
-    rows = exploded(files.where(~is_long)).union(shared_out)
+    rows = files.withColumn("header_size", F.size("header")).select(*kept, "header_size", records)
+    if is_small(files):
+        # A small table is read by one task, which would leave the other cores idle.
+        rows = rows.repartition("file_id", "record_no")
     if not with_headers:
         rows = rows.where(F.col("record_no") > 0)
     split = compute_once(rows, {"fields": split_fields(F.col("record"))})
