@@ -14,8 +14,8 @@ from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import BRANDS, CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Table
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.storage import replacing
-from shelfgate.workspace import output_folder, publish_table
+from shelfgate.storage import WorkFolder, replacing
+from shelfgate.workspace import output_folder, publish_part
 
 UNDATED = "undated"
 
@@ -36,13 +36,18 @@ def sales_fact_table(
     tables = [ORDER_ITEMS, ORDERS, PRODUCTS, BRANDS, CATEGORIES, STORES]
     facts = _facts(RetailData(spark, source, reads=tables))
     path = f"{output_folder(spark, output_dir)}/sales_facts.parquet"
-    for month in months:
-        rows = facts.where(F.col("order_month") == month).drop("order_month")
-        publish_table(rows.hint("rebalance"), f"{path}/order_month={month}")
-    if not months:
+    chosen = facts.where(F.col("order_month").isin(*months)) if months else facts
+    # Rebalancing gives each month few files, and splits a busy month among tasks.
+    writer = chosen.hint("rebalance", "order_month").write.partitionBy("order_month")
+    if months:
+        written = WorkFolder(spark, f"{path}/_staging")
+        writer.parquet(written.path)
+        for part in (f"order_month={month}" for month in set(months)):
+            publish_part(f"{written.path}/{part}", f"{path}/{part}", facts.drop("order_month"))
+        written.remove()
+    else:
         with replacing(spark, path) as staging:
-            # Rebalancing gives each month few files, and splits a busy month among tasks.
-            facts.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(staging)
+            writer.parquet(staging)
     return decimals_as_doubles(spark.read.schema(facts.schema).parquet(path).drop("order_month"))
 
 

@@ -11,7 +11,7 @@ from shelfgate.functions.measures import merged_sales_totals, ratio, total, tota
 from shelfgate.operators.acceptance import accepted_rows
 from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.joins import lookup
-from shelfgate.schema import ORDER_ITEMS, ORDERS, PRODUCTS, STOCKS, STORES
+from shelfgate.schema import ORDER_ITEMS, ORDERS, PRODUCTS, STOCKS, STORES, Table
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.workspace import measured
 
@@ -110,12 +110,12 @@ def store_stock_gaps(
     data = RetailData(spark, source, reads=[STOCKS, ORDER_ITEMS, ORDERS, STORES])
     stores = data.accepted(STORES).select("store_id")
 
-    def per_pair(rows: DataFrame) -> DataFrame:
-        in_stores = lookup(rows, stores, "store_id", "left_semi")
+    def per_pair(rows: DataFrame, origin: Table) -> DataFrame:
+        in_stores = lookup(rows, stores, "store_id", "left_semi", keys_like=data.raw(origin))
         return in_stores.groupBy(*_PAIR).agg(*totals("quantity"))
 
-    stock = per_pair(data.accepted(STOCKS))
-    sold = per_pair(_recent_lines(data, stock_date, days)).toDF(*_PAIR, "sold_quantity")
+    stock = per_pair(data.accepted(STOCKS), STOCKS)
+    sold = per_pair(_recent_lines(data, stock_date, days), ORDERS).toDF(*_PAIR, "sold_quantity")
     gap = F.when(F.isnull("quantity"), "not_carried").when(F.col("quantity") == 0, "sold_out")
     gaps = sold.join(stock, _PAIR, "left").select(*sold.columns, gap.alias("gap")).dropna()
 

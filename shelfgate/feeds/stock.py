@@ -22,7 +22,7 @@ from shelfgate.schema import CATEGORIES, PRODUCTS, STOCK_UPDATES, STOCKS
 from shelfgate.session import side_by_side
 from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.workspace import output_folder
+from shelfgate.workspace import discard, materialize, output_folder
 
 _LEVEL_COLUMNS = [*PAIR, "quantity", *DECIDING_ORDER]
 _LEVEL_DDL = (
@@ -48,7 +48,7 @@ def stock_table(data: RetailData, path: str) -> MergedTable:
 
     Dropped pairs stay in it with a null quantity, so that a late, older count cannot revive them.
     """
-    table = MergedTable(data.spark, path, _LEVEL_DDL, latest_levels)
+    table = MergedTable(data.spark, path, _LEVEL_DDL, latest_levels, key="product_id")
     if not table.has("opening"):
         table.merge(opening_levels(data), "opening", folded=True)
     return table
@@ -57,23 +57,23 @@ def stock_table(data: RetailData, path: str) -> MergedTable:
 def stock_upsert(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge the stock feed into the stored stock table, one batch per month of arrival.
 
-    Months that are unchanged since an earlier run are skipped. Gives the pairs that remain.
+    The feed is read once and staged by month, so each merge reads only its own. Months that are
+    unchanged since an earlier run are skipped. Gives the pairs that remain.
     """
     data, folder = RetailData(spark, source), output_folder(spark, output_dir)
-    updates = data.raw(STOCK_UPDATES)
-    table = stock_table(data, f"{folder}/stock")
-    by_month = updates.groupBy(F.substring(F.col("arrived_at").cast("string"), 1, 7))
-    for month, signature in sorted(by_month.agg(batch_signature()).collect()):
-        # A plain range on the column lets Parquet skip the other months.
-        start = F.lit(f"{month}-01").cast("timestamp_ntz")
-        end = start + F.expr("interval 1 month")
-        arrived = updates.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
+    of_arrival = F.substring(F.col("arrived_at").cast("string"), 1, 7)
+    updates = data.raw(STOCK_UPDATES).withColumn("month", of_arrival)
+    steps = partial(stock_table, data, f"{folder}/stock"), partial(materialize, updates, ["month"])
+    table, staged = side_by_side(spark, steps)
+    for month, signature in sorted(staged.groupBy("month").agg(batch_signature()).collect()):
+        arrived = staged.where(F.col("month") == month).drop("month")
         batch = f"{month}-{signature}"
         merges = [
             partial(table.merge, usable_stock_updates(arrived), batch),
             partial(quarantine_unusable, arrived, STOCK_UPDATES, folder, batch),
         ]
         side_by_side(spark, merges)
+    discard(staged)
     present = table.read().dropna(subset=["quantity"])
     return present.select(*PAIR, "quantity", F.col("update_id").alias("last_update_id"))
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from shelfgate.operators.joins import lookup
 from shelfgate.session import small_frame
+from shelfgate.sources.key_ranges import SMALL_PAGES, near_keys
 from shelfgate.storage import Location, unique_name
 
 _MARKER = "_COMMITTED"
@@ -23,11 +24,12 @@ _SNAPSHOT = "snapshot_"
 
 
 class BatchTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches, stored for looking up a `key` if given."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, key: str | None = None):
         self._spark = spark
         self._path = path
+        self._key = key
         self._schema = StructType.fromDDL(ddl)
         markers = Location(spark, f"{path}/batch=*/{_MARKER}").matches()
         folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
@@ -46,7 +48,11 @@ class BatchTable:
             return
         folder = f"{self._path}/batch={len(self._folders):09}.{unique_name()}.{batch}"
         declared = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        rows.select(*declared).write.parquet(folder)
+        rows = rows.select(*declared)
+        if self._key:
+            rows.sortWithinPartitions(self._key).write.options(**SMALL_PAGES).parquet(folder)
+        else:
+            rows.write.parquet(folder)
         Location(self._spark, f"{folder}/{_MARKER}").write_text("")
         self._folders[batch] = folder
 
@@ -64,7 +70,8 @@ class MergedTable:
     """A table whose batches are folded together by `fold`, such as latest-per-key or sum-per-key.
 
     A merge writes only its own batch, so it costs the same however large the table is. Every
-    `max_batches` merges a snapshot is written, which bounds what a reader has to fold.
+    `max_batches` merges a snapshot is written, which bounds what a reader has to fold. With a
+    `key`, `touched_by` reads little more than the rows that it gives.
     """
 
     def __init__(
@@ -74,8 +81,10 @@ class MergedTable:
         ddl: str,
         fold: Callable[[DataFrame], DataFrame],
         max_batches: int = 16,
+        key: str | None = None,
     ):
-        self._stored = BatchTable(spark, path, ddl)
+        self._stored = BatchTable(spark, path, ddl, key)
+        self._key = key
         self._fold = fold
         self._max_batches = max_batches
 
@@ -88,8 +97,7 @@ class MergedTable:
             raise ValueError(f"batch names starting with {_SNAPSHOT!r} are reserved")
         self._stored.add(rows if folded else self._fold(rows), batch)
         if len(self._live_batches()) > self._max_batches:
-            snapshot = self.read().sortWithinPartitions(1)
-            self._stored.add(snapshot, f"{_SNAPSHOT}{len(self._stored.batches)}")
+            self._stored.add(self.read(), f"{_SNAPSHOT}{len(self._stored.batches)}")
         return self._stored.read_batches(batch)
 
     def read(self) -> DataFrame:
@@ -97,16 +105,14 @@ class MergedTable:
         rows = self._stored.read_batches(*live)
         return self._fold(rows) if len(live) > 1 else rows
 
-    def touched_by(self, batch: str, key: str) -> DataFrame:
-        """Give the table's rows that share `key` with a row of the batch, folding only those."""
+    def touched_by(self, batch: str) -> DataFrame:
+        """Give the rows that share their key with a row of the batch, folding only those."""
         live = self._live_batches()
         if live == [batch]:
             return self.read()
-        touched = self._stored.read_batches(batch).select(key).distinct()
-        # Where keys grow with time, as order ids do, their range lets Parquet skip most old rows.
-        lowest, highest = touched.agg(F.min(key), F.max(key)).first()
-        nearby = self._stored.read_batches(*live).where(F.col(key).between(lowest, highest))
-        return self._fold(lookup(nearby, touched, key, "left_semi"))
+        touched = self._stored.read_batches(batch).select(self._key).distinct()
+        nearby = self._stored.read_batches(*live).where(near_keys(touched, self._key))
+        return self._fold(lookup(nearby, touched, self._key, "left_semi"))
 
     def _live_batches(self) -> list[str]:
         batches = self._stored.batches

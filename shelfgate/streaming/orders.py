@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import (
+    SALES_TOTALS_DDL,
     line_amount,
     merged_sales_totals,
     sales_measures,
@@ -24,9 +25,11 @@ from shelfgate.schema import ORDER_ITEMS, ORDERS
 from shelfgate.session import small_frame
 from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.csv_files import publish_csv
+from shelfgate.sources.key_ranges import stored_by_key, with_stored_match
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.storage import Location
 from shelfgate.streaming.runner import CATCH_UP, CurrentRows, Pace, live_folder, run_streams
+from shelfgate.workspace import measured, temporary_tables
 
 _CATEGORY_SALES_DDL = (
     "category_name string, total_quantity bigint, total_sales double, avg_discount double"
@@ -44,25 +47,28 @@ def stream_category_sales(
 ) -> DataFrame:
     """Publish the category sales report anew after each micro-batch of order lines.
 
-    The stream's state is one row of exact totals per product. It meets the catalogue only after
-    that, so lines are never shuffled and a best seller is one row like any other.
+    The catalogue is prepared once. Each micro-batch is summed per product, so a best seller is one
+    row like any other, looks up just those products, and adds to exact totals per category.
     """
     data, folder = RetailData(spark, source), live_folder(spark, output_dir)
     path = f"{folder}/{CATEGORY_SALES.name}"
     lines = accepted_rows(data.stream(ORDER_ITEMS, pace.source_options), ORDER_ITEMS)
+    catalogue = stored_by_key(data.catalogue("category_name"), "product_id")
 
-    def publish(per_product: DataFrame, batch_no: int) -> None:
-        # Computed first, so that the state is updated whatever the join then does with it.
-        per_product.persist().count()
-        try:
-            named = per_product.join(data.catalogue("category_name"), "product_id")
-            per_name = named.groupBy("category_name").agg(*merged_sales_totals())
-            publish_csv(per_name.select("category_name", *sales_measures()).orderBy(1), path)
-        finally:
-            per_product.unpersist()
-
-    writer = sales_per_product(lines).writeStream.outputMode("complete")
-    run_streams({"category_sales": writer.foreachBatch(publish)}, folder, pace)
+    def per_name(sold: DataFrame) -> DataFrame:
+        return sold.groupBy("category_name").agg(*merged_sales_totals())
+
+    ddl = f"category_name string, {SALES_TOTALS_DDL}"
+    category_totals = MergedTable(spark, f"{folder}/category_totals", ddl, per_name)
+
+    @temporary_tables()
+    def publish(arrived: DataFrame, batch_no: int) -> None:
+        sold = with_stored_match(sales_per_product(arrived), catalogue, "product_id")
+        category_totals.merge(sold, str(batch_no))
+        report = category_totals.read().select("category_name", *sales_measures())
+        publish_csv(report.orderBy(1), path)
+
+    run_streams({"category_totals": lines.writeStream.foreachBatch(publish)}, folder, pace)
     if not Location(spark, path).exists():
         return small_frame(spark, [], _CATEGORY_SALES_DDL)
     return read_report(spark, CATEGORY_SALES, folder, _CATEGORY_SALES_DDL)
@@ -132,12 +138,13 @@ def stream_order_totals(
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_ORDER_KEYS).agg(*totals(*_ORDER_MEASURES))
 
-    arrived = MergedTable(spark, f"{folder}/order_parts", _ORDER_TOTALS_DDL, summed)
+    arrived = MergedTable(spark, f"{folder}/order_parts", _ORDER_TOTALS_DDL, summed, key="order_id")
     order_totals = CurrentRows(spark, f"{folder}/order_totals", _ORDER_TOTALS_DDL, _ORDER_KEYS)
 
+    @temporary_tables()
     def join_touched(rows: DataFrame, batch_no: int) -> None:
         arrived.merge(rows, str(batch_no))
-        parts = arrived.touched_by(str(batch_no), "order_id")
+        parts = measured(arrived.touched_by(str(batch_no)))
         known_headers = parts.dropna(subset=["customer_id"]).select(*_ORDER_KEYS)
         line_totals = parts.where(F.isnull("customer_id")).select("order_id", *_ORDER_MEASURES)
         order_totals.replace(lookup(known_headers, line_totals, "order_id"), batch_no)

@@ -12,6 +12,7 @@ from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.reports.definitions import with_stock_per_store
 from shelfgate.schema import STOCK_UPDATES
 from shelfgate.sources.batch_tables import MergedTable
+from shelfgate.sources.key_ranges import stored_by_key, with_stored_match
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.streaming.runner import (
     CATCH_UP,
@@ -21,6 +22,7 @@ from shelfgate.streaming.runner import (
     on_changes,
     run_streams,
 )
+from shelfgate.workspace import temporary_tables
 
 _BEFORE_FIRST_BATCH = -1
 _PRODUCT_STOCKS_DDL = (
@@ -40,24 +42,26 @@ def stream_product_stocks(
     """Keep the product stock report current from the feed, starting from the exported stock.
 
     Each micro-batch is merged into the stored stock table, and only the products that it names are
-    worked out again. A product that no store carries any more leaves the report.
+    read back and worked out again. A product that no store carries any more leaves the report.
     """
     data, folder = RetailData(spark, source), live_folder(spark, output_dir)
     stock = stock_table(data, f"{folder}/stock")
+    catalogue = stored_by_key(data.catalogue(), "product_id")
     report = CurrentRows(
         spark, f"{folder}/product_stocks", _PRODUCT_STOCKS_DDL, ["product_id"], "store_coverage > 0"
     )
 
+    @temporary_tables()
     def refresh(levels: DataFrame, batch_no: int) -> None:
         per_product = levels.groupBy("product_id").agg(
             total("quantity").alias("total_quantity"), F.count("quantity").alias("store_coverage")
         )
-        catalogued = per_product.join(data.catalogue(), "product_id")
+        catalogued = with_stored_match(per_product, catalogue, "product_id")
         report.replace(with_stock_per_store(catalogued), batch_no)
 
     def apply(updates: DataFrame, batch_no: int) -> None:
         stock.merge(updates, str(batch_no))
-        refresh(stock.touched_by(str(batch_no), "product_id"), batch_no)
+        refresh(stock.touched_by(str(batch_no)), batch_no)
 
     if not report.has(str(_BEFORE_FIRST_BATCH)):
         refresh(stock.read(), _BEFORE_FIRST_BATCH)
