@@ -1,4 +1,4 @@
-"""Who buys: their value, whether they come back, and which ids are the same person."""
+"""Who buys: their value, and whether they come back."""
 
 from __future__ import annotations
 
@@ -6,14 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import MONEY, ratio, totals
-from shelfgate.functions.text import clean_email
 from shelfgate.operators.frames import decimals_as_doubles
-from shelfgate.operators.graphs import connected_groups
-from shelfgate.operators.joins import lookup
 from shelfgate.operators.sequences import in_order, key_total, total_before
-from shelfgate.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
+from shelfgate.schema import ORDER_ITEMS, ORDERS
 from shelfgate.sources.retail import RetailData, Source
-from shelfgate.workspace import materialize, measured
+from shelfgate.workspace import materialize
 
 _SCORES = 5
 
@@ -79,34 +76,3 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return cohorts.withColumns({"cohort_size": size, "retention": ratio("active_customers", size)})
-
-
-def customer_identity_groups(
-    spark: SparkSession, source: Source, placeholder_above: int = 20
-) -> DataFrame:
-    """Group the customer ids that shared emails or phones link, through chains of any length.
-
-    A contact that more than `placeholder_above` ids hold is a placeholder and links nobody. A group
-    is named after its smallest id.
-    """
-    columns = ("customer_id", "email", "phone")
-    customers = RetailData(spark, source).raw(CUSTOMERS, columns).dropna(subset=["customer_id"])
-    digits = F.regexp_replace("phone", "[^0-9]", "")
-    usable = F.array(
-        F.when(F.col("email").contains("@"), clean_email(F.col("email"))),
-        F.when(F.length(digits) >= 7, digits),
-    )
-    held = customers.select(F.col("customer_id").alias("node"), F.explode(usable).alias("contact"))
-    contacts = measured(held.dropna().distinct())
-    holders = contacts.groupBy("contact").agg(F.min("node").alias("other"), F.count("*").alias("n"))
-    shared = measured(holders.where(F.col("n").between(2, placeholder_above)))
-    # Linking each holder to the first one connects them all, without listing pairs.
-    linked = measured(connected_groups(lookup(contacts, shared, "contact")))
-
-    sized = lookup(linked, linked.groupBy("group").count(), "group")
-    ids = customers.select("customer_id").distinct()
-    return ids.join(sized, F.col("customer_id") == F.col("node"), "left").select(
-        "customer_id",
-        F.coalesce("group", "customer_id").alias("group_id"),
-        F.coalesce("count", F.lit(1)).alias("group_size"),
-    )

@@ -19,6 +19,12 @@ def with_shipping_days(orders: DataFrame) -> DataFrame:
     return orders.withColumns(days)
 
 
+def live_orders(data: RetailData) -> DataFrame:
+    """Give the dated orders that are not cancelled, `with_shipping_days`."""
+    orders = data.dated_orders(cancelled=clean_code(F.col("order_status")) == "CANCELLED")
+    return with_shipping_days(orders.where(~F.col("cancelled")))
+
+
 def shipping_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Measure per store and month the days from order to shipping, and the orders shipped late.
 
@@ -67,9 +73,7 @@ def open_order_backlog(
     Cancelled orders are left out. An order adds one when a period starts and takes it back when the
     period ends, so an order that stays open for years costs no more than any other.
     """
-    cancelled = clean_code(F.col("order_status")) == "CANCELLED"
-    orders = RetailData(spark, source).dated_orders(cancelled=cancelled)
-    live = with_shipping_days(orders.where(~F.col("cancelled")))
+    live = live_orders(RetailData(spark, source))
     ordered, shipped = F.col("order_day"), F.col("shipped_day")
     due = F.when(F.isnotnull("required_day"), F.greatest(ordered, F.date_add("required_day", 1)))
 

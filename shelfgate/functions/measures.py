@@ -53,6 +53,20 @@ def rounded_mean(summed: str, count: str) -> Column:
     return F.bround(F.try_divide(F.col(summed).cast("decimal(24,4)"), F.col(count)), 2)
 
 
+def rounded_share(amount: Column, parts: Column, whole: Column) -> Column:
+    """Take `parts` in `whole` of an amount with four places, rounded half to even to two.
+
+    The division is done on integers, where a tie is a tie however large the numbers are.
+    """
+    integer = "decimal(38,0)"
+    scaled = ((amount.cast("decimal(30,4)") * 10_000).cast(integer) * parts).cast(integer)
+    divisor = (whole * 100).cast(integer)
+    rest = F.pmod(scaled, divisor)
+    cents = ((scaled - rest) / divisor).cast("decimal(28,0)")
+    goes_up = 2 * rest + F.pmod(cents, F.lit(2)) > divisor
+    return ((cents + goes_up.cast("int")) / 100).cast(MONEY)
+
+
 def sales_totals() -> list[Column]:
     """Aggregate order lines, their numbers already read, into sales totals."""
     return [

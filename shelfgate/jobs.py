@@ -1,12 +1,10 @@
 """Every job in one place. Each takes a Spark session and a source, and returns a DataFrame."""
 
+from shelfgate.analytics.allocation import open_order_allocation
 from shelfgate.analytics.baskets import frequent_product_sets, products_bought_together
+from shelfgate.analytics.bridge import category_sales_bridge
 from shelfgate.analytics.cube import brand_category_sales_cube
-from shelfgate.analytics.customers import (
-    customer_cohort_retention,
-    customer_identity_groups,
-    customer_rfm,
-)
+from shelfgate.analytics.customers import customer_cohort_retention, customer_rfm
 from shelfgate.analytics.estimates import (
     approx_best_sellers,
     approx_category_reach,
@@ -14,6 +12,7 @@ from shelfgate.analytics.estimates import (
     approx_order_value_quantiles,
 )
 from shelfgate.analytics.fact_table import sales_fact_table
+from shelfgate.analytics.identity import customer_identity_groups, merge_duplicate_customers
 from shelfgate.analytics.inventory import (
     product_stock_cover,
     stock_valuation,
@@ -70,6 +69,7 @@ from shelfgate.quality.cleaning import (
     clean_stores,
 )
 from shelfgate.quality.diagnosis import name_collisions, order_date_audit, unreadable_value_shapes
+from shelfgate.quality.drift import order_line_drift
 from shelfgate.quality.export import customers_csv_round_trip
 from shelfgate.quality.profiling import cleaning_impact, column_profile
 from shelfgate.quality.quarantine import order_item_rejects, quarantine_bad_rows
@@ -97,6 +97,7 @@ from shelfgate.streaming.orders import (
 )
 from shelfgate.streaming.stock import stream_product_stocks, stream_stock_activity
 from shelfgate.streaming.uploads import stream_upload_arrivals
+from shelfgate.uploads.cleaning import clean_upload_files, upload_cleaning_checks
 from shelfgate.uploads.gating import upload_category_sales, upload_gate_status
 from shelfgate.uploads.ingestion import ingest_order_item_files, ingest_product_files
 from shelfgate.uploads.inspection import upload_header_check, upload_schema_drift
@@ -109,6 +110,7 @@ __all__ = [
     "brand_category_sales_cube",
     "category_demand_forecast",
     "category_sales_analysis",
+    "category_sales_bridge",
     "category_stocks_analysis",
     "clean_all_tables",
     "clean_and_publish_reports",
@@ -121,6 +123,7 @@ __all__ = [
     "clean_staffs",
     "clean_stocks",
     "clean_stores",
+    "clean_upload_files",
     "cleaning_impact",
     "column_profile",
     "customer_cohort_retention",
@@ -140,13 +143,16 @@ __all__ = [
     "line_price_audit",
     "line_price_outliers",
     "manager_team_sales",
+    "merge_duplicate_customers",
     "merge_sales_delivery",
     "monthly_category_sales",
     "monthly_line_quality",
     "name_collisions",
+    "open_order_allocation",
     "open_order_backlog",
     "order_date_audit",
     "order_item_rejects",
+    "order_line_drift",
     "product_abc_classes",
     "product_category_suggestions",
     "product_price_history",
@@ -180,6 +186,7 @@ __all__ = [
     "top_products_by_category",
     "unreadable_value_shapes",
     "upload_category_sales",
+    "upload_cleaning_checks",
     "upload_gate_status",
     "upload_header_check",
     "upload_schema_drift",

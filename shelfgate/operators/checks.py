@@ -26,14 +26,14 @@ def lacks_at_sign(column: str) -> Column:
     return ~F.col(column).contains("@")
 
 
-def outside(allowed: Range) -> Column:
-    """Tell whether a number breaks its range; null for a null, which breaks none."""
+def outside(allowed: Range, value: Column | None = None) -> Column:
+    """Tell whether the range's column, or else `value`, breaks it; null for a null."""
     limits = {
         operator.le: allowed.above,
         operator.lt: allowed.at_least,
         operator.gt: allowed.at_most,
     }
-    value = F.col(allowed.column)
+    value = F.col(allowed.column) if value is None else value
     return any_of(breaks(value, limit) for breaks, limit in limits.items() if limit is not None)
 
 

@@ -7,7 +7,7 @@ import pytest
 from shelfgate import jobs
 from shelfgate.schema import EXPORTS
 from shelfgate.sources.batch_tables import BatchTable
-from shelfgate.uploads import records
+from shelfgate.uploads import ingestion
 from tests.comparison import bag
 from tests.sample_tables import csv_rows, csv_text, frames, sound_tables
 from tests.test_reports import WORKED_BY_HAND
@@ -66,10 +66,56 @@ def test_the_next_load_finishes_one_that_was_cut_short(spark, tmp_path, monkeypa
     assert bag(resumed) == bag(jobs.ingest_order_item_files(spark, source))
 
 
-def test_long_files_are_read_like_short_ones(spark, spark_at_scale, odd_dir, monkeypatch):
-    monkeypatch.setattr(records, "_LONG_FILE", 160)
-    shared_out = jobs.ingest_product_files(spark_at_scale, odd_dir)
-    assert bag(shared_out) == bag(jobs.ingest_product_files(spark, odd_dir))
+def test_more_files_than_one_batch_takes_are_all_loaded(spark, odd_dir, tmp_path, monkeypatch):
+    at_once = bag(jobs.ingest_product_files(spark, odd_dir))
+    monkeypatch.setattr(ingestion, "_FILES_PER_BATCH", 25)
+    assert bag(jobs.ingest_product_files(spark, odd_dir, tmp_path)) == at_once
+    assert len(list(tmp_path.glob("products/claims/batch=*"))) == 3
+
+
+def test_cleaning_checks_give_the_first_reason(spark):
+    person = "first_name,last_name,email"
+    cases = [
+        ("brands.csv", "\n", 0, "no_header", None),
+        ("brands.csv", "brand_id\n1,x\n", 1, "malformed", None),
+        ("stores.csv", "store_id,store_name\n1,\n", 1, "missing_column", None),
+        (
+            *("stocks.csv", "shelf,quantity,store_id,quantity\n,1,x,y\n2,1\n"),
+            *(2, "null_value", "shelf,store_id,quantity"),
+        ),
+        ("brands.csv", "brand_id,brand_name,note\n7,a\n7.0,b\n", 2, "duplicate_id", None),
+        ("staffs.csv", f"staff_id,{person}\n1,a,b,X\n2,a,b, x\n", 2, "duplicate_email", None),
+        ("stocks.csv", "quantity\n-1\n", 1, "out_of_range", None),
+        ("customers.csv", f"customer_id,{person}\n", 0, "passed", None),
+    ]
+    source = uploads(spark, [(upload, *case[:2]) for upload, case in enumerate(cases)])
+    found = sorted(jobs.upload_cleaning_checks(spark, source).collect())
+    assert [row[3:] for row in found] == [case[2:] for case in cases]
+
+
+def test_cleaned_copies_keep_every_column_and_outlast_a_failing_delivery(spark, tmp_path):
+    def stored():
+        copies = spark.read.parquet(str(tmp_path / "cleaned_uploads/upload_files.parquet"))
+        return sorted(copies.select("upload_id", "body").collect())
+
+    header = "note,brand_name,brand_id,brand_name\n"
+    first = [
+        (1, "brands.csv", f'{header}" a,\r\nb", o\'neil,7.0,as is\r\n'),
+        (2, "stocks.csv", "quantity\n+2.0"),
+    ]
+    cells = jobs.clean_upload_files(spark, uploads(spark, first), tmp_path)
+    assert sorted(cells.drop("time_value").collect()) == [
+        (0, 1, 1, "note", " a,\r\nb", None),
+        (0, 1, 2, "brand_name", "O'Neil", None),
+        (0, 1, 3, "brand_id", "7.0", None),
+        (0, 1, 4, "brand_name", "as is", None),
+        (1, 1, 1, "quantity", None, 2),
+    ]
+    brands = (1, f'{header}" a,\r\nb",O\'Neil,7.0,as is\n')
+    assert stored() == [brands, (2, "quantity\n2\n")]
+    again = [(1, "brands.csv", "brand_id\n"), (2, "stocks.csv", "quantity\n5\n4")]
+    jobs.clean_upload_files(spark, uploads(spark, again), tmp_path)
+    assert stored() == [brands, (2, "quantity\n5\n4\n")]
 
 
 def test_each_dealer_gets_the_reports_that_their_own_files_allow(spark, tmp_path):
