@@ -112,7 +112,7 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pii_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """List every document's spans of personal data, with counts and a digest of the certain ones."""
+    """List every document's spans of personal data, and count and digest the certain ones."""
     texts = _texts(spark, folder)
     certain = F.filter("pii_spans", lambda span: span.certain)
 

@@ -63,11 +63,13 @@ def test_containment_in_a_collection(either_spark):
     texts = [known[0], f"{known[1]} {prose(9, 1_000)}", prose(10, 1_000), None]
     sketched = sketch_documents(documents(either_spark, texts))
     found = rows_by(fingerprints.containment_in(sketched, collection))
-    assert [found[key]["containment"] for key in range(4)] == [1, pytest.approx(0.5, abs=0.1), 0, None]
+    shares = [found[key]["containment"] for key in range(4)]
+    assert shares == [1, pytest.approx(0.5, abs=0.1), 0, None]
 
 
 def test_clashing_columns_empty_tables_and_no_python(spark):
-    sketched = sketch_documents(corpora.with_clashing_columns(documents(spark, [prose(5)]), "sketch"))
+    docs = corpora.with_clashing_columns(documents(spark, [prose(5)]), "sketch")
+    sketched = sketch_documents(docs)
     row = rows_by(sketched.withColumn("hex", fingerprints.as_hex(F.col("sketch"))))[0]
     assert row["hex"] == ",".join(f"{value:016x}" for value in row["sketch"])
     assert corpora.keeps_clashing_columns(row) and corpora.runs_no_python(sketched)

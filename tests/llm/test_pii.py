@@ -51,13 +51,14 @@ def model(spark):
 
 def test_certain_spans_match_the_plain_patterns(spark, model):
     draw = random.Random(0)
-    pieces = [*"a_@@..-+ 09(😀\n", "255", "256", "1.2.", "b.c", "0" * 12, "4111 1111 1111 1111", "+1 555"]
+    pieces = [*"a_@@..-+ 09(😀\n", "255", "256", "1.2.", "b.c", "0" * 12]
+    pieces += ["4111 1111 1111 1111", "+1 555"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "+000000000000@a.b"]
     texts += ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(3_000)]
     found = rows_by(find_pii(documents(spark, texts), model))
     for key, text in enumerate(texts):
-        spans = found[key]["pii_spans"]
-        assert [(s["kind"], s["start"], s["end"]) for s in spans if s["certain"]] == certain_by_hand(text)
+        spans = (span for span in found[key]["pii_spans"] if span["certain"])
+        assert [(s["kind"], s["start"], s["end"]) for s in spans] == certain_by_hand(text)
 
 
 def test_format_and_context_decide_about_candidates(spark, model):
@@ -106,7 +107,8 @@ def test_long_runs_and_many_spans_take_linear_time(spark, model):
     runs = ["a" * 500_000 + " @ 1", "1 " * 250_000, "7" * 500_000, "x@" + "a." * 250_000 + "a"]
     texts = [*runs, "é a@b.example " * 40_000]
     found = rows_by(redact_pii(documents(spark, texts), model))
-    assert [sum(s["certain"] for s in found[n]["pii_spans"]) for n in range(5)] == [0, 0, 0, 1, 40_000]
+    counts = [sum(span["certain"] for span in found[n]["pii_spans"]) for n in range(5)]
+    assert counts == [0, 0, 0, 1, 40_000]
     assert found[4]["text"] == "é [EMAIL] " * 40_000
 
 
@@ -120,4 +122,5 @@ def test_own_annotations_teach_the_model(spark):
 
 def test_without_examples_only_certain_spans_are_found(spark):
     blank = fit_pii(small_frame(spark, [], ANNOTATED))
-    assert redact_pii(documents(spark, ["a@b.c 202-555-0143"]), blank).first().text == "[EMAIL] 202-555-0143"
+    redacted = redact_pii(documents(spark, ["a@b.c 202-555-0143"]), blank)
+    assert redacted.first().text == "[EMAIL] 202-555-0143"

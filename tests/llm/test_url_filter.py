@@ -13,7 +13,10 @@ from tests.llm import corpora
 from tests.llm.corpora import rows_by
 
 RULES = [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")]
-TOPICS = {ALLOW: "news library science wiki recipes".split(), BLOCK: "casino xxx pills bets win".split()}
+TOPICS = {
+    ALLOW: "news library science wiki recipes".split(),
+    BLOCK: "casino xxx pills bets win".split(),
+}
 
 
 def pages(spark, urls):
@@ -47,7 +50,7 @@ def test_the_longest_fitting_rule_wins(spark):
 
 
 def test_scores_match_smoothing_by_hand(either_spark):
-    known = {ALLOW: made_up_urls(ALLOW, "good.test", 30), BLOCK: made_up_urls(BLOCK, "bad.test", 20)}
+    known = {rule.verdict: made_up_urls(*rule[:2], count) for rule, count in zip(RULES, (30, 20))}
     urls = [*known[ALLOW], *known[BLOCK] * 2, None, "", "http://ü.example/" + "中" * 50_000]
 
     def grams(url):
@@ -82,7 +85,8 @@ def test_urls_without_a_rule_are_judged_by_their_likeness(spark):
     judged = judge_urls(corpora.with_clashing_columns(pages(spark, expected), "verdict"), RULES)
     found = rows_by(judged, "url")
     assert {url: row["verdict"] for url, row in found.items()} == expected
-    assert all(map(corpora.keeps_clashing_columns, found.values())) and corpora.runs_no_python(judged)
+    assert all(map(corpora.keeps_clashing_columns, found.values()))
+    assert corpora.runs_no_python(judged)
 
 
 def test_with_nothing_to_learn_from_everything_is_allowed(spark):

@@ -80,8 +80,8 @@ def test_archives_are_plain_gzip_and_revisits_name_their_response(archives):
     assert content.count(SHARED.encode()) == 2 and b"%0D%0AWARC-Type: revisit" in content
     (rows,) = read_directly(archives, headers="Page-Id")
     (original,) = {row["record_id"] for row in rows if row["page_id"] == "3"}
-    revisits = [(row["refers_to"], row["payload"]) for row in rows if row["record_type"] == "revisit"]
-    assert revisits == [(original, b"")] * 2
+    revisits = (row for row in rows if row["record_type"] == "revisit")
+    assert [(row["refers_to"], row["payload"]) for row in revisits] == [(original, b"")] * 2
 
 
 def test_splitting_an_archive_loses_and_repeats_nothing(archives):
@@ -97,7 +97,8 @@ def test_pushed_predicates_select_what_sparks_own_would(spark, archives):
         "AND target_uri LIKE 'http://b%' AND refers_to IS NULL AND length(target_uri) < 99"
     )
     pushed = read_warc(spark, str(archives), where, PAGE_HEADERS)
-    assert "EqualTo(page_id" in pushed._jdf.queryExecution().executedPlan().collectLeaves().head().scan().getMetaData().toString()
+    scan = pushed._jdf.queryExecution().executedPlan().collectLeaves().head().scan()
+    assert "EqualTo(page_id" in scan.getMetaData().toString()
     everything = read_warc(spark, str(archives), headers=PAGE_HEADERS).select("page_id")
     assert list(bag(pushed.select("page_id"))) == [("7",)]
     # Uses of one frame must not see each other's predicates.
@@ -107,7 +108,8 @@ def test_pushed_predicates_select_what_sparks_own_would(spark, archives):
 
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     def member(kind):
-        return warc_format.gzip_member(warc_format.serialized([("WARC-Type", kind)], NOISE.encode()), 1)
+        record = warc_format.serialized([("WARC-Type", kind)], NOISE.encode())
+        return warc_format.gzip_member(record, level=1)
 
     damaged, sound = member("request")[:-9_000] + b"\xff" * 9_000, member("response")
     (tmp_path / "a.warc.gz").write_bytes(damaged + sound)
