@@ -46,13 +46,14 @@ _TOP_GAIN, _EVIDENCE_STEP = 16, 0.01
 # Recoded text has neither byte. The run makes every window compressible: zstandard would otherwise
 # store it as it is, and a small gain would not show.
 _FILLER, _RUN = b"\xff", b"\xfe" * 32
-# These settings leave literals uncoded, so that a length depends on the matches alone.
+# Searching hash chains finds every match, where the fastest strategy would lose some by chance.
 _SETTINGS = {
-    "strategy": zstandard.STRATEGY_FAST,
-    "target_length": 1,
+    "strategy": zstandard.STRATEGY_GREEDY,
     "min_match": 6,
-    "window_log": 20,
+    "search_log": 4,
+    "chain_log": 16,
     "hash_log": 18,
+    "window_log": 20,
 }
 
 
@@ -110,8 +111,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `toxicity`, from 0 to 1, and `is_toxic`, true from one half on.
 
-    A text is judged as a whole and by its most toxic run of windows, so a toxic passage counts
-    however long the rest is. A text without words, or null, is never toxic.
+    A text is judged as a whole and by its most toxic run of windows, so a toxic passage is not
+    diluted by a long text around it. A text without words, or null, is never toxic.
     """
 
     def verdict(score: Column) -> Column:
@@ -194,7 +195,7 @@ def _gain_weights(labelled: DataFrame) -> tuple[float, ...]:
 def _evidence(gains: Column, weights: tuple[float, ...]) -> Column:
     """Sum the weights of all windows or, if that gives more, of the best run of them.
 
-    A run pays for the number of runs that it was chosen from. Large sums are put on a log scale.
+    A run pays for the number of places where it could have begun. Large sums go on a log scale.
     """
 
     def extend(state: Column, gain: Column) -> Column:
@@ -204,7 +205,7 @@ def _evidence(gains: Column, weights: tuple[float, ...]) -> Column:
         return record(run=run, best=best, total=total, windows=state.windows + 1)
 
     def conclude(state: Column) -> Column:
-        return F.asinh(F.greatest(state.total, state.best - 2 * F.log1p(state.windows)))
+        return F.asinh(F.greatest(state.total, state.best - F.log1p(state.windows)))
 
     start = record(**dict.fromkeys(["run", "best", "total", "windows"], F.lit(0.0)))
     return F.aggregate(gains, start, extend, conclude)
