@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfgate.llm.columns import record, whole_text, with_fields
 
-_PASSAGES, _PASSAGE_CHARS = 500, 60
+_PASSAGE_CHARS = 60
 # In a shape, each of these marks stands for one random character.
 _ALPHABETS = {
     "#": digits,
@@ -100,15 +100,17 @@ _HARMLESS_LEAD_INS = (
 )
 
 
-def planted_examples(docs: DataFrame, examples: int = 8_000, text: str = "text") -> DataFrame:
+def planted_examples(
+    docs: DataFrame, examples: int = 8_000, sample_rows: int = 500, text: str = "text"
+) -> DataFrame:
     """Make `examples` rows of `text` and its true `spans`, for `fit_pii`.
 
-    The surrounding words come from `_PASSAGES` documents chosen by hash, less anything that could
-    be real personal data.
+    The surrounding words come from at most `sample_rows` documents chosen by hash, less anything
+    that could be real personal data.
     """
     whole = whole_text(text)
     passage = F.substring(whole, (F.length(whole) / 2).cast("int"), _PASSAGE_CHARS).alias("passage")
-    drawn = docs.select(passage).orderBy(F.xxhash64("passage")).limit(_PASSAGES)
+    drawn = docs.select(passage).orderBy(F.xxhash64("passage")).limit(sample_rows)
     plain = drawn.select(F.regexp_replace("passage", r"[^\p{L}.,]+", " "))
     passages = _literal(sorted(row[0] for row in plain.collect()) or [""], "array<string>")
     recipes = _literal(_recipes(), "array<array<string>>")

@@ -5,10 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ Kernel = Callable[[pa.Array], pa.Array]
 # A kernel's working memory is a small multiple of this, or of one value that is larger.
 _SLICE_SIZE = 2 * 1024 * 1024
 _shipping = Lock()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def kernel_column(spark: SparkSession, kernel: Kernel, values: Column, result_type: str) -> Column:
@@ -50,22 +51,18 @@ def offsets_of(sizes) -> np.ndarray:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send shelfgate to the Python workers, so that it need not be installed on the executors."""
+    """Send shelfgate to the Python workers, so that it need not be installed on the executors.
+
+    If it was itself loaded from an archive, spark-submit has already sent that along.
+    """
+    package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:
-        if not (shipped := _shipped(spark.sparkContext)):
-            package, archive = Path(__file__).parents[1], io.BytesIO()
-            if not package.is_dir():
-                # Loaded from an archive, which spark-submit has already sent along.
-                return
-            with zipfile.ZipFile(archive, "w") as zipped:
-                for file in package.rglob("*.py"):
-                    zipped.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-            location = Location(spark, f"{scratch_folder(spark)}/shelfgate-workers.zip")
-            location.write_bytes(archive.getvalue())
-            spark.sparkContext.addPyFile(location.uri())
-            shipped.append(location)
-
-
-@cache
-def _shipped(context: SparkContext) -> list[Location]:
-    return []
+        if context in _shipped_to or not package.is_dir():
+            return
+        with zipfile.ZipFile(archive := io.BytesIO(), "w") as zipped:
+            for file in package.rglob("*.py"):
+                zipped.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        location = Location(spark, f"{scratch_folder(spark)}-shelfgate.zip")
+        location.write_bytes(archive.getvalue())
+        context.addPyFile(location.uri())
+        _shipped_to.add(context)
