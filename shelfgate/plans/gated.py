@@ -109,7 +109,7 @@ def resume_run(spark: SparkSession, source: Source, output_dir: str, run_id: str
     run = GatedRun(spark, source, output_dir, run_id)
     if not run.log.outcomes:
         raise FileNotFoundError(f"no run {run_id} in {output_dir}")
-    return _statuses(spark, run.run().log.outcomes)
+    return _statuses(spark, run.run(resume=True).log.outcomes)
 
 
 def weekly_category_analysis(
