@@ -16,9 +16,8 @@ Result = TypeVar("Result")
 
 # How many times the broadcast threshold a table may take once its files are decoded.
 _MOST_EXPANSION = 8
-_SCAN_STEPS = set(
-    "Relation LocalRelation LogicalRDD Range Project Filter Generate Union Sample".split()
-)
+_SOURCES = {"Relation", "RelationV2", "HiveTableRelation", "LocalRelation", "LogicalRDD", "Range"}
+_SCAN_STEPS = {*_SOURCES, "Project", "Filter", "Generate", "Union", "Sample"}
 _MOST_REMEMBERED = 4_096
 _remembered: dict[Hashable, object] = {}
 

@@ -34,7 +34,6 @@ _PUBLISHED = {
 class _Outline(NamedTuple):
     """What one pass finds out about files, without splitting their ordinary records."""
 
-    header: list[str]
     file_with_other_header: str | None = None
     records_like_header: int = 0
     has_malformed: bool = False
@@ -51,14 +50,15 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = file_lines(spark, path)
     records = _without_endings(lines)
-    outline = _outline(records, records.where(F.col("block") == 0))
-    if outline.has_open_quotes or not outline.header:
+    names = _first_fields(records.where(F.col("block") == 0), unless_open=True)
+    if not names or (outline := _outline(records, names)).has_open_quotes:
         records = _without_endings(joined_lines(lines))
-        outline = _outline(records, records.orderBy("place"))
+        names = names or _first_fields(records.orderBy("place"))
+        outline = _outline(records, names) if names else _Outline()
     if other := outline.file_with_other_header:
         raise ValueError(f"the header of {other} differs from that of other files in {path}")
 
-    header, size = _listed(outline.header), len(outline.header)
+    header, size = _listed(names), len(names)
     rows = compute_once(records.select("text"), {"fields": split_fields(F.col("text"))})
     # Headers are dropped by their content, so records that read the same have to be put back.
     rows = rows.where(F.col("fields") != header)
@@ -70,7 +70,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         rows = rows.select(F.when(~fits, F.col("text")), F.when(fits, F.col("fields")))
         rows, malformed = rows.toDF(MALFORMED, "fields"), [MALFORMED]
     values = (null_if_token(F.get("fields", place)) for place in range(size))
-    names = distinct_names((name or "unnamed" for name in outline.header), [MALFORMED], key=str)
+    names = distinct_names((name or "unnamed" for name in names), [MALFORMED], key=str)
     return rows.select(*values, *malformed).toDF(*names, *malformed)
 
 
@@ -80,22 +80,31 @@ def _without_endings(lines: DataFrame) -> DataFrame:
     return lines.where(~text.isin("", "\r")).withColumn("text", bare)
 
 
-def _outline(records: DataFrame, header_first: DataFrame) -> _Outline:
+def _first_fields(records: DataFrame, unless_open: bool = False) -> list[str]:
+    text = F.col("text")
+    first = records.limit(1).select(split_fields(text), ends_in_quotes(text)).first()
+    return [] if first is None or (unless_open and first[1]) else first[0]
+
+
+def _outline(records: DataFrame, header: list[str]) -> _Outline:
     text, fields = F.col("text"), split_fields(F.col("text"))
-    if (first := header_first.limit(1).select(fields).first()) is None:
-        return _Outline([])
-    header = first[0]
     like_header = text.contains(header[0].partition('"')[0]) & (fields == _listed(header))
     too_long = text.rlike(f"^(?:[^,]*+,){{{len(header)}}}+") & (F.size(fields) > len(header))
-    files = records.groupBy("file").agg(
-        F.min(F.struct("block", "place", "text"))["text"].alias("text"),
-        (F.count_if(like_header) - 1).alias("copies"),
+
+    def starts_with_header(position: Column) -> Column:
+        return F.min(position).eqNullSafe(F.min(F.when(F.col("like_header"), position)))
+
+    block = F.col("block")
+    headed = starts_with_header(block) & starts_with_header(F.when(block == 0, F.col("place")))
+    per_file = compute_once(records, {"like_header": like_header}).groupBy("file")
+    files = per_file.agg(
+        F.when(~headed, F.col("file")).alias("other"),
+        (F.count_if("like_header") - 1).alias("copies"),
         F.bool_or(too_long).alias("malformed"),
         F.bool_or(ends_in_quotes(text)).alias("open"),
     )
-    other = F.min(F.when(fields != _listed(header), F.col("file")))
-    found = files.agg(other, F.sum("copies"), F.bool_or("malformed"), F.bool_or("open"))
-    return _Outline(header, *found.first())
+    found = files.agg(F.min("other"), F.sum("copies"), F.bool_or("malformed"), F.bool_or("open"))
+    return _Outline(*found.first())
 
 
 def _listed(names: list[str]) -> Column:
