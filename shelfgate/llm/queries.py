@@ -28,6 +28,21 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+# What `warc_round_trip` must find, as DuckDB SQL that needs no archive.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha256(coalesce(html, '')) AS payload_digest,
+        min(page_id) OVER (PARTITION BY html) AS first_id
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+    if(payload_bytes >= 100 AND page_id IS DISTINCT FROM first_id, 'revisit', 'response')
+        AS record_type,
+    if(record_type = 'revisit', first_id, NULL) AS refers_to
+FROM payloads
+"""
+
 
 def corpus_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """Train the toxicity model on the labelled documents that are not held out."""

@@ -8,16 +8,17 @@ import hashlib
 import random
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
 from shelfgate.llm import warc_format
-from shelfgate.llm.queries import warc_round_trip
+from shelfgate.llm.queries import ARCHIVED_PAGES_SQL, warc_round_trip
 from shelfgate.llm.warc import PAGE_HEADERS, page_records, read_warc, write_warc
 from shelfgate.llm.warc_source import WarcSource
 from shelfgate.session import small_frame
-from tests.comparison import bag
+from tests.comparison import assert_same_rows, bag
 from tests.llm import corpora
 
 PAGES = "page_id bigint, url string, html string"
@@ -70,6 +71,16 @@ def test_round_trip_stores_equal_payloads_once(either_spark, tmp_path):
     assert bag(warc_round_trip(either_spark, str(tmp_path))) == expected
 
 
+def test_round_trip_matches_its_statement_when_one_payload_is_hot(spark_at_scale, tmp_path):
+    rows = [(key, f"http://a.example/{key}", SHARED * (key % 3 and key % 50)) for key in range(999)]
+    rows += [(key, None, SHARED) for key in range(-2_000, 0)]
+    small_frame(spark_at_scale, rows + ROWS, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
+        expected = connection.sql(ARCHIVED_PAGES_SQL).to_arrow_table()
+    assert_same_rows(warc_round_trip(spark_at_scale, str(tmp_path)).toArrow(), expected)
+
+
 def test_an_empty_table_makes_an_empty_folder(spark, tmp_path):
     write_warc(page_records(small_frame(spark, [], PAGES)), f"{tmp_path}/crawl")
     assert read_warc(spark, f"{tmp_path}/crawl").collect() == []
