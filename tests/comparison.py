@@ -14,11 +14,9 @@ TABLES = (*EXPORTS, STOCK_UPDATES, PRODUCT_UPDATES, UPLOAD_FILES)
 def sql_result(statement, folder):
     """Run a statement over the Parquet tables in a folder, giving an Arrow table."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(folder, f"{table.name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table.name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
