@@ -6,14 +6,15 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgate.sizes import is_small
 from shelfgate.storage import Location, WorkFolder, replacing, unique_name
 
+_scratch_roots: dict[tuple[SparkContext, str], str] = {}
 _folders: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
 _temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
 
@@ -37,14 +38,17 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{shared_folder(spark)}/shelfgate-trial-{unique_name()}/output"
 
 
-@cache
-def _scratch_root(spark: SparkSession, shared: str) -> str:
-    return Location(spark, shared).new_temporary_child("shelfgate-scratch")
+def _scratch_root(spark: SparkSession) -> str:
+    """Give the application's one folder; a stream has a new session for every micro-batch."""
+    key = spark.sparkContext, (shared := shared_folder(spark))
+    if key not in _scratch_roots:
+        _scratch_roots[key] = Location(spark, shared).new_temporary_child("shelfgate-scratch")
+    return _scratch_roots[key]
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder that lasts as long as the application."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{unique_name()}"
+    return f"{_scratch_root(spark)}/{unique_name()}"
 
 
 def materialize(rows: DataFrame, parted_by: Sequence[str] = (), **options: str) -> DataFrame:
@@ -54,7 +58,7 @@ def materialize(rows: DataFrame, parted_by: Sequence[str] = (), **options: str)
     and the folders of the values of `parted_by` that a reader does not ask for.
     """
     spark = rows.sparkSession
-    folder = WorkFolder(spark, _scratch_root(spark, shared_folder(spark)))
+    folder = WorkFolder(spark, _scratch_root(spark))
     rows.write.options(**options).parquet(folder.path, partitionBy=list(parted_by))
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[stored] = folder
