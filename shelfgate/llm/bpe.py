@@ -28,7 +28,10 @@ from shelfgate.llm.pretokenizer import Pretokenizer
 from shelfgate.llm.workers import kernel_column, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 300_000, 32
+# Merging in step takes time in the square of a word's length, so longer words are merged alone.
+_LONGEST_IN_STEP = 48
+# Marks the place of a token that has been merged into its left neighbour.
+_GONE = -1
 
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text") -> DataFrame:
@@ -110,10 +113,10 @@ class Codec:
         compatible = self.merges.compatible(tokens[inner], tokens[inner + 1])
         failed = np.unique(owners[inner[~compatible]])
 
-        exact = [self.merges.merged(word) for word in words.take(failed).to_numpy(False)]
+        exact = self.merges.merged(words.take(failed))
         choice = np.arange(len(words))
         choice[failed] = len(words) + np.arange(len(failed))
-        return pa.concat_arrays([proposed, pa.array(exact, proposed.type)]).take(choice)
+        return pa.concat_arrays([proposed, exact]).take(choice)
 
 
 class MergeTable:
@@ -128,9 +131,9 @@ class MergeTable:
         halves_made = np.maximum(self._rank[lefts], self._rank[rights])
         if (self._rank[results] != ranks).any() or (halves_made >= ranks).any():
             raise ValueError("every token must come from one merge, ranked after its halves'")
-        self._pairs, self._byte_ids = pd.Index(lefts << 32 | rights), byte_ids
+        self._pairs, self._results = pd.Index(lefts << 32 | rights), results
+        self._byte_ids = np.array(byte_ids, np.int32)
         self._by_pair = {(a, b): (rank, result) for rank, (a, b, result) in enumerate(merges)}
-        self._remembered: dict[bytes, list[int]] = {}
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Tell for pairs of reachable tokens whether BPE on their bytes gives just those two."""
@@ -156,8 +159,7 @@ class MergeTable:
         """
         holds, open_pairs = np.ones(len(left), bool), np.arange(len(left))
         while len(open_pairs):
-            across = self._pairs.get_indexer(left << 32 | right)
-            crossed = (across >= 0) & (across < until)
+            crossed = self._rank_of(left, right) < until
             holds[open_pairs[crossed]] = False
             going = ~crossed & (np.maximum(self._rank[left], self._rank[right]) >= 0)
             open_pairs, left, right = open_pairs[going], left[going], right[going]
@@ -168,19 +170,54 @@ class MergeTable:
             right = np.where(undo_left, right, self._left[right])
         return holds
 
-    def merged(self, word: bytes) -> list[int]:
-        """Encode a word by the definition of BPE, remembering a bounded number of short ones."""
-        if (tokens := self._remembered.get(word)) is None:
-            tokens = self._merged_by_rank([self._byte_ids[byte] for byte in word])
-            if len(self._remembered) >= _REMEMBERED_WORDS:
-                self._remembered.clear()
-            if len(word) <= _LONGEST_REMEMBERED:
-                self._remembered[word] = tokens
-        return tokens
-
-    def _merged_by_rank(self, byte_ids: list[int]) -> list[int]:
-        """Merge the best-ranked, leftmost pair again and again, in n log n steps for n bytes."""
-        tokens, merge_of = [None, *byte_ids, None], self._by_pair.get
+    def merged(self, words: pa.Array) -> pa.Array:
+        """Encode words as BPE is defined: merge the best-ranked, leftmost pair, and repeat."""
+        data, offsets = _bytes_of(words)
+        tokens, starts, lengths = self._byte_ids[data], offsets[:-1], np.diff(offsets)
+        short = lengths <= _LONGEST_IN_STEP
+        self._merge_in_step(tokens, starts[short], lengths[short])
+        for start, stop in zip(starts[~short], offsets[1:][~short]):
+            tokens[start:stop] = self._merged_alone(tokens[start:stop].tolist())
+        left = tokens != _GONE
+        return pa.ListArray.from_arrays(offsets_of(left)[offsets], tokens[left])
+
+    def _merge_in_step(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Merge many short words at once, in place.
+
+        The unfinished words are the rows of a matrix, with a pad at each end. Every step makes them
+        one token shorter, and the words of that length then join them.
+        """
+        longest = lengths.max(initial=0)
+        rows, homes = np.empty((0, longest + 2), np.int32), starts[:0]
+        ranks = np.empty((0, longest + 1), np.uint32)
+        for width in range(longest, 0, -1):
+            joining, columns = starts[lengths == width], np.arange(width)
+            fresh = np.full((len(joining), width + 2), _GONE, np.int32)
+            fresh[:, 1:-1] = tokens[joining[:, None] + columns]
+            tokens[joining[:, None] + columns] = _GONE
+            rows, homes = np.vstack([rows, fresh]), np.concatenate([homes, joining])
+            ranks = np.vstack([ranks, self._rank_of(fresh[:, :-1], fresh[:, 1:])])
+
+            best = ranks.argmin(axis=1)
+            going = ranks[np.arange(len(best)), best] < len(self._results)
+            tokens[homes[~going, None] + columns] = rows[~going, 1:-1]
+            rows, homes, ranks, best = rows[going], homes[going], ranks[going], best[going]
+
+            each, stays = np.arange(len(best)), np.arange(width + 1) <= best[:, None]
+            rows = np.where(stays, rows[:, :-1], rows[:, 1:])
+            rows[each, best] = self._results[ranks[each, best]]
+            ranks = np.where(stays[:, :-1], ranks[:, :-1], ranks[:, 1:])
+            for side in (best - 1, best):
+                ranks[each, side] = self._rank_of(rows[each, side], rows[each, side + 1])
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Give the rank of each pair's merge, or a number above all ranks if it has none."""
+        pairs = left.astype(np.int64) << 32 | right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+
+    def _merged_alone(self, byte_ids: list[int]) -> list[int]:
+        """Merge one word of any length, in n log n steps for n bytes."""
+        tokens, merge_of = [_GONE, *byte_ids, _GONE], self._by_pair.get
         before, after = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
         merges = map(merge_of, zip(tokens, tokens[1:]))
         waiting = [(merge, place) for place, merge in enumerate(merges) if merge]
@@ -188,12 +225,12 @@ class MergeTable:
         while waiting:
             merge, place = heapq.heappop(waiting)
             if merge_of((tokens[place], tokens[gone := after[place]])) is merge:
-                tokens[place], tokens[gone] = merge[1], None
+                tokens[place], tokens[gone] = merge[1], _GONE
                 after[place], before[after[gone]] = after[gone], place
                 for left in (before[place], place):
                     if following := merge_of((tokens[left], tokens[after[left]])):
                         heapq.heappush(waiting, (following, left))
-        return [token for token in tokens if token is not None]
+        return tokens[1:-1]
 
 
 class _Trie:
@@ -208,10 +245,8 @@ class _Trie:
 
     def greedy_tokens(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut words into longest matches, and give the tokens and which word each is from."""
-        lengths = pc.binary_length(words).to_numpy()
-        offsets = offsets_of(lengths)
-        data = np.frombuffer(b"".join(words.to_numpy(False)), np.uint8)
-        owners = np.repeat(np.arange(len(words)), lengths)
+        data, offsets = _bytes_of(words)
+        owners = np.repeat(np.arange(len(words)), np.diff(offsets))
         word_ends = offsets[1:][owners]
         tokens, token_ends = self._longest_matches(data, word_ends)
         chosen, places = np.zeros(len(data), bool), offsets[:-1]
@@ -234,6 +269,12 @@ class _Trie:
         return tokens, token_ends
 
 
+def _bytes_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Give the bytes of all words in a row, and the offsets of each word's."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(b""))
+    return np.frombuffer(joined[0].as_py(), np.uint8), offsets_of(pc.binary_length(words))
+
+
 def _byte_of_character() -> dict[str, int]:
     """Give the byte that each character of a vocabulary stands for: visible ones are themselves."""
     visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]

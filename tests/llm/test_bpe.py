@@ -82,7 +82,7 @@ def test_pairs_are_judged_exactly_under_arbitrary_merges(seed):
 
 def test_only_words_with_an_incompatible_pair_are_merged(codec, monkeypatch):
     merged, exact = [], codec.merges.merged
-    monkeypatch.setattr(codec.merges, "merged", lambda word: merged.append(word) or exact(word))
+    monkeypatch.setattr(codec.merges, "merged", lambda words: merged.extend(words) or exact(words))
     codec.encode(pa.array(["Plain words and tokenization need no merging"]))
     assert merged == []
     codec.encode(pa.array([text := prose(0, 500)]))
