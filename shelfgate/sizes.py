@@ -83,7 +83,8 @@ def _decoded_bytes(rows: DataFrame, leaf) -> int:
     table = DataFrame(spark._jsparkSession.baseRelationToDataFrame(leaf.relation()), spark)
 
     def measure() -> int:
-        return table.select(F.sum(sum(map(_value_bytes, table.schema), F.lit(8)))).first()[0] or 0
+        row_bytes = sum(map(_value_bytes, table.schema), F.lit(8))
+        return table.coalesce(1).select(F.sum(row_bytes)).collect()[0][0] or 0
 
     return once_per_table(table, "decoded bytes", measure)
 
