@@ -56,6 +56,12 @@ def decode(docs: DataFrame, tokenizer_file: str | None = None, ids: str = "token
     return with_fields(docs, record(decoded=decoded))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text") -> DataFrame:
+    """Give what `encode` and then `decode` would, with one Python worker a task, not two."""
+    texts, ddl = whole_text(text), "token_ids array<int>, decoded string"
+    return with_fields(docs, _applied(docs, tokenizer_file, Codec.round_trip, texts, ddl))
+
+
 def _applied(
     docs: DataFrame, file: str | None, method: Callable, values: Column, result_type: str
 ) -> Column:
@@ -104,6 +110,10 @@ class Codec:
         joined = pc.binary_join(lists, pa.scalar(b"")).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         tokens, owners = self._trie.greedy_tokens(words)
         sizes = np.bincount(owners, minlength=len(words))

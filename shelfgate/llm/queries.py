@@ -63,7 +63,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give digests of its token ids and its decoded text."""
     ids = F.col("token_ids")
-    return bpe.decode(bpe.encode(_texts(spark, folder))).select(
+    return bpe.round_trip(_texts(spark, folder)).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),

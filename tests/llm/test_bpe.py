@@ -97,6 +97,7 @@ def test_round_trip_of_odd_rows(spark, library):
         assert found[key]["token_ids"] == library.encode(text, add_special_tokens=False).ids
         assert found[key]["decoded"] == text
     assert corpora.keeps_clashing_columns(found[0])
+    assert rows_by(bpe.round_trip(docs)) == found
     assert bpe.decode(bpe.encode(documents(spark, []))).collect() == []
 
 
