@@ -32,7 +32,7 @@ def open_order_allocation(
     waiting = F.isnull("shipped_day") | (F.col("shipped_day") > stock_date)
     is_open = (F.col("order_day") <= stock_date) & waiting & F.isnotnull("store_id")
     orders = measured(live_orders(data).where(is_open).select("store_id", *_QUEUE))
-    lines = lookup(data.lines(), orders, "order_id", keys_like=data.raw(ORDER_ITEMS))
+    lines = lookup(data.lines(), orders, "order_id", keys_like=data.unjudged(ORDER_ITEMS))
 
     # Stock has no date, so it comes first in its queue, and each order then draws on the balance.
     demand = lines.select(*_PAIR, *_QUEUE, (-F.col("quantity")).alias("quantity"))

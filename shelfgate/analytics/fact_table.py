@@ -58,7 +58,7 @@ def _facts(data: RetailData) -> DataFrame:
         return data.accepted(table).withColumn(name, clean_name(F.col(name)))
 
     def joined(rows: DataFrame, origin: Table, dimension: DataFrame, key: str) -> DataFrame:
-        return lookup(rows, dimension, key, "left", keys_like=data.raw(origin))
+        return lookup(rows, dimension, key, "left", keys_like=data.unjudged(origin))
 
     orders = data.accepted(ORDERS).withColumn("order_day", F.col("order_date").cast("date"))
     orders = joined(orders, ORDERS, tidy(STORES, "store_name"), "store_id")

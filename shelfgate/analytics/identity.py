@@ -50,7 +50,7 @@ def merge_duplicate_customers(
     renamed = groups.select("customer_id", F.col("group_id").alias("master_id"))
     masters = publish_table(renamed, f"{folder}/master_ids.parquet")
 
-    moved = lookup(data.accepted(ORDERS), masters, "customer_id", "left", data.raw(ORDERS))
+    moved = lookup(data.accepted(ORDERS), masters, "customer_id", "left", data.unjudged(ORDERS))
     details = lookup(_usable(customers, placeholders), masters, "customer_id", keys_like=customers)
     store_orders = partial(publish_table, moved, f"{folder}/orders.parquet")
     orders, details = side_by_side(spark, [store_orders, partial(materialize, details)])

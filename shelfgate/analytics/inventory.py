@@ -65,7 +65,7 @@ def stock_valuation(spark: SparkSession, source: Source) -> DataFrame:
     sold = data.lines().select("product_id").distinct().withColumn("sold", F.lit(True))
     products = data.accepted(PRODUCTS).join(sold, "product_id", "left")
     products = measured(products.select("product_id", "category_id", "list_price", "sold"))
-    stock = lookup(data.accepted(STOCKS), products, "product_id", keys_like=data.raw(STOCKS))
+    stock = lookup(data.accepted(STOCKS), products, "product_id", keys_like=data.unjudged(STOCKS))
     value = F.when(F.col("list_price") > 0, units_times(F.col("list_price")))
     valuation = stock.groupBy("store_id", "category_id").agg(
         F.sum("quantity").alias("total_quantity"),
@@ -111,7 +111,7 @@ def store_stock_gaps(
     stores = data.accepted(STORES).select("store_id")
 
     def per_pair(rows: DataFrame, origin: Table) -> DataFrame:
-        in_stores = lookup(rows, stores, "store_id", "left_semi", keys_like=data.raw(origin))
+        in_stores = lookup(rows, stores, "store_id", "left_semi", keys_like=data.unjudged(origin))
         return in_stores.groupBy(*_PAIR).agg(*totals("quantity"))
 
     stock = per_pair(data.accepted(STOCKS), STOCKS)
@@ -133,4 +133,4 @@ def _recent_lines(data: RetailData, last_day: date, days: int) -> DataFrame:
     """Give the accepted lines of the last days with their store; only their numbers are read."""
     in_window = F.col("order_day").between(last_day - timedelta(days - 1), last_day)
     orders = measured(data.dated_orders().where(in_window).select("order_id", "store_id"))
-    return accepted_rows(lookup(data.raw(ORDER_ITEMS), orders, "order_id"), ORDER_ITEMS)
+    return accepted_rows(lookup(data.unjudged(ORDER_ITEMS), orders, "order_id"), ORDER_ITEMS)

@@ -30,7 +30,8 @@ def product_category_suggestions(
     """
     data = RetailData(spark, source, reads=[PRODUCTS, CATEGORIES])
     known = data.accepted(CATEGORIES).select("category_id", F.col("category_id").alias("category"))
-    labelled = lookup(data.accepted(PRODUCTS), known, "category_id", "left", data.raw(PRODUCTS))
+    stored = data.unjudged(PRODUCTS)
+    labelled = lookup(data.accepted(PRODUCTS), known, "category_id", "left", keys_like=stored)
     products = materialize(labelled.select("product_id", "category", _clues()))
     to_suggest = F.isnull("category") | (F.col("product_id") % hold_out_every == 0)
     training, asked = products.where(~to_suggest), products.where(to_suggest)

@@ -47,7 +47,8 @@ def lookup(
     salts = hot_key_salts(keys_like, keys)
     if not salts:
         return rows.join(dimension, keys, how)
-    key = F.xxhash64(*keys)
+    # Equal keys must hash alike on both sides, even if one stores them in a wider type.
+    key = F.xxhash64(*(F.col(name).try_cast(keys_like.schema[name].dataType) for name in keys))
     by_key = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in salts.items())})")
     return salted_join(rows, dimension, keys, F.when(key.isin(*salts), by_key[key]), how)
 

@@ -176,7 +176,7 @@ def line_price_outliers(spark: SparkSession, source: Source, factor: int = 5) ->
 
     suspects = _price_spreads(lines).where(direction(F.col("lowest"), F.col("highest")).isNotNull())
     medians = measured(suspects.select("product_id", median))
-    compared = lookup(lines, medians, "product_id", keys_like=data.raw(ORDER_ITEMS))
+    compared = lookup(lines, medians, "product_id", keys_like=data.unjudged(ORDER_ITEMS))
     judged = compared.select(*lines.columns, median, direction(price, price).alias("direction"))
     return decimals_as_doubles(judged.dropna(subset=["direction"]))
 

@@ -82,6 +82,10 @@ class RetailData:
         rows = self.delivered(table, needs)
         return rows.drop(UNDECLARED) if UNDECLARED in rows.columns else rows
 
+    def unjudged(self, table: Table) -> DataFrame:
+        """Like `raw`, for jobs that set bad rows aside: a malformed record is a row of nulls."""
+        return self.delivered(table, with_malformed=True).drop(MALFORMED, UNDECLARED)
+
     def as_delivered(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give rows from `delivered` the input's own columns again, followed by any added ones."""
         own = _own_columns(self._open(table))
@@ -121,7 +125,7 @@ class RetailData:
     def dated_lines(self, *order_columns: str) -> DataFrame:
         """Give the accepted lines of dated orders, with the named columns of their order."""
         orders = self.dated_orders().select("order_id", *order_columns)
-        return lookup(self.lines(), orders, "order_id", keys_like=self.raw(ORDER_ITEMS))
+        return lookup(self.lines(), orders, "order_id", keys_like=self.unjudged(ORDER_ITEMS))
 
     def catalogue(self, *columns: str) -> DataFrame:
         """Give the accepted products' ids and the named columns.
@@ -131,15 +135,15 @@ class RetailData:
         products = self.accepted(PRODUCTS)
         for table, name in ((BRANDS, "brand_name"), (CATEGORIES, "category_name")):
             if name in columns:
-                named = self.accepted(table)
-                products = lookup(products, named, table.unique_id, keys_like=self.raw(PRODUCTS))
+                named, stored = self.accepted(table), self.unjudged(PRODUCTS)
+                products = lookup(products, named, table.unique_id, keys_like=stored)
         return products.select("product_id", *columns)
 
     def with_product(
         self, rows: DataFrame, *columns: str, origin: Table = ORDER_ITEMS
     ) -> DataFrame:
         """Join rows that derive from `origin`, any number per product, to the `catalogue`."""
-        return lookup(rows, self.catalogue(*columns), "product_id", keys_like=self.raw(origin))
+        return lookup(rows, self.catalogue(*columns), "product_id", keys_like=self.unjudged(origin))
 
     def stream(self, table: Table, options: Mapping[str, str]) -> DataFrame:
         """Follow a Parquet table as files are added to it, or take a given streaming DataFrame."""

@@ -177,6 +177,13 @@ def test_a_malformed_record_fails_a_gated_run_and_is_set_aside_by_others(spark,
         assert refused.select("malformed_record").collect() == [("2,2,1,1,1,5,0",)]
 
 
+def test_analyses_pass_over_a_malformed_record_at_any_size(either_spark, csv_dir):
+    with (csv_dir / "order_items.csv").open("a") as lines:
+        lines.write("2,2,1,1,1,5,0\n")
+    sales = jobs.product_rolling_sales(either_spark, str(csv_dir))
+    assert dict(sales.select("product_id", "day_quantity").collect()) == {1: 2, 2: 1, 10: 4}
+
+
 def test_an_unknown_run_cannot_be_resumed(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no run sunday"):
         jobs.resume_run(spark, {}, str(tmp_path), "sunday")

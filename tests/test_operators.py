@@ -26,7 +26,7 @@ def skewed_rows(spark, hot_key):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_gives_what_a_plain_join_gives(spark_at_scale, how):
     rows = skewed_rows(spark_at_scale, 7).union(skewed_rows(spark_at_scale, None))
-    dimension = small_frame(spark_at_scale, [(7, 0), (7, 1), (9, 2), (None, 3)], "key long, v int")
+    dimension = small_frame(spark_at_scale, [(7, 0), (7, 1), (9, 2), (None, 3)], "key int, v int")
     assert bag(lookup(rows, dimension, "key", how)) == bag(rows.join(dimension, "key", how))
 
 
