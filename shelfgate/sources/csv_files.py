@@ -29,6 +29,7 @@ _PUBLISHED = {
     "header": True,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+_FIRST_LOOK_LINES = 10_000
 
 
 class _Outline(NamedTuple):
@@ -50,10 +51,10 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = file_lines(spark, path)
     records = _without_endings(lines)
-    names = _first_fields(records.where(F.col("block") == 0), unless_open=True)
-    if not names or (outline := _outline(records, names)).has_open_quotes:
+    names, spans_lines = _first_look(records)
+    if spans_lines or not names or (outline := _outline(records, names)).has_open_quotes:
         records = _without_endings(joined_lines(lines))
-        names = names or _first_fields(records.orderBy("place"))
+        names = names or _first_fields(records)
         outline = _outline(records, names) if names else _Outline()
     if other := outline.file_with_other_header:
         raise ValueError(f"the header of {other} differs from that of other files in {path}")
@@ -80,10 +81,21 @@ def _without_endings(lines: DataFrame) -> DataFrame:
     return lines.where(~text.isin("", "\r")).withColumn("text", bare)
 
 
-def _first_fields(records: DataFrame, unless_open: bool = False) -> list[str]:
+def _first_look(lines: DataFrame) -> tuple[list[str], bool]:
+    """Give the header if it is one line, and whether a quote stays open on one of the first lines.
+
+    Finding one this early spares the pass that would look for it everywhere.
+    """
     text = F.col("text")
-    first = records.limit(1).select(split_fields(text), ends_in_quotes(text)).first()
-    return [] if first is None or (unless_open and first[1]) else first[0]
+    start = lines.where(F.col("block") == 0).coalesce(1).limit(_FIRST_LOOK_LINES)
+    seen = start.agg(F.first(text).alias("text"), F.bool_or(ends_in_quotes(text)).alias("open"))
+    header, is_open = seen.select(F.when(~ends_in_quotes(text), split_fields(text)), "open").first()
+    return header or [], bool(is_open)
+
+
+def _first_fields(records: DataFrame) -> list[str]:
+    first = records.orderBy("place").limit(1).select(split_fields(F.col("text"))).first()
+    return first[0] if first else []
 
 
 def _outline(records: DataFrame, header: list[str]) -> _Outline:

@@ -15,7 +15,7 @@ from shelfgate.functions.measures import or_zero
 from shelfgate.operators.frames import compute_once
 from shelfgate.operators.joins import lookup
 from shelfgate.operators.sequences import in_order, next_value, previous_value, total_before
-from shelfgate.workspace import materialize, measured
+from shelfgate.workspace import materialize
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,7 +47,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
         F.max("place").alias("last"), F.count("*").alias("lines")
     )
     so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("block"))
-    shifts = measured(blocks.select("file", "block", (so_far - F.col("last")).alias("shift")))
+    shifts = materialize(blocks.select("file", "block", (so_far - F.col("last")).alias("shift")))
     shifted = lookup(lines, shifts, ["file", "block"])
     return shifted.withColumn("place", F.col("place") + F.col("shift")).drop("shift")
 
