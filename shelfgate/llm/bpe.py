@@ -12,7 +12,7 @@ import heapq
 import json
 import os
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -143,7 +143,6 @@ class MergeTable:
             raise ValueError("every token must come from one merge, ranked after its halves'")
         self._pairs, self._results = pd.Index(lefts << 32 | rights), results
         self._byte_ids = np.array(byte_ids, np.int32)
-        self._by_pair = {(a, b): (rank, result) for rank, (a, b, result) in enumerate(merges)}
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Tell for pairs of reachable tokens whether BPE on their bytes gives just those two."""
@@ -225,6 +224,11 @@ class MergeTable:
         pairs = left.astype(np.int64) << 32 | right
         return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
 
+    @cached_property
+    def _by_pair(self) -> dict[tuple[int, int], tuple[int, int]]:
+        pairs = (divmod(pair, 2**32) for pair in self._pairs.tolist())
+        return dict(zip(pairs, enumerate(self._results.tolist())))
+
     def _merged_alone(self, byte_ids: list[int]) -> list[int]:
         """Merge one word of any length, in n log n steps for n bytes."""
         tokens, merge_of = [_GONE, *byte_ids, _GONE], self._by_pair.get
@@ -266,7 +270,7 @@ class _Trie:
         return tokens[chosen], owners[chosen]
 
     def _longest_matches(self, data: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        places, nodes = np.arange(len(data)), data.astype(np.int64)
+        places, nodes = np.arange(len(data), dtype=np.int32), data.astype(np.int64)
         tokens, token_ends, ends = self._tokens[nodes], places + 1, places + 1
         while len(places):
             inside = ends < word_ends[places]

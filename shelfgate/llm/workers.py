@@ -24,16 +24,26 @@ Kernel = Callable[[pa.Array], pa.Array]
 
 # A kernel's working memory is a small multiple of this, or of one value that is larger.
 _SLICE_SIZE = 2 * 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipping = Lock()
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def kernel_column(spark: SparkSession, kernel: Kernel, values: Column, result_type: str) -> Column:
-    """Apply a function from Arrow array to Arrow array to a column of non-null texts or lists."""
+    """Apply a function from Arrow array to Arrow array to a column of non-null texts or lists.
+
+    Spark's default batches of 64 MB would be held several times over on their way to the kernel and
+    back, so a session that has not chosen a batch size is given that of a slice.
+    """
     ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _SLICE_SIZE)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(batch[start:stop]) for start, stop in slices(batch)])
+        results = pa.concat_arrays([kernel(batch[start:stop]) for start, stop in slices(batch)])
+        # Workers outlive their tasks, and Arrow's allocator would keep a kernel's peak for good.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(apply, result_type)(values)
 
@@ -41,7 +51,7 @@ def kernel_column(spark: SparkSession, kernel: Kernel, values: Column, result_ty
 def slices(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Cut texts or lists into runs of whole values with about `_SLICE_SIZE` bytes or items."""
     size = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    number = np.cumsum(size(values).to_numpy(), dtype=np.int64) // _SLICE_SIZE
+    number = offsets_of(size(values))[:-1] // _SLICE_SIZE
     return pairwise([0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(values)])
 
 
