@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfgate.llm.workers import ship_package
 from shelfgate.operators.joins import lookup
+from shelfgate.session import shuffle_partitions
 from shelfgate.workspace import materialize
 
 _ORDER = [("n_tokens", "descending"), ("draw", "ascending")]
@@ -55,7 +56,8 @@ def pack_documents(
         raise ValueError("capacity and max_per_source must be at least 1")
     ship_package(docs.sparkSession)
     chosen = docs.select(key, source, cluster, tokens).toDF("key", "source", "cluster", "tokens")
-    pieces = materialize(_pieces(chosen, capacity))
+    stored = materialize(_pieces(chosen, capacity))
+    pieces = stored.drop("token_ids")
     ddl = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -63,6 +65,9 @@ def pack_documents(
 
     shards = _sharded(pieces, shard_pieces).groupBy("shard")
     placed = shards.applyInArrow(pack, f"{ddl}, sequence_id bigint, sequence_offset bigint")
+    if "token_ids" in stored.columns:
+        # Shards hold only lengths. The tokens meet their places afterwards, one piece at a time.
+        placed = placed.join(stored.select("serial", "token_ids").hint("merge"), "serial")
     names = {"key": key, "source": source, "cluster": cluster}
     kept = (name for name in placed.columns if name not in ("draw", "serial"))
     return placed.select(*(F.col(name).alias(names.get(name, name)) for name in kept))
@@ -140,7 +145,9 @@ def _sharded(pieces: DataFrame, shard_pieces: int) -> DataFrame:
     crowds = materialize(copies.where(F.col("count") > max(_CROWD * shard_pieces, 1)))
     scatter = F.xxhash64("draw", F.when(F.isnotnull("count"), F.col("serial")))
     dealt = lookup(pieces, crowds, "draw", "left")
-    return dealt.withColumn("shard", F.pmod(scatter, F.lit(shards))).drop("count")
+    numbered = dealt.withColumn("shard", F.pmod(scatter, F.lit(shards)).cast("int")).drop("count")
+    # Tasks take the shards in turn. Hashing would give several to one task and none to the next.
+    return numbered.repartitionById(min(shards, shuffle_partitions(pieces)), "shard")
 
 
 def _packed(shard: pa.Table, capacity: int, max_per_source: int) -> pa.Table:

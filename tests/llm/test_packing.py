@@ -86,5 +86,15 @@ def test_a_crowd_of_identical_rows_is_spread_over_the_shards(spark):
     assert max(Counter(number >> 24 for number in sequence_ids).values()) < 650
 
 
+def test_lengths_and_tokens_are_each_shuffled_once(spark, capsys):
+    docs = small_frame(spark, encoded_rows(), ENCODED).withColumn("length", F.size("token_ids"))
+    pack_documents(docs, 64, shard_pieces=150, tokens="length").explain()
+    assert capsys.readouterr().out.count("- Exchange") == 1
+    pack_documents(docs, 64, shard_pieces=150).explain("formatted")
+    steps = (step for step in capsys.readouterr().out.split("\n\n") if "token_ids" in step)
+    with_tokens = Counter(step.split()[1] for step in steps)
+    assert (with_tokens["Exchange"], with_tokens["FlatMapGroupsInArrow"]) == (1, 0)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(small_frame(spark, [], ENCODED)).collect() == []
