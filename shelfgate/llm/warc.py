@@ -40,7 +40,7 @@ def read_warc(
     them here and not to the result: Spark 4.1 remembers the last predicates pushed into a loaded
     Python source and applies them to its other uses too, so later ones are kept from reaching it.
     """
-    _register(spark)
+    _prepare(spark)
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     options = {"headers": ",".join(headers), "payloads": payloads, "split_bytes": split_bytes}
     records = spark.read.format("warc").options(**options).load(Location(spark, path).uri())
@@ -54,7 +54,7 @@ def write_warc(records: DataFrame, path: str, level: int = 3) -> None:
     Columns that the format has no place for are ignored, and a null payload is an empty one.
     """
     spark = records.sparkSession
-    _register(spark)
+    _prepare(spark)
     with replacing(spark, path) as staging:
         writer = records.write.format("warc").option("level", level).mode("append")
         writer.save(Location(spark, staging).uri())
@@ -109,8 +109,14 @@ def _record_id(page: Column) -> Column:
     return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _prepare(spark: SparkSession) -> None:
+    # Spark looks a Python source up in the calling thread's active session, and a new one has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    _register(spark)
+
+
 @cache
 def _register(spark: SparkSession) -> None:
     ship_package(spark)
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)

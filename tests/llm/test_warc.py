@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -86,6 +87,13 @@ def test_an_empty_table_makes_an_empty_folder(spark, tmp_path):
     assert read_warc(spark, f"{tmp_path}/crawl").collect() == []
 
 
+def test_any_thread_can_write_archives(spark, tmp_path):
+    records = page_records(small_frame(spark, ROWS[:1], PAGES))
+    with ThreadPoolExecutor() as pool:
+        pool.submit(write_warc, records, f"{tmp_path}/crawl").result()
+    assert len(read_directly(tmp_path / "crawl")[0]) == 1
+
+
 def test_archives_are_plain_gzip_and_revisits_name_their_response(archives):
     content = b"".join(gzip.decompress(file.read_bytes()) for file in archives.glob("*.warc.gz"))
     assert content.count(SHARED.encode()) == 2 and b"%0D%0AWARC-Type: revisit" in content
