@@ -4,11 +4,15 @@ A sketch holds every shingle hash in the lowest 1/scale of the hash range. The t
 for all texts, so a sketch grows with its text, the sketch of a collection is the union of its
 members' sketches, and the share of a short text's hashes found in a long one's estimates its
 containment without bias. A sketch of fixed size can do neither across very unequal lengths.
+
+The threshold alone would leave many texts of a few words with no hash, and so all alike. Their
+sketches go on to the next smallest hashes, and two sketches are compared only as far as both reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,53 +21,83 @@ from shelfgate.llm.columns import let, record, whole_text, with_fields
 from shelfgate.operators.joins import lookup
 from shelfgate.workspace import materialize
 
+_LARGEST_HASH = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """Which hashes a sketch retains: one in `scale`, but no fewer than the `min_hashes` smallest.
+
+    Sketches must be merged and compared under the scaling that they were made with.
+    """
+
+    scale: int = 8
+    min_hashes: int = 16
+
+    def __post_init__(self):
+        if self.scale < 1 or self.min_hashes < 0:
+            raise ValueError("scale must be at least 1, and min_hashes at least 0")
+
+    @property
+    def threshold(self) -> Column:
+        return F.lit(_LARGEST_HASH // self.scale)
+
+    def retained(self, hashes: Column) -> Column:
+        """Make a sketch of hashes, or a coarser one of a sketch, without the text."""
+
+        def topped_up(scaled: Column) -> Column:
+            smallest = F.slice(_ascending(hashes), 1, self.min_hashes)
+            return F.when(F.size(scaled) >= self.min_hashes, scaled).otherwise(smallest)
+
+        return let(_ascending(_up_to(hashes, self.threshold)), topped_up)
+
+    def reach(self, sketch: Column) -> Column:
+        """Give the value up to which a sketch has every hash of its text."""
+        cut = F.greatest(self.threshold, F.try_element_at(sketch, F.lit(-1)))
+        return F.when(F.size(sketch) < self.min_hashes, _LARGEST_HASH).otherwise(cut)
+
 
 def sketch_documents(
     docs: DataFrame,
-    scale: int = 8,
+    scaling: Scaling = Scaling(),
     shingle_words: int = 5,
     text: str = "text",
     sketch: str = "sketch",
 ) -> DataFrame:
-    """Add each text's sketch: its distinct retained hashes, ascending, about one in `scale`.
+    """Add each text's sketch: its distinct retained hashes, ascending.
 
     Words lie between ASCII white space, and a text with fewer than `shingle_words` is one shingle.
-    A null or blank text has an empty sketch, and so by chance may a text of a few words.
+    A null or blank text has an empty sketch. No other has, unless `min_hashes` is zero.
     """
 
     def shingle_hashes(words: Column) -> Column:
+        def hashed(start: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(F.slice(words, start, shingle_words)), 1)
+
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, shingle_words)))
-        return F.when(F.size(words) > 0, hashes).otherwise(F.array())
+        return F.when(F.size(words) > 0, F.transform(starts, hashed)).otherwise(F.array())
 
     words = F.array_remove(F.split(whole_text(text), r"[\x20\x09-\x0D]+"), "")
     word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    retained = coarsened(let(word_hashes, shingle_hashes), scale)
-    return with_fields(docs, record(**{sketch: F.sort_array(F.array_distinct(retained))}))
-
+    retained = let(let(word_hashes, shingle_hashes), scaling.retained)
+    return with_fields(docs, record(**{sketch: retained}))
 
-def coarsened(sketch: Column, scale: int) -> Column:
-    """Reduce a sketch to what a larger `scale` would have given, without the text."""
-    if scale < 1:
-        raise ValueError("scale must be at least 1")
-    if scale == 1:
-        return sketch
-    return F.filter(sketch, lambda value: value.between(0, 2**64 // scale - 1))
 
-
-def merged(first: Column, second: Column) -> Column:
+def merged(first: Column, second: Column, scaling: Scaling = Scaling()) -> Column:
     """Give the sketch of two texts' shingles taken together."""
-    return F.sort_array(F.array_union(first, second))
+    return scaling.retained(F.concat(first, second))
 
 
-def resemblance(first: Column, second: Column) -> Column:
+def resemblance(first: Column, second: Column, scaling: Scaling = Scaling()) -> Column:
     """Estimate the Jaccard similarity. Equal sketches give 1, even empty ones."""
+    first, second = _comparable(first, second, scaling)
     shared, either = F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second))
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """Estimate the share of one text's shingles that another has; null if its sketch is empty."""
+def containment(part: Column, whole: Column, scaling: Scaling = Scaling()) -> Column:
+    """Estimate the share of one text's shingles that another has; null if it has none in reach."""
+    part, whole = _comparable(part, whole, scaling)
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
@@ -72,21 +106,41 @@ def as_hex(sketch: Column) -> Column:
     return F.lower(F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), ","))
 
 
-def merge_sketches(sketched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give the sketch of each group, or of all rows, as one row per `hash`.
+def merge_sketches(
+    sketched: DataFrame, by: Sequence[str] = (), scaling: Scaling = Scaling()
+) -> DataFrame:
+    """Give the hashes below the threshold of each group, or of all rows, as one row per `hash`.
 
     A group may be a third of the corpus, so its sketch is never gathered into one array.
     """
-    return sketched.select(*by, F.explode("sketch").alias("hash")).distinct()
+    scaled = _up_to(F.col("sketch"), scaling.threshold)
+    return sketched.select(*by, F.explode(scaled).alias("hash")).distinct()
 
 
-def containment_in(sketched: DataFrame, collection: DataFrame, key: str = "doc_id") -> DataFrame:
+def containment_in(
+    sketched: DataFrame, collection: DataFrame, key: str = "doc_id", scaling: Scaling = Scaling()
+) -> DataFrame:
     """Estimate how much of each document occurs anywhere in a collection from `merge_sketches`.
 
-    Gives key, n_hashes and containment, which is null without hashes. Rows of one key are pooled.
+    Gives key, n_hashes below the threshold, and containment, which is null without any. Rows of one
+    key are pooled.
     """
-    hashes = materialize(sketched.select(key, F.explode_outer("sketch").alias("hash")))
+    scaled = _up_to(F.col("sketch"), scaling.threshold)
+    hashes = materialize(sketched.select(key, F.explode_outer(scaled).alias("hash")))
     known = materialize(collection.select("hash", F.lit(True).alias("found")).distinct())
     per_key = lookup(hashes, known, "hash", "left").groupBy(key)
     share = F.try_divide(F.count("found"), F.count("hash"))
     return per_key.agg(F.count("hash").alias("n_hashes"), share.alias("containment"))
+
+
+def _comparable(first: Column, second: Column, scaling: Scaling) -> tuple[Column, Column]:
+    reach = F.least(scaling.reach(first), scaling.reach(second))
+    return _up_to(first, reach), _up_to(second, reach)
+
+
+def _up_to(hashes: Column, limit: Column) -> Column:
+    return let(limit, lambda largest: F.filter(hashes, lambda value: value <= largest))
+
+
+def _ascending(hashes: Column) -> Column:
+    return F.sort_array(F.array_distinct(hashes))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfgate.llm.calibration import Calibration, calibrate
 from shelfgate.llm.columns import let, record, whole_text, with_fields
-from shelfgate.llm.fingerprints import sketch_documents
+from shelfgate.llm.fingerprints import Scaling, sketch_documents
 from shelfgate.llm.sampling import balanced_sample
 from shelfgate.llm.workers import kernel_column, offsets_of
 from shelfgate.operators.frames import union_all
@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
     """Keep one of the texts that share their smallest shingle hash, as near copies mostly do."""
-    sketched = sketch_documents(sample, scale=1).groupBy("label", F.array_min("sketch"))
+    sketched = sketch_documents(sample, Scaling(scale=1)).groupBy("label", F.array_min("sketch"))
     return sketched.agg(F.min("text").alias("text")).select("label", "text")
 
 

@@ -1,10 +1,18 @@
 """Scaled sketches against the exact sets of shingles."""
 
+from statistics import fmean
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfgate.llm import fingerprints
-from shelfgate.llm.fingerprints import containment, merge_sketches, resemblance, sketch_documents
+from shelfgate.llm.fingerprints import (
+    Scaling,
+    containment,
+    merge_sketches,
+    resemblance,
+    sketch_documents,
+)
 from shelfgate.session import small_frame
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_by
@@ -23,14 +31,43 @@ def compared(spark, first, second, *measures):
 
 
 def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
-    texts = [*ODD_TEXTS, prose(0, 3_000), "a b c d e f", "b a c d e f"]
-    everything = sketch_documents(documents(spark, texts), scale=1, sketch="all")
-    both = sketch_documents(sketch_documents(everything), scale=32, sketch="coarse")
-    found = rows_by(both.withColumn("reduced", fingerprints.coarsened(F.col("sketch"), 32)))
+    texts = [*ODD_TEXTS, prose(0, 3_000), prose(0, 60), "a b c d e f", "b a c d e f"]
+    scalings = {"all": Scaling(1), "bare": Scaling(min_hashes=0), "coarse": Scaling(32)}
+    docs = sketch_documents(documents(spark, texts))
+    for name, scaling in scalings.items():
+        docs = sketch_documents(docs, scaling, sketch=name)
+    found = rows_by(docs.withColumn("reduced", Scaling(32).retained(F.col("sketch"))))
     for key, text in enumerate(texts):
-        assert len(found[key]["all"]) == len(shingles(text))
-        assert found[key]["sketch"] == [h for h in found[key]["all"] if h % 2**64 < 2**64 / 8]
-        assert found[key]["reduced"] == found[key]["coarse"]
+        row = found[key]
+        assert len(row["all"]) == len(shingles(text))
+        assert row["bare"] == [value for value in row["all"] if value < 2**63 / 8]
+        assert row["sketch"] == row["all"][: max(len(row["bare"]), 16)]
+        assert row["reduced"] == row["coarse"]
+
+
+def test_short_texts_are_told_apart_and_compared_exactly(spark):
+    texts = sorted({prose(seed, 1 + seed % 12) for seed in range(300)})
+    sketches = sketch_documents(documents(spark, texts)).select("sketch")
+    assert sketches.distinct().count() == len(texts)
+    assert compared(spark, "good day", "bad night", containment, resemblance) == (0, 0)
+    assert compared(spark, "a b c d e f", "a b c d e f g h", containment, resemblance) == (1, 0.5)
+
+
+@pytest.mark.parametrize("extra_words", [0, 60, 1_500])
+def test_hashes_above_the_threshold_bias_no_estimate(spark, extra_words):
+    def pair(seed):
+        shared = prose(seed, 40)
+        return f"{shared} {prose(seed + 1_000, 20)}", f"{shared} {prose(seed + 2_000, extra_words)}"
+
+    texts = list(map(pair, range(400)))
+    pairs = small_frame(spark, texts, "part string, whole string")
+    for name in pairs.columns:
+        pairs = sketch_documents(pairs, text=name, sketch=name)
+    means = (F.avg(measure(pairs.part, pairs.whole)) for measure in (containment, resemblance))
+    contained, alike = pairs.select(*means).first()
+    sets = [(shingles(part), shingles(whole)) for part, whole in texts]
+    assert contained == pytest.approx(fmean(len(a & b) / len(a) for a, b in sets), rel=0.06)
+    assert alike == pytest.approx(fmean(len(a & b) / len(a | b) for a, b in sets), rel=0.06)
 
 
 def test_containment_of_a_page_in_a_book(spark):
