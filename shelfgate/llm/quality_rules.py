@@ -2,7 +2,8 @@
 
 Rolling hashes find the word n-grams that occur more than once in a text. An n-gram can repeat only
 if its first n - 1 words do, so each length extends just the survivors of the one before, and
-ordinary prose costs little more than one pass.
+ordinary prose costs little more than one pass. Menus and symbol spam repeat no long n-gram, but
+show in how much of them the commonest short n-gram, or runs of one character, take up.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from shelfgate.llm.columns import whole_text, with_fields
 from shelfgate.llm.workers import kernel_column, offsets_of
 
 _SYMBOLS = r"[#*$%&|<>]"
-_REPEAT_WINDOW = 3
+_WHITE_SPACE = list(b" \t\n\x0b\x0c\r")
+_REPEAT_WINDOW, _SHORTEST_RUN = 3, 3
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _ROLLING_BASE = np.uint64(0x9E3779B97F4A7C15)
-# The largest share of characters in duplicated n-grams, by n (Rae et al. 2021, table A1).
+# The largest share of characters in the commonest n-gram, and in all duplicated ones, by n
+# (Rae et al. 2021, table A1).
+_TOP_NGRAM_SHARES = {2: 0.20, 3: 0.18, 4: 0.16}
 _NGRAM_SHARES = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 
 
@@ -40,8 +44,20 @@ class QualityLimits:
     max_repeat_percent: int = 50
     max_line_coverage: float = 0.20
     max_ngram_coverage: Mapping[int, float] = field(default_factory=_NGRAM_SHARES.copy)
+    max_top_coverage: Mapping[int, float] = field(default_factory=_TOP_NGRAM_SHARES.copy)
+    max_run_coverage: float = 0.20
+    max_top_word_share: float = 0.30
     harmless_chars: int = 100
 
+    def coverages(self) -> dict[str, float]:
+        """Give each coverage limit by the name of its measure, in the order they are tried."""
+        return {
+            "line_coverage": self.max_line_coverage,
+            **{f"ngram_coverage_{n}": most for n, most in sorted(self.max_ngram_coverage.items())},
+            **{f"top_coverage_{n}": most for n, most in sorted(self.max_top_coverage.items())},
+            "run_coverage": self.max_run_coverage,
+        }
+
 
 def judge_quality(
     docs: DataFrame, limits: QualityLimits = QualityLimits(), text: str = "text"
@@ -54,16 +70,18 @@ def judge_quality(
     - n_repeat_words: words in 3-word windows that occur twice or more, the first time included.
     - line_coverage, ngram_coverage_<n>: the share of word_chars inside second and later
       occurrences of a line or an n-gram. Overlaps count once.
+    - top_coverage_<n>: the same for the one n-gram whose later occurrences cover the most.
+    - run_coverage: the share of word_chars in runs of three or more equal characters.
+    - top_word_share: the share of the words that are later occurrences of the commonest one.
     - base_failed: too few words, or too many of them in repeated windows.
     - failed_rule: the first limit that the text breaks, or null; kept: it breaks none.
 
     A null or blank text has zeros throughout and is rejected as too short.
     """
-    sizes = sorted(limits.max_ngram_coverage)
-    most = {"line_coverage": limits.max_line_coverage}
-    most |= {f"ngram_coverage_{size}": limits.max_ngram_coverage[size] for size in sizes}
-    ddl = ", ".join([*(f"{name} bigint" for name in _COUNTS), *(f"{name} double" for name in most)])
-    kernel = partial(_measure, sizes=sizes)
+    most = limits.coverages()
+    types = dict.fromkeys(_COUNTS, "bigint") | dict.fromkeys([*most, "top_word_share"], "double")
+    ddl = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    kernel = partial(_measure, limits=limits)
     measured = with_fields(docs, kernel_column(docs.sparkSession, kernel, whole_text(text), ddl))
 
     too_short = F.col("n_words") < limits.min_words
@@ -71,12 +89,13 @@ def judge_quality(
     broken = {"n_words": too_short, "n_repeat_words": repetitive}
     harmless = F.try_divide(F.lit(limits.harmless_chars), "word_chars")
     broken |= {name: F.col(name) > F.greatest(F.lit(most[name]), harmless) for name in most}
+    broken["top_word_share"] = F.col("top_word_share") > limits.max_top_word_share
     failed_rule = F.coalesce(*(F.when(breaks, name) for name, breaks in broken.items()))
     verdicts = {"base_failed": too_short | repetitive, "kept": failed_rule.isNull()}
     return measured.withColumns(verdicts | {"failed_rule": failed_rule})
 
 
-def _measure(texts: pa.Array, sizes: list[int]) -> pa.Array:
+def _measure(texts: pa.Array, limits: QualityLimits) -> pa.Array:
     lines, line_text = _flattened(pc.split_pattern(texts, "\n"))
     words, word_line = _flattened(pc.ascii_split_whitespace(lines))
     word_text = line_text[word_line]
@@ -86,6 +105,11 @@ def _measure(texts: pa.Array, sizes: list[int]) -> pa.Array:
     def per_text(owners: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owners, amounts, len(texts)).astype(np.int64)
 
+    def top_per_text(starts: np.ndarray, hashes: np.ndarray, amounts: np.ndarray | None = None):
+        ngrams, tops = pd.factorize(hashes)[0], np.zeros(len(texts), np.int64)
+        np.maximum.at(tops, word_text[starts], np.bincount(ngrams, amounts).astype(int)[ngrams])
+        return tops
+
     line_chars = np.bincount(word_line, lengths, len(lines))
     line_again = _duplicated(_codes(lines, line_text)) & (line_chars > 0)
     word_chars = per_text(word_text, lengths)
@@ -99,19 +123,38 @@ def _measure(texts: pa.Array, sizes: list[int]) -> pa.Array:
 
     word_hashes = pd.util.hash_array(_codes(words, word_text))
     text_ends = np.cumsum(counts["n_words"])[word_text]
-    longest = max([_REPEAT_WINDOW, *sizes])
+    longest = max([_REPEAT_WINDOW, *limits.max_ngram_coverage, *limits.max_top_coverage])
     for size, starts, hashes in _repeated_ngrams(word_hashes, text_ends, longest):
         if size == _REPEAT_WINDOW:
             begins, ends = _without_overlap(starts, size)
             counts["n_repeat_words"] = per_text(word_text[begins], ends - begins)
-        if size in sizes:
-            begins, ends = _without_overlap(starts[_duplicated(hashes)], size)
+        again = _duplicated(hashes)
+        starts, hashes = starts[again], hashes[again]
+        if size == 1:
+            top_words = top_per_text(starts, hashes)
+        if size in limits.max_ngram_coverage:
+            begins, ends = _without_overlap(starts, size)
             chars = chars_before[ends] - chars_before[begins]
-            covered[f"ngram_coverage_{size}"] = per_text(word_text[begins], chars)
-    shares = {name: chars / np.maximum(word_chars, 1) for name, chars in covered.items()}
+            covered[f"ngram_coverage_{size}"] = per_text(word_text[starts], chars)
+        if size in limits.max_top_coverage:
+            begins, ends = _without_own_overlap(starts, hashes, size)
+            chars = chars_before[ends] - chars_before[begins]
+            covered[f"top_coverage_{size}"] = top_per_text(starts, hashes, chars)
+    covered["run_coverage"] = per_text(*_character_runs(texts))
+    shares = {name: covered[name] / np.maximum(word_chars, 1) for name in limits.coverages()}
+    shares["top_word_share"] = top_words / np.maximum(counts["n_words"], 1)
     return pa.record_batch(counts | shares).to_struct_array()
 
 
+def _character_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the runs of one character into pieces, and give each piece's text and length."""
+    points = np.frombuffer(" ".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
+    starts = np.flatnonzero((points[:-2] == points[1:-1]) & (points[:-2] == points[2:]))
+    begins, ends = _without_overlap(starts[~np.isin(points[starts], _WHITE_SPACE)], _SHORTEST_RUN)
+    text_ends = np.cumsum(pc.utf8_length(texts).to_numpy() + 1)
+    return np.searchsorted(text_ends, begins, "right"), ends - begins
+
+
 def _repeated_ngrams(
     word_hashes: np.ndarray, text_ends: np.ndarray, longest: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -146,3 +189,11 @@ def _without_overlap(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndar
     """Trim ascending windows so that each begins no sooner than the one before it ends."""
     ends = starts + size
     return np.maximum(starts, np.concatenate([[0], ends])[:-1]), ends
+
+
+def _without_own_overlap(
+    starts: np.ndarray, hashes: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_without_overlap`, among the windows of each hash."""
+    ends = starts + size
+    return np.maximum(starts, pd.Series(ends).groupby(hashes).shift(fill_value=0).to_numpy()), ends

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -26,7 +26,18 @@ def by_hand(text):
         starts = (n for n, g in enumerate(grams) if (counts[g] > 1 if first_too else firsts[g] < n))
         return {place for start in starts for place in range(start, start + size)}
 
+    def top_covered(size):
+        starts = defaultdict(list)
+        for start, gram in enumerate(zip(*(words[shift:] for shift in range(size)))):
+            starts[gram].append(start)
+        places = ({n + k for n in found[1:] for k in range(size)} for found in starts.values())
+        return max((sum(len(words[n]) for n in held) for held in places), default=0)
+
+    runs = (run[0] for word in words for run in re.finditer(r"(?s)(.)\1{2,}", word))
     return {
+        **{f"top_coverage_{size}": top_covered(size) / max(chars, 1) for size in (2, 3, 4)},
+        "run_coverage": sum(map(len, runs)) / max(chars, 1),
+        "top_word_share": (max(Counter(words).values(), default=1) - 1) / max(len(words), 1),
         "n_words": len(words),
         "word_chars": chars,
         "n_symbols": sum(character in "#*$%&|<>" for character in text),
@@ -41,7 +52,7 @@ def by_hand(text):
 
 def test_measures_match_counting_by_hand(spark):
     draw = random.Random(0)
-    pieces = ["a", "b", "é#", "<|>", " ", " ", " ", "\n", "\t", "a b a b c d e f "]
+    pieces = ["a", "b", "é#", "<|>", " ", " ", " ", "\n", "\t", "a b a b c d e f ", "😀😀"]
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 30_000) * 2]
     texts += ["".join(draw.choices(pieces, k=draw.randrange(200))) for _ in range(300)]
     found = rows_by(judge_quality(documents(spark, texts)))
@@ -59,6 +70,10 @@ def test_verdicts_name_the_first_broken_limit(spark):
         ("buy now " * 50, "n_repeat_words"),
         (f"{line}\n{prose(8, 140)}\n{line}", "line_coverage"),
         (f"{phrase} {prose(9, 140)} {phrase}", "ngram_coverage_5"),
+        (" ".join(f"cheap watches {prose(seed, 3)}" for seed in range(40)), "top_coverage_2"),
+        (prose(10).replace(" ", "### "), "run_coverage"),
+        (" | ".join(f"page{number}" for number in range(60)), "top_word_share"),
+        (f"{title}\n{'=' * 72}\n{prose(12, 50)}...", None),
     ]
     found = rows_by(judge_quality(documents(spark, [text for text, _ in cases])))
     for key, (_, rule) in enumerate(cases):
