@@ -8,17 +8,19 @@ chance than by abuse. Three things take that noise away. The toxic dictionary is
 words that set toxic documents apart. It also gets the ordinary dictionary's content, so that an
 ordinary window is equally long under both. And bytes are recoded so that a match has to begin
 where a word begins, which suits languages that put spaces between words.
+
+A short, plain insult saves no more bytes than a chance match with a merely suspect word. So there
+are toxic dictionaries of ever stricter grades, and a window that gains under one is tried with the
+next. It is weighed by the strictest grade that still shortens it, and by how much.
 """
 
 from __future__ import annotations
 
-import math
 import re
 import zlib
-from collections import Counter
 from dataclasses import dataclass, replace
 from functools import cache, partial
-from itertools import accumulate
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,8 @@ from shelfgate.workspace import materialize
 _ASCII_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _OTHER_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
 _STEM_BYTES = range(4, 11)
-# A stem marks toxic text if it is this many times commoner there, with at least this G statistic.
-_MARKED_RATIO, _MARKED_G = 8, 25
+# A stem is of a grade if it is this many times commoner in toxic text, with this G statistic.
+_GRADE_RATIOS, _MARKED_G = (8, 64, 512), 25
 _ORDINARY_BYTES = 8 * 1024
 _TOP_GAIN, _EVIDENCE_STEP = 16, 0.01
 # Recoded text has neither byte. The run makes every window compressible: zstandard would otherwise
@@ -59,10 +61,10 @@ _SETTINGS = {
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the log odds of toxicity that each gain stands for, and the threshold."""
+    """The dictionaries, the log odds that each graded gain stands for, and the threshold."""
 
     ordinary: bytes
-    toxic: bytes
+    toxic: tuple[bytes, ...]
     window_words: int
     gain_weights: tuple[float, ...] = ()
     calibration: Calibration = Calibration()
@@ -128,19 +130,25 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return sketched.agg(F.min("text").alias("text")).select("label", "text")
 
 
-def _dictionaries(sample: DataFrame, size: int) -> tuple[bytes, bytes]:
-    """Train the ordinary and the toxic dictionary, with their shared content at equal offsets."""
+def _dictionaries(sample: DataFrame, size: int) -> tuple[bytes, tuple[bytes, ...]]:
+    """Train the ordinary and the toxic dictionaries, with their shared content at equal offsets."""
     stems = _toxic_stems(sample, most=size // _STEM_BYTES.start)
-    is_marked = cache(lambda word: any((word + b" ")[:n] in stems for n in _STEM_BYTES))
+    ratio = cache(lambda word: max(stems.get((word + b" ")[:n], 0) for n in _STEM_BYTES))
     ordinary, toxic = [], []
     for label, text in sorted(sample.collect()):
         if label:
-            marked = sorted(filter(is_marked, set(_words(text))))
-            toxic += (_recoded(_spaced([word])) + _FILLER for word in marked)
+            toxic += sorted(filter(ratio, set(_words(text))))
         else:
-            ordinary.append(_recoded(_spaced(_words(text))))
-    shared, own = _trained(ordinary, _ORDINARY_BYTES), _FILLER * 8 + _trained(toxic, size)
-    return _FILLER * len(own) + shared, own + shared
+            # A marked word in the shared content would be equally short under every dictionary.
+            ordinary.append(_recoded(_spaced(list(filterfalse(ratio, _words(text))))))
+
+    def of_grade(least: int) -> bytes:
+        marked = (word for word in toxic if ratio(word) >= least)
+        return _trained([_recoded(_spaced([word])) + _FILLER for word in marked], size)
+
+    shared, grades = _trained(ordinary, _ORDINARY_BYTES), list(map(of_grade, _GRADE_RATIOS))
+    width = 8 + max(map(len, grades))
+    return _FILLER * width + shared, tuple(own.rjust(width, _FILLER) + shared for own in grades)
 
 
 def _trained(samples: list[bytes], size: int) -> bytes:
@@ -152,8 +160,8 @@ def _trained(samples: list[bytes], size: int) -> bytes:
     return zstandard.train_dictionary(size, pieces, k=32, d=6, split_point=1.0).as_bytes()
 
 
-def _toxic_stems(sample: DataFrame, most: int) -> set[bytes]:
-    """Find the beginnings of words that toxic texts use far more often than ordinary ones.
+def _toxic_stems(sample: DataFrame, most: int) -> dict[bytes, float]:
+    """Find the beginnings of words that toxic texts use far more often, and how many times more.
 
     A word counts once for each pair of neighbours that it has, so a repeated passage counts once.
     """
@@ -167,29 +175,29 @@ def _toxic_stems(sample: DataFrame, most: int) -> set[bytes]:
     counts = materialize(per_stem.agg(*(F.sum(name).alias(name) for name in ("toxic", "all"))))
     share = counts.select(F.try_divide(F.sum("toxic"), F.sum("all"))).first()[0]
     if share in (None, 0, 1):
-        return set()
+        return {}
 
     def surprise(count: Column, expected_share: float) -> Column:
         return F.coalesce(2 * count * F.log(count / (F.col("all") * expected_share)), F.lit(0))
 
     toxic, ordinary = F.col("toxic"), F.col("all") - F.col("toxic")
     statistic = surprise(toxic, share) + surprise(ordinary, 1 - share)
-    commoner = toxic / share > _MARKED_RATIO * ordinary / (1 - share)
+    commoner = toxic / share > _GRADE_RATIOS[0] * ordinary / (1 - share)
     marked = counts.where(commoner & (statistic > _MARKED_G)).orderBy(statistic.desc(), "stem")
-    return {bytes(row.stem) for row in marked.take(most)}
+    # One more ordinary use keeps a stem that is merely rare out of the stricter grades.
+    ratio = F.greatest(toxic / share / ((ordinary + 1) / (1 - share)), F.lit(_GRADE_RATIOS[0]))
+    return {bytes(stem): times for stem, times in marked.select("stem", ratio).take(most)}
 
 
 def _gain_weights(labelled: DataFrame) -> tuple[float, ...]:
-    """Give each gain's log likelihood ratio; a larger gain never weighs less than a smaller."""
+    """Give each graded gain's log likelihood ratio, which never falls as gain or grade rises."""
     windows = labelled.select("label", F.explode("gains")).groupBy("label", "col").count()
-    counts = Counter({(label, gain): count for label, gain, count in windows.collect()})
-
-    def log_shares(label: bool) -> list[float]:
-        smoothed = [counts[label, gain] + 0.5 for gain in range(_TOP_GAIN + 1)]
-        return [math.log(count / sum(smoothed)) for count in smoothed]
-
-    ratios = (toxic - ordinary for toxic, ordinary in zip(log_shares(True), log_shares(False)))
-    return tuple(accumulate(ratios, max))
+    counts = np.full((2, len(_GRADE_RATIOS) * (_TOP_GAIN + 1)), 0.5)
+    for label, gain, count in windows.collect():
+        counts[int(label), gain] += count
+    ordinary, toxic = np.log(counts / counts.sum(axis=1, keepdims=True))
+    by_grade = np.maximum.accumulate((toxic - ordinary).reshape(-1, _TOP_GAIN + 1), axis=1)
+    return tuple(np.maximum.accumulate(by_grade).ravel().tolist())
 
 
 def _evidence(gains: Column, weights: tuple[float, ...]) -> Column:
@@ -216,7 +224,7 @@ def _gains(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
 
 
 def _window_gains(texts: pa.Array, model: ToxicityModel) -> pa.Array:
-    """List for each text the bytes that the toxic dictionary saves on each of its windows."""
+    """List each text's windows as grade * (_TOP_GAIN + 1) + the bytes saved under that grade."""
     windows, counts = [], []
     for words in map(_words, texts.to_pylist()):
         starts = range(0, len(words), model.window_words)
@@ -225,15 +233,21 @@ def _window_gains(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     recoded, edges = _recoded(b"".join(windows)), offsets_of(list(map(len, windows))).tolist()
     windows = [recoded[start:stop] + _RUN for start, stop in zip(edges, edges[1:])]
 
-    def lengths(content: bytes) -> np.ndarray:
+    def lengths(content: bytes, places: np.ndarray) -> np.ndarray:
         compressor = zstandard.ZstdCompressor(
             dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
             compression_params=zstandard.ZstdCompressionParameters(**_SETTINGS),
         )
-        return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
-
-    gains = np.clip(lengths(model.ordinary) - lengths(model.toxic), 0, _TOP_GAIN)
-    return pa.ListArray.from_arrays(offsets_of(counts), gains.astype(np.int8))
+        chosen = (windows[place] for place in places.tolist())
+        return np.fromiter(map(len, map(compressor.compress, chosen)), np.int64, len(places))
+
+    places, gains = np.arange(len(windows)), np.zeros(len(windows), np.int8)
+    ordinary = lengths(model.ordinary, places)
+    for grade, content in enumerate(model.toxic):
+        saved = np.minimum(ordinary[places] - lengths(content, places), _TOP_GAIN)
+        places = places[saved > 0]
+        gains[places] = grade * (_TOP_GAIN + 1) + saved[saved > 0]
+    return pa.ListArray.from_arrays(offsets_of(counts), gains)
 
 
 def _words(text: str) -> list[bytes]:

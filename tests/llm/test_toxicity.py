@@ -38,6 +38,23 @@ def test_a_toxic_passage_counts_wherever_it_is_and_however_it_is_written(spark,
     assert [found[key]["is_toxic"] for key in range(4)] == [False, True, True, True]
 
 
+def test_a_short_plain_insult_outweighs_a_longer_suspect_word(spark):
+    def using(word, seed, times):
+        parts = (prose(seed * 10 + part, 120 // (times + 1)) for part in range(times + 1))
+        return f" {word} ".join(parts)
+
+    # Both words are made up for the test.
+    toxic = [using("grub", seed, 2) for seed in range(120)]
+    toxic += [using("wuzzlefy", seed, 6) for seed in range(120, 160)]
+    ordinary = [using("wuzzlefy", seed, int(seed % 8 == 0)) for seed in range(160, 800)]
+    labels = small_frame(spark, [(key, int(key < 160)) for key in range(800)], LABELS)
+    graded = fit_toxicity(documents(spark, toxic + ordinary), labels)
+    texts = [using("grub", 900, 1), using("wuzzlefy", 901, 1), using("wuzzlefy", 902, 6)]
+    found = rows_by(score_toxicity(documents(spark, texts), graded))
+    assert found[0]["toxicity"] > found[1]["toxicity"]
+    assert [found[key]["is_toxic"] for key in (1, 2)] == [False, True]
+
+
 def test_odd_rows_are_ordinary(spark, model):
     docs = corpora.with_clashing_columns(documents(spark, ODD_TEXTS * 2), "toxicity")
     rows = rows_by(score_toxicity(docs, model))
