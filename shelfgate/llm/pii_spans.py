@@ -17,7 +17,7 @@ from shelfgate.llm.columns import let, record, running
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "bank_account", "birth_date", "secret")
 _BEFORE, _AFTER = 32, 12
-_SPELLED_AT = ("[at]", "[AT]", "(at)", "(AT)", " @ ", " dot ", " DOT ")
+_SPELLED_AT = r"(?i: ?[\[(]at[\])] ?| at | @ )"
 
 
 def _digits(value: Column) -> Column:
@@ -44,30 +44,31 @@ def _has_digits(fewest: int, most: int) -> Callable[[Column], Column]:
 
 
 class Finder(NamedTuple):
-    """A pattern, run only on texts that hold a digit or else one of `needs`, and its check."""
+    """A pattern, run only on texts that hold a digit or else its part `needs`, and its check."""
 
     kind: str
     pattern: str
     valid: Callable[[Column], Column] = F.isnotnull
-    needs: tuple[str, ...] = ()
+    needs: str | None = None
 
 
 CERTAIN = (
     Finder(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        needs=("@",),
+        needs="@",
     ),
     Finder("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     Finder("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
-    Finder("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(9, 15), needs=("+",)),
+    Finder("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(9, 15), needs=r"\+"),
 )
 # These aim at recall and overlap freely: nine digits may be a phone, a national id or neither.
 CANDIDATES = (
     Finder(
         "email",
-        r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?[\[(]at[\])] ?| at | @ )[\w-]{1,63}+"
-        r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}+){1,5}",
+        r"(?i)(?<![\w.%+-])[\w.%+-]{1,64}+"
+        + _SPELLED_AT
+        + r"[\w-]{1,63}+(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}+){1,5}",
         needs=_SPELLED_AT,
     ),
     Finder("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?!\w|:\w)"),
@@ -117,9 +118,9 @@ def spans(text: Column, has_digit: Column, finders: tuple[Finder, ...]) -> Colum
     """
 
     def found_by(finder: Finder) -> Column:
-        hinted = F.array_contains(F.array(*map(text.contains, finder.needs)), True)
+        possible = text.rlike(finder.needs) if finder.needs else has_digit
         valid = F.filter(_matches(text, finder), lambda match: finder.valid(match.value))
-        return F.when(hinted if finder.needs else has_digit, valid).otherwise(F.array())
+        return F.when(possible, valid).otherwise(F.array())
 
     return F.concat(*map(found_by, finders))
 

@@ -88,6 +88,14 @@ def test_format_and_context_decide_about_candidates(spark, model):
     assert [found[number]["text"] for number in range(len(expected))] == list(expected.values())
 
 
+def test_an_email_is_found_however_its_at_is_spelled(spark, model):
+    # The address is made up for the test.
+    spellings = [" at ", " AT ", " At ", " @ ", "[At]", " [aT] ", "(At)", "[at)"]
+    texts = [f"Contact jsmith{at}example.com" for at in spellings]
+    found = rows_by(redact_pii(documents(spark, texts), model))
+    assert [found[key]["text"] for key in range(len(texts))] == ["Contact [EMAIL]"] * len(texts)
+
+
 def test_redaction_of_overlaps_and_odd_rows(spark, model):
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
     expected = {text: text for text in ODD_TEXTS} | {
