@@ -48,7 +48,7 @@ _TOP_GAIN, _EVIDENCE_STEP = 16, 0.01
 # Recoded text has neither byte. The run makes every window compressible: zstandard would otherwise
 # store it as it is, and a small gain would not show.
 _FILLER, _RUN = b"\xff", b"\xfe" * 32
-# Searching hash chains finds every match, where the fastest strategy would lose some by chance.
+# Hash chains find matches of `min_match` bytes or more that the fastest strategy loses by chance.
 _SETTINGS = {
     "strategy": zstandard.STRATEGY_GREEDY,
     "min_match": 6,
@@ -57,6 +57,8 @@ _SETTINGS = {
     "hash_log": 18,
     "window_log": 20,
 }
+# A word and the space after it must make a match: the match before may have taken the other space.
+_WORD_BYTES, _PADDING = _SETTINGS["min_match"] - 1, b"_"
 
 
 @dataclass(frozen=True)
@@ -265,7 +267,8 @@ def _word_uses(texts: pa.Array) -> pa.Array:
 
 
 def _spaced(words: list[bytes]) -> bytes:
-    return b" %b " % b" ".join(words)
+    """Put spaces around words, padding those that are too short to be matched on their own."""
+    return b" %b " % b" ".join([word.ljust(_WORD_BYTES, _PADDING) for word in words])
 
 
 def _recoded(spaced: bytes) -> bytes:

@@ -55,6 +55,23 @@ def test_a_short_plain_insult_outweighs_a_longer_suspect_word(spark):
     assert [found[key]["is_toxic"] for key in (1, 2)] == [False, True]
 
 
+def test_insults_of_three_letters_or_fewer_are_caught(spark):
+    def using(insult, seed):
+        words = prose(seed, 60).split()
+        words[seed % 20 :: 20] = [insult] * 3
+        return " ".join(words)
+
+    # The insults, and the harmless words that resemble them, are made up for the test.
+    insults, harmless = ["zug", "qx", "j"], ["zugi", "zu", "qxa", "ja"]
+    texts = [using(insults[seed % 3], seed) if seed < 90 else prose(seed) for seed in range(300)]
+    labels = small_frame(spark, [(key, int(key < 90)) for key in range(300)], LABELS)
+    short = fit_toxicity(documents(spark, texts), labels)
+    unseen = [(word, seed) for word in insults + harmless for seed in range(1_000, 1_020)]
+    found = rows_by(score_toxicity(documents(spark, [using(*case) for case in unseen]), short))
+    caught = [word for key, (word, _) in enumerate(unseen) if found[key]["is_toxic"]]
+    assert caught == [word for word, _ in unseen if word in insults]
+
+
 def test_odd_rows_are_ordinary(spark, model):
     docs = corpora.with_clashing_columns(documents(spark, ODD_TEXTS * 2), "toxicity")
     rows = rows_by(score_toxicity(docs, model))
