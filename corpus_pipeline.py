@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from shelfgate.llm import bpe
 from shelfgate.llm.corpus import read_table
 from shelfgate.llm.packing import pack_documents
-from shelfgate.llm.pii import fit_pii, redact_pii
-from shelfgate.llm.pii_examples import planted_examples
+from shelfgate.llm.pii import redact_pii
 from shelfgate.llm.quality_rules import judge_quality
-from shelfgate.llm.queries import corpus_toxicity_model, with_copy_clusters
+from shelfgate.llm.queries import corpus_pii_model, corpus_toxicity_model, with_copy_clusters
 from shelfgate.llm.simhash import drop_near_duplicates
 from shelfgate.llm.toxicity import score_toxicity
 from shelfgate.session import build_session
@@ -48,7 +47,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and n_chars to match. Every other row stays as it is."""
-    redacted = redact_pii(_wrapped(docs), fit_pii(planted_examples(docs)))
+    redacted = redact_pii(_wrapped(docs), corpus_pii_model(docs))
     changed = F.col("row").withField("text", F.col("text"))
     if kind := dict(docs.dtypes).get("n_chars"):
         changed = changed.withField("n_chars", F.length("text").cast(kind))

@@ -35,7 +35,11 @@ class PiiModel:
 
 
 def fit_pii(
-    annotated: DataFrame, sample_candidates: int = 50_000, trees: int = 12, depth: int = 6
+    annotated: DataFrame,
+    sample_candidates: int = 50_000,
+    trees: int = 12,
+    depth: int = 6,
+    calibration: DataFrame | None = None,
 ) -> PiiModel:
     """Train on texts with their true `spans` (kind, start, end), such as `planted_examples`.
 
@@ -43,19 +47,12 @@ def fit_pii(
     `sample_candidates` of the candidates in three quarters of the texts, and all those in the other
     quarter set the thresholds. A kind that is never right there is never selected, and one that is
     never wrong there is selected at even odds.
-    """
-    text = whole_text("text")
-    found = let(text.rlike("[0-9]"), lambda has_digit: spans(text, has_digit, CANDIDATES))
-    candidate = F.col("candidate")
-
-    def is_candidate(span: Column) -> Column:
-        same_place = (span.start == candidate.start) & (span.end == candidate.end)
-        return same_place & (span.kind == candidate.kind)
 
-    rows = annotated.select("spans", F.xxhash64(text), F.explode(found))
-    label = F.coalesce(F.exists("spans", is_candidate), F.lit(False))
-    columns = "draw", "candidate.kind", label.alias("label"), features(candidate).alias("f")
-    examples = materialize(rows.toDF("spans", "draw", "candidate").select(*columns))
+    All distinct texts of `calibration`, such as `planted_documents`, set the thresholds too. Their
+    `spans` are complete only in the stretch `known` (start, end). A candidate outside it may be
+    real personal data, so it counts as neither right nor wrong.
+    """
+    examples = materialize(_labelled_candidates(annotated).drop("start"))
     calibrates = F.pmod("draw", F.lit(4)) == 0
     sample = examples.where(~calibrates).orderBy("draw", "f").limit(sample_candidates)
     weighted = materialize(sample.groupBy("f", "label").count().sortWithinPartitions("f", "label"))
@@ -65,10 +62,15 @@ def fit_pii(
     vectors = {"features": array_to_vector("f"), "label": F.col("label").cast("double")}
     log_odds_sql = _as_sql(learner.fit(weighted.withColumns(vectors)))
 
-    held = examples.where(calibrates).withColumn("group", F.col("kind"))
-    calibrations = calibrate_groups(held.withColumn("score", F.expr(log_odds_sql)), step=0.05)
+    scored = "kind", "label", F.expr(log_odds_sql).alias("score")
+    held = examples.where(calibrates).select(*scored)
+    if calibration is not None:
+        further = _labelled_candidates(calibration, F.col("known"))
+        once = further.select("draw", "start", *scored).distinct().select(held.columns)
+        held = held.union(materialize(once))
+    calibrations = calibrate_groups(held.withColumn("group", F.col("kind")), step=0.05)
     always_right = held.groupBy("kind").agg(F.min("label").alias("right")).where("right").collect()
-    thresholds = {kind: calibration.threshold for kind, calibration in calibrations.items()}
+    thresholds = {kind: fitted.threshold for kind, fitted in calibrations.items()}
     return PiiModel(log_odds_sql, thresholds | {row.kind: 0.0 for row in always_right})
 
 
@@ -124,6 +126,25 @@ def redact_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFram
     return with_fields(find_pii(docs, model, text), record(**{text: changed}))
 
 
+def _labelled_candidates(annotated: DataFrame, known: Column | None = None) -> DataFrame:
+    """List the candidates, or those that overlap `known`: draw, start, kind, label and `f`."""
+    text = whole_text("text")
+    found = let(text.rlike("[0-9]"), lambda has_digit: spans(text, has_digit, CANDIDATES))
+    if known is not None:
+        found = F.filter(found, lambda span: (span.start < known.end) & (span.end > known.start))
+    candidate = F.col("candidate")
+
+    def is_candidate(span: Column) -> Column:
+        same_place = (span.start == candidate.start) & (span.end == candidate.end)
+        return same_place & (span.kind == candidate.kind)
+
+    rows = annotated.select("spans", F.xxhash64(text), F.explode(found))
+    label = F.coalesce(F.exists("spans", is_candidate), F.lit(False))
+    described = record(label=label, f=features(candidate))
+    rows = with_fields(rows.toDF("spans", "draw", "candidate"), described)
+    return rows.select("draw", "candidate.start", "candidate.kind", "label", "f")
+
+
 def _contender(span: Column, log_odds: Column) -> Column:
     """Shape a span to sort before all that it contains, and before less likely equal ones."""
     order = {"start": span.start, "shortness": -span.end, "doubt": -log_odds}

@@ -113,29 +113,52 @@ def planted_examples(
     drawn = docs.select(passage).orderBy(F.xxhash64("passage")).limit(sample_rows)
     plain = drawn.select(F.regexp_replace("passage", r"[^\p{L}.,]+", " "))
     passages = _literal(sorted(row[0] for row in plain.collect()) or [""], "array<string>")
-    recipes = _literal(_recipes(), "array<array<string>>")
+    before = F.concat(_random_of(passages, F.lit("before")), F.lit(" "))
+    after = F.concat(F.lit(" "), _random_of(passages, F.lit("after")))
+    return _planted(docs.sparkSession.range(examples), before, after).drop("known")
+
+
+def planted_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Plant a value between two words of every whole document, for the thresholds of `fit_pii`.
+
+    A row has `text`, the planted `spans`, and as `known` the start and end of the value, harmless
+    or not. The rest of the text stays as it is and may hold personal data that is in no span. The
+    text's hash chooses the value and its place.
+    """
+    ended = F.concat(whole_text(text), F.lit(" "))
+    rows = with_fields(docs, record(ended=ended)).select("ended", F.xxhash64("ended").alias("id"))
+    place = F.pmod(F.xxhash64("id", F.lit("place")), F.length("ended")).cast("int") + 1
+    rows = with_fields(rows, record(space=F.position(F.lit(" "), "ended", place)))
+    return _planted(rows, F.left("ended", "space"), F.substr("ended", "space"))
 
-    def random_of(items: Column, *seeds: Column) -> Column:
-        return items[F.pmod(F.xxhash64("id", *seeds), F.size(items)).cast("int")]
+
+def _planted(rows: DataFrame, before: Column, after: Column) -> DataFrame:
+    """Put a lead-in and a value, both chosen by each row's `id`, between two pieces of text."""
+    recipes = _literal(_recipes(), "array<array<string>>")
 
     def filled(mark: Column, place: Column) -> Column:
         alphabet = F.try_element_at(_literal(_ALPHABETS, "map<string, string>"), mark)
-        return random_of(F.split(F.coalesce(alphabet, mark), ""), place)
+        return _random_of(F.split(F.coalesce(alphabet, mark), ""), place)
 
-    recipe = recipes[(F.col("id") % F.size(recipes)).cast("int")]
+    recipe = recipes[F.pmod("id", F.size(recipes)).cast("int")]
     parts = record(
         kind=recipe[0],
-        lead=F.concat(random_of(passages, F.lit("before")), F.lit(" "), recipe[1]),
+        lead=F.concat(before, recipe[1]),
         value=F.array_join(F.transform(F.split(recipe[2], ""), filled), ""),
     )
-    start = F.length("lead")
-    span = record(kind=F.col("kind"), start=start, end=start + F.length("value"))
-    return with_fields(docs.sparkSession.range(examples), parts).select(
-        F.concat("lead", "value", F.lit(" "), random_of(passages, F.lit("after"))).alias("text"),
+    place = {"start": F.length("lead"), "end": F.length("lead") + F.length("value")}
+    span = record(kind=F.col("kind"), **place)
+    return with_fields(rows, parts).select(
+        F.concat("lead", "value", after).alias("text"),
         F.when(F.isnull("kind"), F.array()).otherwise(F.array(span)).alias("spans"),
+        record(**place).alias("known"),
     )
 
 
+def _random_of(items: Column, *seeds: Column) -> Column:
+    return items[F.pmod(F.xxhash64("id", *seeds), F.size(items)).cast("int")]
+
+
 def _recipes() -> list[tuple[str | None, str, str]]:
     """List every (kind, lead-in, shape) to plant; a harmless value has no kind."""
     unannounced = ("",) * 4

@@ -10,8 +10,8 @@ from shelfgate.llm.columns import whole_text
 from shelfgate.llm.corpus import held_out, read_table, training_rows
 from shelfgate.llm.language_id import fit_languages, identify_languages
 from shelfgate.llm.packing import pack_documents
-from shelfgate.llm.pii import find_pii, fit_pii
-from shelfgate.llm.pii_examples import planted_examples
+from shelfgate.llm.pii import PiiModel, find_pii, fit_pii
+from shelfgate.llm.pii_examples import planted_documents, planted_examples
 from shelfgate.llm.pii_spans import CERTAIN
 from shelfgate.llm.quality_rules import judge_quality
 from shelfgate.llm.simhash import near_duplicate_groups
@@ -126,6 +126,11 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def corpus_pii_model(docs: DataFrame) -> PiiModel:
+    """Train the trees on made-up examples, and set thresholds on values planted in every text."""
+    return fit_pii(planted_examples(docs), calibration=planted_documents(docs))
+
+
 def pii_findings(spark: SparkSession, folder: str) -> DataFrame:
     """List every document's spans of personal data, and count and digest the certain ones."""
     texts = _texts(spark, folder)
@@ -138,7 +143,7 @@ def pii_findings(spark: SparkSession, folder: str) -> DataFrame:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(parts, ",")
 
-    return find_pii(texts, fit_pii(planted_examples(texts))).select(
+    return find_pii(texts, corpus_pii_model(texts)).select(
         "doc_id",
         *(count_of(finder.kind).alias(f"n_{finder.kind}") for finder in CERTAIN),
         F.sha2(listed(certain), 256).alias("base_sha256"),

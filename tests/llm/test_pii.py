@@ -9,7 +9,8 @@ import re
 import pytest
 
 from shelfgate.llm.pii import find_pii, fit_pii, redact_pii
-from shelfgate.llm.pii_examples import planted_examples
+from shelfgate.llm.pii_examples import planted_documents
+from shelfgate.llm.queries import corpus_pii_model
 from shelfgate.session import small_frame
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_by
@@ -46,7 +47,7 @@ def certain_by_hand(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_pii(planted_examples(documents(spark, [*ODD_TEXTS, *map(prose, range(50))])))
+    return corpus_pii_model(documents(spark, [*ODD_TEXTS, *map(prose, range(50))]))
 
 
 def test_certain_spans_match_the_plain_patterns(spark, model):
@@ -128,6 +129,32 @@ def test_own_annotations_teach_the_model(spark):
     assert redacted.first().text == "[PHONE] and 900-12-3456"
 
 
+def test_a_value_is_planted_in_every_whole_document(spark):
+    texts = [*ODD_TEXTS, *(f"#{n} {prose(n, 30)} part_{n}/7" for n in range(600))]
+    planted = planted_documents(documents(spark, texts).orderBy("doc_id")).collect()
+    assert len(planted) == len(texts)
+    for text, (changed, spans, (start, end)) in zip(texts, planted):
+        around = iter((changed[:start] + changed[end:]).split(" "))
+        assert start < end and all(word in around for word in (text or "").split(" "))
+        assert [(span.start, span.end) for span in spans] in ([], [(start, end)])
+
+
+def test_thresholds_follow_the_known_stretches_of_distinct_texts(spark):
+    def rang(n, kind=None, known=(0, 10)):
+        return f"55501{n:05} rang", [(kind, 0, 10)] if kind else [], known
+
+    def redacted(further):
+        ddl = f"{ANNOTATED}, known struct<start: int, end: int>"
+        rows = [(f"row {n}: 900-12-{n:04}", [], None) for n in range(100)]
+        rows += [rang(n, "phone") for n in range(100)]
+        annotated, calibration = (spark.createDataFrame(part, ddl) for part in (rows, further))
+        own = fit_pii(annotated, trees=2, calibration=calibration)
+        return redact_pii(documents(spark, ["2025550143"]), own).first().text
+
+    assert redacted([rang(n) for n in range(500)]) == "2025550143"
+    assert redacted([rang(n, known=(11, 15)) for n in range(500)] + [rang(0)] * 500) == "[PHONE]"
+
+
 def test_without_examples_only_certain_spans_are_found(spark):
     blank = fit_pii(small_frame(spark, [], ANNOTATED))
     redacted = redact_pii(documents(spark, ["a@b.c 202-555-0143"]), blank)
