@@ -17,12 +17,14 @@ def balanced_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
 
     `examples` has non-null `label` and `text`. A text's hash puts it into a tier, each a little
     rarer than the one before, so that some tiers are of a useful size however large the corpus.
-    Tiers are taken from the rarest on, passing over those that no longer fit. Only their sizes are
-    shuffled, at most some two thousand per label. Copies of a text count once.
+    Tiers are taken from the rarest on, passing over those that no longer fit. Copies of a text
+    count once. Sizing the tiers, at most some two thousand per label, shuffles only each text's
+    hash and length.
     """
     draw = (F.shiftrightunsigned(F.xxhash64("text"), 1).cast("double") + 1) / 2.0**63
     tiered = examples.withColumn("tier", F.floor(-_TIERS_PER_HALVING * F.log2(draw)))
-    sizes = tiered.groupBy("tier", "label").agg(F.sum(F.octet_length("text"))).collect()
+    texts = tiered.select("tier", "label", F.xxhash64("text"), F.octet_length("text").alias("size"))
+    sizes = texts.distinct().groupBy("tier", "label").agg(F.sum("size")).collect()
     allowance = max_bytes / max(len({label for _, label, _ in sizes}), 1)
     taken, chosen = Counter(), []
     for tier, label, size in sorted(sizes, reverse=True):

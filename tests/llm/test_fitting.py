@@ -21,6 +21,14 @@ def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     assert bag(sample) == bag(balanced_sample(examples.repartition(3), max_bytes=150_000))
 
 
+def test_copies_do_not_use_up_the_allowance(spark):
+    copied = [("few", "a" * 100), ("many", "b" * 100)]
+    single = [("many", f"{number:0100}") for number in range(9)]
+    examples = small_frame(spark, copied * 50 + single, "label string, text string")
+    sample = balanced_sample(examples, max_bytes=2_000)
+    assert sorted(map(tuple, sample.collect())) == sorted(copied + single)
+
+
 def test_the_threshold_makes_the_fewest_mistakes(spark):
     rows = [(-1.0, False)] * 80 + [(1.0, False)] * 10 + [(1.0, True)] * 5 + [(3.0, True)] * 5
     scored = small_frame(spark, rows, "score double, label boolean")
