@@ -70,13 +70,13 @@ def salted_join(
     return salted.join(right.withColumn(salt, every_salt), [*keys, salt], how).drop(salt)
 
 
-def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_key_salts(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[int, int]:
     """Give by hash each key that alone would fill half a task, with salts in step with its share.
 
     Shares add up to one at most, so all keys together get at most ten salts per task. The sample
     decides only where rows are joined, never which rows come out.
     """
-    tasks, hashes = shuffle_partitions(rows), rows.select(F.xxhash64(*keys).alias("key"))
+    tasks, hashes = tasks or shuffle_partitions(rows), rows.select(F.xxhash64(*keys).alias("key"))
 
     def probe() -> dict[int, int]:
         counts = hashes.sample(_PROBE_FRACTION, seed=0).rollup("key").count()

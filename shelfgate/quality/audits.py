@@ -10,6 +10,7 @@ from shelfgate.functions.text import first_that_applies
 from shelfgate.operators.acceptance import row_faults, with_numbers
 from shelfgate.operators.checks import any_of
 from shelfgate.operators.frames import decimals_as_doubles, union_all
+from shelfgate.operators.grouping import fold_by_key
 from shelfgate.operators.joins import lookup
 from shelfgate.operators.sequences import in_order, key_total, total_before
 from shelfgate.reports.definitions import category_names, product_names
@@ -27,6 +28,7 @@ from shelfgate.schema import (
     Table,
 )
 from shelfgate.session import small_frame
+from shelfgate.sizes import task_count
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.workspace import measured
 
@@ -100,17 +102,29 @@ def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     data = RetailData(spark, source)
     data.require(ROW_KEYS)
+    audits = union_all(
+        _repeated_keys(data.raw(table, keys), keys).withColumn("table_name", F.lit(table.name))
+        for table, keys in ROW_KEYS.items()
+    )
+    return audits.select("table_name", "id_1", "id_2", "row_count", "versions")
+
 
-    def repeated(table: Table, keys: tuple[str, ...]) -> DataFrame:
-        versions = data.raw(table, keys).dropna(subset=keys).groupBy(*table.columns).count()
+def _repeated_keys(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Count rows per version and versions per key, both after one shuffle by key."""
+
+    def audit(part: DataFrame) -> DataFrame:
+        versions = part.groupBy(*part.columns).count()
         ids = (F.col(name).alias(f"id_{place}") for place, name in enumerate(keys, 1))
-        per_key = versions.groupBy(*ids).agg(
+        per_key = versions.groupBy(*keys).agg(
             F.sum("count").alias("row_count"), F.count("*").alias("versions")
         )
-        return per_key.where(F.col("row_count") > 1).withColumn("table_name", F.lit(table.name))
+        return per_key.where(F.col("row_count") > 1).select(*ids, "row_count", "versions")
 
-    audits = union_all(repeated(table, keys) for table, keys in ROW_KEYS.items())
-    return audits.select("table_name", "id_1", "id_2", "row_count", "versions")
+    def audit_hot(part: DataFrame) -> DataFrame:
+        # A hot key may have as many versions as rows.
+        return audit(part.repartition(task_count(part) or 1))
+
+    return fold_by_key(rows.dropna(subset=keys), keys, audit, fold_hot=audit_hot)
 
 
 def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Hashable
 from typing import TypeVar
@@ -11,9 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from shelfgate.functions.names import named
+from shelfgate.session import shuffle_partitions
 
 Result = TypeVar("Result")
 
+ROWS_PER_TASK = 500_000
+# Spark buffers a shuffle in memory if it goes to more tasks than this, so at that number tasks
+# first grow to `_MOST_TASK_GROWTH` times their size.
+_MOST_UNBUFFERED_TASKS, _MOST_TASK_GROWTH = 200, 4
 # How many times the broadcast threshold a table may take once its files are decoded.
 _MOST_EXPANSION = 8
 _SOURCES = {"Relation", "RelationV2", "HiveTableRelation", "LocalRelation", "LogicalRDD", "Range"}
@@ -49,6 +55,18 @@ def is_scan(rows: DataFrame) -> bool:
     return set(re.findall(r"(?:\A|[+:]- )(\w+)", plan)) <= _SCAN_STEPS
 
 
+def task_count(rows: DataFrame, growth: float = 1) -> int | None:
+    """Give the tasks for stored rows that each turn into `growth` rows; None if they are small."""
+    return None if is_small(rows) else tasks_to_hold(rows, rows.count() * growth)
+
+
+def tasks_to_hold(rows: DataFrame, count: float) -> int:
+    """Give enough tasks to hold `count` rows in memory, and to keep the frame's cluster busy."""
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    wanted = count / ROWS_PER_TASK
+    return math.ceil(max(cores, min(wanted, _MOST_UNBUFFERED_TASKS), wanted / _MOST_TASK_GROWTH))
+
+
 def once_per_table(rows: DataFrame, question: Hashable, answer: Callable[[], Result]) -> Result:
     """Give `answer()`, or what it gave when the same was asked of the same rows of stored files."""
     files = rows.inputFiles()

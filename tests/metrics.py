@@ -10,17 +10,27 @@ def _items(scala_sequence):
 class Executions:
     """The plans that ran in an `observed` block."""
 
-    def __init__(self):
+    def __init__(self, spark):
+        self._spark = spark
         self.scans = []
+        self.plans = []
 
     def rows_scanned(self, *marks):
         """Count the rows that file scans gave, of those whose description has all the marks."""
         return sum(rows for text, rows in self.scans if all(mark in text for mark in marks))
 
+    def rows_shuffled_to_tasks(self):
+        """Give for every task the number of rows that it read from shuffles."""
+        store = self._spark.sparkContext._jsc.sc().statusStore()
+        stages = {stage for plan in self.plans for stage in _items(plan.stages().toList())}
+        tasks = (task for stage in stages for task in _items(store.taskList(stage, 0, 10_000)))
+        metrics = (task.taskMetrics() for task in tasks)
+        return [m.get().shuffleReadMetrics().recordsRead() for m in metrics if m.isDefined()]
+
 
 @contextmanager
 def observed(spark):
-    store, seen = spark._jsparkSession.sharedState().statusStore(), Executions()
+    store, seen = spark._jsparkSession.sharedState().statusStore(), Executions(spark)
 
     def latest_id():
         spark.range(1).collect()
@@ -32,6 +42,7 @@ def observed(spark):
     for number in range(first + 1, latest_id()):
         if store.execution(number).isEmpty():
             continue
+        seen.plans.append(store.execution(number).get())
         values = {each._1(): each._2() for each in _items(store.executionMetrics(number).toList())}
         for node in _items(store.planGraph(number).allNodes()):
             if node.desc().startswith("FileScan"):
