@@ -6,17 +6,20 @@ Both jobs first count each column's distinct values and then look at every value
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgate import sizes
 from shelfgate.functions.measures import total
 from shelfgate.functions.text import strip
 from shelfgate.functions.values import clip
 from shelfgate.operators.frames import compute_once, union_all
+from shelfgate.operators.grouping import fold_by_key
 from shelfgate.quality.cleaners import CLEANERS, Cleaner
 from shelfgate.schema import EXPORTS, Table
-from shelfgate.session import small_frame
+from shelfgate.session import side_by_side, small_frame
 from shelfgate.sources.retail import RetailData, Source
 
 Columns = Sequence[tuple[Table, str]]
@@ -86,17 +89,37 @@ def _before_and_after(cleaner: Cleaner, columns: Columns) -> Column:
 
 def _value_counts(data: RetailData, columns: Columns) -> dict[Table, DataFrame]:
     """Count rows per value. Columns travel as their place in the list, to keep the shuffle thin."""
-    cells = {}
+    numbers = {}
     for number, (table, name) in enumerate(columns):
-        cells.setdefault(table, []).extend([F.lit(number), F.col(name).cast("string")])
-    data.require(dict.fromkeys(cells, ()))
-    return {
-        table: data.raw(table, needs=())
-        .select(F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value"))
-        .groupBy("column_no", "value")
-        .agg(F.count("*").alias("rows"))
-        for table, pairs in cells.items()
-    }
+        numbers.setdefault(table, {})[name] = number
+    data.require(dict.fromkeys(numbers, ()))
+    counts = (partial(_count_table, data.raw(table, needs=()), numbers[table]) for table in numbers)
+    return dict(zip(numbers, side_by_side(data.spark, counts)))
+
+
+def _count_table(rows: DataFrame, numbers: dict[str, int]) -> DataFrame:
+    """Count columns of few values where they are read, and deal the others' values out to tasks.
+
+    The estimated numbers of values decide only where a value is counted; every count is exact.
+    """
+    keys = ["column_no", "value"]
+
+    def cells(names: Sequence[str]) -> DataFrame:
+        pairs = (x for name in names for x in (F.lit(numbers[name]), F.col(name).cast("string")))
+        return rows.select(F.stack(F.lit(len(names)), *pairs).alias(*keys))
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys).agg(F.count("*").alias("rows"))
+
+    if sizes.is_small(rows):
+        return counted(cells(list(numbers)))
+    values = dict(zip(numbers, rows.agg(*map(F.approx_count_distinct, numbers)).first()))
+    few = [name for name in numbers if values[name] * len(numbers) <= sizes.ROWS_PER_TASK]
+    parts = [counted(cells(few))] if few else []
+    if many := [name for name in numbers if name not in few]:
+        tasks = sizes.tasks_to_hold(rows, sum(values[name] for name in many))
+        parts.append(fold_by_key(cells(many), keys, counted, tasks=tasks))
+    return union_all(parts)
 
 
 def _labelled(statistics: DataFrame, columns: Columns) -> DataFrame:

@@ -31,3 +31,13 @@ def test_repeated_keys_are_found_in_tasks_of_bounded_size(spark_at_scale, tmp_pa
     expected = [(5, 1, 2, 1), (6, 1, 2, 2), (-1, 1, 10_000, 1), (-2, 1, 10_000, 6_000)]
     assert found == Counter(("order_items", *row) for row in expected)
     assert max(seen.rows_shuffled_to_tasks()) < 2 * TASK_ROWS
+
+
+def test_values_are_profiled_in_tasks_of_bounded_size(spark_at_scale, tmp_path):
+    lines = [line(order) for order in range(ORDERS)] + [line(None), line(7)] * 10_000
+    source = write_tables(tmp_path, sound_tables() | {"order_items": lines})
+    with observed(spark_at_scale) as seen:
+        profile = bag(jobs.column_profile(spark_at_scale, source))
+    assert profile["order_items", "order_id", len(lines), 10_000, 0, ORDERS, 5, "7", 10_001] == 1
+    assert profile["order_items", "quantity", len(lines), 0, 0, 1, 1, "1", len(lines)] == 1
+    assert max(seen.rows_shuffled_to_tasks()) < 2 * TASK_ROWS
