@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import ratio
-from shelfgate.operators.itemsets import frequent_sets
+from shelfgate.operators.grouping import fold_by_key
+from shelfgate.operators.itemsets import basket_sizes, frequent_sets
 from shelfgate.operators.joins import lookup
+from shelfgate.schema import ORDER_ITEMS
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.workspace import materialize, measured
 
@@ -23,7 +25,7 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
     holding = measured(members.groupBy("item").count())
     with_first = lookup(pairs, holding.toDF("item_1", "holding_1"), "item_1")
     with_both = lookup(with_first, holding.toDF("item_2", "holding_2"), "item_2", keys_like=pairs)
-    all_baskets = members.select(F.count_distinct("basket")).scalar()
+    all_baskets = basket_sizes(members).select(F.count("*")).scalar()
     confidence = ratio("baskets", "holding_1")
     return with_both.select(
         F.col("item_1").alias("product_a"),
@@ -49,5 +51,7 @@ def frequent_product_sets(
 
 
 def _basket_members(data: RetailData) -> DataFrame:
-    members = data.lines().select("order_id", "product_id").toDF("basket", "item")
-    return materialize(members.distinct())
+    ids = ["order_id", "product_id"]
+    lines, stored = data.lines().select(*ids), data.unjudged(ORDER_ITEMS)
+    members = fold_by_key(lines, ids, lambda part: part.distinct(), keys_like=stored)
+    return materialize(members.toDF("basket", "item"))

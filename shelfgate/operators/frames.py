@@ -39,6 +39,11 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return computed.select(*dict.fromkeys([*rows.columns, *columns]))
 
 
+def dealt(rows: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out by key to a number of tasks that Spark keeps; with None, leave it to Spark."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row by `order`, nulls first. Hot keys shrink before the shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]

@@ -15,13 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import or_zero
-from shelfgate.operators.frames import union_all
+from shelfgate.operators.frames import dealt, union_all
+from shelfgate.operators.grouping import fold_by_key
 from shelfgate.operators.joins import lookup, salted_join
+from shelfgate.sizes import task_count
 from shelfgate.workspace import discard, materialize, measured
 
 _LARGEST_SMALL_BASKET = 32
 # A basket's items are joined in parts of about this many, which go to different tasks.
 _ITEMS_PER_SALT = 500
+# A set that may lie in more baskets than this is counted in parts, which go to different tasks.
+_BASKETS_PER_PART = 50_000
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -30,29 +34,47 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     `members` holds distinct non-null (basket, item) rows and is read several times. Gives item_1,
     item_2 and so on in ascending order, null in unused places, with set_size and baskets.
     """
-    marked = materialize(_frequent_members(members, min_baskets))
+    sizes = measured(basket_sizes(members))
+    marked = materialize(_frequent_members(members, sizes, min_baskets))
+    growth = _pairs_per_member(sizes)
+    discard(sizes)
     in_large = marked.dropna(subset=["word"])
     masks = materialize(in_large.groupBy("item", "word").agg(F.bit_or("bit").alias("bits")))
     occurrences, found = measured(_single_items(marked, masks, min_baskets)), []
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
         candidates = _extended(occurrences, items).where(_worth_keeping(min_baskets))
+        tasks = task_count(occurrences, growth)
         if size == max_size:
-            frequent = _frequent(candidates, items, masks, min_baskets)
+            frequent = _frequent(candidates, items, masks, min_baskets, tasks)
         else:
             candidates = materialize(candidates)
-            frequent = materialize(_frequent(candidates, items, masks, min_baskets))
+            frequent = materialize(_frequent(candidates, items, masks, min_baskets, tasks))
             needed = F.isnull("earlier") | (F.col("in_large") >= min_baskets)
-            survivors = lookup(candidates, frequent, items).where(needed)
+            survivors = lookup(candidates, frequent, items, tasks=tasks).where(needed)
             previous, occurrences = occurrences, materialize(survivors.select(*candidates.columns))
             discard(previous, candidates)
         found.append(frequent.drop("in_large").withColumn("set_size", F.lit(size)))
     return union_all(found)
 
 
-def _frequent_members(members: DataFrame, min_baskets: int) -> DataFrame:
-    """Keep the frequent items, each with its number of baskets, and give large baskets a bit."""
-    sizes = members.groupBy("basket").count().where(F.col("count") > _LARGEST_SMALL_BASKET)
+def basket_sizes(members: DataFrame) -> DataFrame:
+    """Give each basket with the `count` of its items."""
+    return fold_by_key(members, ["basket"], lambda part: part.groupBy("basket").count())
+
+
+def _pairs_per_member(sizes: DataFrame) -> float:
+    """Estimate how many larger sets an occurrence grows into, to choose a number of tasks."""
+    pairs = F.col("count") * (F.least("count", F.lit(_LARGEST_SMALL_BASKET)) - 1) / 2
+    return sizes.agg(F.sum(pairs) / F.sum("count")).first()[0] or 1
+
+
+def _frequent_members(members: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
+    """Keep the frequent items, and give large baskets a bit.
+
+    An item's `support` is its number of baskets, and `large_support` that of the large ones.
+    """
+    sizes = sizes.where(F.col("count") > _LARGEST_SMALL_BASKET)
     numbered = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
     large = numbered.select(
         "basket",
@@ -60,9 +82,13 @@ def _frequent_members(members: DataFrame, min_baskets: int) -> DataFrame:
         F.expr("shiftleft(1L, int(number % 64))").alias("bit"),
         F.ceil(F.col("count") / _ITEMS_PER_SALT).cast("int").alias("salts"),
     )
-    supports = members.groupBy("item").agg(F.count("*").alias("support"))
-    frequent = lookup(members, measured(supports.where(F.col("support") >= min_baskets)), "item")
-    return lookup(frequent, large, "basket", "left", keys_like=members)
+    tasks = task_count(members)
+    placed = lookup(members, large, "basket", "left", tasks=tasks)
+    supports = placed.groupBy("item").agg(
+        F.count("*").alias("support"), F.count("word").alias("large_support")
+    )
+    frequent = measured(supports.where(F.col("support") >= min_baskets))
+    return lookup(placed, frequent, "item", keys_like=members, tasks=tasks)
 
 
 def _single_items(marked: DataFrame, masks: DataFrame, min_baskets: int) -> DataFrame:
@@ -87,7 +113,7 @@ def _single_items(marked: DataFrame, masks: DataFrame, min_baskets: int) -> Data
     proposing = in_large.withColumns({"earlier": earlier, "hidden": hidden})
     both = union_all([marked.where(F.isnull("word")), proposing.where(_worth_keeping(min_baskets))])
     rarest = F.col("item").alias("rarest")
-    kept = "support", "earlier", "hidden", "salts"
+    kept = "support", "large_support", "earlier", "hidden", "salts"
     return both.select("basket", F.col("item").alias("item_1"), rarest, *kept)
 
 
@@ -112,24 +138,43 @@ def _extended(occurrences: DataFrame, items: list[str]) -> DataFrame:
         added: larger,
         "rarest": F.when(supports[0] <= supports[1], rarest[0]).otherwise(rarest[1]),
         "support": F.least(*supports),
+        "large_support": F.least(*both("large_support")),
         "earlier": F.col("first.earlier").bitwiseAND(F.col("second.earlier")),
         "hidden": F.least(*both("hidden")),
         "salts": F.col("first.salts"),
     }
-    joined = salted_join(*sides, keys, F.col("salts")).where(smaller < larger)
+    tasks = task_count(occurrences)
+    joined = salted_join(*sides, keys, F.col("salts"), tasks=tasks).where(smaller < larger)
     return joined.select(*keys, *(value.alias(name) for name, value in columns.items()))
 
 
+def _proposed(
+    candidates: DataFrame, items: list[str], min_baskets: int, tasks: int | None
+) -> DataFrame:
+    """Count sets in the small baskets, and keep those that the large ones could make frequent.
+
+    A set lies in no more baskets than any of its items. That bound tells which sets are common
+    enough to be counted in parts, and rules out most others in the task that counts them.
+    """
+    of_set = [*items, "rarest", "support", "large_support"]
+    parts = F.ceil(F.col("support") / _BASKETS_PER_PART)
+    part = F.pmod(F.xxhash64("basket"), parts).alias("part")
+    parted = candidates.select(*of_set, part, F.isnull("earlier").alias("is_small"))
+    per_part = dealt(parted, tasks, [*items, "part"]).groupBy(*of_set, "part")
+    counted = per_part.agg(F.count_if("is_small").alias("in_small"))
+    within_reach = F.col("in_small") + F.col("large_support") >= min_baskets
+    per_set = counted.where((parts > 1) | within_reach).groupBy(*items, "rarest")
+    return per_set.agg(F.sum("in_small").alias("in_small"))
+
+
 def _frequent(
-    candidates: DataFrame, items: list[str], masks: DataFrame, min_baskets: int
+    candidates: DataFrame, items: list[str], masks: DataFrame, min_baskets: int, tasks: int | None
 ) -> DataFrame:
     """Count the proposed sets, looking only at the mask words that their rarest item has."""
-    proposed = candidates.groupBy(*items, "rarest").agg(
-        F.count_if(F.isnull("earlier")).alias("in_small")
-    )
-    words = lookup(proposed, masks.toDF("rarest", "word", "shared"), "rarest", "left")
+    proposed = measured(_proposed(candidates, items, min_baskets, tasks))
+    words = lookup(proposed, masks.toDF("rarest", "word", "shared"), "rarest", "left", tasks=tasks)
     for item in items:
-        words = lookup(words, masks.toDF(item, "word", "bits"), [item, "word"], "left")
+        words = lookup(words, masks.toDF(item, "word", "bits"), [item, "word"], "left", tasks=tasks)
         words = words.withColumn("shared", F.col("shared").bitwiseAND(F.col("bits"))).drop("bits")
     in_large = or_zero(F.sum(F.bit_count("shared")))
     counted = words.groupBy(*items, "rarest").agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgate.functions.names import named, unused_name
+from shelfgate.operators.frames import dealt
 from shelfgate.session import shuffle_partitions
 from shelfgate.sizes import fits_broadcast, is_scan, is_small, once_per_table
 from shelfgate.workspace import materialize
@@ -28,13 +29,15 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows, where one key may be very common, to a dimension with few rows per key.
 
     `how` is inner, left, left_semi or left_anti. A dimension whose decoded size is checked to be
     small is broadcast. Otherwise the join is a merge, which can spill, and hot keys are looked for
     in `keys_like`, the stored table that the rows come from. Without one, rows that take a join or
-    a grouping to make are stored first, so that they are made only once.
+    a grouping to make are stored first, so that they are made only once. A merge is shared among
+    `tasks`, by default as many as Spark chooses.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
@@ -44,17 +47,22 @@ def lookup(
         return rows.join(dimension, keys, how)
     if keys_like is None or not is_scan(keys_like):
         rows = keys_like = rows if is_scan(rows) else materialize(rows)
-    salts = hot_key_salts(keys_like, keys)
+    salts = hot_key_salts(keys_like, keys, tasks)
     if not salts:
-        return rows.join(dimension, keys, how)
+        return dealt(rows, tasks, keys).join(dealt(dimension, tasks, keys), keys, how)
     # Equal keys must hash alike on both sides, even if one stores them in a wider type.
     key = F.xxhash64(*(F.col(name).try_cast(keys_like.schema[name].dataType) for name in keys))
     by_key = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in salts.items())})")
-    return salted_join(rows, dimension, keys, F.when(key.isin(*salts), by_key[key]), how)
+    return salted_join(rows, dimension, keys, F.when(key.isin(*salts), by_key[key]), how, tasks)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Column, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    salts: Column,
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join so that a key's left rows fall into `salts` parts, and its right rows go to meet each.
 
@@ -66,8 +74,9 @@ def salted_join(
     values = (named(name) for name, kind in left.dtypes if "map<" not in kind and kind != "variant")
     own_salt = F.pmod(F.hash(*values, F.spark_partition_id()), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = left.withColumn(salt, own_salt)
-    return salted.join(right.withColumn(salt, every_salt), [*keys, salt], how).drop(salt)
+    on = [*keys, salt]
+    salted = dealt(left.withColumn(salt, own_salt), tasks, on)
+    return salted.join(dealt(right.withColumn(salt, every_salt), tasks, on), on, how).drop(salt)
 
 
 def hot_key_salts(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> dict[int, int]:

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from shelfgate import jobs, sizes
+from shelfgate.operators import itemsets
 from tests.comparison import bag
 from tests.metrics import observed
 from tests.sample_tables import sound_tables, write_tables
@@ -41,3 +42,20 @@ def test_values_are_profiled_in_tasks_of_bounded_size(spark_at_scale, tmp_path):
     assert profile["order_items", "order_id", len(lines), 10_000, 0, ORDERS, 5, "7", 10_001] == 1
     assert profile["order_items", "quantity", len(lines), 0, 0, 1, 1, "1", len(lines)] == 1
     assert max(seen.rows_shuffled_to_tasks()) < 2 * TASK_ROWS
+
+
+def test_pairs_are_counted_in_tasks_of_bounded_size(spark_at_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(itemsets, "_BASKETS_PER_PART", 200, raising=False)
+    # Each of these products is in three orders, and no two of them meet twice.
+    baskets = [[(first + gap) % 7_000 for gap in (0, 1, 3)] for first in range(7_000)]
+    baskets += [[-2, -1]] * 5_000 + [[-4, -3]] + [[-4, -3, *range(10_000, 10_040)]] * 2
+    lines = [line(order, product=p) for order, basket in enumerate(baskets) for p in basket]
+    source = write_tables(tmp_path, {"order_items": lines})
+    with observed(spark_at_scale) as seen:
+        pairs = jobs.products_bought_together(spark_at_scale, source).collect()
+    assert sorted(map(tuple, pairs)) == [
+        (-4, -3, 3, 1.0, 1.0, len(baskets) / 3),
+        (-2, -1, 5_000, 1.0, 1.0, len(baskets) / 5_000),
+    ]
+    assert max(seen.rows_shuffled_to_tasks()) < 4 * TASK_ROWS
+    assert seen.rows_scanned("in_small#") < 100
