@@ -18,11 +18,13 @@ from shelfgate.functions.values import read_time
 from shelfgate.operators.acceptance import accepted_rows, with_numbers, with_stored_row
 from shelfgate.operators.checks import any_null, outside
 from shelfgate.operators.frames import decimals_as_doubles, union_all
+from shelfgate.operators.grouping import fold_by_key
 from shelfgate.operators.joins import lookup
 from shelfgate.reports.definitions import CATEGORY_SALES, sales_per_product
 from shelfgate.reports.publishing import read_report
 from shelfgate.schema import ORDER_ITEMS, ORDERS
 from shelfgate.session import small_frame
+from shelfgate.sizes import task_count
 from shelfgate.sources.batch_tables import MergedTable
 from shelfgate.sources.csv_files import publish_csv
 from shelfgate.sources.key_ranges import stored_by_key, with_stored_match
@@ -135,19 +137,24 @@ def stream_order_totals(
     amounts = lines.select("order_id", F.lit(1), "quantity", line_amount())
     both = union_all([headers.dropna(), amounts.toDF("order_id", *_ORDER_MEASURES)])
 
-    def summed(rows: DataFrame) -> DataFrame:
+    def per_order(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_ORDER_KEYS).agg(*totals(*_ORDER_MEASURES))
 
+    def summed(rows: DataFrame) -> DataFrame:
+        return fold_by_key(rows, _ORDER_KEYS, per_order)
+
     arrived = MergedTable(spark, f"{folder}/order_parts", _ORDER_TOTALS_DDL, summed, key="order_id")
     order_totals = CurrentRows(spark, f"{folder}/order_totals", _ORDER_TOTALS_DDL, _ORDER_KEYS)
 
     @temporary_tables()
     def join_touched(rows: DataFrame, batch_no: int) -> None:
-        arrived.merge(rows, str(batch_no))
+        # A micro-batch may be a whole backlog. Stored, it can be counted without a second parse.
+        arrived.merge(measured(rows), str(batch_no))
         parts = measured(arrived.touched_by(str(batch_no)))
         known_headers = parts.dropna(subset=["customer_id"]).select(*_ORDER_KEYS)
         line_totals = parts.where(F.isnull("customer_id")).select("order_id", *_ORDER_MEASURES)
-        order_totals.replace(lookup(known_headers, line_totals, "order_id"), batch_no)
+        joined = lookup(known_headers, line_totals, "order_id", tasks=task_count(parts))
+        order_totals.replace(joined, batch_no)
 
     run_streams({"order_totals": both.writeStream.foreachBatch(join_touched)}, folder, pace)
     return decimals_as_doubles(order_totals.read())

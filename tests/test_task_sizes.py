@@ -1,6 +1,7 @@
 """More rows must make more tasks, not larger ones, whatever the session's number of partitions."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -59,3 +60,14 @@ def test_pairs_are_counted_in_tasks_of_bounded_size(spark_at_scale, tmp_path, mo
     ]
     assert max(seen.rows_shuffled_to_tasks()) < 4 * TASK_ROWS
     assert seen.rows_scanned("in_small#") < 100
+
+
+def test_a_backlog_of_orders_is_totalled_in_tasks_of_bounded_size(spark_at_scale, tmp_path):
+    orders = [(n, n, "Placed", "2024-01-01", None, None, 1, 1) for n in range(ORDERS)]
+    lines = [line(order) for order in range(ORDERS)] + [line(7)] * 10_000
+    source = write_tables(tmp_path / "tables", {"customer_orders": orders, "order_items": lines})
+    with observed(spark_at_scale) as seen:
+        found = bag(jobs.stream_order_totals(spark_at_scale, source, tmp_path))
+    counts = Counter(order for order, *_ in lines)
+    assert found == Counter((o, o, date(2024, 1, 1), n, n, 2.0 * n) for o, n in counts.items())
+    assert max(seen.rows_shuffled_to_tasks()) < 2 * TASK_ROWS
