@@ -4,25 +4,34 @@ A product scores its number of buyers times the customer's liking for its catego
 category, popularity alone sets the order. So the best products that a customer lacks are near the
 front of a few shelves, one for each category they buy from and one for the whole range, and only
 those need scoring: the work grows with the purchases, not with customers times products.
+
+What a customer owns of a shelf's first 64 places fits the bits of one number. Nearly everyone lacks
+enough of those, and is served in the task that holds their purchases. Only the others are matched
+against the shelves to whatever depth it takes.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgate.operators.frames import numbered_copies, top_per_key, union_all
+from shelfgate.functions.measures import or_zero
+from shelfgate.operators.frames import dealt, numbered_copies, top_per_key, union_all
+from shelfgate.operators.grouping import fold_by_key
 from shelfgate.operators.joins import lookup
 from shelfgate.operators.sequences import in_order, key_total, total_before
 from shelfgate.schema import ORDER_ITEMS, ORDERS, PRODUCTS
+from shelfgate.sizes import task_count
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.workspace import materialize, measured
 
 _WHOLE_RANGE = "all"
 # Everyone starts with the average taste, weighing as much as this many purchases of their own.
 _PRIOR_PURCHASES = 8
+_FRONT_PLACES = 64
+_PAIR = ["customer_id", "product_id"]
 
 
 def product_recommendations(
@@ -31,32 +40,77 @@ def product_recommendations(
     """Recommend to each customer products that they had not bought by `cutoff`, the best first."""
     data = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS, PRODUCTS])
     lines = data.dated_lines("customer_id", "order_day").where(F.col("order_day") < cutoff)
-    bought = data.with_product(lines.select("customer_id", "product_id").distinct(), "category_id")
+    pairs = fold_by_key(lines.select(*_PAIR), _PAIR, lambda part: part.distinct())
+    bought = data.with_product(pairs, "category_id")
     return recommend(materialize(bought), picks)
 
 
 def recommend(purchases: DataFrame, picks: int) -> DataFrame:
     """Pick products for everyone in distinct (customer_id, product_id, category_id) purchases."""
-    shelves = F.array(F.col("category_id").cast("string"), F.lit(_WHOLE_RANGE))
-    shelved = purchases.withColumn("shelf", F.explode(shelves))
-
-    owned = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
-    places = numbered_copies(owned.withColumn("reach", F.col("owned") + picks), "reach", "place")
-    candidates = lookup(places, _by_popularity(shelved), ["shelf", "place"])
+    ranking = _by_popularity(_shelved(purchases))
+    front = measured(ranking.where(F.col("place") <= _FRONT_PLACES))
+    holdings = measured(fold_by_key(purchases, ["customer_id"], lambda part: _held(part, front)))
     shelf_share = F.col("shelf_purchases") / max(purchases.count(), 1)
     liking = F.when(F.col("shelf") == _WHOLE_RANGE, 0).otherwise(F.col("owned") / shelf_share)
     score = (F.col("buyers") * (_PRIOR_PURCHASES + liking)).alias("score")
 
-    pair = ["customer_id", "product_id"]
-    marked = [candidates.select(*pair, score), purchases.select(*pair, F.lit(True).alias("has"))]
-    lacking = (
+    exhausted = holdings.where(_front_reach(picks) > _FRONT_PLACES)
+    heavy_buyers = measured(exhausted.select("customer_id").distinct())
+    tasks = task_count(holdings, growth=picks)
+    ordinary = lookup(holdings, heavy_buyers, "customer_id", "left_anti", tasks=tasks)
+    heavy_holdings = lookup(holdings, heavy_buyers, "customer_id", "left_semi")
+    heavy_purchases = lookup(purchases, heavy_buyers, "customer_id", "left_semi")
+    scored = (
+        _lacking_in_front(dealt(ordinary, tasks, ["customer_id"]), front, score, picks),
+        _lacking_at_any_depth(heavy_holdings, heavy_purchases, ranking, score, picks),
+    )
+    order = [F.desc("score"), "product_id"]
+    best = union_all(top_per_key(rows, ["customer_id"], order, picks, "pick_no") for rows in scored)
+    return best.select("customer_id", "pick_no", "product_id")
+
+
+def _shelved(purchases: DataFrame) -> DataFrame:
+    shelves = F.array(F.col("category_id").cast("string"), F.lit(_WHOLE_RANGE))
+    return purchases.withColumn("shelf", F.explode(shelves))
+
+
+def _held(purchases: DataFrame, front: DataFrame) -> DataFrame:
+    """Count what each customer has `owned` of a shelf; `taken` has a bit for each front place."""
+    bits = front.select("shelf", "product_id", F.expr("shiftleft(1L, int(place - 1))").alias("bit"))
+    marked = lookup(_shelved(purchases), bits, ["shelf", "product_id"], "left")
+    return marked.groupBy("customer_id", "shelf").agg(
+        F.count("*").alias("owned"), or_zero(F.bit_or("bit")).alias("taken")
+    )
+
+
+def _lacking_in_front(
+    holdings: DataFrame, front: DataFrame, score: Column, picks: int
+) -> DataFrame:
+    """Score the first products that customers lack, if each shelf's front has `picks` of them."""
+    places = holdings.withColumn("place", F.explode(F.sequence(F.lit(1), _front_reach(picks))))
+    free = places.where(F.bit_get("taken", F.col("place") - 1) == 0)
+    candidates = lookup(free, front, ["shelf", "place"]).select(*_PAIR, score)
+    return candidates.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+
+
+def _front_reach(picks: int) -> Column:
+    return F.bit_count("taken") + max(picks, 1)
+
+
+def _lacking_at_any_depth(
+    holdings: DataFrame, purchases: DataFrame, ranking: DataFrame, score: Column, picks: int
+) -> DataFrame:
+    """Score the first products that customers lack, however much of a shelf they own."""
+    reaches = holdings.withColumn("reach", F.col("owned") + picks)
+    candidates = lookup(numbered_copies(reaches, "reach", "place"), ranking, ["shelf", "place"])
+    marked = [candidates.select(*_PAIR, score), purchases.select(*_PAIR, F.lit(True).alias("has"))]
+    return (
         union_all(marked)
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"), F.max("has").alias("has"))
         .where(F.isnull("has"))
+        .drop("has")
     )
-    best = top_per_key(lacking, ["customer_id"], [F.desc("score"), "product_id"], picks, "pick_no")
-    return best.select("customer_id", "pick_no", "product_id")
 
 
 def _by_popularity(shelved: DataFrame) -> DataFrame:

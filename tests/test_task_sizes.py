@@ -6,7 +6,10 @@ from datetime import date
 import pytest
 
 from shelfgate import jobs, sizes
+from shelfgate.models.recommendations import recommend
 from shelfgate.operators import itemsets
+from shelfgate.session import small_frame
+from shelfgate.workspace import materialize
 from tests.comparison import bag
 from tests.metrics import observed
 from tests.sample_tables import sound_tables, write_tables
@@ -71,3 +74,25 @@ def test_a_backlog_of_orders_is_totalled_in_tasks_of_bounded_size(spark_at_scale
     counts = Counter(order for order, *_ in lines)
     assert found == Counter((o, o, date(2024, 1, 1), n, n, 2.0 * n) for o, n in counts.items())
     assert max(seen.rows_shuffled_to_tasks()) < 2 * TASK_ROWS
+
+
+def test_the_products_scored_for_ordinary_customers_are_not_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    owned = {c: {(7 * c + gap) % 400 for gap in range(4)} for c in range(ORDERS)}
+    # All products are about equally popular, so these customers own the front of every shelf.
+    owned |= {-count: set(range(count)) for count in (59, 60, 64, 300, 398)}
+    rows = [(c, p, p % 4) for c, products in owned.items() for p in products]
+    ddl = "customer_id long, product_id long, category_id long"
+    purchases = materialize(small_frame(session, rows, ddl))
+    with observed(session) as seen:
+        picks = bag(recommend(purchases, picks=5))
+    buyers, per_category = Counter(p for _, p, _ in rows), Counter(k for *_, k in rows)
+    for customer in (0, 1, 57, -59, -60, -64, -300, -398):
+        alike = Counter(p % 4 for p in owned[customer])
+        liking = {k: 8 + alike[k] / (per_category[k] / len(rows)) for k in range(4)}
+        best = sorted((-buyers[p] * liking[p % 4], p) for p in set(buyers) - owned[customer])
+        expected = [(customer, pick_no, p) for pick_no, (_, p) in enumerate(best[:5], 1)]
+        assert sorted(pick for pick in picks if pick[0] == customer) == expected
+    assert picks.total() == 5 * len(owned) - 3
+    assert sum(seen.rows_shuffled_to_tasks()) < 3 * len(rows)
