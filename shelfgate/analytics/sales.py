@@ -25,9 +25,11 @@ def monthly_category_sales(spark: SparkSession, source: Source) -> DataFrame:
     month a year earlier had no sales or lies before the first month.
     """
     data = RetailData(spark, source, reads=[ORDER_ITEMS, ORDERS, PRODUCTS, CATEGORIES])
-    lines = data.with_product(data.dated_lines("order_day"), "category_name")
+    dated = data.dated_lines("order_day").withColumn("order_month", F.trunc("order_day", "month"))
+    # A salted join hashes every column it is given, so Spark could not drop unused ones by itself.
+    lines = dated.select("product_id", "list_price", "discount", "quantity", "order_month")
     keys = ["category_name", "order_month"]
-    per_month = lines.withColumn("order_month", F.trunc("order_day", "month")).groupBy(*keys)
+    per_month = data.with_product(lines, "category_name").groupBy(*keys)
     monthly = materialize(per_month.agg(*sales_totals()).select(*keys, *_SOLD))
 
     span = F.sequence(F.min("order_month"), F.max("order_month"), F.expr("interval 1 month"))

@@ -1,5 +1,6 @@
 """What Spark really read, from the metrics of the plans that it ran."""
 
+import re
 from contextlib import contextmanager
 
 
@@ -19,6 +20,12 @@ class Executions:
         """Count the rows that file scans gave, of those whose description has all the marks."""
         return sum(rows for text, rows in self.scans if all(mark in text for mark in marks))
 
+    def shuffled_columns(self):
+        """Give for every planned shuffle the set of columns that it carries."""
+        plans = "\n".join(plan.physicalPlanDescription() for plan in self.plans)
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
     def rows_shuffled_to_tasks(self):
         """Give for every task the number of rows that it read from shuffles."""
         store = self._spark.sparkContext._jsc.sc().statusStore()
