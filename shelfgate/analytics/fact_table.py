@@ -13,11 +13,19 @@ from shelfgate.functions.text import clean_name
 from shelfgate.operators.frames import decimals_as_doubles
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import BRANDS, CATEGORIES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, Table
+from shelfgate.session import half_sized_tasks
+from shelfgate.sizes import fits_broadcast
 from shelfgate.sources.retail import RetailData, Source
 from shelfgate.storage import WorkFolder, replacing
 from shelfgate.workspace import output_folder, publish_part
 
 UNDATED = "undated"
+# Each name, the table that lists it and the table that refers to that one.
+_NAMES = (
+    ("store_name", STORES, ORDERS),
+    ("brand_name", BRANDS, PRODUCTS),
+    ("category_name", CATEGORIES, PRODUCTS),
+)
 
 
 def sales_fact_table(
@@ -34,25 +42,32 @@ def sales_fact_table(
     if wrong := [month for month in months if not re.fullmatch(rf"\d{{4}}-\d\d|{UNDATED}", month)]:
         raise ValueError(f"months are written YYYY-MM or {UNDATED}, not {wrong}")
     tables = [ORDER_ITEMS, ORDERS, PRODUCTS, BRANDS, CATEGORIES, STORES]
-    facts = _facts(RetailData(spark, source, reads=tables))
+    facts = _facts(RetailData(spark, source, reads=tables), months)
     path = f"{output_folder(spark, output_dir)}/sales_facts.parquet"
-    chosen = facts.where(F.col("order_month").isin(*months)) if months else facts
-    # Rebalancing gives each month few files, and splits a busy month among tasks.
-    writer = chosen.hint("rebalance", "order_month").write.partitionBy("order_month")
     if months:
         written = WorkFolder(spark, f"{path}/_staging")
-        writer.parquet(written.path)
+        _write(facts, written.path)
         for part in (f"order_month={month}" for month in set(months)):
             publish_part(f"{written.path}/{part}", f"{path}/{part}", facts.drop("order_month"))
         written.remove()
     else:
         with replacing(spark, path) as staging:
-            writer.parquet(staging)
+            _write(facts, staging)
     return decimals_as_doubles(spark.read.schema(facts.schema).parquet(path).drop("order_month"))
 
 
-def _facts(data: RetailData) -> DataFrame:
-    """Name the orders' stores and the products' makers first, so that each line takes two joins."""
+def _write(facts: DataFrame, folder: str) -> None:
+    # Spark sizes a task by its shuffled bytes, which leave out the names that it adds and sorts.
+    with half_sized_tasks(facts.sparkSession):
+        facts.write.partitionBy("order_month").parquet(folder)
+
+
+def _facts(data: RetailData, months: Sequence[str]) -> DataFrame:
+    """Join the lines to their orders and products, and gather those of `months`, or all, by month.
+
+    Names that can be broadcast are added last, so that lines cross the shuffles with ids only.
+    A longer list is joined to the orders or products first, which spares the lines a shuffle.
+    """
 
     def tidy(table: Table, name: str) -> DataFrame:
         return data.accepted(table).withColumn(name, clean_name(F.col(name)))
@@ -61,17 +76,31 @@ def _facts(data: RetailData) -> DataFrame:
         return lookup(rows, dimension, key, "left", keys_like=data.unjudged(origin))
 
     orders = data.accepted(ORDERS).withColumn("order_day", F.col("order_date").cast("date"))
-    orders = joined(orders, ORDERS, tidy(STORES, "store_name"), "store_id")
-    products = tidy(PRODUCTS, "product_name").drop("list_price")
-    products = joined(products, PRODUCTS, tidy(BRANDS, "brand_name"), "brand_id")
-    products = joined(products, PRODUCTS, tidy(CATEGORIES, "category_name"), "category_id")
-    lines = joined(data.lines(), ORDER_ITEMS, orders, "order_id")
-    lines = joined(lines, ORDER_ITEMS, products, "product_id")
+    products = tidy(PRODUCTS, "product_name")
+    details = {
+        ORDERS: orders.select("order_id", "order_day", "customer_id", "store_id"),
+        PRODUCTS: products.select("product_id", "product_name", "brand_id", "category_id"),
+    }
+    added_last = {}
+    for name, table, origin in _NAMES:
+        key = table.unique_id
+        names = tidy(table, name).select(key, name)
+        if fits_broadcast(names):
+            added_last[key] = names
+        else:
+            details[origin] = joined(details[origin], origin, names, key)
 
     month = F.coalesce(F.substring(F.col("order_day").cast("string"), 1, 7), F.lit(UNDATED))
+    lines = joined(data.lines(), ORDER_ITEMS, details[ORDERS], "order_id")
+    lines = lines.where(month.isin(*months)) if months else lines
+    lines = joined(lines, ORDER_ITEMS, details[PRODUCTS], "product_id")
+    # Rebalancing gives each month few files, and splits a busy month among tasks.
+    lines = lines.withColumn("order_month", month).hint("rebalance", "order_month")
+    for key, names in added_last.items():
+        lines = lookup(lines, names, key, "left")
     return lines.select(
         *("order_id", "item_id", "product_id", "order_day", "customer_id", "store_id"),
         *("product_name", "brand_name", "category_name", "store_name", "quantity"),
         line_amount().alias("sale_amount"),
-        month.alias("order_month"),
+        "order_month",
     )

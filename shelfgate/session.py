@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,6 +16,8 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_resizing = RLock()
 
 
 def build_session(
@@ -66,3 +70,22 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def half_sized_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have adaptive execution give a task half as many shuffled bytes until the block ends.
+
+    Threads take turns, so that each puts back the session's own setting.
+    """
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with _resizing:
+        own = spark.conf.get(_TASK_BYTES, None)
+        spark.conf.set(_TASK_BYTES, as_bytes(spark.conf.get(_TASK_BYTES)) // 2)
+        try:
+            yield
+        finally:
+            if own is None:
+                spark.conf.unset(_TASK_BYTES)
+            else:
+                spark.conf.set(_TASK_BYTES, own)

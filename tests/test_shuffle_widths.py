@@ -6,11 +6,13 @@ from datetime import date
 import pytest
 
 from shelfgate import jobs
+from shelfgate.session import half_sized_tasks
 from tests.comparison import bag
 from tests.metrics import observed
 from tests.sample_tables import write_tables
 
 HOT_LINES = 2_000
+UNUSED_IDS = range(100, 5_000)
 
 
 def order(order_id, day, store=1, customer=7):
@@ -36,6 +38,7 @@ def skewed_dir(tmp_path_factory):
             (4, "pump", 1, 1, "2021", "1"),
             (4, "pump", 1, 1, "2022", "1"),
             (5, None, 1, 1, "2021", "1"),
+            *((n, "spoke", 1, 1, "2021", "1") for n in UNUSED_IDS),
         ],
         "customer_orders": [
             *[order(1, "2024-01-31 23:59:59")] * 2,
@@ -44,6 +47,7 @@ def skewed_dir(tmp_path_factory):
             order(4, "2024-01-05"),
             order(4, "2024-01-05", customer=8),
             order(None, "2024-01-05"),
+            *(order(n, "2024-01-05") for n in UNUSED_IDS),
         ],
         "order_items": [
             *[line(1, 1)] * HOT_LINES,
@@ -77,3 +81,55 @@ def test_monthly_sales_count_repeated_lines_and_leave_out_odd_ones(either_spark,
             ("", march, 1, 2.0, 2.0, None),
         ]
     )
+
+
+@pytest.fixture(scope="module")
+def spark_between(spark):
+    """A session that broadcasts short lists of names, but no table of thousands of rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    return session
+
+
+def test_facts_are_shuffled_with_ids_in_place_of_short_lists_of_names(spark_between, skewed_dir):
+    with observed(spark_between) as seen:
+        jobs.sales_fact_table(spark_between, skewed_dir)
+    shuffles = seen.shuffled_columns()
+    carried = set().union(*(columns for columns in shuffles if {"quantity", "_salt"} & columns))
+    assert carried >= {"_salt", "store_id", "brand_id", "category_id"}
+    assert not carried & {"store_name", "brand_name", "category_name"}
+    assert not carried & {"order_status", "shipped_date", "street", "model_year"}
+
+
+def test_long_lists_of_names_add_no_shuffle_of_the_facts(spark_at_scale, skewed_dir):
+    with observed(spark_at_scale) as seen:
+        jobs.sales_fact_table(spark_at_scale, skewed_dir)
+    of_lines = {frozenset(columns) for columns in seen.shuffled_columns() if "quantity" in columns}
+    assert len(of_lines) == 3
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_between", "spark_at_scale"])
+def test_facts_keep_every_accepted_line_whatever_it_refers_to(request, session, skewed_dir):
+    january, march = (date(2024, 1, 31), 7, 1), (date(2024, 3, 1), 7, 2)
+    chain, sold = ("Chain", "Acme", "Road"), (1, 2.0)
+    assert bag(jobs.sales_fact_table(request.getfixturevalue(session), skewed_dir)) == Counter(
+        [
+            *[(1, 1, 1, *january, *chain, "Web Shop", *sold)] * HOT_LINES,
+            (2, 1, 2, *march, "Bell", None, "", None, *sold),
+            (2, 1, 3, *march, "Lamp", None, None, None, *sold),
+            *((2, 1, product, *march, *[None] * 4, *sold) for product in (4, 5)),
+            (3, 1, 1, None, 7, None, *chain, None, *sold),
+            *((order_id, 1, 1, *[None] * 3, *chain, None, *sold) for order_id in (4, 9)),
+        ]
+    )
+
+
+@pytest.mark.parametrize(("own", "halved"), [(None, 32 << 20), ("8m", 4 << 20)])
+def test_the_size_of_tasks_is_put_back_even_after_a_failure(spark, own, halved):
+    session, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if own:
+        session.conf.set(setting, own)
+    with pytest.raises(OSError), half_sized_tasks(session):
+        assert session.conf.get(setting) == str(halved)
+        raise OSError
+    assert session.conf.get(setting, None) == own
