Reuse intermediate results in products_bought_together

Symptom: products_bought_together read 126 million rows in 75 stages for 5.2 million order lines.
Evidence: Baskets and products were each counted twice, the basket members were stored three times and scanned for both sides of the pairing, and the rarest product's mask was joined twice.
Fix: Work each of these out once: one tally serves the search and the ratios, small baskets are paired from one shuffle, and each mask is joined once. frequent_product_sets shares the code. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1652 -> 1170 s, shuffle 5.52 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.11 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 331 -> 247 MB; at 6 GB of input CPU 10407 -> 7911 s, shuffle 57.37 -> 44.89 GB, spill 13.12 -> 9.61 GB, read 30.31 -> 17.04 GB, longest task 29 -> 44 s, peak JVM execution memory of a task 2517 -> 2550 MB; with hot keys, at 1 GB of input CPU 1476 -> 1195 s, shuffle 4.92 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 1.99 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 226 -> 176 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgate.functions.measures import ratio
 from shelfgate.operators.grouping import fold_by_key
-from shelfgate.operators.itemsets import basket_sizes, frequent_sets
+from shelfgate.operators.itemsets import frequent_sets, tally_members
 from shelfgate.operators.joins import lookup
 from shelfgate.schema import ORDER_ITEMS
 from shelfgate.sources.retail import RetailData, Source
@@ -21,11 +21,11 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
     more often the two meet than they would by chance.
     """
     members = _basket_members(RetailData(spark, source))
-    pairs = measured(frequent_sets(members, min_orders, max_size=2))
-    holding = measured(members.groupBy("item").count())
+    tally = tally_members(members, min_orders)
+    pairs = measured(frequent_sets(members, min_orders, max_size=2, tally=tally))
+    holding = tally.supports.select("item", "support")
     with_first = lookup(pairs, holding.toDF("item_1", "holding_1"), "item_1")
     with_both = lookup(with_first, holding.toDF("item_2", "holding_2"), "item_2", keys_like=pairs)
-    all_baskets = basket_sizes(members).select(F.count("*")).scalar()
     confidence = ratio("baskets", "holding_1")
     return with_both.select(
         F.col("item_1").alias("product_a"),
@@ -33,7 +33,7 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
         F.col("baskets").alias("pair_orders"),
         confidence.alias("confidence_ab"),
         ratio("baskets", "holding_2").alias("confidence_ba"),
-        ratio(confidence * all_baskets, "holding_2").alias("lift"),
+        ratio(confidence * tally.baskets, "holding_2").alias("lift"),
     )
 
 

@@ -11,14 +11,17 @@ does that, so a large basket joins only items that may share enough earlier larg
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgate.functions.measures import or_zero
+from shelfgate.functions.measures import or_zero, total
 from shelfgate.operators.frames import dealt, union_all
 from shelfgate.operators.grouping import fold_by_key
 from shelfgate.operators.joins import lookup, salted_join
-from shelfgate.sizes import task_count
+from shelfgate.sizes import task_count, tasks_to_hold
 from shelfgate.workspace import discard, materialize, measured
 
 _LARGEST_SMALL_BASKET = 32
@@ -28,23 +31,39 @@ _ITEMS_PER_SALT = 500
 _BASKETS_PER_PART = 50_000
 
 
-def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+@dataclass(frozen=True, eq=False)
+class Tally:
+    """What is counted per basket and per item before any set is formed. Made by `tally_members`.
+
+    `supports` has each frequent item with `support`, its number of baskets, and `large_support`,
+    that of the large ones. `tasks` hold the members and `pair_tasks` the pairs that they make.
+    """
+
+    baskets: int
+    large_baskets: DataFrame
+    supports: DataFrame
+    masks: DataFrame
+    growth: float
+    tasks: int | None
+    pair_tasks: int | None
+
+
+def frequent_sets(
+    members: DataFrame, min_baskets: int, max_size: int, tally: Tally | None = None
+) -> DataFrame:
     """Find all sets of 2 to `max_size` items that lie in at least `min_baskets` baskets.
 
     `members` holds distinct non-null (basket, item) rows and is read several times. Gives item_1,
-    item_2 and so on in ascending order, null in unused places, with set_size and baskets.
+    item_2 and so on in ascending order, null in unused places, with set_size and baskets. A caller
+    that already has `tally_members(members, min_baskets)` passes it as `tally`.
     """
-    sizes = measured(basket_sizes(members))
-    marked = materialize(_frequent_members(members, sizes, min_baskets))
-    growth = _pairs_per_member(sizes)
-    discard(sizes)
-    in_large = marked.dropna(subset=["word"])
-    masks = materialize(in_large.groupBy("item", "word").agg(F.bit_or("bit").alias("bits")))
-    occurrences, found = measured(_single_items(marked, masks, min_baskets)), []
+    tally = tally or tally_members(members, min_baskets)
+    masks, join_tasks, tasks, found = tally.masks, tally.tasks, tally.pair_tasks, []
+    occurrences = [_frequent_members(members, tally), measured(_single_items(tally, min_baskets))]
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
-        candidates = _extended(occurrences, items).where(_worth_keeping(min_baskets))
-        tasks = task_count(occurrences, growth)
+        extended = union_all(_extended(part, items, join_tasks) for part in occurrences)
+        candidates = extended.where(_worth_keeping(min_baskets))
         if size == max_size:
             frequent = _frequent(candidates, items, masks, min_baskets, tasks)
         else:
@@ -52,53 +71,74 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
             frequent = materialize(_frequent(candidates, items, masks, min_baskets, tasks))
             needed = F.isnull("earlier") | (F.col("in_large") >= min_baskets)
             survivors = lookup(candidates, frequent, items, tasks=tasks).where(needed)
-            previous, occurrences = occurrences, materialize(survivors.select(*candidates.columns))
-            discard(previous, candidates)
+            survivors = materialize(survivors.select(*candidates.columns))
+            discard(*occurrences, candidates)
+            occurrences = [survivors]
+            join_tasks, tasks = task_count(survivors), task_count(survivors, tally.growth)
         found.append(frequent.drop("in_large").withColumn("set_size", F.lit(size)))
     return union_all(found)
 
 
-def basket_sizes(members: DataFrame) -> DataFrame:
+def tally_members(members: DataFrame, min_baskets: int) -> Tally:
+    """Group the members once by basket and once by item, and keep the frequent items."""
+    tasks = task_count(members)
+    sizes = measured(basket_sizes(members, tasks))
+    large = _large_baskets(sizes)
+    baskets, count, growth = sizes.agg(F.count("*"), total("count"), _pairs_per_member()).first()
+    discard(sizes)
+
+    per_word = lookup(members, large, "basket", "left", tasks=tasks).groupBy("item", "word")
+    words = materialize(per_word.agg(F.count("*").alias("count"), F.bit_or("bit").alias("bits")))
+    per_item = words.groupBy("item").agg(
+        total("count").alias("support"), total(F.bit_count("bits")).alias("large_support")
+    )
+    supports = materialize(per_item.where(F.col("support") >= min_baskets))
+    in_large = words.dropna(subset=["word"]).drop("count")
+    masks = materialize(in_large.join(supports.hint("merge"), "item", "left_semi"))
+    discard(words)
+    pair_tasks = tasks and tasks_to_hold(members, count * growth)
+    return Tally(baskets, large, supports, masks, growth, tasks, pair_tasks)
+
+
+def basket_sizes(members: DataFrame, tasks: int | None = None) -> DataFrame:
     """Give each basket with the `count` of its items."""
-    return fold_by_key(members, ["basket"], lambda part: part.groupBy("basket").count())
+    keys = ["basket"]
+    return fold_by_key(members, keys, lambda part: part.groupBy(*keys).count(), tasks=tasks)
 
 
-def _pairs_per_member(sizes: DataFrame) -> float:
+def _pairs_per_member() -> Column:
     """Estimate how many larger sets an occurrence grows into, to choose a number of tasks."""
     pairs = F.col("count") * (F.least("count", F.lit(_LARGEST_SMALL_BASKET)) - 1) / 2
-    return sizes.agg(F.sum(pairs) / F.sum("count")).first()[0] or 1
-
+    return F.when(F.sum(pairs) > 0, F.sum(pairs) / F.sum("count")).otherwise(1)
 
-def _frequent_members(members: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
-    """Keep the frequent items, and give large baskets a bit.
 
-    An item's `support` is its number of baskets, and `large_support` that of the large ones.
-    """
+def _large_baskets(sizes: DataFrame) -> DataFrame:
+    """Give each large basket a bit in one of the masks' words."""
     sizes = sizes.where(F.col("count") > _LARGEST_SMALL_BASKET)
     numbered = materialize(sizes.withColumn("number", F.monotonically_increasing_id()))
-    large = numbered.select(
+    return numbered.select(
         "basket",
         F.expr("number div 64").alias("word"),
         F.expr("shiftleft(1L, int(number % 64))").alias("bit"),
         F.ceil(F.col("count") / _ITEMS_PER_SALT).cast("int").alias("salts"),
     )
-    tasks = task_count(members)
-    placed = lookup(members, large, "basket", "left", tasks=tasks)
-    supports = placed.groupBy("item").agg(
-        F.count("*").alias("support"), F.count("word").alias("large_support")
-    )
-    frequent = measured(supports.where(F.col("support") >= min_baskets))
-    return lookup(placed, frequent, "item", keys_like=members, tasks=tasks)
 
 
-def _single_items(marked: DataFrame, masks: DataFrame, min_baskets: int) -> DataFrame:
-    """Give the occurrences that sets grow from.
+def _frequent_members(members: DataFrame, tally: Tally) -> DataFrame:
+    """Give the occurrences that sets grow from in small baskets: those of frequent items."""
+    small = lookup(members, tally.large_baskets, "basket", "left_anti", tasks=tally.tasks)
+    frequent = lookup(small, tally.supports, "item", keys_like=members, tasks=tally.tasks)
+    return _as_sets(frequent)
+
+
+def _single_items(tally: Tally, min_baskets: int) -> DataFrame:
+    """Give the occurrences that sets grow from in large baskets, which the masks hold.
 
-    In a large basket, `earlier` is the item's mask up to that basket folded into one word, and
-    `hidden` the number of bits that the folding lost. Both are null in a small basket.
+    `earlier` is the item's mask up to that basket folded into one word, and `hidden` the number of
+    bits that the folding lost. Both are null for a set in a small basket.
     """
     before = Window.partitionBy("item").orderBy("word").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = masks.withColumns(
+    so_far = tally.masks.join(tally.supports.hint("merge"), "item").withColumns(
         {
             "folded": or_zero(F.bit_or("bits").over(before)),
             "counted": or_zero(F.sum(F.bit_count("bits")).over(before)),
@@ -109,12 +149,15 @@ def _single_items(marked: DataFrame, masks: DataFrame, min_baskets: int) -> Data
     own = F.col("bits").bitwiseAND(below)
     earlier = own.bitwiseOR(F.col("folded"))
     hidden = F.col("counted") + F.bit_count(own) - F.bit_count(earlier)
-    in_large = marked.join(so_far, ["item", "word"])
+    of_word = lookup(so_far, tally.large_baskets, "word", keys_like=tally.masks)
+    in_large = of_word.where(F.col("bits").bitwiseAND(F.col("bit")) != 0)
     proposing = in_large.withColumns({"earlier": earlier, "hidden": hidden})
-    both = union_all([marked.where(F.isnull("word")), proposing.where(_worth_keeping(min_baskets))])
-    rarest = F.col("item").alias("rarest")
-    kept = "support", "large_support", "earlier", "hidden", "salts"
-    return both.select("basket", F.col("item").alias("item_1"), rarest, *kept)
+    return _as_sets(proposing.where(_worth_keeping(min_baskets)), "earlier", "hidden", "salts")
+
+
+def _as_sets(members: DataFrame, *kept: str) -> DataFrame:
+    item = (F.col("item").alias(name) for name in ("item_1", "rarest"))
+    return members.select("basket", *item, "support", "large_support", *kept)
 
 
 def _worth_keeping(min_baskets: int) -> Column:
@@ -123,11 +166,17 @@ def _worth_keeping(min_baskets: int) -> Column:
     return F.isnull("earlier") | (at_most >= min_baskets)
 
 
-def _extended(occurrences: DataFrame, items: list[str]) -> DataFrame:
-    """Join sets in one basket that differ in their last item only, giving sets one item larger."""
+def _extended(occurrences: DataFrame, items: list[str], tasks: int | None) -> DataFrame:
+    """Join sets in one basket that differ in their last item only, giving sets one item larger.
+
+    Occurrences without `salts` all lie in small baskets. Both sides of their join are alike, so
+    Spark makes and shuffles them only once.
+    """
     *shared, last, added = items
     keys = ["basket", *shared]
-    sides = occurrences.alias("first"), occurrences.alias("second").hint("merge")
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.alias("first"), rows.alias("second").hint("merge")
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"first.{name}"), F.col(f"second.{name}")
@@ -139,13 +188,19 @@ def _extended(occurrences: DataFrame, items: list[str]) -> DataFrame:
         "rarest": F.when(supports[0] <= supports[1], rarest[0]).otherwise(rarest[1]),
         "support": F.least(*supports),
         "large_support": F.least(*both("large_support")),
-        "earlier": F.col("first.earlier").bitwiseAND(F.col("second.earlier")),
-        "hidden": F.least(*both("hidden")),
-        "salts": F.col("first.salts"),
     }
-    tasks = task_count(occurrences)
-    joined = salted_join(*sides, keys, F.col("salts"), tasks=tasks).where(smaller < larger)
-    return joined.select(*keys, *(value.alias(name) for name, value in columns.items()))
+    if "salts" in occurrences.columns:
+        joined = salted_join(*sides(occurrences), keys, F.col("salts"), tasks=tasks)
+        columns |= {
+            "earlier": F.col("first.earlier").bitwiseAND(F.col("second.earlier")),
+            "hidden": F.least(*both("hidden")),
+            "salts": F.col("first.salts"),
+        }
+    else:
+        first, second = sides(dealt(occurrences, tasks, keys))
+        joined = first.join(second, keys)
+    ascending = joined.where(smaller < larger)
+    return ascending.select(*keys, *(value.alias(name) for name, value in columns.items()))
 
 
 def _proposed(
@@ -173,8 +228,11 @@ def _frequent(
     """Count the proposed sets, looking only at the mask words that their rarest item has."""
     proposed = measured(_proposed(candidates, items, min_baskets, tasks))
     words = lookup(proposed, masks.toDF("rarest", "word", "shared"), "rarest", "left", tasks=tasks)
-    for item in items:
-        words = lookup(words, masks.toDF(item, "word", "bits"), [item, "word"], "left", tasks=tasks)
+    of_other = masks.toDF("other", "word", "bits")
+    for item, following in pairwise(map(F.col, items)):
+        # Step over the rarest item, whose bits are there already.
+        words = words.withColumn("other", F.when(item < F.col("rarest"), item).otherwise(following))
+        words = lookup(words, of_other, ["other", "word"], "left", tasks=tasks)
         words = words.withColumn("shared", F.col("shared").bitwiseAND(F.col("bits"))).drop("bits")
     in_large = or_zero(F.sum(F.bit_count("shared")))
     counted = words.groupBy(*items, "rarest").agg(

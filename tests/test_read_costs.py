@@ -114,3 +114,32 @@ def test_many_huge_baskets_are_counted_exactly_without_being_paired_up(spark):
     assert sorted((row.set_size, row.baskets) for row in found) == [(2, 3)] * 45 + [(3, 3)] * 120
     assert all(row.item_2 < 0 for row in found)
     assert seen.rows_scanned("item_2#") < 0.02 * 500 * 1_500**2 / 2
+
+
+def basket_lines(baskets):
+    return [(order, 1, p, "1", "1", "0") for order, basket in enumerate(baskets) for p in basket]
+
+
+def test_pairs_reuse_the_counts_per_order_and_per_product(spark_at_scale, tmp_path):
+    lines = basket_lines([[n % 5, 5 + n % 5] for n in range(5_000)] + [range(40)] * 2)
+    source = write_tables(tmp_path, {"order_items": lines})
+    with observed(spark_at_scale) as seen:
+        assert len(jobs.products_bought_together(spark_at_scale, source).collect()) == 5
+    assert seen.rows_scanned() < 12 * len(lines)
+
+
+def test_pairs_count_every_order_once_whatever_odd_lines_it_has(either_spark, tmp_path):
+    # Product 2 is the rarer in one pair and 3 in another; 99 is too rare for any.
+    baskets = [[1, 2], [1, 2, 2], [3, 4], [3, 4], [1], [4], [4], [99], range(40)]
+    # Made up for the test: lines with a null id or an unreadable quantity.
+    odd = [(None, 1, 1, "1", "1", "0"), (50, 1, None, "1", "1", "0"), (4, 1, 2, "two", "1", "0")]
+
+    def pairs(name, lines):
+        source = write_tables(tmp_path / name, {"order_items": lines})
+        return sorted(map(tuple, jobs.products_bought_together(either_spark, source).collect()))
+
+    assert pairs("mixed", basket_lines(baskets) * 2 + odd) == [
+        (1, 2, 3, 3 / 4, 1.0, 3 / 4 * 9 / 3),
+        (3, 4, 3, 1.0, 3 / 5, 9 / 5),
+    ]
+    assert pairs("odd", odd) == []
